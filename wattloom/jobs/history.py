@@ -85,12 +85,14 @@ def seed_from_export(spark: SparkSession, csv_path: str, history_path: str) -> I
     return _insert(Table(spark, history_path, HISTORY), hourly_csv.read_hourly_csv(spark, csv_path))
 
 
-def append_fetches(readings: DataFrame, history: Table, hold_back_tail: bool) -> Insertion:
-    """Clean every fetch alone and add the hours that are not stored. The earliest fetch wins an hour.
+def _insert_fetches(history: Table, cleaned: DataFrame) -> Insertion:
+    """The earliest fetch wins an hour. The added rows also keep its ``request_no`` and ``fill_method``."""
+    return _insert(history, first_offers(cleaned, ["request_no"]))
 
-    The added rows also say which ``request_no`` won, and by which ``fill_method``.
-    """
-    return _insert(history, first_offers(clean_fetches(readings, hold_back_tail), ["request_no"]))
+
+def append_replies(flattened: DataFrame, history: Table, hold_back_tail: bool) -> Insertion:
+    """Clean every good reply alone, and add the hours that are not stored."""
+    return _insert_fetches(history, clean_fetches(readings_of(flattened), hold_back_tail, from_replies=True))
 
 
 def ingest_polls(
@@ -104,7 +106,7 @@ def ingest_polls(
         insertion, _ = concurrently(
             spark,
             [
-                lambda: append_fetches(readings_of(flattened.rows), history, hold_back_tail),
+                lambda: append_replies(flattened.rows, history, hold_back_tail),
                 lambda: set_aside(rejects_of(flattened.rows), report_path, "rejected_polls"),
             ],
         )
@@ -116,7 +118,7 @@ def ingest_readings(
 ) -> Insertion:
     """Add the hours of landed readings, by default without each fetch's unfinished last hours."""
     readings = read_dataset(spark, readings_path, READINGS)
-    return append_fetches(readings, Table(spark, history_path, HISTORY), hold_back_tail)
+    return _insert_fetches(Table(spark, history_path, HISTORY), clean_fetches(readings, hold_back_tail))
 
 
 def repair_history(spark: SparkSession, readings_path: str, history_path: str, audit_path: str) -> DataFrame:

@@ -45,7 +45,8 @@ def forecast_with_network(
     model_name: str = NETWORK_NAME,
 ) -> Written:
     """Forecast every series with a pretrained network, an ONNX file or a saved one, and upsert the result."""
-    return forecast(spark, history_path, predictions_path, report_path, now, load_network(spark, model_path), model_name)
+    network = load_network(spark, model_path)
+    return forecast(spark, history_path, predictions_path, report_path, now, network, model_name)
 
 
 def forecast_recursively(

@@ -8,6 +8,7 @@ the errors of each step, from which the quantiles are read. Both sums have a fix
 
 from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 from typing import Self
 
 import numpy as np
@@ -110,7 +111,8 @@ def _normal_equations(activations: np.ndarray, targets: np.ndarray) -> np.ndarra
     return np.hstack([activations.T @ activations, activations.T @ targets])
 
 
-def _error_histograms(errors: np.ndarray) -> np.ndarray:
+def _error_histograms(output: np.ndarray, activations: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    errors = targets - activations @ output
     bins = ((errors + ERROR_LIMIT) * (ERROR_BINS / (2 * ERROR_LIMIT))).astype(np.intp).clip(0, ERROR_BINS - 1)
     cells = bins + ERROR_BINS * np.arange(HORIZON_HOURS)
     return np.bincount(cells.ravel(), minlength=HORIZON_HOURS * ERROR_BINS).reshape(HORIZON_HOURS, ERROR_BINS)
@@ -123,8 +125,9 @@ def fit_network(history: DataFrame) -> QuantileNetwork:
     untrained = QuantileNetwork(hidden, np.empty(0), np.empty(0))
     with staged(packed_blocks(history, WINDOW_HOURS).where(f"size(hours) >= {WINDOW_HOURS}")) as blocks:
         gram, moments = np.hsplit(_sum_over_windows(blocks.rows, untrained, _normal_equations), [-HORIZON_HOURS])
-        output = np.linalg.solve(gram + RIDGE_PENALTY * np.eye(len(gram)), moments)
-        counts = _sum_over_windows(blocks.rows, untrained, lambda seen, targets: _error_histograms(targets - seen @ output))
+        # Not `solve`: in some OpenBLAS builds it deadlocks once the process has forked, as PySpark's has.
+        output = np.linalg.lstsq(gram + RIDGE_PENALTY * np.eye(len(gram)), moments)[0]
+        counts = _sum_over_windows(blocks.rows, untrained, partial(_error_histograms, output))
     shares = counts.cumsum(axis=1) / counts.sum(axis=1, keepdims=True)
     bin_ends = np.linspace(-ERROR_LIMIT, ERROR_LIMIT, ERROR_BINS + 1)[1:]
     offsets = np.array([np.interp(QUANTILE_LEVELS, step_shares, bin_ends) for step_shares in shares])

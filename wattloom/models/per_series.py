@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from wattloom.models.encoding import encode, encode_for_training
 from wattloom.models.forest import Forest, fit_forest
@@ -70,13 +71,15 @@ def predict_per_series(features: DataFrame, models: DataFrame, keep: Sequence[st
     """
     group, keep = (*SERIES, "block"), list(keep)
     rows = with_block(encode(features)).select(*dict.fromkeys([*group, *keep]), "level", "scale", "inputs")
+    schema = features.selectExpr(*keep, "double(NULL) AS predicted_value").schema
+    arrow_schema = to_arrow_schema(schema)
 
     def score_block(block: pa.Table, model: pa.Table) -> pa.Table:
         if not model.num_rows:
-            return block.select(keep).slice(0, 0).append_column("predicted_value", pa.array([], pa.float64()))
+            return arrow_schema.empty_table()
         answer = _forest_of(model).predict(to_matrix(block["inputs"].combine_chunks()))
         predicted = np.asarray(block["level"]) + np.asarray(block["scale"]) * answer
-        return block.select(keep).append_column("predicted_value", pa.array(predicted))
+        return pa.table([*block.select(keep).columns, predicted], schema=arrow_schema)
 
-    schema = features.selectExpr(*keep, "double(NULL) AS predicted_value").schema
-    return rows.groupBy(*group).cogroup(copy_to_blocks(models, features).groupBy(*group)).applyInArrow(score_block, schema)
+    copies = copy_to_blocks(models, features)
+    return rows.groupBy(*group).cogroup(copies.groupBy(*group)).applyInArrow(score_block, schema)

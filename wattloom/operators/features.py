@@ -59,13 +59,23 @@ def with_load_features(hours: DataFrame, gapless: bool = False) -> DataFrame:
     blocked = overlap_hours(hours, WARM_UP_ROWS) if gapless else overlap_rows(hours, WARM_UP_ROWS)
     in_order = block_window()
     last_day = in_order.rowsBetween(-DAY_HOURS, -1)
-    whole_day = F.count("value").over(last_day) == DAY_HOURS
-    daily = blocked.withColumns(
-        {
-            **{f"lag_{rows}": F.lag("value", rows).over(in_order) for rows in LAGS},
-            "rolling_24h": F.when(whole_day, F.avg("value").over(last_day)),
-            "rolling_24h_std": F.when(whole_day, F.stddev_samp("value").over(last_day)),
-        }
+    # Aggregates skip null but not NaN, so a missing value spoils its frames without their being counted.
+    spoiling = F.expr("coalesce(value, double('NaN'))")
+    whole_day = f"lag_{DAY_HOURS} IS NOT NULL AND NOT isnan(day_sum)"
+    daily = (
+        blocked.withColumns(
+            {
+                **{f"lag_{rows}": F.lag("value", rows).over(in_order) for rows in LAGS},
+                "day_sum": F.sum(spoiling).over(last_day),
+                "day_std": F.stddev_samp(spoiling).over(last_day),
+            }
+        )
+        .selectExpr(
+            "*",
+            f"if({whole_day}, day_sum / {DAY_HOURS}, NULL) AS rolling_24h",
+            f"if({whole_day}, day_std, NULL) AS rolling_24h_std",
+        )
+        .drop("day_sum", "day_std")
     )
     # Spark sums a sliding frame anew for every row, so the week is averaged from its seven days.
     days = [F.lag("rolling_24h", rows).over(in_order) for rows in range(DAY_HOURS, WEEK_HOURS, DAY_HOURS)]

@@ -71,14 +71,15 @@ def clean_readings(readings: DataFrame) -> DataFrame:
     return fill_hours(hourly_means(readings))
 
 
-def clean_fetches(readings: DataFrame, hold_back_tail: bool = False) -> DataFrame:
+def clean_fetches(readings: DataFrame, hold_back_tail: bool = False, from_replies: bool = False) -> DataFrame:
     """Clean every fetch alone, by straight lines, into the hours that it offers to the history.
 
     A fetch usually ends in an unfinished hour. By default that hour repeats the last observed value, and
     since stored hours are never overwritten its true value is then lost. ``hold_back_tail`` withholds it.
+    ``from_replies`` says that every fetch was one reply body, and so is known to fit into one task.
     """
     hours = hourly_means(readings, FETCH).drop("reading_rows")
-    filled = _interpolate(hourly_grid(hours, FETCH), FETCH, "'observed'")
+    filled = _interpolate(hourly_grid(hours, FETCH, short_groups=from_replies), FETCH, "'observed'")
     withheld = ["missing", "carried"] if hold_back_tail else ["missing"]
     return filled.where(~F.col("fill_method").isin(withheld))
 

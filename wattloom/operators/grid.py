@@ -61,33 +61,50 @@ def _block_outlines(rows: DataFrame, keys: Sequence[str], spanned_by: str) -> Da
     )
 
 
-def hourly_grid(hours: DataFrame, keys: Sequence[str] = SERIES, spanned_by: str = "true") -> DataFrame:
+def _in_blocks(rows: DataFrame, keys: Sequence[str], spanned_by: str) -> DataFrame:
+    """The rows within the span, each with the outline of its block; an empty block gets one empty row."""
+    # The join would add these tests to one side only, and Spark would then compute the rows twice.
+    rows = blocks.with_block(rows).where(" AND ".join(f"{name} IS NOT NULL" for name in (*keys, "block", "hour")))
+    outlines = _block_outlines(rows, keys, spanned_by).alias("outline").hint("shuffle_hash")
+    same_block = " AND ".join(f"outline.{name} = given.{name}" for name in (*keys, "block"))
+    placed = outlines.join(rows.alias("given"), F.expr(f"{same_block} AND hour <= last_hour"), "left")
+    return placed.select("outline.*", *[name for name in rows.columns if name not in (*keys, "block")])
+
+
+def _in_one_block(rows: DataFrame) -> DataFrame:
+    """The same for groups that are each a single block, which has nothing around it."""
+    return rows.selectExpr(
+        "*", "0 AS block", "hour AS first_hour", "hour AS last_hour", "NULL AS before_block", "NULL AS after_block"
+    )
+
+
+def hourly_grid(
+    hours: DataFrame, keys: Sequence[str] = SERIES, spanned_by: str = "true", short_groups: bool = False
+) -> DataFrame:
     """One row for every hour from each group's first to its last row.
 
-    ``hours`` has at most one row per group and whole hour ``ts``, with a ``value``. Only rows that meet
-    the SQL condition ``spanned_by`` stretch the span, and none may lie before the first of those. Hours
-    without a row get null in all other columns. Two ``(hour, value)`` structs are added: ``before`` is
-    the nearest known value at or before the hour, and ``after`` the nearest one after it. ``hour``
-    numbers the hours from the epoch.
+    ``hours`` has at most one row per group and whole hour ``ts``, with a ``value``. Hours without a row get
+    null in all other columns. Three columns are added: ``hour`` numbers the hours from the epoch, ``before``
+    is the nearest known ``(hour, value)`` at or before it, and ``after`` the nearest one after it.
+
+    Only rows that meet the SQL condition ``spanned_by`` stretch the span, and none may lie before the first
+    of those. Alternatively, ``short_groups`` promises that no group needs to be cut into blocks.
     """
     payload = [name for name in hours.columns if name not in (*keys, "ts", "block")]
-    rows = blocks.with_block(hours.dropna(subset=[*keys, "ts"])).withColumn("hour", hour_no("ts"))
-    outlines = _block_outlines(rows, keys, spanned_by).alias("outline").hint("shuffle_hash")
-    same_block = " AND ".join(f"outline.{name} = given.{name}" for name in (*keys, "block"))
-    placed = outlines.join(
-        rows.alias("given"), F.expr(f"{same_block} AND hour <= last_hour"), "left"
-    ).selectExpr("outline.*", "hour", *payload, "if(value IS NOT NULL, struct(hour, value), NULL) AS known")
+    rows = hours.withColumn("hour", hour_no("ts"))
+    placed = _in_one_block(rows) if short_groups else _in_blocks(rows, keys, spanned_by)
 
     # Every row lays out the hours up to the next row. The first row of a block also lays out the hours
     # before it, and an empty block is laid out by the one row that the outer join leaves for it.
-    in_block = blocks.block_window(keys, "hour").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    neighbours = blocks.block_window(keys, "hour")
-    stretches = placed.withColumns(
+    in_block = blocks.block_window(keys, "hour")
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    opens_block = F.row_number().over(in_block) == 1
+    stretches = placed.withColumn("known", F.expr("if(value IS NOT NULL, struct(hour, value), NULL)")).withColumns(
         {
-            "from_hour": F.when(F.row_number().over(in_block) == 1, F.col("first_hour")).otherwise(F.col("hour")),
-            "to_hour": F.coalesce(F.lead("hour").over(neighbours) - 1, "last_hour"),
-            "before": F.coalesce(F.last("known", ignorenulls=True).over(in_block), "before_block"),
-            "after": F.coalesce(_next_non_null("known").over(neighbours), "after_block"),
+            "from_hour": F.when(opens_block, F.col("first_hour")).otherwise(F.col("hour")),
+            "to_hour": F.coalesce(F.lead("hour").over(in_block) - 1, "last_hour"),
+            "before": F.coalesce(F.last("known", ignorenulls=True).over(so_far), "before_block"),
+            "after": F.coalesce(_next_non_null("known").over(in_block), "after_block"),
         }
     )
     return stretches.selectExpr("*", "explode(sequence(from_hour, to_hour)) AS slot").selectExpr(

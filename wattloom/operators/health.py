@@ -35,7 +35,9 @@ OUTAGES = layout(
 def poll_outcomes(parsed: DataFrame) -> DataFrame:
     """Reduce every parsed reply to whether it was good and the time of its newest value."""
     times = F.transform("entries", lambda entry: F.when(entry.value.isNotNull(), parse_instant(entry.start_date)))
-    return parsed.select("request_no", *SERIES, F.isnull("problem").alias("good"), F.array_max(times).alias("newest_reading"))
+    return parsed.select(
+        "request_no", *SERIES, F.isnull("problem").alias("good"), F.array_max(times).alias("newest_reading")
+    )
 
 
 def updated_health(health: DataFrame, outcomes: DataFrame, failures: DataFrame) -> DataFrame:

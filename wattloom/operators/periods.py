@@ -20,6 +20,10 @@ class Period(NamedTuple):
     start: datetime
     end: datetime
 
+    def reach(self, lead_hours: int) -> tuple[datetime, datetime]:
+        """First and last instant of the period together with the hours before it, which even an empty one has."""
+        return self.start - timedelta(hours=lead_hours), max(self.end, self.start - timedelta.resolution)
+
 
 def _to_period(row: Row) -> Period:
     return Period(row.label, from_micros(row.start), from_micros(row.end))
@@ -45,8 +49,8 @@ class Periods:
         """Leave out, where a filter can tell, the rows before the first period and after the last."""
         if not self._inlined:
             return rows
-        first = min(period.start for period in self._inlined) - timedelta(hours=lead_hours)
-        return rows.where(F.col("ts").between(first, max(period.end for period in self._inlined)))
+        firsts, lasts = zip(*[period.reach(lead_hours) for period in self._inlined])
+        return rows.where(F.col("ts").between(min(firsts), max(lasts)))
 
     def tag(self, rows: DataFrame, lead_hours: int = 0) -> DataFrame:
         """Repeat each row for every period that holds its ``ts``, adding ``label`` and ``start_ts``.
@@ -55,25 +59,25 @@ class Periods:
         """
         if not self._inlined:
             return self._tag_by_join(rows, lead_hours)
-        ts, lead = F.col("ts"), timedelta(hours=lead_hours)
         tags = [
-            F.when(ts.between(start - lead, end), F.struct(F.lit(label), F.lit(start)))
-            for label, start, end in self._inlined
+            F.when(F.col("ts").between(*period.reach(lead_hours)), F.struct(F.lit(period.label), F.lit(period.start)))
+            for period in self._inlined
         ]
         tagged = self.restrict(rows, lead_hours).select("*", F.inline(F.array(*tags)).alias("label", "start_ts"))
         return tagged.where("label IS NOT NULL")
 
     def _tag_by_join(self, rows: DataFrame, lead_hours: int) -> DataFrame:
-        weeks = F.sequence(slot_no("from_ts", _WEEK_SECONDS), slot_no("end_ts", _WEEK_SECONDS))
+        weeks = F.sequence(slot_no("from_ts", _WEEK_SECONDS), slot_no("to_ts", _WEEK_SECONDS))
         by_week = (
             self._table.withColumn("from_ts", add_hours("start_ts", -lead_hours))
-            .where("from_ts <= end_ts")
+            .withColumn("to_ts", F.expr("greatest(end_ts, timestamp_micros(unix_micros(start_ts) - 1))"))
+            .where("from_ts <= to_ts")
             .withColumn("week", F.explode(weeks))
         )
         return (
             rows.withColumn("week", slot_no("ts", _WEEK_SECONDS))
             .join(by_week, "week")
-            .where("ts BETWEEN from_ts AND end_ts")
+            .where("ts BETWEEN from_ts AND to_ts")
             .select(*rows.columns, "label", "start_ts")
         )
 

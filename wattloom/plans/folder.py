@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.operators.periods import Periods
 from wattloom.schemas import PERIODS, Layout
+from wattloom.session import tune
 from wattloom.sources.files import new_workspace
 from wattloom.sources.tables import Table, read_dataset
 
@@ -16,7 +17,7 @@ AS_OF = datetime(2026, 4, 19, 12, tzinfo=UTC)
 
 class DataFolder:
     def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark = spark
+        self.spark = tune(spark)
         self.data_dir = data_dir
 
     @cached_property

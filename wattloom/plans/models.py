@@ -28,7 +28,8 @@ NETWORK_PATH_SETTING = "spark.wattloom.network.path"
 def train_baseline_trees(spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK_TREES) -> DataFrame:
     """Test predictions of the baseline model, after training, saving and reloading it."""
     data = DataFolder(spark, data_dir)
-    scored = training.train_model(spark, data.path(HISTORY), data.output("model"), data.output("scored"), settings=settings)
+    paths = (data.path(HISTORY), data.output("model"), data.output("scored"))
+    scored = training.train_model(spark, *paths, settings=settings)
     return scored.withColumn("trees", F.lit(settings.trees))
 
 
@@ -85,13 +86,15 @@ def feature_importance(spark: SparkSession, data_dir: str, settings: TreeSetting
 def train_per_series_models(spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK_TREES) -> DataFrame:
     """The test error of every series under a model of its own."""
     data = DataFolder(spark, data_dir)
-    return training.train_series_models(spark, data.path(HISTORY), data.output("models"), data.reports, settings=settings)
+    paths = (data.path(HISTORY), data.output("models"), data.reports)
+    return training.train_series_models(spark, *paths, settings=settings)
 
 
 def recursive_tree_forecast(spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK_TREES) -> DataFrame:
     """A 48-hour forecast from the tree model, each predicted hour feeding the next."""
     data = DataFolder(spark, data_dir)
-    forecasts = learned_forecasts.forecast_recursively(spark, data.path(HISTORY), data.output("forecasts"), data.reports, settings)
+    paths = (data.path(HISTORY), data.output("forecasts"), data.reports)
+    forecasts = learned_forecasts.forecast_recursively(spark, *paths, settings)
     return forecasts.withColumn("trees", F.lit(settings.trees))
 
 

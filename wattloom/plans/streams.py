@@ -4,8 +4,9 @@ Each dataset arrives in several deliveries. The job is started after every one a
 up, so every run but the first resumes from the checkpoint.
 """
 
+from itertools import zip_longest
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wattloom.operators.health import OUTAGES, POLL_HEALTH
 from wattloom.plans.folder import DataFolder
@@ -27,7 +28,7 @@ def stream_ingest_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history table, kept current from a stream of poll replies."""
     data = _StreamFolder(spark, data_dir)
     history = data.copy(HISTORY)
-    for _ in deliver(data.read(POLL_REPLIES), data.inbox, F.col("request_no")):
+    for _ in deliver(data.read(POLL_REPLIES), data.inbox, "request_no"):
         polls.stream_polls(spark, data.inbox, history.path, data.reports, data.checkpoint)
     return history.read()
 
@@ -35,7 +36,7 @@ def stream_ingest_polls(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series' newest reading and run of failed polls, to spot feeds that have stalled."""
     data = _StreamFolder(spark, data_dir)
-    for _ in deliver(data.read(POLL_REPLIES), data.inbox, F.unix_seconds("fetched_at")):
+    for _ in deliver(data.read(POLL_REPLIES), data.inbox, "fetched_at"):
         polls.stream_poll_health(spark, data.inbox, data.result, data.checkpoint)
     return read_dataset(spark, data.result, POLL_HEALTH)
 
@@ -43,7 +44,7 @@ def stream_poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly means of a stream of readings, each hour closed 48 hours after it ends."""
     data = _StreamFolder(spark, data_dir)
-    for _ in deliver(data.read(READINGS), data.inbox, F.unix_seconds("ts")):
+    for _ in deliver(data.read(READINGS), data.inbox, "ts"):
         readings.stream_hourly_means(spark, data.inbox, data.result, data.checkpoint)
     return read_dataset(spark, data.result, readings.CLOSED_HOURS)
 
@@ -51,7 +52,7 @@ def stream_hourly_means(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_reading_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The breaks in a stream of readings that last more than an hour."""
     data = _StreamFolder(spark, data_dir)
-    for _ in deliver(data.read(READINGS), data.inbox, F.unix_seconds("ts")):
+    for _ in deliver(data.read(READINGS), data.inbox, "ts"):
         readings.stream_outages(spark, data.inbox, data.result, data.checkpoint)
     return read_dataset(spark, data.result, OUTAGES)
 
@@ -59,7 +60,7 @@ def stream_reading_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lag and rolling features of every hour as it arrives, equal to those used in training."""
     data = _StreamFolder(spark, data_dir)
-    for _ in deliver(data.read(HISTORY), data.inbox, F.unix_seconds("ts")):
+    for _ in deliver(data.read(HISTORY), data.inbox, "ts"):
         hours.stream_features(spark, data.inbox, data.result, data.checkpoint)
     return read_dataset(spark, data.result, hours.LIVE_FEATURES)
 
@@ -67,7 +68,7 @@ def stream_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_forecast_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series' current 48-hour forecast, renewed whenever hours arrive."""
     data = _StreamFolder(spark, data_dir)
-    for _ in deliver(data.read(HISTORY), data.inbox, F.unix_seconds("ts")):
+    for _ in deliver(data.read(HISTORY), data.inbox, "ts"):
         hours.stream_forecasts(spark, data.inbox, data.result, data.checkpoint)
     return read_dataset(spark, data.result, hours.CURRENT_FORECASTS)
 
@@ -75,7 +76,7 @@ def stream_forecast_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_forecast_per_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every model's newest forecast of each hour, from runs in the order in which they were handed in."""
     data = _StreamFolder(spark, data_dir)
-    for _ in deliver(data.read(FORECAST_RUNS), data.inbox, F.col("run_no")):
+    for _ in deliver(data.read(FORECAST_RUNS), data.inbox, "run_no"):
         forecasts.stream_model_forecasts(spark, data.inbox, data.result, data.checkpoint)
     return read_dataset(spark, data.result, forecasts.MODEL_FORECASTS)
 
@@ -83,7 +84,9 @@ def stream_latest_forecast_per_model(spark: SparkSession, data_dir: str) -> Data
 def stream_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running errors per series and model, from a stream of forecasts and a stream of actual load."""
     data = _StreamFolder(spark, data_dir)
-    history_inbox, by_time = data.output("history_inbox"), F.unix_seconds("ts")
-    for _ in zip(deliver(data.read(PREDICTIONS), data.inbox, by_time), deliver(data.read(HISTORY), history_inbox, by_time)):
+    history_inbox = data.output("history_inbox")
+    predicted = deliver(data.read(PREDICTIONS), data.inbox, "ts")
+    measured = deliver(data.read(HISTORY), history_inbox, "ts")
+    for _ in zip_longest(predicted, measured):
         forecasts.stream_accuracy(spark, data.inbox, history_inbox, data.result, data.checkpoint)
     return forecasts.read_accuracy(spark, data.result)

@@ -1,6 +1,6 @@
 """Sessions, small report frames, and running independent Spark jobs side by side."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -14,16 +14,42 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
+# None of these changes a result. The first kind can be set on a running session.
+RUNTIME_SETTINGS = {
+    # Load data shrinks to two or three bytes a row, so Spark's default floors on the size of a task, which
+    # are in bytes, would put millions of rows on one core while the others wait.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # The default, INT96, has no file statistics, so scans could not skip files by time.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Stream state grows with the number of series, so it is kept off the heap and saved as changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+STARTUP_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Streams and searches run the same plans over and over; these let them reuse the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column takes longer than many of the stages do.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
-def build_session(app_name: str = "wattloom") -> SparkSession:
-    """A session for the command line. The master and the cluster's sizes are left to ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        # Spark's default, INT96, has no file statistics, so scans could not skip files by time.
-        .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-        .getOrCreate()
-    )
+
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with the recommended settings. The master and all sizes are left to ``spark-submit``."""
+    return tune(SparkSession.builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply those of the runtime settings for which the session has no value of its own."""
+    for name, value in RUNTIME_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -29,10 +29,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The entries of a folder whose names match a glob pattern."""
+def names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names in a folder that match a glob pattern."""
     file_system, location = _locate(spark, f"{folder}/{pattern}")
-    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+    return [status.getPath().getName() for status in file_system.globStatus(location) or []]
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 from wattloom.schemas import DOUBLE
 from wattloom.sources.files import scratch_folder
 
+MAX_BROADCAST_ROWS = 200_000
+
 
 def nan_to_null(rows: DataFrame, schema: StructType) -> DataFrame:
     """Both mean "missing", but only null is skipped by aggregates, so NaN stops at the source."""
@@ -41,7 +43,17 @@ class Written:
     def time_range(self) -> str:
         """A SQL condition on ``ts`` that all the rows meet; scans of other data can be pruned with it."""
         first, last = self.figures.get("first_micros"), self.figures.get("last_micros")
-        return "true" if first is None else f"ts BETWEEN timestamp_micros({first}) AND timestamp_micros({last})"
+        if first is None:
+            return "true" if self.count else "false"
+        return f"ts BETWEEN timestamp_micros({first}) AND timestamp_micros({last})"
+
+    def join_side(self, rows: DataFrame) -> DataFrame:
+        """Choose how ``rows``, which are at most as many as these, are joined.
+
+        Their counted number decides. Spark would go by file size, which says little about rows that
+        compress a hundredfold.
+        """
+        return rows.hint("broadcast" if self.count <= MAX_BROADCAST_ROWS else "merge")
 
 
 def write_parquet(rows: DataFrame, folder: str, **figures: str) -> Written:

@@ -90,9 +90,10 @@ class Table:
         added = [folder for folder in self._load(until).folders if folder not in known]
         return self._scan(added, self.layout.schema).select(*self.layout.key)
 
-    def folders(self) -> list[str]:
-        """The folders that the current version needs. Other data folders only serve earlier versions."""
-        return [self._versions.resolve(folder) for folder in self._load().folders]
+    def superseded_folders(self) -> list[str]:
+        """The data folders that only earlier versions need, or that a stopped job left behind."""
+        needed = set(self._load().folders)
+        return [self._versions.resolve(folder) for folder in self._versions.folders() if folder not in needed]
 
     def start_from(self, path: str) -> Self:
         """Begin as a copy of a table or Parquet dataset, unless the table exists.
@@ -165,7 +166,7 @@ class Table:
     def _load(self, number: int | None = None) -> _Version:
         if number is None:
             number = self.version
-            if not number and files.matching(self.spark, self.path, "{*.parquet,*=*}"):
+            if not number and files.names(self.spark, self.path, "{*.parquet,*=*}"):
                 raise ValueError(f"{self.path} is a plain Parquet dataset; start a table from it elsewhere")
         if not number:
             return _Version()
@@ -207,12 +208,14 @@ class Table:
         return untouched.unionByName(patch.where("deleted IS NOT TRUE").drop("deleted")).select(self.layout.columns)
 
     def _matching(self, version: _Version, incoming: Written) -> DataFrame:
-        """The stored rows that share a key with ``incoming``.
+        """The stored rows that share a key with ``incoming``, ready to be joined with it.
 
-        The scan is pruned to the incoming times, and when the incoming rows are few enough to broadcast,
-        the table is filtered where it lies instead of being shuffled.
+        The scan is pruned to the incoming times. If the incoming rows are few, they are broadcast and the
+        table is filtered where it lies; their matches, being no more than they, are then broadcast too.
         """
-        return self._rows(version).where(incoming.time_range).join(incoming.rows, list(self.layout.key), "left_semi")
+        stored = self._rows(version).where(incoming.time_range)
+        keys = incoming.join_side(incoming.rows.select(*self.layout.key))
+        return incoming.join_side(stored.join(keys, list(self.layout.key), "left_semi"))
 
     def _write(self, rows: DataFrame, figures: Mapping[str, str]) -> tuple[list[str], Written]:
         """Write rows that no version names yet. Gives their folder, unless there were none."""

@@ -47,6 +47,10 @@ class Versions:
         """A name for the data of the next version. It is relative, so that the output can be moved whole."""
         return f"data-{uuid.uuid4().hex}"
 
+    def folders(self) -> list[str]:
+        """All data folders that have been written here, published or not."""
+        return sorted(files.names(self.spark, self.path, "data-*"))
+
     @staticmethod
     def owns(folder: str) -> bool:
         """Whether a folder that a version names was written here, rather than referred to."""

@@ -8,6 +8,7 @@ from wattloom.operators.accuracy import SERIES_MODEL
 from wattloom.operators.merging import overwrite
 from wattloom.operators.runs import MODEL_HOUR_KEY, newest_per_model
 from wattloom.schemas import BIGINT, DOUBLE, FORECAST_RUNS, HISTORY, HOUR_KEY, PREDICTIONS, STRING, TIMESTAMP, layout
+from wattloom.sources.parquet import staged
 from wattloom.sources.tables import Mark, Table
 from wattloom.streaming.readings import LATENESS
 from wattloom.streaming.running import STATE_PATCHES, read_inbox, run_batches
@@ -38,6 +39,7 @@ ERROR_SUMS = layout(
     nonzero_pairs=BIGINT,
     relative_error_sum=DOUBLE,
 )
+_ADD_UP = {"last_ts": "max", "pairs": "sum", "error_sum": "sum", "nonzero_pairs": "sum", "relative_error_sum": "sum"}
 
 
 def stream_model_forecasts(
@@ -69,23 +71,21 @@ def stream_accuracy(
     one stream may run any distance ahead of the other. Read the result with :func:`read_accuracy`.
     """
     totals = Table(spark, output_path, ERROR_SUMS, STATE_PATCHES)
-    sums = ("pairs", "error_sum", "nonzero_pairs", "relative_error_sum")
-    add_up = {name: f"stored.{name} + incoming.{name}" for name in sums}
-    add_up["last_ts"] = "greatest(stored.last_ts, incoming.last_ts)"
 
     def accumulate(pairs: DataFrame, mark: Mark) -> None:
-        if totals.has_applied(mark):
-            # The join only saves its state when the batch is computed.
-            pairs.write.format("noop").mode("append").save()
-            return
         increments = pairs.groupBy(*SERIES_MODEL).agg(
             F.max("ts").alias("last_ts"),
             F.count("*").alias("pairs"),
             F.sum(errors.absolute_error()).alias("error_sum"),
             F.count(errors.relative_error()).alias("nonzero_pairs"),
-            F.zeroifnull(F.sum(errors.relative_error())).alias("relative_error_sum"),
+            F.sum(errors.relative_error()).alias("relative_error_sum"),
         )
-        totals.upsert(increments, add_up, mark=mark)
+        # Computed even if already applied, because only then does the join save its state.
+        with staged(increments) as batch:
+            if batch.count and not totals.has_applied(mark):
+                earlier = totals.read().join(batch.join_side(batch.rows), list(SERIES_MODEL), "left_semi")
+                both = earlier.unionByName(batch.rows).groupBy(*SERIES_MODEL)
+                totals.patch(both.agg(*[F.expr(f"{how}({name}) AS {name}") for name, how in _ADD_UP.items()]), mark)
 
     forecasts = read_inbox(spark, forecasts_inbox, PREDICTIONS).select(*HOUR_KEY, "model_name", "predicted_value")
     actuals = read_inbox(spark, history_inbox, HISTORY).select(*HOUR_KEY, "value")

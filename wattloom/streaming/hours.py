@@ -29,7 +29,9 @@ CURRENT_FORECASTS = layout(
 )
 
 
-def stream_features(spark: SparkSession, inbox: str, output_path: str, checkpoint: str, every: str | None = None) -> None:
+def stream_features(
+    spark: SparkSession, inbox: str, output_path: str, checkpoint: str, every: str | None = None
+) -> None:
     """Append lag and rolling features for every arriving hour, computed by the code that training uses.
 
     Each series must arrive in time order. Hours that close an old hole are a case for ``refresh_features``.

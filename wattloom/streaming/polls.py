@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattloom.jobs.history import append_fetches
+from wattloom.jobs.history import append_replies
 from wattloom.operators.health import POLL_HEALTH, POLL_OUTCOMES, poll_outcomes, updated_health
 from wattloom.schemas import HISTORY, POLL_REPLIES, Layout
+from wattloom.session import concurrently
 from wattloom.sources.parquet import staged
-from wattloom.sources.replies import distinct_requests, flatten_replies, parse_replies, readings_of, rejects_of
+from wattloom.sources.replies import distinct_requests, flatten_replies, parse_replies, rejects_of
 from wattloom.sources.tables import Mark, Table
 from wattloom.streaming.running import STATE_PATCHES, read_inbox, run_batches
 
@@ -26,13 +27,20 @@ def stream_polls(
     """
     history = Table(spark, history_path, HISTORY)
 
+    def set_aside(rejects: DataFrame, mark: Mark) -> None:
+        report = Table(spark, f"{report_path}/rejected_polls", Layout("rejected_polls", rejects.schema, ()))
+        if not report.has_applied(mark):
+            report.append(rejects, mark)
+
     def ingest(replies: DataFrame, mark: Mark) -> None:
         with staged(flatten_replies(distinct_requests(replies))) as flattened:
-            rejects = rejects_of(flattened.rows)
-            report = Table(spark, f"{report_path}/rejected_polls", Layout("rejected_polls", rejects.schema, ()))
-            if not report.has_applied(mark):
-                report.append(rejects, mark)
-            append_fetches(readings_of(flattened.rows), history, hold_back_tail)
+            concurrently(
+                spark,
+                [
+                    lambda: append_replies(flattened.rows, history, hold_back_tail),
+                    lambda: set_aside(rejects_of(flattened.rows), mark),
+                ],
+            )
 
     run_batches(read_inbox(spark, inbox, POLL_REPLIES), ingest, checkpoint, every)
 

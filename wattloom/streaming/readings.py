@@ -38,13 +38,20 @@ def closed_hourly_means(readings: DataFrame, lateness: str = LATENESS) -> DataFr
 
 
 def stream_hourly_means(
-    spark: SparkSession, inbox: str, output_path: str, checkpoint: str, lateness: str = LATENESS, every: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    output_path: str,
+    checkpoint: str,
+    lateness: str = LATENESS,
+    every: str | None = None,
 ) -> None:
     """Append the mean of every closed hour to a Parquet folder, once."""
     run_into_folder(closed_hourly_means(read_inbox(spark, inbox, READINGS), lateness), output_path, checkpoint, every)
 
 
-def stream_outages(spark: SparkSession, inbox: str, output_path: str, checkpoint: str, every: str | None = None) -> None:
+def stream_outages(
+    spark: SparkSession, inbox: str, output_path: str, checkpoint: str, every: str | None = None
+) -> None:
     """Append every break of over an hour to a table when it ends. Readings must arrive in time order."""
     output = Table(spark, output_path, OUTAGES)
     last_seen = Tails(spark, checkpoint, length=1)

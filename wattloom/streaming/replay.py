@@ -2,21 +2,24 @@
 
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DELIVERIES = 3
-_CUT_ERROR = 0.01
+_CUT_ACCURACY = 100
 
 
-def deliver(rows: DataFrame, inbox: str, order: Column, deliveries: int = DELIVERIES) -> Iterator[int]:
-    """Write ``rows`` to ``inbox`` in slices of about equal size by rising ``order``, a number.
+def deliver(rows: DataFrame, inbox: str, order: str, deliveries: int = DELIVERIES) -> Iterator[int]:
+    """Write ``rows`` to ``inbox`` in slices of about equal size, by a rising time or whole-number column.
 
-    Yields after each slice, for the caller to run the job. Rows without an order go with the first slice.
+    Yields after each slice, for the caller to run the job. Rows where the column is null come first.
     """
-    shares = [step / deliveries for step in range(1, deliveries)]
-    cuts = rows.select(order.alias("order")).approxQuantile("order", shares, _CUT_ERROR)
-    slice_no = sum((F.when(order > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
-    for number in range(deliveries):
-        rows.where(slice_no == number).write.mode("append").parquet(inbox)
+    column, kind = F.col(order), rows.schema[order].dataType
+    shares = [step / deliveries for step in range(1, deliveries + 1)]
+    ends = rows.agg(F.percentile_approx(column.cast("bigint"), shares, _CUT_ACCURACY)).first()[0] or []
+    cuts = [F.lit(end).cast(kind) for end in ends[:-1]]
+    after = [F.lit(True), *[column > cut for cut in cuts]]
+    up_to = [*[column.isNull() | (column <= cut) for cut in cuts], F.lit(True)]
+    for number, (late_enough, early_enough) in enumerate(zip(after, up_to)):
+        rows.where(late_enough & early_enough).write.mode("append").parquet(inbox)
         yield number

@@ -35,7 +35,9 @@ def run_into_folder(stream: DataFrame, output_path: str, checkpoint: str, every:
     _run(stream.writeStream.format("parquet").option("path", output_path), checkpoint, every)
 
 
-def run_batches(stream: DataFrame, apply: Callable[[DataFrame, Mark], None], checkpoint: str, every: str | None) -> None:
+def run_batches(
+    stream: DataFrame, apply: Callable[[DataFrame, Mark], None], checkpoint: str, every: str | None
+) -> None:
     """Call ``apply`` with every batch and a mark that identifies it.
 
     After a stop the last batch comes again with the same mark. A step that is not idempotent publishes the
