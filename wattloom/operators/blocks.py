@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wattloom.defaults import WEEK_HOURS
-from wattloom.functions.clock import HOUR_SECONDS, add_hours
+from wattloom.functions.clock import HOUR_SECONDS, add_hours, hour_no
 from wattloom.schemas import SERIES
 
-# Whole weeks, so that no UTC day is cut in two. Two weeks of borrowed rows add 4 % to a block.
-BLOCK_HOURS = 52 * WEEK_HOURS
+# Whole weeks, so that no UTC day is cut in two. Two weeks of borrowed rows add 8 % to a block.
+BLOCK_HOURS = 26 * WEEK_HOURS
 
 
 def block_of(ts: str = "ts", shift_hours: int = 0) -> Column:
@@ -33,6 +33,29 @@ def block_window(keys: Sequence[str] = SERIES, order: Column | str = "ts") -> Wi
     return Window.partitionBy(*keys, "block").orderBy(order)
 
 
+def pack(
+    hours: DataFrame, *more: Column, keys: Sequence[str] = SERIES, known_if: str = "value IS NOT NULL"
+) -> DataFrame:
+    """One row per group and block: its ``min_hour`` and ``max_hour``, the array ``known`` and any ``more`` aggregates.
+
+    ``known`` holds the rows that meet a SQL condition, in time order, each as its ``hour`` from the epoch and its
+    other columns. There must be at most one row per group and hour, which bounds the array by the block's length.
+    """
+    others = [name for name in hours.columns if name not in (*keys, "block", "ts")]
+    point = f"if({known_if}, struct(hour, {', '.join(others)}), NULL)"
+    return (
+        with_block(hours)
+        .withColumn("hour", hour_no("ts"))
+        .groupBy(*keys, "block")
+        .agg(
+            F.min("hour").alias("min_hour"),
+            F.max("hour").alias("max_hour"),
+            F.expr(f"sort_array(collect_list({point}))").alias("known"),
+            *more,
+        )
+    )
+
+
 def copy_to_blocks(per_series: DataFrame, rows: DataFrame) -> DataFrame:
     """Repeat a one-row-per-series frame for each block that ``rows`` has, so that they meet on no hot key."""
     blocks = rows.select(*[F.col(name).alias(name) for name in SERIES], block_of().alias("block")).distinct()

@@ -1,4 +1,4 @@
-"""Gap filling. Every filled series says in ``fill_method`` how each hour got its value."""
+"""Gap filling. Every filled series says how each hour got its value."""
 
 from collections.abc import Sequence
 
@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.defaults import WEEK_HOURS
-from wattloom.functions.clock import add_hours
-from wattloom.operators.blocks import with_block
+from wattloom.operators import blocks
 from wattloom.operators.grid import hourly_grid
 from wattloom.operators.hourly import hourly_means
 from wattloom.schemas import HOUR_KEY, SERIES
@@ -15,55 +14,56 @@ from wattloom.schemas import HOUR_KEY, SERIES
 FETCH = (*SERIES, "request_no")
 
 _INTERPOLATED = """
-    CASE WHEN value IS NULL AND after IS NOT NULL
+    CASE WHEN hour > before.hour AND after IS NOT NULL
          THEN before.value + (after.value - before.value) * (hour - before.hour) / (after.hour - before.hour)
          ELSE before.value END
 """
 
 
-def _interpolate(grid: DataFrame, keys: Sequence[str], known_method: str) -> DataFrame:
+def _known_values(hours: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+    return blocks.pack(hours.select(*keys, "ts", "value"), keys=keys)
+
+
+def _known_and_seasonal_values(hours: DataFrame, period: int) -> DataFrame:
+    """Blocks in which every value also stands in for the hour ``period`` hours later, if that has none.
+
+    A stand-in is never passed on again. Those past the end of a series are cut off by the grid.
+    """
+    measured = hours.selectExpr(*HOUR_KEY, "false AS seasonal", "value")
+    stand_in = f"struct(point.hour + {period} AS hour, true AS seasonal, point.value AS value)"
+    # Of two offers for an hour the measured one sorts first.
+    taken = "point.hour >= block_start AND point.hour < block_end AND (i = 0 OR point.hour > offers[i - 1].hour)"
+    return (
+        blocks.pack(blocks.overlap_hours(measured, before=period).drop("borrowed"))
+        .selectExpr(
+            "*",
+            f"block * {blocks.BLOCK_HOURS} AS block_start",
+            f"(block + 1) * {blocks.BLOCK_HOURS} AS block_end",
+            f"sort_array(concat(known, transform(known, point -> {stand_in}))) AS offers",
+        )
+        .selectExpr(*SERIES, "block", "min_hour", "max_hour", f"filter(offers, (point, i) -> {taken}) AS known")
+    )
+
+
+def _interpolate(prepared: DataFrame, known_method: str, keys: Sequence[str] = SERIES) -> DataFrame:
     """Join known hours by straight lines and repeat the last one; hours before the first stay null."""
     method = f"""
-        CASE WHEN value IS NOT NULL THEN {known_method}
+        CASE WHEN hour = before.hour THEN {known_method}
              WHEN before IS NULL THEN 'missing'
              WHEN after IS NULL THEN 'carried'
              ELSE 'linear' END
     """
-    return grid.selectExpr(*keys, "ts", f"{_INTERPOLATED} AS value", f"{method} AS fill_method")
+    return hourly_grid(prepared, keys).selectExpr(*keys, "ts", f"{_INTERPOLATED} AS value", f"{method} AS fill_method")
 
 
 def interpolate_linear(hours: DataFrame) -> DataFrame:
-    """Close every hole of an hourly series by straight lines: ``stored``, ``linear``, ``carried``."""
-    return _interpolate(hourly_grid(hours.select(*HOUR_KEY, "value")), SERIES, "'stored'")
-
-
-def seasonal_fill(hours: DataFrame, period: int = WEEK_HOURS) -> DataFrame:
-    """Let every value stand in for the hour ``period`` hours later, where that hour has none.
-
-    A stand-in is never passed on again. ``listed`` marks the hours that had a row and ``measured`` those
-    that had a value. Stand-ins may lie past the end of a series; the grid cuts them off.
-    """
-    offers = (
-        hours.selectExpr(*HOUR_KEY, "value", f"explode(array(0, {period})) AS delay")
-        .withColumn("ts", add_hours("ts", F.col("delay")))
-        .transform(with_block)
-    )
-    # Partitioned by block, so that the grid that follows needs no shuffle of its own.
-    return (
-        offers.repartition(*SERIES, "block")
-        .groupBy(*SERIES, "block", "ts")
-        .agg(
-            F.expr("min_by(value, if(value IS NOT NULL, delay, NULL))").alias("value"),
-            F.expr("bool_or(delay = 0)").alias("listed"),
-            F.expr("bool_or(delay = 0 AND value IS NOT NULL)").alias("measured"),
-        )
-    )
+    """Close every hole of an hourly series by straight lines alone."""
+    return _interpolate(_known_values(hours), "'stored'")
 
 
 def fill_hours(hours: DataFrame, period: int = WEEK_HOURS) -> DataFrame:
     """Complete an hourly series: first from ``period`` hours earlier, then by straight lines."""
-    grid = hourly_grid(seasonal_fill(hours, period), spanned_by="listed")
-    return _interpolate(grid, SERIES, "if(measured, 'observed', 'seasonal')")
+    return _interpolate(_known_and_seasonal_values(hours, period), "if(before.seasonal, 'seasonal', 'observed')")
 
 
 def clean_readings(readings: DataFrame) -> DataFrame:
@@ -71,15 +71,13 @@ def clean_readings(readings: DataFrame) -> DataFrame:
     return fill_hours(hourly_means(readings))
 
 
-def clean_fetches(readings: DataFrame, hold_back_tail: bool = False, from_replies: bool = False) -> DataFrame:
+def clean_fetches(readings: DataFrame, hold_back_tail: bool = False) -> DataFrame:
     """Clean every fetch alone, by straight lines, into the hours that it offers to the history.
 
     A fetch usually ends in an unfinished hour. By default that hour repeats the last observed value, and
     since stored hours are never overwritten its true value is then lost. ``hold_back_tail`` withholds it.
-    ``from_replies`` says that every fetch was one reply body, and so is known to fit into one task.
     """
-    hours = hourly_means(readings, FETCH).drop("reading_rows")
-    filled = _interpolate(hourly_grid(hours, FETCH, short_groups=from_replies), FETCH, "'observed'")
+    filled = _interpolate(_known_values(hourly_means(readings, FETCH), FETCH), "'observed'", FETCH)
     withheld = ["missing", "carried"] if hold_back_tail else ["missing"]
     return filled.where(~F.col("fill_method").isin(withheld))
 
@@ -87,11 +85,13 @@ def clean_fetches(readings: DataFrame, hold_back_tail: bool = False, from_replie
 def repeat_seasonal_fill(hours: DataFrame, period: int = WEEK_HOURS) -> DataFrame:
     """Fill every missing hour from the latest earlier week that has it; ``weeks_back`` says which.
 
-    That is where repeating :func:`seasonal_fill` until nothing changes would end, reached in one pass.
+    That is where repeating the week-ago fill until nothing changes would end, reached in one pass.
     """
-    grid = hourly_grid(hours.select(*HOUR_KEY, "value"))
     same_phase = Window.partitionBy(*SERIES, F.pmod("hour", period)).orderBy("hour")
-    source = F.last(F.expr("if(value IS NOT NULL, struct(hour, value), NULL)"), ignorenulls=True)
-    return grid.withColumn("source", source.over(same_phase)).selectExpr(
-        *HOUR_KEY, "source.value", f"int((hour - source.hour) div {period}) AS weeks_back"
+    so_far = same_phase.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    source = F.last(F.expr("if(hour = before.hour, before, NULL)"), ignorenulls=True).over(so_far)
+    return (
+        hourly_grid(_known_values(hours))
+        .withColumn("source", source)
+        .selectExpr(*HOUR_KEY, "source.value", f"int((hour - source.hour) div {period}) AS weeks_back")
     )

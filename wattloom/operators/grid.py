@@ -1,44 +1,35 @@
 """The complete hourly grid of a series, with the nearest known values around every hour.
 
-Each block of time lays out its own hours. It learns the span of its series and the nearest known values
-outside itself from one-row summaries of the other blocks, so gaps of any length are bridged exactly and
-the hours of a long gap are spread over as many tasks as any other hours.
+The work is done on *packed* blocks (:func:`wattloom.operators.blocks.pack`), and each lays out its own hours. It
+learns the span of its series and the nearest known points outside itself from the two ends of the other blocks.
+So gaps of any length are bridged exactly, and the hours of a long gap are spread over the tasks like any others.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattloom.functions.clock import HOUR_SECONDS, hour_no
+from wattloom.functions.clock import HOUR_SECONDS
 from wattloom.operators import blocks
 from wattloom.schemas import SERIES
 
 
-def _next_non_null(column: str) -> Column:
-    """Window function; unlike a frame that runs to the end of the partition, it takes linear time."""
-    return F.expr(f"lead({column}) IGNORE NULLS")
-
-
-def _block_outlines(rows: DataFrame, keys: Sequence[str], spanned_by: str) -> DataFrame:
+def _outlines(packed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per block of each span, empty blocks included: its hours and the known points around it."""
-    known_hour = "if(value IS NOT NULL, hour, NULL)"
-
-    def known_point(end: str) -> Column:
-        point = f"struct({end}({known_hour}) AS hour, {end}_by(value, {known_hour}) AS value)"
-        return F.expr(f"if(count(value) > 0, {point}, NULL)")
-
-    summaries = rows.groupBy(*keys, F.col("block").alias("filled_block")).agg(
-        F.expr(f"min(hour) FILTER (WHERE {spanned_by})").alias("min_hour"),
-        F.expr(f"max(hour) FILTER (WHERE {spanned_by})").alias("max_hour"),
-        known_point("min").alias("first_known"),
-        known_point("max").alias("last_known"),
+    ends = packed.selectExpr(
+        *keys,
+        "block AS filled_block",
+        "min_hour",
+        "max_hour",
+        "try_element_at(known, 1) AS first_known",
+        "try_element_at(known, -1) AS last_known",
     )
     in_order = Window.partitionBy(*keys).orderBy("filled_block")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     last_known = F.last("last_known", ignorenulls=True)
     return (
-        summaries.select(
+        ends.select(
             *keys,
             "filled_block",
             F.lead("filled_block").over(in_order).alias("next_block"),
@@ -46,7 +37,7 @@ def _block_outlines(rows: DataFrame, keys: Sequence[str], spanned_by: str) -> Da
             F.max("max_hour").over(whole).alias("span_end"),
             last_known.over(in_order.rowsBetween(Window.unboundedPreceding, -1)).alias("known_earlier"),
             last_known.over(in_order).alias("known_through"),
-            _next_non_null("first_known").over(in_order).alias("known_later"),
+            F.expr("lead(first_known) IGNORE NULLS").over(in_order).alias("known_later"),
         )
         .selectExpr("*", "explode(sequence(filled_block, coalesce(next_block - 1, filled_block))) AS block")
         .selectExpr(
@@ -54,64 +45,53 @@ def _block_outlines(rows: DataFrame, keys: Sequence[str], spanned_by: str) -> Da
             "block",
             f"greatest(span_start, block * {blocks.BLOCK_HOURS}) AS first_hour",
             f"least(span_end, (block + 1) * {blocks.BLOCK_HOURS} - 1) AS last_hour",
+            "span_end",
             "if(block = filled_block, known_earlier, known_through) AS before_block",
-            "if(known_later.hour <= span_end, known_later, NULL) AS after_block",
+            "known_later AS after_block",
         )
-        .where("first_hour <= last_hour")
     )
 
 
-def _in_blocks(rows: DataFrame, keys: Sequence[str], spanned_by: str) -> DataFrame:
-    """The rows within the span, each with the outline of its block; an empty block gets one empty row."""
-    # The join would add these tests to one side only, and Spark would then compute the rows twice.
-    rows = blocks.with_block(rows).where(" AND ".join(f"{name} IS NOT NULL" for name in (*keys, "block", "hour")))
-    outlines = _block_outlines(rows, keys, spanned_by).alias("outline").hint("shuffle_hash")
-    same_block = " AND ".join(f"outline.{name} = given.{name}" for name in (*keys, "block"))
-    placed = outlines.join(rows.alias("given"), F.expr(f"{same_block} AND hour <= last_hour"), "left")
-    return placed.select("outline.*", *[name for name in rows.columns if name not in (*keys, "block")])
-
+def stretches(packed: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+    """Cut each group's span, from its least ``min_hour`` to its greatest ``max_hour``, at every known point.
 
-def _in_one_block(rows: DataFrame) -> DataFrame:
-    """The same for groups that are each a single block, which has nothing around it."""
-    return rows.selectExpr(
-        "*", "0 AS block", "hour AS first_hour", "hour AS last_hour", "NULL AS before_block", "NULL AS after_block"
+    A stretch runs from ``first_hour`` to ``last_hour`` and ends with its block at the latest. ``before`` is the
+    nearest known point at or before its start, and ``after`` the nearest one after its end and within the span.
+    Further columns of the blocks are kept.
+    """
+    # The join would add these tests to one side only, and Spark would then pack the blocks twice.
+    packed = packed.where(" AND ".join(f"{name} IS NOT NULL" for name in (*keys, "block")))
+    kept = [name for name in packed.columns if name not in ("min_hour", "max_hour", "known")]
+    points = "coalesce(known, array())"
+    neighbours = f"arrays_zip(concat(array(before_block), {points}), concat({points}, array(after_block)))"
+    return (
+        _outlines(packed, keys)
+        .hint("shuffle_hash")
+        .join(packed, [*keys, "block"], "left")
+        .selectExpr(*kept, "first_hour", "last_hour", "span_end", f"inline({neighbours}) AS (before, after)")
+        .selectExpr(
+            *kept,
+            "greatest(first_hour, before.hour) AS first_hour",
+            "least(last_hour, after.hour - 1) AS last_hour",
+            "before",
+            "if(after.hour <= span_end, after, NULL) AS after",
+        )
+        .where("first_hour <= last_hour")
     )
 
 
-def hourly_grid(
-    hours: DataFrame, keys: Sequence[str] = SERIES, spanned_by: str = "true", short_groups: bool = False
-) -> DataFrame:
-    """One row for every hour from each group's first to its last row.
-
-    ``hours`` has at most one row per group and whole hour ``ts``, with a ``value``. Hours without a row get
-    null in all other columns. Three columns are added: ``hour`` numbers the hours from the epoch, ``before``
-    is the nearest known ``(hour, value)`` at or before it, and ``after`` the nearest one after it.
+def hourly_grid(packed: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+    """One row for every ``hour`` of the :func:`stretches`. The hour is itself known if it is ``before.hour``."""
+    return (
+        stretches(packed, keys)
+        .selectExpr(*keys, "before", "after", "explode(sequence(first_hour, last_hour)) AS hour")
+        .withColumn("ts", F.timestamp_seconds(F.col("hour") * HOUR_SECONDS))
+    )
 
-    Only rows that meet the SQL condition ``spanned_by`` stretch the span, and none may lie before the first
-    of those. Alternatively, ``short_groups`` promises that no group needs to be cut into blocks.
-    """
-    payload = [name for name in hours.columns if name not in (*keys, "ts", "block")]
-    rows = hours.withColumn("hour", hour_no("ts"))
-    placed = _in_one_block(rows) if short_groups else _in_blocks(rows, keys, spanned_by)
 
-    # Every row lays out the hours up to the next row. The first row of a block also lays out the hours
-    # before it, and an empty block is laid out by the one row that the outer join leaves for it.
-    in_block = blocks.block_window(keys, "hour")
-    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    opens_block = F.row_number().over(in_block) == 1
-    stretches = placed.withColumn("known", F.expr("if(value IS NOT NULL, struct(hour, value), NULL)")).withColumns(
-        {
-            "from_hour": F.when(opens_block, F.col("first_hour")).otherwise(F.col("hour")),
-            "to_hour": F.coalesce(F.lead("hour").over(in_block) - 1, "last_hour"),
-            "before": F.coalesce(F.last("known", ignorenulls=True).over(so_far), "before_block"),
-            "after": F.coalesce(_next_non_null("known").over(in_block), "after_block"),
-        }
-    )
-    return stretches.selectExpr("*", "explode(sequence(from_hour, to_hour)) AS slot").selectExpr(
-        *keys,
-        f"timestamp_seconds(slot * {HOUR_SECONDS}) AS ts",
-        *[f"if(slot = hour, {name}, NULL) AS {name}" for name in payload],
-        "if(slot < hour, before_block, before) AS before",
-        "if(slot < hour, coalesce(known, after), after) AS after",
-        "slot AS hour",
+def densify_hourly(hours: DataFrame) -> DataFrame:
+    """Add an empty row for every absent hour between a series' first and last."""
+    others = [name for name in hours.columns if name not in (*SERIES, "ts")]
+    return hourly_grid(blocks.pack(hours, known_if="true")).selectExpr(
+        *SERIES, "ts", *[f"if(hour = before.hour, before.{name}, NULL) AS {name}" for name in others]
     )

@@ -18,7 +18,7 @@ from wattloom.functions.clock import (
     utc_hour,
     utc_minute,
 )
-from wattloom.operators.grid import hourly_grid
+from wattloom.operators.grid import densify_hourly
 from wattloom.schemas import HOUR_KEY, SERIES
 
 
@@ -49,7 +49,7 @@ def hourly_means(
 def resample_hourly(readings: DataFrame) -> DataFrame:
     """Every hour from a series' first to its last reading, with the mean of whatever the hour has."""
     hours = _summarise_hours(readings, SERIES, min_rows=1).drop("anchored")
-    return hourly_grid(hours).selectExpr(*HOUR_KEY, "coalesce(reading_rows, 0) AS reading_rows", "value")
+    return densify_hourly(hours).fillna(0, ["reading_rows"])
 
 
 def with_hourly_mean(readings: DataFrame) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.defaults import DAY_HOURS, READINGS_PER_HOUR, WEEK_HOURS
-from wattloom.functions.clock import add_hours, hour_no, hours_between, on_quarter_hour, utc_month
-from wattloom.operators.blocks import block_window, overlap_hours
-from wattloom.operators.grid import hourly_grid
+from wattloom.functions.clock import HOUR_SECONDS, add_hours, hour_no, hours_between, on_quarter_hour, utc_month
+from wattloom.operators.blocks import block_window, overlap_hours, pack
+from wattloom.operators.grid import stretches
 from wattloom.operators.runs import SKETCH_ACCURACY
 from wattloom.schemas import HOUR_KEY, SERIES
 
@@ -80,17 +80,25 @@ def load_quantiles(readings: DataFrame, percentiles: Sequence[int] = LOAD_PERCEN
 
 
 def history_gaps(history: DataFrame) -> DataFrame:
-    """Every run of hours without a value. The hours of one run share the known hour before them."""
-    grid = hourly_grid(history.selectExpr(*HOUR_KEY, "value", "true AS stored"))
-    kind = F.expr("CASE WHEN before IS NULL THEN 'leading' WHEN after IS NULL THEN 'trailing' ELSE 'inner' END")
+    """Every run of hours without a value, with how many of them have an empty row and how many have none."""
+    empty_hours = F.expr("collect_list(if(value IS NULL, hour, NULL)) AS empty_hours")
+    parts = stretches(pack(history.select(*HOUR_KEY, "value"), empty_hours)).selectExpr(
+        *SERIES,
+        "before.hour AS known_hour",
+        "CASE WHEN before IS NULL THEN 'leading' WHEN after IS NULL THEN 'trailing' ELSE 'inner' END AS gap_kind",
+        "greatest(first_hour, before.hour + 1) AS first_missing",
+        "last_hour",
+        "size(filter(coalesce(empty_hours, array()), h -> first_hour <= h AND h <= last_hour)) AS empty_rows",
+    )
+    # A run is cut at the ends of blocks. Its parts share the known hour before them.
     return (
-        grid.where("value IS NULL")
-        .groupBy(*SERIES, "before.hour", kind.alias("gap_kind"))
+        parts.where("first_missing <= last_hour")
+        .groupBy(*SERIES, "known_hour", "gap_kind")
         .agg(
-            F.min("ts").alias("gap_start"),
-            F.max("ts").alias("gap_end"),
-            F.expr("count_if(stored IS NULL)").alias("absent_hours"),
-            F.count("stored").alias("null_hours"),
+            F.timestamp_seconds(F.min("first_missing") * HOUR_SECONDS).alias("gap_start"),
+            F.timestamp_seconds(F.max("last_hour") * HOUR_SECONDS).alias("gap_end"),
+            F.expr("sum(last_hour - first_missing + 1 - empty_rows)").alias("absent_hours"),
+            F.sum("empty_rows").alias("null_hours"),
         )
         .select(*SERIES, "gap_start", "gap_end", "absent_hours", "null_hours", "gap_kind")
     )

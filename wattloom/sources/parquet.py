@@ -47,13 +47,10 @@ class Written:
             return "true" if self.count else "false"
         return f"ts BETWEEN timestamp_micros({first}) AND timestamp_micros({last})"
 
-    def join_side(self, rows: DataFrame) -> DataFrame:
-        """Choose how ``rows``, which are at most as many as these, are joined.
-
-        Their counted number decides. Spark would go by file size, which says little about rows that
-        compress a hundredfold.
-        """
-        return rows.hint("broadcast" if self.count <= MAX_BROADCAST_ROWS else "merge")
+    @property
+    def is_small(self) -> bool:
+        """Whether the rows are few enough to broadcast. Their file size would say little, so well they compress."""
+        return self.count <= MAX_BROADCAST_ROWS
 
 
 def write_parquet(rows: DataFrame, folder: str, **figures: str) -> Written:

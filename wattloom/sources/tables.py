@@ -214,8 +214,10 @@ class Table:
         table is filtered where it lies; their matches, being no more than they, are then broadcast too.
         """
         stored = self._rows(version).where(incoming.time_range)
-        keys = incoming.join_side(incoming.rows.select(*self.layout.key))
-        return incoming.join_side(stored.join(keys, list(self.layout.key), "left_semi"))
+        if not incoming.is_small:
+            return stored.hint("merge")
+        keys = list(self.layout.key)
+        return F.broadcast(stored.join(F.broadcast(incoming.rows.select(keys)), keys, "left_semi"))
 
     def _write(self, rows: DataFrame, figures: Mapping[str, str]) -> tuple[list[str], Written]:
         """Write rows that no version names yet. Gives their folder, unless there were none."""

@@ -83,7 +83,7 @@ def stream_accuracy(
         # Computed even if already applied, because only then does the join save its state.
         with staged(increments) as batch:
             if batch.count and not totals.has_applied(mark):
-                earlier = totals.read().join(batch.join_side(batch.rows), list(SERIES_MODEL), "left_semi")
+                earlier = totals.read().join(batch.rows, list(SERIES_MODEL), "left_semi")
                 both = earlier.unionByName(batch.rows).groupBy(*SERIES_MODEL)
                 totals.patch(both.agg(*[F.expr(f"{how}({name}) AS {name}") for name, how in _ADD_UP.items()]), mark)
 
