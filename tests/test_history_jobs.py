@@ -1,16 +1,15 @@
 """Seeding, extending and repairing the history, in files and in a database."""
 
 import math
-import uuid
 from pathlib import Path
 
 import pytest
-from py4j.protocol import Py4JJavaError
 
 from tests.building import at, fetch, frame, hourly, in_time_order, poll, quarters, rows_of, write_file
 from wattloom.jobs import history as jobs
+from wattloom.jobs.maintenance import import_table
 from wattloom.schemas import HISTORY, POLL_REPLIES, READINGS
-from wattloom.sources.database import HistoryDatabase
+from wattloom.sources.database import Database, DatabaseHistory
 from wattloom.sources.hourly_csv import export_folder, read_csv_lines, read_hourly_csv, write_hourly_csv
 from wattloom.sources.tables import Table
 
@@ -90,33 +89,37 @@ def test_a_stopped_repair_changes_nothing_and_is_audited_once(spark, tmp_path, h
 
 
 @pytest.fixture
-def database(spark) -> HistoryDatabase:
-    database = HistoryDatabase.in_process(spark, uuid.uuid4().hex)
-    database.create_if_absent()
-    return database
+def database(spark, tmp_path) -> Database:
+    return Database.in_process(spark, f"{tmp_path}/database")
 
 
 def test_the_database_tells_ids_apart_and_keeps_stored_rows(spark, database):
-    rows = [("A", at(0), 1, "x"), ("a", at(0), None, None), ("a ", at(0), 3, "x")]
-    assert database.insert_new(frame(spark, [("a", at(0), math.nan)], HISTORY)) == 1
-    database.create_if_absent()
-    assert database.insert_new(frame(spark, [rows[0], ("a", at(0), 2, "x"), rows[2]], HISTORY)) == 2
-    assert database.insert_new(frame(spark, rows, HISTORY)) == 0
-    assert rows_of(database.read()) == rows
-
-
-def test_rows_written_twice_are_refused_and_the_insert_still_finishes(spark, database, monkeypatch):
-    append, refusals = HistoryDatabase._append, []
-
-    def append_twice(self, missing):
-        append(self, missing)
-        try:
-            append(self, missing)
-        except Py4JJavaError as refusal:
-            refusals.append(refusal)
-            raise
-
-    monkeypatch.setattr(HistoryDatabase, "_append", append_twice)
-    assert database.insert_new(frame(spark, hourly([1, 2]), HISTORY)) == 2
-    assert len(refusals) == 1
-    assert in_time_order(database.read(), "value") == [1, 2]
+    rows = [("A", at(0), 1, "x"), ("a", at(0), None, None), ("a ", at(0), 3, "x"), ("b", at(9), 4, "x")]
+    assert DatabaseHistory(database).insert_new(frame(spark, [("a", at(0), math.nan)], HISTORY)) == 1
+    reopened = DatabaseHistory(database)
+    offer = frame(spark, [rows[0], ("a", at(0), 2, "x"), *rows[2:]], HISTORY)
+    assert (reopened.insert_new(offer), reopened.insert_new(offer)) == (3, 0)
+    assert rows_of(reopened.read()) == rows
+    assert reopened.read().rdd.getNumPartitions() == database.connections
+
+
+def test_rows_written_twice_are_refused_and_the_insert_still_finishes(spark, database, monkeypatch, caplog):
+    def append_twice(*arguments, append=Database.append):
+        append(*arguments)
+        append(*arguments)
+
+    monkeypatch.setattr(Database, "append", append_twice)
+    history = DatabaseHistory(database)
+    assert history.insert_new(frame(spark, [("a", at(0), 1, "x"), ("a", at(1), 2, None)], HISTORY)) == 2
+    assert "tried again" in caplog.text
+    assert in_time_order(history.read(), "value") == [1, 2]
+
+
+def test_a_single_series_table_is_imported_with_its_times_as_utc(spark, database, history):
+    rows = [(at(hour).replace(tzinfo=None), hour / 2) for hour in range(9)]
+    frame(spark, rows, "MEASURED_AT TIMESTAMP_NTZ, VALUE DOUBLE").write.jdbc(database.url, "earlier")
+    arguments = (spark, database, "earlier", history.path, "history", "measured_at")
+    with pytest.raises(ValueError, match="key columns"):
+        import_table(*arguments)
+    import_table(*arguments, series_id="a")
+    assert rows_of(history.read()) == [("a", at(hour), hour / 2, None) for hour in range(9)]

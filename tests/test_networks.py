@@ -6,7 +6,7 @@ import pytest
 from tests.building import at, daily_wave, frame, hourly, in_time_order, rows_of, write_file
 from tests.comparing import assert_same_rows
 from wattloom.jobs.learned_forecasts import evaluate_network, forecast_with_network, train_network
-from wattloom.models.network import NothingToLearn, QuantileNetwork, fit_network
+from wattloom.models.network import QuantileNetwork, fit_network
 from wattloom.schemas import HISTORY
 from wattloom.sources.tables import Table
 
@@ -54,9 +54,10 @@ def test_every_window_counts_once_however_time_is_cut(spark, request):
     np.testing.assert_allclose(fit_network(history).output, whole.output, atol=1e-9)
 
 
-def test_a_history_without_a_whole_window_is_refused(spark):
-    with pytest.raises(NothingToLearn):
-        fit_network(frame(spark, hourly([*range(200), None, *range(200)]), HISTORY))
+def test_without_a_whole_window_the_network_repeats_last_week_and_says_so(spark, caplog):
+    network = fit_network(frame(spark, hourly([*range(200), None, *range(200)]), HISTORY))
+    assert network(np.arange(168.0)[None], np.array([0]))[0, :, 0].tolist() == list(range(48))
+    assert "learned nothing" in caplog.text
 
 
 def test_a_saved_network_forecasts_series_that_it_has_never_seen(spark, tmp_path):

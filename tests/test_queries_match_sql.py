@@ -30,6 +30,7 @@ SQL = {
     fetching.failed_range_retry_plan: fetching_sql.RETRY_RANGES,
     fetching.fetch_and_land_ranges: fetching_sql.LANDED_RANGES,
     fetching.flatten_payloads: fetching_sql.FLATTENED_READINGS,
+    fetching.reply_problems: fetching_sql.REPLY_PROBLEMS,
     fetching.backfill_to_csv: fetching_sql.BACKFILL_EXPORT,
     cleaning.dedup_readings: cleaning_sql.FIRST_DELIVERIES,
     cleaning.hourly_means: cleaning_sql.HOURLY_MEANS,

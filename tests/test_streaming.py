@@ -61,7 +61,7 @@ def test_a_late_good_poll_shortens_the_run_of_failures(feed, stop_at_publish):
     assert rows_of(feed.result()) == [("a", 4, 3, 3, 1, at(0, 15))]
 
 
-def test_an_hour_closes_after_48_hours_with_the_lowest_request_of_each_reading(spark, feed):
+def test_an_hour_closes_after_48_hours_with_the_lowest_request_of_each_reading(spark, feed, caplog):
     def closed(*rows):
         feed.arrive([row for part in rows for row in part], READINGS)
         feed.run(readings.stream_hourly_means)
@@ -69,6 +69,8 @@ def test_an_hour_closes_after_48_hours_with_the_lowest_request_of_each_reading(s
 
     assert closed(fetch(5, quarters(0, 10, 10, 10, 10)), fetch(6, [(at(48, 59), 1)], "b")) == []
     assert closed(fetch(4, quarters(0, 40, math.nan)), fetch(7, [(at(49), 1)], "b")) == [("a", at(0), 4, 20)]
+    assert closed(fetch(1, quarters(0, 99))) == [("a", at(0), 4, 20)]
+    assert "left out 1 rows" in caplog.text
 
 
 def test_an_outage_may_span_batches_and_is_appended_once(feed, stop_at_publish):

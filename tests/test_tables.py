@@ -6,7 +6,6 @@ from pathlib import Path
 import pytest
 
 from tests.building import at, frame, hourly, in_time_order, rows_of, write_file
-from wattloom.operators.merging import overwrite
 from wattloom.schemas import HISTORY, PREDICTIONS
 from wattloom.sources import files, parquet
 from wattloom.sources.tables import Mark, Table, read_dataset
@@ -35,7 +34,7 @@ def test_an_upsert_replaces_only_the_named_columns(spark, tmp_path):
     table = Table(spark, f"{tmp_path}/predictions", PREDICTIONS)
     table.append(frame(spark, [("a", at(hour), 90, 1, 2, "old", "H+48", at(-9)) for hour in (0, 1)], PREDICTIONS))
     incoming = frame(spark, [("a", at(hour), None, 3, 4, "new", "H+24", at(-5)) for hour in (1, 2)], PREDICTIONS)
-    written = table.upsert(incoming, overwrite("predicted_value", "prediction_date"))
+    written = table.upsert(incoming, ["predicted_value", "prediction_date"])
     assert (written.figures["inserted"], written.figures["updated"]) == (1, 1)
     assert rows_of(table.read()) == [
         ("a", at(0), 90, 1, 2, "old", "H+48", at(-9)),

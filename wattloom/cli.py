@@ -16,9 +16,9 @@ from wattloom.jobs import cycles, features, fetching, forecasting, history, lear
 from wattloom.models.trees import TreeSettings
 from wattloom.models.tuning import DEPTHWISE, LEAFWISE, Search
 from wattloom.operators.forecasting import Forecaster, per_series, seasonal_naive
-from wattloom.schemas import BACKFILL_REPLIES, HISTORY
+from wattloom.schemas import BACKFILL_REPLIES
 from wattloom.session import build_session
-from wattloom.sources.database import HistoryDatabase
+from wattloom.sources.database import Database
 from wattloom.sources.tables import read_dataset, write_dataset
 from wattloom.sources.transport import MeteringService, Transport, per_request, replay
 from wattloom.streaming import forecasts, hours, polls, readings
@@ -69,6 +69,7 @@ COMMANDS: dict[str, Callable] = {
     "train-network": learned_forecasts.train_network,
     "evaluate-network": learned_forecasts.evaluate_network,
     "forecast-with-network": learned_forecasts.forecast_with_network,
+    "compare-forecasters": learned_forecasts.compare_forecasters,
     "stream-polls": polls.stream_polls,
     "stream-poll-health": polls.stream_poll_health,
     "stream-hourly-means": readings.stream_hourly_means,
@@ -78,6 +79,7 @@ COMMANDS: dict[str, Callable] = {
     "stream-model-forecasts": forecasts.stream_model_forecasts,
     "stream-accuracy": forecasts.stream_accuracy,
     "start-table": maintenance.start_table,
+    "import-table": maintenance.import_table,
     "show-table": maintenance.read_table,
     "compact-table": maintenance.compact_table,
     "superseded-folders": maintenance.superseded_folders,
@@ -136,9 +138,9 @@ def _transport(
     return per_request(MeteringService(*access).connect, connections)
 
 
-def _database(spark: SparkSession, jdbc_url: str, jdbc_table: str = HISTORY.name) -> HistoryDatabase:
+def _database(spark: SparkSession, jdbc_url: str, connections: int = Database.connections) -> Database:
     given = {"user": os.getenv("WATTLOOM_DB_USER"), "password": os.getenv("WATTLOOM_DB_PASSWORD")}
-    return HistoryDatabase(spark, jdbc_url, jdbc_table, {name: value for name, value in given.items() if value})
+    return Database(spark, jdbc_url, {name: value for name, value in given.items() if value}, connections)
 
 
 # Job parameters that are not plain values. Each is made by a function whose own parameters are the options.

@@ -11,18 +11,11 @@ from wattloom.jobs.reports import set_aside
 from wattloom.operators.filling import clean_readings
 from wattloom.operators.merging import new_rows
 from wattloom.operators.ranges import backfill_ranges, poll_ranges
-from wattloom.schemas import BACKFILL_REPLIES, BACKFILL_SPANS, HISTORY, LANDED_REPLIES, POLL_REPLIES, RANGE_KEY
+from wattloom.schemas import BACKFILL_REPLIES, BACKFILL_SPANS, HISTORY, LANDED_REPLIES, RANGE_KEY
 from wattloom.session import concurrently
 from wattloom.sources.hourly_csv import write_hourly_csv
 from wattloom.sources.parquet import Written, staged
-from wattloom.sources.replies import (
-    HTTP_OK,
-    distinct_requests,
-    flatten_replies,
-    read_replies,
-    readings_of,
-    rejects_of,
-)
+from wattloom.sources.replies import HTTP_OK, flatten_replies, read_both_feeds, read_replies, readings_of, rejects_of
 from wattloom.sources.tables import Table, read_dataset, write_dataset
 from wattloom.sources.transport import Transport
 
@@ -104,10 +97,7 @@ def flatten_payloads(
     spark: SparkSession, backfill_path: str, polls_path: str, readings_path: str, report_path: str
 ) -> Written:
     """Parse the replies of both feeds into one table of readings."""
-    envelope = POLL_REPLIES.columns
-    backfill = read_replies(spark, backfill_path, BACKFILL_REPLIES).selectExpr("'backfill' AS feed", *envelope)
-    polls = distinct_requests(read_replies(spark, polls_path, POLL_REPLIES)).selectExpr("'poll' AS feed", *envelope)
-    with staged(flatten_replies(backfill.unionByName(polls))) as flattened:
+    with staged(flatten_replies(read_both_feeds(spark, backfill_path, polls_path))) as flattened:
         readings, _ = concurrently(
             spark,
             [

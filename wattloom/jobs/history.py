@@ -24,7 +24,7 @@ from wattloom.schemas import (
 )
 from wattloom.session import concurrently
 from wattloom.sources import hourly_csv
-from wattloom.sources.database import HistoryDatabase
+from wattloom.sources.database import Database, DatabaseHistory
 from wattloom.sources.parquet import Written, staged
 from wattloom.sources.replies import distinct_requests, flatten_replies, read_replies, readings_of, rejects_of
 from wattloom.sources.tables import Insertion, Table, read_dataset
@@ -135,12 +135,14 @@ def repair_history(spark: SparkSession, readings_path: str, history_path: str, a
     return audit.read().where(f"history_version = {version}").drop("history_version")
 
 
-def append_to_database(spark: SparkSession, history_path: str, readings_path: str, database: HistoryDatabase) -> int:
-    """Bring a database's history table up to date with the stored hours and then the observed ones."""
+def append_to_database(
+    spark: SparkSession, history_path: str, readings_path: str, database: Database, jdbc_table: str = HISTORY.name
+) -> DatabaseHistory:
+    """Bring a database's history table up to date, with the stored hours and then with the observed ones."""
     stored = read_dataset(spark, history_path, HISTORY).withColumn("precedence", F.lit(0))
     means = hourly_means(read_dataset(spark, readings_path, READINGS)).where("value IS NOT NULL")
     observed = tag_source(means).select(HISTORY.columns).withColumn("precedence", F.lit(1))
-    database.create_if_absent()
-    added = database.insert_new(first_offers(stored.unionByName(observed), ["precedence"]))
-    log.info("%s: %d hours added", database.table, added)
-    return added
+    history = DatabaseHistory(database, jdbc_table)
+    added = history.insert_new(first_offers(stored.unionByName(observed), ["precedence"]))
+    log.info("%s: %d hours added", jdbc_table, added)
+    return history

@@ -1,22 +1,30 @@
 """48-hour forecasts from learned models."""
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattloom.defaults import HORIZON_HOURS
 from wattloom.jobs.forecasting import forecast, usable_contexts
-from wattloom.models.network import WINDOW_HOURS, NothingToLearn, fit_network
+from wattloom.models.forest import Forest
+from wattloom.models.network import WINDOW_HOURS, fit_network
 from wattloom.models.pretrained import load_network
 from wattloom.models.recursive import recursive_forecast
 from wattloom.models.trees import TreeSettings, fit_trees, to_forest
-from wattloom.operators.contexts import without_latest
+from wattloom.operators.accuracy import compare_models, with_actuals
+from wattloom.operators.contexts import held_out_contexts, held_out_hours, without_latest
 from wattloom.operators.features import WARM_UP_ROWS, build_features
-from wattloom.operators.forecasting import forecast_held_out
+from wattloom.operators.forecasting import SEASONAL_NAIVE, hour_of_day_profile, per_series, seasonal_naive
+from wattloom.operators.merging import union_all
 from wattloom.schemas import HISTORY, HOUR_KEY
+from wattloom.session import concurrently
 from wattloom.sources.parquet import Written, staged
 from wattloom.sources.tables import read_dataset, write_dataset
 
+log = logging.getLogger(__name__)
+
 NETWORK_NAME = "quantile-network"
 
 
@@ -32,7 +40,9 @@ def evaluate_network(
     history = read_dataset(spark, history_path, HISTORY)
     fit_network(without_latest(history, HORIZON_HOURS)).save(spark, model_path)
     with usable_contexts(history, report_path, WINDOW_HOURS) as windows:
-        return write_dataset(forecast_held_out(windows, load_network(spark, model_path)), output_path, HOUR_KEY).rows
+        forecasts = load_network(spark, model_path)(held_out_contexts(windows))
+        scored = held_out_hours(windows).join(forecasts.hint("merge"), list(HOUR_KEY))
+        return write_dataset(scored.withColumnRenamed("value", "actual"), output_path, HOUR_KEY).rows
 
 
 def forecast_with_network(
@@ -49,14 +59,47 @@ def forecast_with_network(
     return forecast(spark, history_path, predictions_path, report_path, now, network, model_name)
 
 
+def _roll_trees_forward(history: DataFrame, contexts: DataFrame, settings: TreeSettings) -> DataFrame:
+    with staged(build_features(history)) as features:
+        if features.count:
+            return recursive_forecast(contexts, to_forest(history.sparkSession, fit_trees(features.rows, settings)))
+    log.warning("no hour has all its features, so there is no tree model to forecast with")
+    return recursive_forecast(contexts.limit(0), Forest.blank(trees=0, depth=0))
+
+
 def forecast_recursively(
     spark: SparkSession, history_path: str, output_path: str, report_path: str, settings: TreeSettings = TreeSettings()
 ) -> DataFrame:
     """Fit the tree model on the whole history, and roll it 48 hours on from every complete last fortnight."""
     history = read_dataset(spark, history_path, HISTORY)
-    with staged(build_features(history)) as features:
-        if not features.count:
-            raise NothingToLearn(f"no series has a complete row after its first {WARM_UP_ROWS}")
-        forest = to_forest(spark, fit_trees(features.rows, settings))
     with usable_contexts(history, report_path, WARM_UP_ROWS) as contexts:
-        return write_dataset(recursive_forecast(contexts, forest), output_path, HOUR_KEY).rows
+        return write_dataset(_roll_trees_forward(history, contexts, settings), output_path, HOUR_KEY).rows
+
+
+def compare_forecasters(
+    spark: SparkSession, history_path: str, output_path: str, report_path: str, settings: TreeSettings = TreeSettings()
+) -> DataFrame:
+    """Score all built-in forecasters on the same held-out 48 hours, against repeating last week.
+
+    Nothing is learned from any series' latest 48 rows. Unlike their one-hour-ahead test error, the trees' error
+    here can be ranked against the others. Writes ``predictions`` and ``comparison``, and gives the latter.
+    """
+    history = read_dataset(spark, history_path, HISTORY)
+    past = without_latest(history, HORIZON_HOURS)
+    with usable_contexts(history, report_path, WARM_UP_ROWS + HORIZON_HOURS) as windows:
+        weeks, fortnights = held_out_contexts(windows), held_out_contexts(windows, WARM_UP_ROWS)
+        network, from_trees = concurrently(
+            spark, [lambda: fit_network(past), lambda: _roll_trees_forward(past, fortnights, settings)]
+        )
+        forecasts = {
+            SEASONAL_NAIVE: seasonal_naive(weeks),
+            "hour-of-day": per_series(hour_of_day_profile)(weeks),
+            NETWORK_NAME: network.forecaster()(weeks),
+            "recursive-trees": from_trees,
+        }
+        labelled = union_all(
+            rows.select(F.lit(name).alias("model_name"), *HOUR_KEY, "predicted_value")
+            for name, rows in forecasts.items()
+        )
+        scored = write_dataset(with_actuals(labelled, held_out_hours(windows)), f"{output_path}/predictions")
+    return write_dataset(compare_models(scored.rows, SEASONAL_NAIVE), f"{output_path}/comparison").rows

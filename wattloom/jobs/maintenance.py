@@ -4,17 +4,36 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.schemas import FEATURES, HISTORY, PREDICTIONS
 from wattloom.session import small_frame
+from wattloom.sources.database import Database, read_foreign_table
 from wattloom.sources.parquet import Written
-from wattloom.sources.tables import Table
+from wattloom.sources.tables import Insertion, Table
 
 TABLE_KINDS = {"history": HISTORY, "predictions": PREDICTIONS, "features": FEATURES}
 
 
-def start_table(spark: SparkSession, source_path: str, table_path: str, kind: str) -> None:
-    """Start a history, predictions or features table from existing Parquet files, without copying them."""
+def _table(spark: SparkSession, table_path: str, kind: str) -> Table:
     if kind not in TABLE_KINDS:
         raise ValueError(f"kind must be one of {', '.join(TABLE_KINDS)}")
-    Table(spark, table_path, TABLE_KINDS[kind]).start_from(source_path)
+    return Table(spark, table_path, TABLE_KINDS[kind])
+
+
+def start_table(spark: SparkSession, source_path: str, table_path: str, kind: str) -> None:
+    """Start a history, predictions or features table from existing Parquet files, without copying them."""
+    _table(spark, table_path, kind).start_from(source_path)
+
+
+def import_table(
+    spark: SparkSession,
+    database: Database,
+    jdbc_table: str,
+    table_path: str,
+    kind: str,
+    time_column: str = "ts",
+    series_id: str | None = None,
+) -> Insertion:
+    """Add to a history or predictions table the rows of a database table that it lacks."""
+    table = _table(spark, table_path, kind)
+    return table.insert_new(read_foreign_table(database, jdbc_table, table.layout, time_column, series_id))
 
 
 def read_table(spark: SparkSession, table_path: str) -> DataFrame:

@@ -1,11 +1,12 @@
 """A quantile forecaster learned from every series at once, in two passes over the history.
 
-It is a random vector functional-link network (Pao, Park and Sobajic, 1994): the standardised week of load
-reaches the output both directly and through a fixed random hidden layer. Only the output layer is learned,
-which is a linear problem. So the first pass sums its normal equations, and the second sums a histogram of
-the errors of each step, from which the quantiles are read. Both sums have a fixed size.
+It forecasts a correction to last week's load, with a random vector functional-link network (Pao, Park and
+Sobajic, 1994): the standardised week reaches the output both directly and through a fixed random hidden layer.
+Only the output layer is learned, which is a linear problem. So the first pass sums its normal equations, and the
+second sums a histogram of the errors of each step, from which the quantiles are read. Both sums have a fixed size.
 """
 
+import logging
 from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass, replace
 from functools import partial
@@ -27,6 +28,8 @@ from wattloom.operators.forecasting import Forecaster, batched
 from wattloom.sources.parquet import staged
 from wattloom.sources.versions import Versions
 
+log = logging.getLogger(__name__)
+
 WINDOW_HOURS = CONTEXT_HOURS + HORIZON_HOURS
 HIDDEN_UNITS = 64
 RIDGE_PENALTY = 100.0
@@ -39,10 +42,6 @@ ERROR_LIMIT = 5.0
 _PHASE_PERIODS = (DAY_HOURS, WEEK_HOURS)
 
 
-class NothingToLearn(ValueError):
-    """No series has a complete week followed by two complete days."""
-
-
 def _standardise(contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return contexts.mean(axis=1, keepdims=True), contexts.std(axis=1, keepdims=True) + MIN_SCALE_MW
 
@@ -64,8 +63,8 @@ class QuantileNetwork:
     def __call__(self, contexts: np.ndarray, origins: np.ndarray) -> np.ndarray:
         """The answers of a :data:`~wattloom.operators.forecasting.BatchModel`; the point is the median."""
         centre, spread = _standardise(contexts)
-        expected = self.activations((contexts - centre) / spread, origins) @ self.output
-        quantiles = centre[..., None] + spread[..., None] * (expected[..., None] + self.offsets)
+        correction = self.activations((contexts - centre) / spread, origins) @ self.output
+        quantiles = contexts[:, :HORIZON_HOURS, None] + spread[..., None] * (correction[..., None] + self.offsets)
         return quantiles[..., [1, 0, 1, 2]]
 
     def forecaster(self) -> Forecaster:
@@ -86,8 +85,9 @@ def _examples(network: QuantileNetwork, batch: pa.RecordBatch) -> Iterator[tuple
         unbroken = clock[:, -1] - clock[:, 0] == WINDOW_HOURS - 1
         windows = sliding_window_view(loads.values.to_numpy(), WINDOW_HOURS)[unbroken]
         centre, spread = _standardise(windows[:, :CONTEXT_HOURS])
-        contexts, targets = np.hsplit((windows - centre) / spread, [CONTEXT_HOURS])
-        yield network.activations(contexts, clock[unbroken, CONTEXT_HOURS]), targets.clip(-ERROR_LIMIT, ERROR_LIMIT)
+        contexts, outcomes = np.hsplit((windows - centre) / spread, [CONTEXT_HOURS])
+        targets = (outcomes - contexts[:, :HORIZON_HOURS]).clip(-ERROR_LIMIT, ERROR_LIMIT)
+        yield network.activations(contexts, clock[unbroken, CONTEXT_HOURS]), targets
 
 
 def _sum_over_windows(
@@ -102,8 +102,6 @@ def _sum_over_windows(
 
     partial_sums = blocks.mapInArrow(sum_partition, "row BIGINT, cells ARRAY<DOUBLE>")
     rows = dict(partial_sums.groupBy("row").agg(Summarizer.sum(array_to_vector(F.col("cells")))).collect())
-    if not rows:
-        raise NothingToLearn(f"no series has {WINDOW_HOURS} consecutive known hours")
     return np.array([rows[place].toArray() for place in range(len(rows))])
 
 
@@ -119,12 +117,19 @@ def _error_histograms(output: np.ndarray, activations: np.ndarray, targets: np.n
 
 
 def fit_network(history: DataFrame) -> QuantileNetwork:
-    """Learn from every run of 216 consecutive known hours in the history."""
+    """Learn from every run of 216 consecutive known hours. Without any, the network just repeats last week."""
     direct_inputs = 1 + CONTEXT_HOURS + 2 * len(_PHASE_PERIODS)
-    hidden = np.random.default_rng(SEED).normal(0, direct_inputs**-0.5, (direct_inputs, HIDDEN_UNITS))
-    untrained = QuantileNetwork(hidden, np.empty(0), np.empty(0))
+    untrained = QuantileNetwork(
+        hidden=np.random.default_rng(SEED).normal(0, direct_inputs**-0.5, (direct_inputs, HIDDEN_UNITS)),
+        output=np.zeros((direct_inputs + HIDDEN_UNITS, HORIZON_HOURS)),
+        offsets=np.zeros((HORIZON_HOURS, len(QUANTILE_LEVELS))),
+    )
     with staged(packed_blocks(history, WINDOW_HOURS).where(f"size(hours) >= {WINDOW_HOURS}")) as blocks:
-        gram, moments = np.hsplit(_sum_over_windows(blocks.rows, untrained, _normal_equations), [-HORIZON_HOURS])
+        equations = _sum_over_windows(blocks.rows, untrained, _normal_equations)
+        if not equations.size:
+            log.warning("no series has %d consecutive known hours, so the network learned nothing", WINDOW_HOURS)
+            return untrained
+        gram, moments = np.hsplit(equations, [-HORIZON_HOURS])
         # Not `solve`: in some OpenBLAS builds it deadlocks once the process has forked, as PySpark's has.
         output = np.linalg.lstsq(gram + RIDGE_PENALTY * np.eye(len(gram)), moments)[0]
         counts = _sum_over_windows(blocks.rows, untrained, partial(_error_histograms, output))

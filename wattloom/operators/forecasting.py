@@ -131,16 +131,6 @@ def hour_of_day_profile(context: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"ts": ts, **answer})
 
 
-def forecast_held_out(windows: DataFrame, forecaster: Forecaster) -> DataFrame:
-    """Forecast the last 48 hours of contexts of 216 from their first week, adding ``step_no`` and ``actual``."""
-    weeks = windows.withColumn("context_end", add_hours("context_end", -HORIZON_HOURS))
-    actuals = weeks.selectExpr(
-        *SERIES, "context_end", f"posexplode(slice(context, -{HORIZON_HOURS}, {HORIZON_HOURS})) AS (step, actual)"
-    ).select(*SERIES, add_hours("context_end", F.col("step") + 1).alias("ts"), F.expr("step + 1 AS step_no"), "actual")
-    forecasts = forecaster(weeks.withColumn("context", F.slice("context", 1, CONTEXT_HOURS)))
-    return actuals.join(forecasts.select(*HOUR_KEY, *ANSWER_COLUMNS).hint("merge"), list(HOUR_KEY))
-
-
 def to_prediction_rows(
     forecasts: DataFrame, model_name: str, issued_at: datetime | Column, horizon: str = HORIZON_LABEL
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """The rules for bringing new rows into a keyed table. Each gives only the rows that have to be written."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -34,34 +34,24 @@ def new_rows(stored: DataFrame, incoming: DataFrame, key: Sequence[str] = HOUR_K
     return incoming.join(stored, list(key), "left_anti")
 
 
-def overwrite(*columns: str) -> dict[str, str]:
-    """Update rules for :func:`upserted_rows` that replace ``columns``, even by null."""
-    return {name: f"incoming.{name}" for name in columns}
-
-
 def upserted_rows(
-    stored: DataFrame,
-    incoming: DataFrame,
-    update: Mapping[str, str],
-    key: Sequence[str] = HOUR_KEY,
-    only_if: str = "true",
+    stored: DataFrame, incoming: DataFrame, update: Sequence[str], key: Sequence[str] = HOUR_KEY, only_if: str = "true"
 ) -> DataFrame:
     """The row that each incoming key has after an upsert, with a flag ``inserted``.
 
-    A new key is taken as it comes. On a match, ``update`` gives the SQL for the columns that change, over
-    ``stored.*`` and ``incoming.*``; the others stay. Matches that fail the condition ``only_if`` give no row.
+    A new key is taken as it comes. On a match the columns in ``update`` are replaced, even by null, and the
+    others stay. Matches that fail ``only_if``, a SQL condition over ``stored.*`` and ``incoming.*``, give no row.
     """
-    values = [name for name in stored.columns if name not in key]
-    matched = stored.withColumn("matched", F.lit(True)).alias("stored")
+    values = [
+        f"incoming.{name}" if name in update else f"if(matched, stored.{name}, incoming.{name}) AS {name}"
+        for name in stored.columns
+        if name not in key
+    ]
     return (
         incoming.alias("incoming")
-        .join(matched, list(key), "left")
+        .join(stored.withColumn("matched", F.lit(True)).alias("stored"), list(key), "left")
         .where(f"matched IS NULL OR ({only_if})")
-        .selectExpr(
-            *key,
-            *[f"if(matched, {update.get(name, f'stored.{name}')}, incoming.{name}) AS {name}" for name in values],
-            "matched IS NULL AS inserted",
-        )
+        .selectExpr(*key, *values, "matched IS NULL AS inserted")
     )
 
 

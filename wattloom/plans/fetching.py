@@ -10,7 +10,15 @@ from wattloom.operators import ranges
 from wattloom.plans.folder import AS_OF, DataFolder
 from wattloom.schemas import BACKFILL_REPLIES, BACKFILL_SPANS, HISTORY, POLL_REPLIES, RANGE_KEY
 from wattloom.sources.hourly_csv import read_hourly_csv
-from wattloom.sources.replies import HTTP_OK, parse_replies, read_replies
+from wattloom.sources.replies import (
+    HTTP_OK,
+    count_problems,
+    flatten_replies,
+    parse_replies,
+    read_both_feeds,
+    read_replies,
+    rejects_of,
+)
 from wattloom.sources.transport import replay
 
 
@@ -54,6 +62,13 @@ def flatten_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.rows.select("feed", "request_no", "pos", "series_id", "ts", "value")
 
 
+def reply_problems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What parsing sets aside, per feed, series and reason: in how many replies, and the latest of them."""
+    data = DataFolder(spark, data_dir)
+    replies = read_both_feeds(spark, data.path(BACKFILL_REPLIES), data.path(POLL_REPLIES))
+    return count_problems(rejects_of(flatten_replies(replies)))
+
+
 def backfill_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recorded backfill as a gap-filled hourly series, written as CSV and read back."""
     data = DataFolder(spark, data_dir)

@@ -24,6 +24,23 @@ def entries(replies: str) -> str:
     """
 
 
+def _problems(replies: str) -> str:
+    return f"""
+        WITH dated AS (SELECT request_no, count(*) AS dated FROM ({entries(replies)}) GROUP BY request_no)
+        SELECT series_id, problem, count(*) AS replies, CAST(sum(rejected) AS BIGINT) AS rejected_rows,
+               max(request_no) AS last_request
+        FROM (
+            SELECT series_id, request_no, {GOOD_REPLY} AS good,
+                   CASE WHEN good THEN 'undated_entry' WHEN status = 200 THEN 'broken_body'
+                        WHEN status IS NULL THEN 'timed_out' ELSE 'http_error' END AS problem,
+                   CASE WHEN good THEN json_array_length(body, '$.short_term[0].values') - coalesce(dated, 0)
+                        ELSE 1 END AS rejected
+            FROM (SELECT DISTINCT * FROM {replies}) LEFT JOIN dated USING (request_no)
+        )
+        WHERE rejected > 0 GROUP BY series_id, problem
+    """
+
+
 def _in_ranges(spans: str) -> str:
     return f"""
         SELECT *, least(range_start + INTERVAL 180 DAY, end_ts) AS range_end
@@ -96,6 +113,12 @@ FLATTENED_READINGS = f"""
     SELECT 'poll' AS feed, * FROM ({entries("poll_payloads")})
 """
 
+REPLY_PROBLEMS = f"""
+    SELECT 'backfill' AS feed, * FROM ({_problems("backfill_payloads")})
+    UNION ALL
+    SELECT 'poll' AS feed, * FROM ({_problems("poll_payloads")})
+"""
+
 BACKFILLED_HOURS = cleaned(entries("backfill_payloads"))
 
 BACKFILL_EXPORT = f"SELECT series_id, ts AS start_date, value AS avg_value_hourly FROM ({BACKFILLED_HOURS})"

@@ -17,6 +17,7 @@ from wattloom.plans.folder import AS_OF, DataFolder
 from wattloom.schemas import HISTORY, HOUR_KEY, PERIODS, PREDICTIONS
 
 QUICK_TREES = TreeSettings(trees=5)
+QUICK_SERIES_TREES = TreeSettings(trees=20)
 QUICK_PATIENCE = 2
 QUICK_DEPTHWISE = replace(DEPTHWISE, trees=(3, 5), trials=2, folds=2)
 QUICK_LEAFWISE = replace(LEAFWISE, trees=(3, 5), trials=2, folds=2, patience=QUICK_PATIENCE)
@@ -83,7 +84,9 @@ def feature_importance(spark: SparkSession, data_dir: str, settings: TreeSetting
     return training.feature_importance(spark, DataFolder(spark, data_dir).path(HISTORY), settings=settings)
 
 
-def train_per_series_models(spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK_TREES) -> DataFrame:
+def train_per_series_models(
+    spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK_SERIES_TREES
+) -> DataFrame:
     """The test error of every series under a model of its own."""
     data = DataFolder(spark, data_dir)
     paths = (data.path(HISTORY), data.output("models"), data.reports)
@@ -107,6 +110,13 @@ def learned_quantile_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return held_out.select(*HOUR_KEY, "step_no", "actual", "q10", "q50", "q90")
 
 
+def compare_forecasters(spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK_TREES) -> DataFrame:
+    """Which built-in forecaster to operate: their errors on the same held-out 48 hours of every series."""
+    data = DataFolder(spark, data_dir)
+    paths = (data.path(HISTORY), data.output("study"), data.reports)
+    return learned_forecasts.compare_forecasters(spark, *paths, settings)
+
+
 def forecast_with_pretrained_model(
     spark: SparkSession, data_dir: str, model_path: str | None = None, now: datetime = AS_OF
 ) -> DataFrame:

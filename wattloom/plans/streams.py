@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wattloom.operators.health import OUTAGES, POLL_HEALTH
 from wattloom.plans.folder import DataFolder
 from wattloom.schemas import FORECAST_RUNS, HISTORY, POLL_REPLIES, PREDICTIONS, READINGS
-from wattloom.sources.tables import read_dataset
+from wattloom.sources.tables import Table, read_dataset
 from wattloom.streaming import forecasts, hours, polls, readings
 from wattloom.streaming.replay import deliver
 
@@ -38,7 +38,7 @@ def stream_poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
     data = _StreamFolder(spark, data_dir)
     for _ in deliver(data.read(POLL_REPLIES), data.inbox, "fetched_at"):
         polls.stream_poll_health(spark, data.inbox, data.result, data.checkpoint)
-    return read_dataset(spark, data.result, POLL_HEALTH)
+    return Table(spark, data.result, POLL_HEALTH).read()
 
 
 def stream_hourly_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def stream_reading_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     data = _StreamFolder(spark, data_dir)
     for _ in deliver(data.read(READINGS), data.inbox, "ts"):
         readings.stream_outages(spark, data.inbox, data.result, data.checkpoint)
-    return read_dataset(spark, data.result, OUTAGES)
+    return Table(spark, data.result, OUTAGES).read()
 
 
 def stream_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def stream_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     data = _StreamFolder(spark, data_dir)
     for _ in deliver(data.read(HISTORY), data.inbox, "ts"):
         hours.stream_features(spark, data.inbox, data.result, data.checkpoint)
-    return read_dataset(spark, data.result, hours.LIVE_FEATURES)
+    return Table(spark, data.result, hours.LIVE_FEATURES).read()
 
 
 def stream_forecast_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def stream_forecast_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     data = _StreamFolder(spark, data_dir)
     for _ in deliver(data.read(HISTORY), data.inbox, "ts"):
         hours.stream_forecasts(spark, data.inbox, data.result, data.checkpoint)
-    return read_dataset(spark, data.result, hours.CURRENT_FORECASTS)
+    return Table(spark, data.result, hours.CURRENT_FORECASTS).read()
 
 
 def stream_latest_forecast_per_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def stream_latest_forecast_per_model(spark: SparkSession, data_dir: str) -> Data
     data = _StreamFolder(spark, data_dir)
     for _ in deliver(data.read(FORECAST_RUNS), data.inbox, "run_no"):
         forecasts.stream_model_forecasts(spark, data.inbox, data.result, data.checkpoint)
-    return read_dataset(spark, data.result, forecasts.MODEL_FORECASTS)
+    return Table(spark, data.result, forecasts.MODEL_FORECASTS).read()
 
 
 def stream_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,9 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply those of the runtime settings for which the session has no value of its own."""
-    for name, value in RUNTIME_SETTINGS.items():
+    # Spark's 200 partitions suit a cluster. It cannot merge those that hold stream state, and each costs a file.
+    local = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)} if is_local(spark) else {}
+    for name, value in (RUNTIME_SETTINGS | local).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

@@ -1,28 +1,29 @@
-"""The history table in a relational database, over JDBC.
-
-Two columns are stored differently from how they are read, so that no database setting can change a result.
-Times are microseconds since the epoch, which no time zone can shift. The key includes the length of the
-series id, because standard SQL compares text without its trailing spaces.
-"""
+"""Relational databases, over JDBC: reading any table of hours, and keeping the history table in one."""
 
 import logging
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Self
+from urllib.parse import urlsplit
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattloom.operators.merging import new_rows
-from wattloom.schemas import HISTORY, HOUR_KEY
+from wattloom.schemas import HISTORY, Layout
 from wattloom.session import is_local
+from wattloom.sources import files
 from wattloom.sources.parquet import Written, nan_to_null, staged
 
 log = logging.getLogger(__name__)
 
-_COLUMNS = """
+_ROWS_PER_TRIP = 5_000
+_WRITE_ATTEMPTS = 3
+
+_HISTORY_COLUMNS = """
     series_id VARCHAR(4000) NOT NULL,
     id_length INTEGER NOT NULL,
     ts_micros BIGINT NOT NULL,
@@ -30,64 +31,61 @@ _COLUMNS = """
     source VARCHAR(4000),
     PRIMARY KEY (ts_micros, series_id, id_length)
 """
-_ROWS_PER_STATEMENT = 5_000
-_WRITE_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
-class HistoryDatabase:
-    """Where the table is. ``properties`` go to the JDBC driver, for instance ``user`` and ``password``."""
+class Database:
+    """A JDBC address, its connection ``properties`` (such as user and password), and how many to open."""
 
     spark: SparkSession
     url: str
-    table: str = HISTORY.name
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    readers: int = 8
-    writers: int = 8
+    connections: int = 8
 
     @classmethod
-    def in_process(cls, spark: SparkSession, name: str) -> Self:
-        """A Derby database in the memory of a local session, for trying things out without a server."""
-        if not is_local(spark):
+    def in_process(cls, spark: SparkSession, folder: str) -> Self:
+        """A Derby database in a local folder, for trying things out in a local session without a server."""
+        location = urlsplit(files.absolute(spark, folder))
+        if not is_local(spark) or location.scheme != "file":
             raise RuntimeError("executors cannot see an in-process database; give the JDBC address of a server")
         # Derby would otherwise leave a log file in the working directory.
         spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-        return cls(spark, f"jdbc:derby:memory:{name};create=true", writers=2)
-
-    def create_if_absent(self) -> None:
+        return cls(spark, f"jdbc:derby:{location.path};create=true", connections=4)
+
+    def scan(self, table: str, split_column: str) -> DataFrame:
+        """A table, read over several connections that each take a range of a never-null number or time column."""
+        options = {"fetchsize": str(_ROWS_PER_TRIP), "preferTimestampNTZ": "true", **self.properties}
+        # One subquery for each end, so that the database can take both from an index.
+        ends = " UNION ALL ".join(f"SELECT {end}({split_column}) AS bound FROM {table}" for end in ("MIN", "MAX"))
+        bounds = self.spark.read.jdbc(self.url, f"({ends}) AS ends", properties=options)
+        low, high = bounds.selectExpr("min(bound)", "max(bound)").first()
+        ranges = self._ranges(split_column, low, high)
+        return self.spark.read.jdbc(self.url, table, predicates=ranges, properties=options)
+
+    def _ranges(self, column: str, low: int | datetime | None, high: int | datetime | None) -> list[str]:
+        """Conditions that share out all rows. Spark can make these itself, but not for times without a zone."""
+        steps = [] if low == high else range(1, self.connections)
+        cuts = [low + (high - low) * step // self.connections for step in steps]
+        literals = [f"{{ts '{cut:%Y-%m-%d %H:%M:%S}'}}" if isinstance(cut, datetime) else cut for cut in cuts]
+        starts = ["1 = 1", *[f"{column} >= {cut}" for cut in literals]]
+        ends = [*[f"{column} < {cut}" for cut in literals], "1 = 1"]
+        return [f"{start} AND {end}" for start, end in zip(starts, ends)]
+
+    def append(self, rows: DataFrame, table: str, *key: str) -> None:
+        """Insert in bulk and in key order, so that each connection fills its own stretch of the index."""
+        in_key_order = rows.repartitionByRange(self.connections, *key).sortWithinPartitions(*key)
+        in_key_order.write.jdbc(self.url, table, "append", {**self.properties, "batchsize": str(_ROWS_PER_TRIP)})
+
+    def create_if_absent(self, table: str, columns: str) -> None:
         with self._connection() as connection:
             catalog = connection.getMetaData()
-            name = self.table.upper() if catalog.storesUpperCaseIdentifiers() else self.table.lower()
-            schema, _, name = name.rpartition(".")
+            schema, _, name = (table.upper() if catalog.storesUpperCaseIdentifiers() else table.lower()).rpartition(".")
             if not catalog.getTables(None, schema or connection.getSchema(), name, None).next():
-                connection.createStatement().execute(f"CREATE TABLE {self.table} ({_COLUMNS})")
-
-    def read(self) -> DataFrame:
-        """The whole table, scanned over several connections that each take a stretch of time."""
-        return self._scan().selectExpr("series_id", "timestamp_micros(ts_micros) AS ts", "load_mw AS value", "source")
-
-    def insert_new(self, rows: DataFrame) -> int:
-        """Insert in bulk those of ``rows``, which have distinct keys, that the table lacks; give their number.
-
-        Every task commits its rows at once. If a task is repeated after its commit, the key refuses the
-        rows, and the insert carries on with whatever is still missing.
-        """
-        with staged(nan_to_null(rows, HISTORY.schema)) as offered:
-            missing_at_first = None
-            for attempt in range(1, _WRITE_ATTEMPTS + 1):
-                with staged(self._missing(offered), unsourced="count_if(source IS NULL)") as missing:
-                    missing_at_first = missing.count if missing_at_first is None else missing_at_first
-                    try:
-                        self._append(missing)
-                        return missing_at_first
-                    except (Py4JJavaError, PySparkException):
-                        if attempt == _WRITE_ATTEMPTS:
-                            raise
-                        log.warning("%s: insert attempt %d failed", self.table, attempt, exc_info=True)
+                connection.createStatement().execute(f"CREATE TABLE {table} ({columns})")
 
     @contextmanager
     def _connection(self) -> Iterator:
-        """A connection for the statements that Spark's JDBC source cannot issue."""
+        """A connection for what Spark's JDBC source cannot do, which is to declare a key."""
         java = self.spark._jvm.java
         properties = java.util.Properties()
         properties.update(self.properties)
@@ -97,39 +95,68 @@ class HistoryDatabase:
         finally:
             connection.close()
 
-    def _scan(self) -> DataFrame:
-        reader = self.spark.read.format("jdbc").options(url=self.url, **self.properties)
-        with self._connection() as connection:
-            bounds = []
-            for end in ("MIN", "MAX"):
-                result = connection.createStatement().executeQuery(f"SELECT {end}(ts_micros) FROM {self.table}")
-                result.next()
-                bounds.append(result.getLong(1))
-        return reader.load(
-            dbtable=self.table,
-            partitionColumn="ts_micros",
-            lowerBound=bounds[0],
-            upperBound=bounds[1],
-            numPartitions=self.readers,
-            fetchsize=_ROWS_PER_STATEMENT,
-        )
 
-    def _missing(self, offered: Written) -> DataFrame:
-        first, last = (offered.figures[name] or 0 for name in ("first_micros", "last_micros"))
-        stored = self._scan().where(f"ts_micros BETWEEN {first} AND {last}")
-        return new_rows(stored.selectExpr("series_id", "timestamp_micros(ts_micros) AS ts"), offered.rows, HOUR_KEY)
+def read_foreign_table(
+    database: Database, table: str, layout: Layout, time_column: str = "ts", series_id: str | None = None
+) -> DataFrame:
+    """Read a table that something else keeps, in the given layout.
+
+    Columns are matched by name, and those that the table lacks are null. A table of a single series gets
+    ``series_id``. Times without a zone are taken as UTC.
+    """
+    rows = database.scan(table, time_column).withColumnRenamed(time_column, "ts")
+    rows = rows if series_id is None else rows.withColumn("series_id", F.lit(series_id))
+    kinds = {name.lower(): kind for name, kind in rows.dtypes}
+    if not kinds.keys() >= set(layout.key):
+        raise ValueError(f"{table} lacks one of the key columns {layout.key}")
+    sources = {name: f"string({name}) || 'Z'" if kind == "timestamp_ntz" else name for name, kind in kinds.items()}
+    columns = [F.expr(sources.get(column.name, "NULL")).cast(column.dataType) for column in layout.schema]
+    return nan_to_null(rows.select(*columns).toDF(*layout.columns), layout.schema)
+
+
+class DatabaseHistory:
+    """The history table in a database. It is created if it is absent.
+
+    Two columns are stored differently from how they are read, so that no database setting can change a result.
+    Times are microseconds since the epoch, which no time zone can shift. The key includes the length of the
+    series id, because standard SQL compares text without its trailing spaces.
+    """
+
+    def __init__(self, database: Database, table: str = HISTORY.name):
+        self.database = database
+        self.table = table
+        database.create_if_absent(table, _HISTORY_COLUMNS)
+
+    def read(self) -> DataFrame:
+        return self._read_where("true")
+
+    def insert_new(self, rows: DataFrame) -> int:
+        """Insert those of ``rows``, which have distinct keys, that the table lacks, and give their number."""
+        with staged(nan_to_null(rows, HISTORY.schema)) as offered:
+            return self._insert_missing(offered, _WRITE_ATTEMPTS) if offered.count else 0
+
+    def _read_where(self, condition: str) -> DataFrame:
+        rows = self.database.scan(self.table, "ts_micros").where(condition)
+        return rows.selectExpr("series_id", "timestamp_micros(ts_micros)", "load_mw", "source").toDF(*HISTORY.columns)
+
+    def _insert_missing(self, offered: Written, attempts: int) -> int:
+        """A task that is repeated after its commit is refused by the key; the next attempt adds what is missing."""
+        stored = self._read_where("ts_micros BETWEEN {first_micros} AND {last_micros}".format(**offered.figures))
+        with staged(new_rows(stored, offered.rows), unsourced="count_if(source IS NULL)") as missing:
+            try:
+                self._append(missing)
+            except (Py4JJavaError, PySparkException):
+                if attempts == 1:
+                    raise
+                log.warning("%s: the insert failed and is tried again", self.table, exc_info=True)
+                self._insert_missing(missing, attempts - 1)
+        return missing.count
 
     def _append(self, missing: Written) -> None:
         rows = missing.rows.selectExpr(
             "series_id", "length(series_id) AS id_length", "unix_micros(ts) AS ts_micros", "value AS load_mw", "source"
         )
-        # Spark sends a null text with a type that some drivers refuse, so such rows go without the column.
-        parts = [rows.where("source IS NOT NULL")]
+        self.database.append(rows.where("source IS NOT NULL"), self.table, "ts_micros", "series_id")
         if missing.figures["unsourced"]:
-            parts.append(rows.where("source IS NULL").drop("source"))
-        for part in parts:
-            # In key order, so that every connection fills its own stretch of the index from left to right.
-            in_key_order = part.repartitionByRange(self.writers, "ts_micros", "series_id")
-            in_key_order.sortWithinPartitions("ts_micros", "series_id").write.jdbc(
-                self.url, self.table, "append", {**self.properties, "batchsize": str(_ROWS_PER_STATEMENT)}
-            )
+            # Spark sends a null text with a type that some databases refuse, so these go without the column.
+            self.database.append(rows.where("source IS NULL").drop("source"), self.table, "ts_micros", "series_id")

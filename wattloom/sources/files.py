@@ -35,10 +35,16 @@ def names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.globStatus(location) or []]
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.isDirectory(location)
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """Size of a file, or of everything below a folder."""
+    """Size of a file or of everything below a folder. The path may be a glob pattern."""
     file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
+    matches = file_system.globStatus(location) or []
+    return sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches)
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:

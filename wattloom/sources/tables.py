@@ -5,7 +5,7 @@ The ``patches`` hold rows that replace or delete earlier ones. A write adds one
 proportion to the change and not to the table. There is one writer at a time; a second one fails.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import NamedTuple, Self
 
@@ -133,7 +133,7 @@ class Table:
             return Insertion(offered.count, self._add(current, missing, None, {}, as_patch=False))
 
     def upsert(
-        self, rows: DataFrame, update: Mapping[str, str], only_if: str = "true", mark: Mark | None = None
+        self, rows: DataFrame, update: Sequence[str], only_if: str = "true", mark: Mark | None = None
     ) -> Written:
         """Merge rows with distinct keys by the rules of :func:`wattloom.operators.merging.upserted_rows`.
 

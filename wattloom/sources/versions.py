@@ -7,6 +7,7 @@ stays intact, and nothing is ever overwritten or removed.
 
 import json
 import uuid
+from bisect import bisect_left
 
 from pyspark.sql import SparkSession
 
@@ -23,15 +24,17 @@ class Versions:
     def _file(self, number: int) -> str:
         return f"{self.path}/_versions/{number:010d}.json"
 
+    def _is_absent(self, number: int) -> bool:
+        return not files.exists(self.spark, self._file(number))
+
     def latest_number(self) -> int:
         """The current version, or 0. Numbers have no holes, so a few probes find it without a listing."""
-        present, absent = 0, 1
-        while files.exists(self.spark, self._file(absent)):
-            present, absent = absent, 2 * absent
-        while absent - present > 1:
-            middle = (present + absent) // 2
-            present, absent = (middle, absent) if files.exists(self.spark, self._file(middle)) else (present, middle)
-        return present
+        if not files.is_folder(self.spark, self.path):
+            return 0
+        absent = 1
+        while not self._is_absent(absent):
+            absent *= 2
+        return bisect_left(range(absent), True, lo=absent // 2 + 1, key=self._is_absent) - 1
 
     def read(self, number: int) -> dict:
         return json.loads(files.read_bytes(self.spark, self._file(number)))

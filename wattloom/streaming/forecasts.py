@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from wattloom.functions import errors
 from wattloom.operators.accuracy import SERIES_MODEL
-from wattloom.operators.merging import overwrite
 from wattloom.operators.runs import MODEL_HOUR_KEY, newest_per_model
 from wattloom.schemas import BIGINT, DOUBLE, FORECAST_RUNS, HISTORY, HOUR_KEY, PREDICTIONS, STRING, TIMESTAMP, layout
 from wattloom.sources.parquet import staged
@@ -47,11 +46,10 @@ def stream_model_forecasts(
 ) -> None:
     """Keep every model's newest forecast of each hour. A run that comes late never replaces a newer one."""
     newest = Table(spark, output_path, MODEL_FORECASTS)
-    replace_all = overwrite(*MODEL_FORECASTS.columns)
     is_newer = "(incoming.prediction_date, incoming.run_no) > (stored.prediction_date, stored.run_no)"
 
     def merge(runs: DataFrame, _: Mark) -> None:
-        newest.upsert(newest_per_model(runs), replace_all, only_if=is_newer)
+        newest.upsert(newest_per_model(runs), MODEL_FORECASTS.columns, only_if=is_newer)
 
     run_batches(read_inbox(spark, inbox, FORECAST_RUNS), merge, checkpoint, every)
 

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wattloom.schemas import Layout
 from wattloom.sources.parquet import nan_to_null
@@ -14,6 +14,7 @@ log = logging.getLogger(__name__)
 
 # State tables are mostly rewritten by every batch, so their patches are folded early.
 STATE_PATCHES = 4
+_REPORT_SECONDS = 60
 
 
 def read_inbox(spark: SparkSession, inbox: str, layout: Layout) -> DataFrame:
@@ -21,11 +22,24 @@ def read_inbox(spark: SparkSession, inbox: str, layout: Layout) -> DataFrame:
     return nan_to_null(spark.readStream.schema(layout.schema).parquet(inbox), layout.schema)
 
 
+def _report_late_rows(query: StreamingQuery, after_batch: int) -> int:
+    """Warn of rows that came too late in any batch after the given one, and give the last batch warned of."""
+    for progress in query.recentProgress:
+        late = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+        if late and progress.batchId > after_batch:
+            log.warning("batch %d left out %d rows whose hour had already closed", progress.batchId, late)
+            after_batch = progress.batchId
+    return after_batch
+
+
 def _run(writer: DataStreamWriter, checkpoint: str, every: str | None) -> None:
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = writer.option("checkpointLocation", f"{checkpoint}/stream").trigger(**trigger).start()
     try:
-        query.awaitTermination()
+        finished, reported = False, -1
+        while not finished:
+            finished = query.awaitTermination(_REPORT_SECONDS)
+            reported = _report_late_rows(query, reported)
     finally:
         query.stop()
 
