@@ -12,6 +12,7 @@ from wattloom.operators.filling import (
     fill_hours,
     interpolate_linear,
     repeat_seasonal_fill,
+    seasonal_fill,
 )
 from wattloom.operators.hourly import first_deliveries, hourly_means, resample_hourly, settled_hours
 from wattloom.schemas import HISTORY, READINGS
@@ -78,6 +79,7 @@ def test_interpolation_leaves_the_start_empty_and_is_idempotent(spark):
 
 def test_a_seasonal_value_is_not_passed_on_unless_the_fill_is_repeated(spark):
     hours = frame(spark, hourly([10, 20, 30, None, 50, 60, None, 80]), HISTORY)
+    assert in_time_order(seasonal_fill(hours, period=3), "value") == [10, 20, 30, 10, 50, 60, None, 80]
     assert in_time_order(fill_hours(hours, period=3), "value") == [10, 20, 30, 10, 50, 60, 70, 80]
     assert in_time_order(repeat_seasonal_fill(hours, period=3), "weeks_back") == [0, 0, 0, 1, 0, 0, 2, 0]
 

@@ -56,6 +56,12 @@ def test_series_without_a_whole_week_are_skipped_and_reported(spark, tmp_path):
     ]
 
 
+def test_series_that_ended_long_ago_can_be_left_alone(spark, tmp_path):
+    history = write_file(tmp_path, hourly(range(200), "ended") + hourly(range(201), "live"), HISTORY)
+    upserted = forecast(spark, history, f"{tmp_path}/predictions", str(tmp_path), at(210), max_hours_behind=10)
+    assert rows_of(upserted.rows.groupBy("series_id").count()) == [("live", 48)]
+
+
 @pytest.mark.parametrize("forecaster", [seasonal_naive, per_series(hour_of_day_profile)], ids=["default", "supplied"])
 def test_a_backtest_never_looks_past_its_origin(spark, forecaster):
     def backtest(values):

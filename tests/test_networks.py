@@ -5,8 +5,9 @@ import pytest
 
 from tests.building import at, daily_wave, frame, hourly, in_time_order, rows_of, write_file
 from tests.comparing import assert_same_rows
-from wattloom.jobs.learned_forecasts import evaluate_network, forecast_with_network, train_network
+from wattloom.jobs.learned_forecasts import compare_forecasters, evaluate_network, forecast_with_network, train_network
 from wattloom.models.network import QuantileNetwork, fit_network
+from wattloom.models.trees import TreeSettings
 from wattloom.schemas import HISTORY
 from wattloom.sources.tables import Table
 
@@ -70,6 +71,20 @@ def test_a_saved_network_forecasts_series_that_it_has_never_seen(spark, tmp_path
     assert predicted == pytest.approx(loads[168:], rel=0.1)
 
 
+def test_all_forecasters_are_compared_on_the_same_hours_and_none_has_seen_them(spark, tmp_path):
+    def compare(name, rows):
+        paths = (write_file(tmp_path, rows, HISTORY, name), f"{tmp_path}/{name}", f"{tmp_path}/reports")
+        report = compare_forecasters(spark, *paths, TreeSettings(trees=2, max_depth=2))
+        return report, Table.open(spark, f"{tmp_path}/{name}/predictions").read().drop("value")
+
+    loads = daily_wave(600)
+    report, predictions = compare("true", hourly(loads) + hourly(daily_wave(40), "short"))
+    assert rows_of(report, "test_rows") == [(48,)] * 4
+    week_ago_error = np.abs(np.subtract(loads[-48:], loads[-216:-168])).mean()
+    assert rows_of(report.where("gain = 0"), "model_name", "mae") == [("seasonal-naive", pytest.approx(week_ago_error))]
+    assert_same_rows(compare("spoiled", hourly(loads[:-48] + [0] * 48))[1], predictions)
+
+
 def _message(*fields: tuple[int, int | str | bytes]) -> bytes:
     """A protocol buffer of numbered fields."""
 

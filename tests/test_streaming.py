@@ -132,5 +132,5 @@ def test_a_pair_counts_once_whichever_side_comes_first(spark, feed, monkeypatch)
     with monkeypatch.context() as stop, pytest.raises(Exception, match="stopped by the test"):
         stop.setattr(Table, "patch", patch_then_stop)
         run([], [(500, 0), (900, 50), (2_000, 1)])
-    run([(900, 40)], [])
+    run([(500, 4), (900, 40)], [])
     assert rows_of(forecasts.read_accuracy(spark, feed.output)) == [("a", "net", 3, at(900), 8, pytest.approx(15))]

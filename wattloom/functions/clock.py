@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wattloom.defaults import LOCAL_ZONE
 
+QUARTER_SECONDS = 900
 HOUR_SECONDS = 3_600
 DAY_SECONDS = 86_400
 HOUR_MICROS = HOUR_SECONDS * 1_000_000
@@ -58,9 +59,14 @@ def in_first_minute(ts: Column | str) -> Column:
     return F.pmod(F.unix_seconds(ts), HOUR_SECONDS) < 60
 
 
+def past_quarter_hour(ts: Column | str) -> Column:
+    """Microseconds from the last quarter-hour to ``ts``."""
+    return F.pmod(F.unix_micros(ts), QUARTER_SECONDS * 1_000_000)
+
+
 def on_quarter_hour(ts: Column | str) -> Column:
     """Whether ``ts`` is exactly 0, 15, 30 or 45 minutes past the hour."""
-    return F.pmod(F.unix_micros(ts), HOUR_MICROS // 4) == 0
+    return past_quarter_hour(ts) == 0
 
 
 def utc_date(ts: Column | str) -> Column:

@@ -44,13 +44,15 @@ def refresh_cycle(
     now: datetime,
     forecaster: Forecaster = seasonal_naive,
     model_name: str = SEASONAL_NAIVE,
+    max_hours_behind: int | None = None,
+    hold_back_tail: bool = False,
 ) -> DataFrame:
     """Add newly polled hours, forecast from them and refresh the headline figures.
 
     Gives the headline figures together with what this cycle changed in each series.
     """
-    added = ingest_polls(spark, polls_path, history_path, report_path).added
-    upserted = forecast(spark, history_path, predictions_path, report_path, now, forecaster, model_name)
+    added = ingest_polls(spark, polls_path, history_path, report_path, hold_back_tail).added
+    upserted = forecast(spark, history_path, predictions_path, report_path, now, forecaster, model_name, max_hours_behind)
     figures = views.headline(
         read_dataset(spark, history_path, HISTORY), read_dataset(spark, predictions_path, PREDICTIONS)
     )

@@ -61,6 +61,12 @@ def interpolate_linear(hours: DataFrame) -> DataFrame:
     return _interpolate(_known_values(hours), "'stored'")
 
 
+def seasonal_fill(hours: DataFrame, period: int = WEEK_HOURS) -> DataFrame:
+    """Fill the holes of an hourly series from ``period`` hours earlier alone, once. The rest stay null."""
+    grid = hourly_grid(_known_and_seasonal_values(hours, period))
+    return grid.selectExpr(*HOUR_KEY, "if(hour = before.hour, before.value, NULL) AS value")
+
+
 def fill_hours(hours: DataFrame, period: int = WEEK_HOURS) -> DataFrame:
     """Complete an hourly series: first from ``period`` hours earlier, then by straight lines."""
     return _interpolate(_known_and_seasonal_values(hours, period), "if(before.seasonal, 'seasonal', 'observed')")
@@ -85,7 +91,7 @@ def clean_fetches(readings: DataFrame, hold_back_tail: bool = False) -> DataFram
 def repeat_seasonal_fill(hours: DataFrame, period: int = WEEK_HOURS) -> DataFrame:
     """Fill every missing hour from the latest earlier week that has it; ``weeks_back`` says which.
 
-    That is where repeating the week-ago fill until nothing changes would end, reached in one pass.
+    That is where repeating :func:`seasonal_fill` until nothing changes would end, reached in one pass.
     """
     same_phase = Window.partitionBy(*SERIES, F.pmod("hour", period)).orderBy("hour")
     so_far = same_phase.rowsBetween(Window.unboundedPreceding, Window.currentRow)

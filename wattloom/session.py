@@ -22,11 +22,10 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # The default, INT96, has no file statistics, so scans could not skip files by time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Stream state grows with the number of series, so it is kept off the heap and saved as changes.
+    # Stream state grows with the number of series, so it is kept off the heap, and not recounted on every put.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 STARTUP_SETTINGS = {

@@ -6,11 +6,21 @@ from pyspark.sql import functions as F
 from wattloom.functions import errors
 from wattloom.operators.accuracy import SERIES_MODEL
 from wattloom.operators.runs import MODEL_HOUR_KEY, newest_per_model
-from wattloom.schemas import BIGINT, DOUBLE, FORECAST_RUNS, HISTORY, HOUR_KEY, PREDICTIONS, STRING, TIMESTAMP, layout
-from wattloom.sources.parquet import staged
+from wattloom.schemas import (
+    BIGINT,
+    DOUBLE,
+    FORECAST_RUNS,
+    HISTORY,
+    HOUR_KEY,
+    PREDICTIONS,
+    SERIES,
+    STRING,
+    TIMESTAMP,
+    layout,
+)
 from wattloom.sources.tables import Mark, Table
 from wattloom.streaming.readings import LATENESS
-from wattloom.streaming.running import STATE_PATCHES, read_inbox, run_batches
+from wattloom.streaming.running import read_inbox, run_batches
 
 MODEL_FORECASTS = layout(
     "model_forecasts",
@@ -26,19 +36,19 @@ MODEL_FORECASTS = layout(
     run_no=BIGINT,
 )
 
-# Sums rather than means, so that every batch can be added to them.
-ERROR_SUMS = layout(
-    "error_sums",
-    SERIES_MODEL,
+# Sums rather than means, so that any run of days can be added up. ``ts`` is the start of the UTC day.
+DAILY_ERRORS = layout(
+    "daily_errors",
+    (*SERIES_MODEL, "ts"),
     series_id=STRING,
     model_name=STRING,
+    ts=TIMESTAMP,
     last_ts=TIMESTAMP,
     pairs=BIGINT,
     error_sum=DOUBLE,
     nonzero_pairs=BIGINT,
     relative_error_sum=DOUBLE,
 )
-_ADD_UP = {"last_ts": "max", "pairs": "sum", "error_sum": "sum", "nonzero_pairs": "sum", "relative_error_sum": "sum"}
 
 
 def stream_model_forecasts(
@@ -54,6 +64,41 @@ def stream_model_forecasts(
     run_batches(read_inbox(spark, inbox, FORECAST_RUNS), merge, checkpoint, every)
 
 
+def _open_days(forecasts: DataFrame, history: DataFrame, lateness: str) -> DataFrame:
+    """The ``forecasts`` and ``loads`` that two streams have brought so far for each series and UTC day.
+
+    A stream-stream join would keep two rows of state for every hour of each side. This keeps one for a whole day,
+    and as each side has one row per hour, its two arrays have 24 entries at most.
+    """
+    forecast = forecasts.selectExpr(*HOUR_KEY, "struct(ts, model_name, predicted_value) AS forecast")
+    load = history.selectExpr(*HOUR_KEY, "struct(ts, value) AS load")
+    return (
+        forecast.withWatermark("ts", lateness)
+        .unionByName(load.withWatermark("ts", lateness), allowMissingColumns=True)
+        .groupBy(*SERIES, F.window("ts", "1 day"))
+        .agg(F.collect_set("forecast").alias("forecasts"), F.collect_set("load").alias("loads"))
+    )
+
+
+def _daily_errors(days: DataFrame) -> DataFrame:
+    pairs = (
+        days.selectExpr(*SERIES, "window.start AS day", "loads", "inline(forecasts)")
+        .withColumn("value", F.expr("get(loads, int(array_position(loads.ts, ts)) - 1).value"))
+        .where("predicted_value IS NOT NULL AND value IS NOT NULL")
+    )
+    return (
+        pairs.groupBy(*SERIES_MODEL, "day")
+        .agg(
+            F.max("ts").alias("last_ts"),
+            F.count("*").alias("pairs"),
+            F.sum(errors.absolute_error()).alias("error_sum"),
+            F.count(errors.relative_error()).alias("nonzero_pairs"),
+            F.sum(errors.relative_error()).alias("relative_error_sum"),
+        )
+        .withColumnRenamed("day", "ts")
+    )
+
+
 def stream_accuracy(
     spark: SparkSession,
     forecasts_inbox: str,
@@ -63,44 +108,31 @@ def stream_accuracy(
     lateness: str = LATENESS,
     every: str | None = None,
 ) -> None:
-    """Match arriving forecasts with arriving load, and keep running errors per series and model.
+    """Match arriving forecasts with arriving load, and keep a table of errors per series, model and day.
 
-    Either side of a pair may come first. It waits until *both* streams are ``lateness`` past its hour, so
-    one stream may run any distance ahead of the other. Read the result with :func:`read_accuracy`.
+    Either side of a pair may come first. It waits until *both* streams are ``lateness`` past its day, so one
+    stream may run any distance ahead of the other. A day's row is replaced whenever more of it arrives, which a
+    replay can safely do again. :func:`read_accuracy` gives the running totals.
     """
-    totals = Table(spark, output_path, ERROR_SUMS, STATE_PATCHES)
+    daily = Table(spark, output_path, DAILY_ERRORS)
+    forecasts, history = read_inbox(spark, forecasts_inbox, PREDICTIONS), read_inbox(spark, history_inbox, HISTORY)
 
-    def accumulate(pairs: DataFrame, mark: Mark) -> None:
-        increments = pairs.groupBy(*SERIES_MODEL).agg(
-            F.max("ts").alias("last_ts"),
-            F.count("*").alias("pairs"),
-            F.sum(errors.absolute_error()).alias("error_sum"),
-            F.count(errors.relative_error()).alias("nonzero_pairs"),
-            F.sum(errors.relative_error()).alias("relative_error_sum"),
-        )
-        # Computed even if already applied, because only then does the join save its state.
-        with staged(increments) as batch:
-            if batch.count and not totals.has_applied(mark):
-                earlier = totals.read().join(batch.rows, list(SERIES_MODEL), "left_semi")
-                both = earlier.unionByName(batch.rows).groupBy(*SERIES_MODEL)
-                totals.patch(both.agg(*[F.expr(f"{how}({name}) AS {name}") for name, how in _ADD_UP.items()]), mark)
+    def replace_days(days: DataFrame, _: Mark) -> None:
+        daily.patch(_daily_errors(days))
 
-    forecasts = read_inbox(spark, forecasts_inbox, PREDICTIONS).select(*HOUR_KEY, "model_name", "predicted_value")
-    actuals = read_inbox(spark, history_inbox, HISTORY).select(*HOUR_KEY, "value")
-    forecasts, actuals = (side.dropna().withWatermark("ts", lateness) for side in (forecasts, actuals))
-    run_batches(forecasts.join(actuals, list(HOUR_KEY)), accumulate, checkpoint, every)
+    run_batches(_open_days(forecasts, history, lateness), replace_days, checkpoint, every)
 
 
 def read_accuracy(spark: SparkSession, path: str) -> DataFrame:
-    """The running MAE and MAPE that :func:`stream_accuracy` keeps at ``path``."""
+    """The running MAE and MAPE of every series and model, from the table that :func:`stream_accuracy` keeps."""
     return (
-        Table(spark, path, ERROR_SUMS)
+        Table(spark, path, DAILY_ERRORS)
         .read()
-        .selectExpr(
-            *SERIES_MODEL,
-            "pairs",
-            "last_ts",
-            "error_sum / pairs AS mae",
-            "100 * try_divide(relative_error_sum, nonzero_pairs) AS mape",
+        .groupBy(*SERIES_MODEL)
+        .agg(
+            F.sum("pairs").alias("pairs"),
+            F.max("last_ts").alias("last_ts"),
+            F.expr("sum(error_sum) / sum(pairs)").alias("mae"),
+            F.expr("100 * try_divide(sum(relative_error_sum), sum(nonzero_pairs))").alias("mape"),
         )
     )

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattloom.defaults import READINGS_PER_HOUR
+from wattloom.functions.clock import QUARTER_SECONDS, past_quarter_hour, slot_no
 from wattloom.operators.health import OUTAGES, outages
 from wattloom.operators.hourly import hour_summary
 from wattloom.schemas import BIGINT, DOUBLE, HOUR_KEY, READINGS, SERIES, STRING, TIMESTAMP, layout
+from wattloom.sources.parquet import staged
 from wattloom.sources.tables import Mark, Table
 from wattloom.streaming.running import read_inbox, run_batches, run_into_folder
 from wattloom.streaming.tails import Tails
@@ -22,12 +25,19 @@ def closed_hourly_means(readings: DataFrame, lateness: str = LATENESS) -> DataFr
     A re-delivered reading counts once. Its lowest request wins, whichever delivery happens to come first,
     which is why this is an aggregation and not ``dropDuplicates``.
     """
+    # Times that lie whole quarters apart share a row of state, so an hour on the grid takes one row, not four.
+    micros = F.unix_micros("ts")
+    quarter = F.pmod(slot_no("ts", QUARTER_SECONDS), READINGS_PER_HOUR)
+    delivery = F.struct("request_no", "pos", "value", micros.alias("micros"))
+    firsts = [F.min(F.when(quarter == place, delivery)) for place in range(READINGS_PER_HOUR)]
     deliveries = (
         readings.where("ts IS NOT NULL")
         .withWatermark("ts", lateness)
-        .groupBy(*SERIES, F.window("ts", "1 hour"), F.unix_micros("ts").alias("micros"))
-        .agg(F.min(F.struct("request_no", "pos", "value")).alias("first"))
-        .selectExpr(*SERIES, "window", "timestamp_micros(micros) AS ts", "first.value")
+        .groupBy(*SERIES, F.window("ts", "1 hour"), past_quarter_hour("ts").alias("offset"))
+        .agg(F.array(*firsts).alias("firsts"))
+        .selectExpr(*SERIES, "window", "inline(firsts)")
+        .where("micros IS NOT NULL")
+        .withColumn("ts", F.timestamp_micros("micros"))
     )
     return (
         deliveries.groupBy(*SERIES, "window")
@@ -57,9 +67,11 @@ def stream_outages(
     last_seen = Tails(spark, checkpoint, length=1)
 
     def detect(batch: DataFrame, mark: Mark) -> None:
-        if not output.has_applied(mark):
-            output.append(outages(batch.unionByName(last_seen.of(batch))), mark)
-        last_seen.advance(batch, mark)
+        newest = batch.groupBy(*SERIES).agg(F.max("ts").alias("ts"), F.max_by("value", "ts").alias("value"))
+        with staged(newest) as ends:
+            if not output.has_applied(mark):
+                output.append(outages(batch.unionByName(last_seen.of(ends.rows))), mark)
+            last_seen.advance(ends.rows, mark)
 
     readings = read_inbox(spark, inbox, READINGS).select(*HOUR_KEY, "value").dropna()
     run_batches(readings, detect, checkpoint, every)

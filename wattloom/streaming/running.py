@@ -52,7 +52,7 @@ def run_into_folder(stream: DataFrame, output_path: str, checkpoint: str, every:
 def run_batches(
     stream: DataFrame, apply: Callable[[DataFrame, Mark], None], checkpoint: str, every: str | None
 ) -> None:
-    """Call ``apply`` with every batch and a mark that identifies it.
+    """Call ``apply`` with the new or changed rows of every batch, and a mark that identifies the batch.
 
     After a stop the last batch comes again with the same mark. A step that is not idempotent publishes the
     mark with its rows, and is skipped if its table already has it.
@@ -62,4 +62,4 @@ def run_batches(
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         apply(batch, Mark(f"stream {stream_id}", number))
 
-    _run(stream.writeStream.foreachBatch(apply_marked), checkpoint, every)
+    _run(stream.writeStream.outputMode("update").foreachBatch(apply_marked), checkpoint, every)
