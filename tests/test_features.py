@@ -76,7 +76,7 @@ def test_five_times_make_no_folds(spark):
     assert assign_folds(rows, expanding_folds(rows)).isEmpty()
 
 
-def test_a_refresh_equals_a_rebuild_and_writes_only_what_changed(spark, tmp_path):
+def test_a_refresh_equals_a_rebuild_and_writes_only_what_can_have_changed(spark, tmp_path):
     hours = hourly(daily_wave(4_000)) + hourly(daily_wave(400), "untouched")
     late = [hours[1_000], ("a", at(2_500), None), *hours[3_990:4_000]]
     history = Table(spark, f"{tmp_path}/history", HISTORY)
@@ -90,11 +90,12 @@ def test_a_refresh_equals_a_rebuild_and_writes_only_what_changed(spark, tmp_path
 
     assert_same_rows(features.read(), build_features(history.read()))
     assert features.read().count() < built
-    assert changed == 337 + 336 + 10 + 1
-    assert jobs.refresh_features(spark, history.path, features.path) == 0
-    history.compact()
+    assert changed == 3 * 337 + 10
     assert jobs.refresh_features(spark, history.path, features.path) == 0
 
+    history.replace(frame(spark, hours[:340], HISTORY))
+    assert jobs.refresh_features(spark, history.path, features.path) == features.read().count() == 4
+
 
 def test_the_csv_export_gives_the_same_features_as_the_history(spark, tmp_path):
     hours = frame(spark, hourly(daily_wave(350)), HISTORY)

@@ -1,8 +1,13 @@
 """Every query with an exact result gives what plain SQL over whole series gives."""
 
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
+from pyspark.sql import SparkSession
 
 from tests.comparing import assert_same_rows, run_sql
+from wattloom.operators import blocks
 from wattloom.plans import (
     accuracy,
     accuracy_sql,
@@ -89,16 +94,35 @@ SQL = {
     streams.stream_forecast_accuracy: streams_sql.RUNNING_ACCURACY,
 }
 
-every_query = pytest.mark.parametrize("query", SQL, ids=lambda query: query.__name__)
+
+def run_selected(request: pytest.FixtureRequest, spark: SparkSession, data_dir: str) -> dict[Callable, Future]:
+    """Run the queries of a class's selected tests side by side; on small data each mostly waits."""
+    selected = [item.callspec.params["query"] for item in request.session.items if item.cls is request.cls]
+    with ThreadPoolExecutor(6) as pool:
+        return {query: pool.submit(lambda run=query: run(spark, data_dir).toArrow()) for query in reversed(selected)}
+
+
+@pytest.fixture(scope="class")
+def sample_results(request, spark, small_dir):
+    return run_selected(request, spark, small_dir)
+
+
+@pytest.fixture(scope="class")
+def awkward_results(request, spark, awkward_dir):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(blocks, "BLOCK_HOURS", 48)
+        return run_selected(request, spark, awkward_dir)
 
 
-@every_query
-def test_on_the_sample_data(spark, small_dir, query):
-    assert_same_rows(query(spark, small_dir), run_sql(SQL[query], small_dir))
+@pytest.mark.parametrize("query", SQL, ids=lambda query: query.__name__)
+class TestOnSampleData:
+    def test_matches(self, sample_results, small_dir, query):
+        assert_same_rows(sample_results[query].result(), run_sql(SQL[query], small_dir))
 
 
-@every_query
-def test_on_awkward_data_in_tiny_blocks(spark, awkward_dir, tiny_blocks, query):
-    expected = run_sql(SQL[query], awkward_dir)
-    assert expected.num_rows > 0
-    assert_same_rows(query(spark, awkward_dir), expected)
+@pytest.mark.parametrize("query", SQL, ids=lambda query: query.__name__)
+class TestOnAwkwardDataInTinyBlocks:
+    def test_matches(self, awkward_results, awkward_dir, query):
+        expected = run_sql(SQL[query], awkward_dir)
+        assert expected.num_rows > 0
+        assert_same_rows(awkward_results[query].result(), expected)

@@ -59,6 +59,11 @@ def in_first_minute(ts: Column | str) -> Column:
     return F.pmod(F.unix_seconds(ts), HOUR_SECONDS) < 60
 
 
+def quarter_no(ts: Column | str) -> Column:
+    """Which quarter of its UTC hour holds ``ts``, 0 to 3."""
+    return F.pmod(slot_no(ts, QUARTER_SECONDS), HOUR_SECONDS // QUARTER_SECONDS)
+
+
 def past_quarter_hour(ts: Column | str) -> Column:
     """Microseconds from the last quarter-hour to ``ts``."""
     return F.pmod(F.unix_micros(ts), QUARTER_SECONDS * 1_000_000)

@@ -52,7 +52,9 @@ def refresh_cycle(
     Gives the headline figures together with what this cycle changed in each series.
     """
     added = ingest_polls(spark, polls_path, history_path, report_path, hold_back_tail).added
-    upserted = forecast(spark, history_path, predictions_path, report_path, now, forecaster, model_name, max_hours_behind)
+    upserted = forecast(
+        spark, history_path, predictions_path, report_path, now, forecaster, model_name, max_hours_behind
+    )
     figures = views.headline(
         read_dataset(spark, history_path, HISTORY), read_dataset(spark, predictions_path, PREDICTIONS)
     )

@@ -37,17 +37,19 @@ def features_from_readings(spark: SparkSession, readings_path: str, features_pat
 
 
 def refresh_features(spark: SparkSession, history_path: str, features_path: str) -> int:
-    """Bring the feature table up to the history table, and give the number of rows that changed.
+    """Bring the feature table up to the history table, and give the number of rows written.
 
-    Only the surroundings of hours written since the last build or refresh are computed again. Lags count
+    Only the rows that hours written since the last build or refresh can affect are computed again. Lags count
     rows, so an hour that closes a hole also changes, adds or drops rows after it.
     """
     history, features = Table(spark, history_path, HISTORY), Table(spark, features_path, FEATURES)
     mark = Mark(HISTORY.name, history.version)
+    changed = history.changed_keys(since=features.position(HISTORY.name) or 0, until=mark.position)
+    if changed is None:
+        return features_from_history(spark, history_path, features_path).count
     if features.has_applied(mark):
         return 0
-    changed = history.changed_keys(since=features.position(HISTORY.name) or 0, until=mark.position)
-    written = features.reconcile(features_around(history.read(mark.position), changed), mark)
+    written = features.patch(features_around(history.read(mark.position), changed), mark)
     log.info("%s: %d rows added, changed or dropped", features_path, written.count)
     return written.count
 

@@ -56,15 +56,15 @@ def _insert(history: Table, hours: DataFrame) -> Insertion:
 
 def _seed(lines: DataFrame, history_path: str, report_path: str) -> Insertion:
     spark = lines.sparkSession
-    parsed = hourly_csv.parse_lines(lines)
-    hours = first_offers(hourly_csv.valid_lines(parsed), ["file_no", "line_no"])
-    insertion, _ = concurrently(
-        spark,
-        [
-            lambda: _insert(Table(spark, history_path, HISTORY), hours.select(*HOUR_KEY, "value")),
-            lambda: set_aside(hourly_csv.rejected_lines(parsed), report_path, "rejected_lines"),
-        ],
-    )
+    with staged(hourly_csv.parse_lines(lines)) as parsed:
+        hours = first_offers(hourly_csv.valid_lines(parsed.rows), ["file_no", "line_no"])
+        insertion, _ = concurrently(
+            spark,
+            [
+                lambda: _insert(Table(spark, history_path, HISTORY), hours.select(*HOUR_KEY, "value")),
+                lambda: set_aside(hourly_csv.rejected_lines(parsed.rows), report_path, "rejected_lines"),
+            ],
+        )
     return insertion
 
 

@@ -13,7 +13,7 @@ from wattloom.models.network import WINDOW_HOURS, fit_network
 from wattloom.models.pretrained import load_network
 from wattloom.models.recursive import recursive_forecast
 from wattloom.models.trees import TreeSettings, fit_trees, to_forest
-from wattloom.operators.accuracy import compare_models, with_actuals
+from wattloom.operators.accuracy import compare_models
 from wattloom.operators.contexts import held_out_contexts, held_out_hours, without_latest
 from wattloom.operators.features import WARM_UP_ROWS, build_features
 from wattloom.operators.forecasting import SEASONAL_NAIVE, hour_of_day_profile, per_series, seasonal_naive
@@ -28,6 +28,10 @@ log = logging.getLogger(__name__)
 NETWORK_NAME = "quantile-network"
 
 
+def _with_held_out_values(forecasts: DataFrame, windows: DataFrame) -> DataFrame:
+    return forecasts.join(held_out_hours(windows).hint("merge"), list(HOUR_KEY))
+
+
 def train_network(spark: SparkSession, history_path: str, model_path: str) -> None:
     """Learn a quantile network from the whole history and save it, for later forecasts of any series."""
     fit_network(read_dataset(spark, history_path, HISTORY)).save(spark, model_path)
@@ -41,7 +45,7 @@ def evaluate_network(
     fit_network(without_latest(history, HORIZON_HOURS)).save(spark, model_path)
     with usable_contexts(history, report_path, WINDOW_HOURS) as windows:
         forecasts = load_network(spark, model_path)(held_out_contexts(windows))
-        scored = held_out_hours(windows).join(forecasts.hint("merge"), list(HOUR_KEY))
+        scored = _with_held_out_values(forecasts, windows)
         return write_dataset(scored.withColumnRenamed("value", "actual"), output_path, HOUR_KEY).rows
 
 
@@ -101,5 +105,5 @@ def compare_forecasters(
             rows.select(F.lit(name).alias("model_name"), *HOUR_KEY, "predicted_value")
             for name, rows in forecasts.items()
         )
-        scored = write_dataset(with_actuals(labelled, held_out_hours(windows)), f"{output_path}/predictions")
+        scored = write_dataset(_with_held_out_values(labelled, windows), f"{output_path}/predictions")
     return write_dataset(compare_models(scored.rows, SEASONAL_NAIVE), f"{output_path}/comparison").rows

@@ -19,8 +19,8 @@ from wattloom.schemas import HOUR_KEY, SERIES
 
 MODEL_SCHEMA = "series_id STRING, trees INT, feature ARRAY<INT>, threshold ARRAY<DOUBLE>, leaf ARRAY<DOUBLE>"
 
-# Over eleven years of hours, about 100 MB while fitting. A longer series is fitted by the whole cluster.
-MAX_ROWS_IN_ONE_TASK = 100_000
+# Over twenty years of hours, about 200 MB while fitting. A longer series is fitted by the whole cluster.
+MAX_ROWS_IN_ONE_TASK = 200_000
 
 
 def _model_row(series_id: str, forest: Forest) -> pa.Table:
@@ -42,7 +42,7 @@ def fit_per_series(features: DataFrame, settings: TreeSettings, max_task_rows: i
         raise ValueError("per-series models take only trees, learning_rate and max_depth")
     spark = features.sparkSession
     too_long = features.groupBy(*SERIES).count().where(f"count > {max_task_rows}")
-    long_ids = [row.series_id for row in too_long.toLocalIterator()]
+    long_ids = [row.series_id for row in too_long.collect()]
     size = (settings.trees, settings.max_depth, settings.learning_rate)
 
     def fit_series(rows: pa.Table) -> pa.Table:

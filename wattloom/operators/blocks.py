@@ -58,6 +58,7 @@ def pack(
 
 def copy_to_blocks(per_series: DataFrame, rows: DataFrame) -> DataFrame:
     """Repeat a one-row-per-series frame for each block that ``rows`` has, so that they meet on no hot key."""
+    # The aliases make new columns, so that the result can be cogrouped with the rows it came from.
     blocks = rows.select(*[F.col(name).alias(name) for name in SERIES], block_of().alias("block")).distinct()
     return blocks.join(per_series.hint("merge"), list(SERIES))
 

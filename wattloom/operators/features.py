@@ -51,12 +51,7 @@ def with_cycles(calendar: DataFrame) -> DataFrame:
     )
 
 
-def with_load_features(hours: DataFrame, gapless: bool = False) -> DataFrame:
-    """Add lags, rolling statistics and lag differences; each is null unless all its inputs are known.
-
-    ``gapless`` promises a row for every hour of each series, which makes the warm-up rows cheaper to find.
-    """
-    blocked = overlap_hours(hours, WARM_UP_ROWS) if gapless else overlap_rows(hours, WARM_UP_ROWS)
+def _load_features_in_blocks(blocked: DataFrame) -> DataFrame:
     in_order = block_window()
     last_day = in_order.rowsBetween(-DAY_HOURS, -1)
     # Aggregates skip null but not NaN, so a missing value spoils its frames without their being counted.
@@ -89,36 +84,56 @@ def with_load_features(hours: DataFrame, gapless: bool = False) -> DataFrame:
     return weekly.where("NOT borrowed").drop("block", "borrowed")
 
 
+def with_load_features(hours: DataFrame, gapless: bool = False) -> DataFrame:
+    """Add lags, rolling statistics and lag differences; each is null unless all its inputs are known.
+
+    ``gapless`` promises a row for every hour of each series, which makes the warm-up rows cheaper to find.
+    """
+    overlap = overlap_hours if gapless else overlap_rows
+    return _load_features_in_blocks(overlap(hours, WARM_UP_ROWS))
+
+
 def build_features(hours: DataFrame, zone: str = LOCAL_ZONE, gapless: bool = False) -> DataFrame:
     """The training table: every hour whose value and 19 features are all known."""
     complete = with_load_features(hours.select(*HOUR_KEY, "value"), gapless).where(COMPLETE)
     return with_cycles(with_calendar(complete, zone)).select(FEATURES.columns)
 
 
-def features_around(hours: DataFrame, changed: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Feature rows that the ``changed`` keys can affect, with ``deleted`` set on those now incomplete.
+def _weeks_around(hours: DataFrame, changed: DataFrame) -> DataFrame:
+    """The rows of the weeks within the warm-up distance of a ``changed`` key, either way, with a flag on those keys.
 
-    Row counts per week tell which weeks lie within the warm-up distance of a change. Only those weeks are
-    shuffled and computed; the rest of the history is merely counted.
+    Row counts per week tell which weeks those are, so the rest of the history is merely counted.
     """
     week = slot_no("ts", WEEK_HOURS * HOUR_SECONDS).alias("week")
     weeks = (
-        hours.select(*SERIES, week, F.lit(1).alias("stored"))
-        .unionByName(changed.select(*SERIES, week, F.lit(0).alias("stored")))
+        hours.select(*SERIES, week)
+        .unionByName(changed.select(*HOUR_KEY, week), allowMissingColumns=True)
         .groupBy(*SERIES, "week")
-        .agg(F.sum("stored").alias("week_rows"), F.expr("bool_or(stored = 0)").alias("touched"))
+        .agg(F.expr("count_if(ts IS NULL) AS week_rows"), F.expr("count(ts) > 0 AS touched"))
     )
     forwards, backwards = (Window.partitionBy(*SERIES).orderBy(way("week")) for way in (F.asc, F.desc))
     needed = (
         weeks.withColumn("end_row", F.sum("week_rows").over(forwards))
         .withColumn("touched_before", F.expr("max(if(touched, end_row, NULL))").over(forwards))
         .withColumn("touched_after", F.expr("min(if(touched, end_row - week_rows, NULL))").over(backwards))
-        .withColumn("affected", F.expr(f"end_row - week_rows - touched_before < {WARM_UP_ROWS}"))
-        .where(f"affected OR touched_after - end_row < {WARM_UP_ROWS}")
-        .select(*SERIES, "week", "affected")
+        .where(f"least(end_row - week_rows - touched_before, touched_after - end_row) < {WARM_UP_ROWS}")
+    )
+    nearby = hours.select(*HOUR_KEY, "value", week).join(needed, [*SERIES, "week"], "left_semi").drop("week")
+    return nearby.join(changed.distinct().withColumn("changed", F.lit(True)).hint("merge"), list(HOUR_KEY), "left")
+
+
+def features_around(hours: DataFrame, changed: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """The feature rows that ``changed`` keys of ``hours`` can affect: their own, and the next 336 of the series.
+
+    Those that are now incomplete have ``deleted`` set.
+    """
+    in_order = block_window()
+    blocked = (
+        overlap_rows(_weeks_around(hours, changed), WARM_UP_ROWS)
+        .withColumn("changes", F.count("changed").over(in_order))
+        .withColumn("affected", F.col("changes") > F.lag("changes", WARM_UP_ROWS + 1, 0).over(in_order))
     )
-    nearby = hours.select(*HOUR_KEY, "value", week).join(needed, [*SERIES, "week"]).drop("week")
-    features = with_cycles(with_calendar(with_load_features(nearby).where("affected"), zone))
+    features = with_cycles(with_calendar(_load_features_in_blocks(blocked).where("affected"), zone))
     return features.selectExpr(*FEATURES.columns, f"NOT ({COMPLETE}) AS deleted")
 
 

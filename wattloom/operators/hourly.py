@@ -14,6 +14,7 @@ from wattloom.functions.clock import (
     floor_hour,
     in_first_minute,
     on_quarter_hour,
+    quarter_no,
     utc_date,
     utc_hour,
     utc_minute,
@@ -84,9 +85,11 @@ def first_deliveries(readings: DataFrame) -> DataFrame:
 
 def settled_hours(readings: DataFrame) -> DataFrame:
     """Means of the hours whose four quarters all have a value, each quarter at its latest revision."""
-    latest = (
+    revision = F.struct("request_no", "pos")
+    quarters = [F.max_by("value", F.when(quarter_no("ts") == place, revision)) for place in range(READINGS_PER_HOUR)]
+    return (
         readings.where(on_quarter_hour("ts") & F.isnotnull("value"))
-        .groupBy(*HOUR_KEY)
-        .agg(F.max_by("value", F.struct("request_no", "pos")).alias("value"))
+        .groupBy(*SERIES, floor_hour("ts").alias("ts"))
+        .agg((sum(quarters) / READINGS_PER_HOUR).alias("value"))
+        .where("value IS NOT NULL")
     )
-    return hourly_means(latest).where("value IS NOT NULL").select(*HOUR_KEY, "value")

@@ -55,17 +55,6 @@ def upserted_rows(
     )
 
 
-def changed_rows(stored: DataFrame, wanted: DataFrame, key: Sequence[str] = HOUR_KEY) -> DataFrame:
-    """The wanted rows that differ from what is stored. One marked ``deleted`` differs if its key is stored."""
-    values = F.struct(*[name for name in stored.columns if name not in key])
-    outcome = F.when(~F.col("deleted"), values)
-    return (
-        wanted.join(stored.select(*key, values.alias("stored")), list(key), "left")
-        .where(~outcome.eqNullSafe(F.col("stored")))
-        .drop("stored")
-    )
-
-
 def repairs(history: DataFrame, settled: DataFrame) -> DataFrame:
     """The stored hours that are empty or differ from their settled mean, with old and new value."""
     return (

@@ -2,6 +2,8 @@
 
 from collections.abc import Iterator
 from datetime import datetime, timedelta
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
@@ -46,11 +48,11 @@ class Periods:
         return iter(self._inlined or map(_to_period, self._bounds.toLocalIterator()))
 
     def restrict(self, rows: DataFrame, lead_hours: int = 0) -> DataFrame:
-        """Leave out, where a filter can tell, the rows before the first period and after the last."""
+        """Leave out, where a filter can tell, the rows that lie in no period."""
         if not self._inlined:
             return rows
-        firsts, lasts = zip(*[period.reach(lead_hours) for period in self._inlined])
-        return rows.where(F.col("ts").between(min(firsts), max(lasts)))
+        inside = [F.col("ts").between(*period.reach(lead_hours)) for period in self._inlined]
+        return rows.where(reduce(or_, inside))
 
     def tag(self, rows: DataFrame, lead_hours: int = 0) -> DataFrame:
         """Repeat each row for every period that holds its ``ts``, adding ``label`` and ``start_ts``.

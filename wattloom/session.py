@@ -12,7 +12,9 @@ from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
 
-MAX_CONCURRENT_JOBS = 8
+# Every model that is being fitted caches its own training rows, so lower this where those are large.
+CONCURRENCY_SETTING = "spark.wattloom.concurrentJobs"
+DEFAULT_CONCURRENCY = 8
 
 # None of these changes a result. The first kind can be set on a running session.
 RUNTIME_SETTINGS = {
@@ -20,6 +22,8 @@ RUNTIME_SETTINGS = {
     # are in bytes, would put millions of rows on one core while the others wait.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A reply body can exceed a megabyte, so the default of 4,096 rows would not fit into one batch.
+    "spark.sql.parquet.columnarReaderBatchSize": "128",
     # The default, INT96, has no file statistics, so scans could not skip files by time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Stream state grows with the number of series, so it is kept off the heap, and not recounted on every put.
@@ -69,6 +73,6 @@ def concurrently(spark: SparkSession, steps: Iterable[Callable[[], Result]]) ->
 
     The threads only submit Spark jobs, and they keep the caller's job group and scheduler pool.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(int(spark.conf.get(CONCURRENCY_SETTING, str(DEFAULT_CONCURRENCY)))) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

@@ -44,12 +44,16 @@ class _Version:
     number: int = 0
     base: list[str] = field(default_factory=list)
     patches: list[str] = field(default_factory=list)
+    has_deletions: bool = False
     marks: dict[str, int] = field(default_factory=dict)
 
     @property
     def folders(self) -> list[str]:
         return self.base + self.patches
 
+    def rewritten_as(self, folders: list[str]) -> Self:
+        return replace(self, base=folders, patches=[], has_deletions=False)
+
 
 class Table:
     """The table at ``path``. It reads as empty until something has been written."""
@@ -84,10 +88,12 @@ class Table:
         """The rows of the current version, or of an earlier one. Later writes do not change the result."""
         return self._rows(self._load(version))
 
-    def changed_keys(self, since: int, until: int) -> DataFrame:
-        """The keys written between two versions; all of them if the table was rewritten meanwhile."""
-        known = set(self._load(since).folders)
-        added = [folder for folder in self._load(until).folders if folder not in known]
+    def changed_keys(self, since: int, until: int) -> DataFrame | None:
+        """At least the keys written between two versions. None if there was no table, or it has been rewritten."""
+        earlier, later = self._load(since), self._load(until)
+        if not earlier.base or not set(earlier.base) <= set(later.base):
+            return None
+        added = [folder for folder in later.folders if folder not in earlier.folders]
         return self._scan(added, self.layout.schema).select(*self.layout.key)
 
     def superseded_folders(self) -> list[str]:
@@ -104,14 +110,15 @@ class Table:
             source = Table(self.spark, files.absolute(self.spark, path), self.layout)
             copied = source._load(source.version)
             base = list(map(source._versions.resolve, copied.base)) if copied.number else [source.path]
-            self._publish(_Version(0, base, list(map(source._versions.resolve, copied.patches))))
+            patches = list(map(source._versions.resolve, copied.patches))
+            self._publish(_Version(0, base, patches, copied.has_deletions))
         return self
 
     def replace(self, rows: DataFrame, mark: Mark | None = None, **figures: str) -> Written:
         """Make ``rows`` the whole table."""
         current = self._load()
         folders, written = self._write(rows, figures)
-        self._publish(replace(current, base=folders, patches=[]), mark)
+        self._publish(current.rewritten_as(folders), mark)
         return written
 
     def append(self, rows: DataFrame, mark: Mark | None = None, **figures: str) -> Written:
@@ -132,9 +139,7 @@ class Table:
             missing = merging.new_rows(self._matching(current, offered), offered.rows, self.layout.key)
             return Insertion(offered.count, self._add(current, missing, None, {}, as_patch=False))
 
-    def upsert(
-        self, rows: DataFrame, update: Sequence[str], only_if: str = "true", mark: Mark | None = None
-    ) -> Written:
+    def upsert(self, rows: DataFrame, update: Sequence[str], only_if: str = "true") -> Written:
         """Merge rows with distinct keys by the rules of :func:`wattloom.operators.merging.upserted_rows`.
 
         The result has the figures ``inserted`` and ``updated``.
@@ -142,18 +147,11 @@ class Table:
         current = self._load()
         figures = {"inserted": "count_if(inserted)", "updated": "count_if(NOT inserted)"}
         if not current.folders:
-            return self._add(current, rows.withColumn("inserted", F.lit(True)), mark, figures, as_patch=False)
+            return self._add(current, rows.withColumn("inserted", F.lit(True)), None, figures, as_patch=False)
         with staged(rows) as incoming:
             stored = self._matching(current, incoming)
             merged = merging.upserted_rows(stored, incoming.rows, update, self.layout.key, only_if)
-            return self._add(current, merged, mark, figures, as_patch=True)
-
-    def reconcile(self, rows: DataFrame, mark: Mark | None = None) -> Written:
-        """Like :meth:`patch` with a ``deleted`` column, but write only the rows that change something."""
-        current = self._load()
-        with staged(rows) as wanted:
-            changes = merging.changed_rows(self._matching(current, wanted), wanted.rows, self.layout.key)
-            return self._add(current, changes, mark, {}, as_patch=True)
+            return self._add(current, merged, None, figures, as_patch=True)
 
     def compact(self) -> Written:
         """Rewrite the table as one plain Parquet folder, clustered by time so that scans can skip files."""
@@ -171,7 +169,7 @@ class Table:
         if not number:
             return _Version()
         content = self._versions.read(number)
-        return _Version(number, content["base"], content["patches"], content["marks"])
+        return _Version(number, content["base"], content["patches"], content["has_deletions"], content["marks"])
 
     def _publish(self, version: _Version, mark: Mark | None = None) -> None:
         content = {
@@ -180,6 +178,7 @@ class Table:
             "key": self.layout.key,
             "base": version.base,
             "patches": version.patches,
+            "has_deletions": version.has_deletions,
             "marks": version.marks | dict([mark] if mark else []),
         }
         self._versions.publish(content, follows=version.number)
@@ -229,9 +228,10 @@ class Table:
         self, current: _Version, rows: DataFrame, mark: Mark | None, figures: Mapping[str, str], as_patch: bool
     ) -> Written:
         folders, written = self._write(rows, figures)
-        # A new key may have been deleted by a patch, so once there are patches everything goes on top.
-        if as_patch or current.patches:
-            changed = replace(current, patches=current.patches + folders)
+        # A patch that deleted a key would hide it in the base, so after one everything goes on top.
+        if as_patch or current.has_deletions:
+            has_deletions = current.has_deletions or "deleted" in rows.columns
+            changed = replace(current, patches=current.patches + folders, has_deletions=has_deletions)
         else:
             changed = replace(current, base=current.base + folders)
         if len(changed.patches) > self._max_patches:
@@ -246,7 +246,7 @@ class Table:
 
         if size(version.patches) < REWRITE_SHARE * size(version.base):
             return replace(version, patches=self._write(self._net_patch(version), {})[0])
-        return replace(version, base=self._write(self._rows(version), {})[0], patches=[])
+        return version.rewritten_as(self._write(self._rows(version), {})[0])
 
 
 def read_dataset(spark: SparkSession, path: str, layout: Layout) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.defaults import READINGS_PER_HOUR
-from wattloom.functions.clock import QUARTER_SECONDS, past_quarter_hour, slot_no
+from wattloom.functions.clock import past_quarter_hour, quarter_no
 from wattloom.operators.health import OUTAGES, outages
 from wattloom.operators.hourly import hour_summary
 from wattloom.schemas import BIGINT, DOUBLE, HOUR_KEY, READINGS, SERIES, STRING, TIMESTAMP, layout
@@ -26,10 +26,8 @@ def closed_hourly_means(readings: DataFrame, lateness: str = LATENESS) -> DataFr
     which is why this is an aggregation and not ``dropDuplicates``.
     """
     # Times that lie whole quarters apart share a row of state, so an hour on the grid takes one row, not four.
-    micros = F.unix_micros("ts")
-    quarter = F.pmod(slot_no("ts", QUARTER_SECONDS), READINGS_PER_HOUR)
-    delivery = F.struct("request_no", "pos", "value", micros.alias("micros"))
-    firsts = [F.min(F.when(quarter == place, delivery)) for place in range(READINGS_PER_HOUR)]
+    delivery = F.struct("request_no", "pos", "value", F.unix_micros("ts").alias("micros"))
+    firsts = [F.min(F.when(quarter_no("ts") == place, delivery)) for place in range(READINGS_PER_HOUR)]
     deliveries = (
         readings.where("ts IS NOT NULL")
         .withWatermark("ts", lateness)
