@@ -33,6 +33,7 @@ def test_from_a_backfill_to_a_dashboard(spark, small_dir, tmp_path, capsys):
         f"ingest-readings --readings-path {small_dir}/readings.parquet --history-path {tmp_path}/load_history",
         f"refresh-cycle --polls-path {small_dir}/poll_payloads.parquet {tables} --headline-path {tmp_path}/headline"
         f" --report-path {tmp_path}/reports --now 2030-01-01T01:00+01:00 --model-name profile"
+        " --hold-back-tail --max-hours-behind 100000"
         " --series-model wattloom.operators.forecasting:hour_of_day_profile",
         f"compact-table --table-path {tmp_path}/predictions",
         f"publish-dashboard {tables} --periods-path {small_dir}/backtest_periods.parquet"

@@ -7,7 +7,8 @@ import pytest
 import requests
 
 from tests.building import at, frame, hourly, quarters, reply_body, rows_of, utc, write_file
-from wattloom.jobs.fetching import FetchFailed, backfill_to_csv, land_ranges
+from wattloom.jobs.fetching import FetchFailed, backfill_to_csv, fetch_backfill, fetch_polls, land_ranges
+from wattloom.jobs.history import ingest_polls
 from wattloom.operators.ranges import backfill_ranges, poll_ranges, retry_ranges
 from wattloom.schemas import BACKFILL_REPLIES, BACKFILL_SPANS, HISTORY, POLL_REPLIES
 from wattloom.sources.hourly_csv import read_hourly_csv
@@ -80,6 +81,23 @@ def test_a_restart_asks_only_for_what_has_not_landed(spark, tmp_path):
         land(4, stop_on_failure=True)
 
 
+def test_orders_and_polls_are_fetched_and_the_landed_polls_can_be_ingested(spark, tmp_path):
+    history = Table(spark, f"{tmp_path}/history", HISTORY)
+    history.append(frame(spark, hourly([1]), HISTORY))
+    spans = write_file(tmp_path, [(1, "b", at(0), None), (2, "c", at(0), at(1))], BACKFILL_SPANS)
+    recorded = [(7, "a", at(-26), at(2), at(2), 200, reply_body(quarters(1, 2, 2, 2, 2)))]
+    shared = (str(tmp_path), replay(frame(spark, recorded, BACKFILL_REPLIES)), at(2))
+
+    backfill = fetch_backfill(spark, spans, f"{tmp_path}/backfill", *shared)
+    assert rows_of(backfill, "series_id", "range_end", "status") == [("b", at(2), None), ("c", at(1), None)]
+
+    fetch_polls(spark, history.path, spans, f"{tmp_path}/polls", *shared)
+    ingest_polls(spark, f"{tmp_path}/polls", history.path, str(tmp_path))
+    assert rows_of(history.read(), "series_id", "ts", "value") == hourly([1, 2])
+    rejected = Table.open(spark, f"{tmp_path}/rejected_polls").read()
+    assert rows_of(rejected, "series_id", "problem") == [("b", "timed_out"), ("c", "timed_out")]
+
+
 def test_any_function_can_fetch_on_the_executors(spark):
     def connect():
         return lambda series_id, start, end: (None, None) if series_id == "slow" else (200, f"{end - start} é")

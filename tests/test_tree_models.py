@@ -99,6 +99,12 @@ def test_a_model_with_other_features_is_refused(spark, tmp_path, model):
         TreeModel.load(spark, str(tmp_path))
 
 
+def test_a_model_is_not_scored_on_hours_that_it_has_seen(spark, tmp_path, history_path, model):
+    model.save(spark, f"{tmp_path}/baseline")
+    with pytest.raises(ValueError, match="has seen test hours"):
+        training.score_recent(spark, history_path, str(tmp_path), f"{tmp_path}/out", date(2024, 2, 2), searches={})
+
+
 def test_without_training_rows_there_are_no_results(spark, tmp_path, history_path):
     too_early = date(2020, 1, 1)
     assert training.train_model(spark, history_path, f"{tmp_path}/model", f"{tmp_path}/scored", too_early).isEmpty()

@@ -8,6 +8,7 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import UTC, date, datetime
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +25,7 @@ from wattloom.sources.transport import MeteringService, Transport, per_request,
 from wattloom.streaming import forecasts, hours, polls, readings
 
 SHOWN_ROWS = 50
+SHOWN_CHARACTERS = 200
 
 
 def run_query(spark: SparkSession, name: str, data_dir: str, output_path: str | None = None) -> DataFrame:
@@ -161,13 +163,13 @@ def _instant(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
-_PARSERS = {
-    int: int,
-    float: float,
-    date: date.fromisoformat,
-    date | None: date.fromisoformat,
-    datetime | None: _instant,
-}
+_PARSERS = {str: str, int: int, float: float, date: date.fromisoformat, datetime: _instant}
+
+
+def _reading(option: inspect.Parameter) -> dict:
+    """How argparse reads an option, by the parameter's type. ``T | None`` is read like ``T``."""
+    kind = (get_args(option.annotation) or [option.annotation])[0]
+    return {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": _PARSERS[kind]}
 
 
 def _options(job: Callable) -> list[inspect.Parameter]:
@@ -186,17 +188,12 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for option in _options(job):
             required = option.default is option.empty
-            reading = (
-                {"action": argparse.BooleanOptionalAction}
-                if option.annotation is bool
-                else {"type": _PARSERS.get(option.annotation, str)}
-            )
             command.add_argument(
                 "--" + option.name.replace("_", "-"),
                 required=required,
                 default=option.default,
                 help=None if required or option.default is None else f"default: {option.default}",
-                **reading,
+                **_reading(option),
             )
     return parser
 
@@ -214,4 +211,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     built = {name: _call(_BUILDERS[name], values) for name in inspect.signature(job).parameters if name in _BUILDERS}
     result = _call(job, values | built)
     if isinstance(result, DataFrame):
-        result.show(SHOWN_ROWS, truncate=False)
+        result.show(SHOWN_ROWS, truncate=SHOWN_CHARACTERS)

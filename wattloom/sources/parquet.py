@@ -49,7 +49,7 @@ class Written:
 
     @property
     def is_small(self) -> bool:
-        """Whether the rows are few enough to broadcast. Their file size would say little, so well they compress."""
+        """Whether the rows are few enough to broadcast. They compress too well for their file size to tell."""
         return self.count <= MAX_BROADCAST_ROWS
 
 

@@ -33,7 +33,14 @@ def replay(recorded: DataFrame) -> Transport:
     """Answer every range with its last recorded attempt. A range that was never recorded times out."""
     attempt = F.row_number().over(Window.partitionBy(*RANGE_KEY).orderBy(F.desc("request_no")))
     last_attempts = recorded.withColumn("attempt", attempt).where("attempt = 1").hint("merge")
-    return lambda ranges: ranges.join(last_attempts, list(RANGE_KEY), "left").select(LANDED_REPLIES.columns)
+    # Later steps tell replies apart by their number, so one that was never recorded gets a negative one.
+    request_no = F.coalesce("request_no", -F.shiftrightunsigned(F.xxhash64(*RANGE_KEY), 1))
+
+    def transport(ranges: DataFrame) -> DataFrame:
+        answered = ranges.join(last_attempts, list(RANGE_KEY), "left")
+        return answered.withColumn("request_no", request_no).select(LANDED_REPLIES.columns)
+
+    return transport
 
 
 def per_request(connect: Callable[[], Fetch], connections: int = 8) -> Transport:
