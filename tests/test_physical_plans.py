@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from wattloom.operators import blocks
 from wattloom.operators.features import build_features
 from wattloom.operators.filling import fill_hours
+from wattloom.operators.hourly import with_hourly_mean
 from wattloom.plans import accuracy, cleaning, dashboard, quality
+from wattloom.plans.fetching import failed_range_retry_plan
 
 LAZY_QUERIES = [
     query
@@ -51,6 +53,12 @@ def test_features_scan_and_shuffle_the_history_once(spark, small_dir, plan_of):
     assert "Exchange" not in plan.partition("Union")[0]
 
 
+def test_retry_planning_parses_the_replies_once(spark, small_dir, plan_of):
+    ranges = failed_range_retry_plan(spark, small_dir)
+    assert ranges.collect()
+    assert plan_of(ranges).count("from_json") == 1
+
+
 def test_period_bounds_reach_the_scans(spark, small_dir, plan_of):
     plan = plan_of(dashboard.backtest_period_traces(spark, small_dir), "formatted")
     assert len(re.findall(r"PushedFilters: .*GreaterThanOrEqual\(ts.*LessThanOrEqual\(ts", plan)) == 2
@@ -62,3 +70,15 @@ def test_one_long_series_is_spread_over_the_tasks(spark, operator):
     series = spark.range(hours).selectExpr("'hot' series_id", "timestamp_seconds(3600 * id) ts", "sin(id) value")
     tasks = operator(series).withColumn("task", F.spark_partition_id()).toArrow()["task"]
     assert max(tasks.value_counts().field("counts").to_pylist()) <= hours * 2 / 3
+
+
+def test_an_hour_that_was_delivered_very_often_is_split(spark, plan_of):
+    sensitive = spark.newSession()
+    sensitive.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    sensitive.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    readings = sensitive.range(0, 100_000, numPartitions=4).selectExpr(
+        "'hot' AS series_id", "timestamp_seconds(if(id % 100 = 0, 900 * id, 0)) AS ts", "sin(id) AS value"
+    )
+    joined = with_hourly_mean(readings)
+    assert joined.toArrow().num_rows == 100_000
+    assert "skew=true" in plan_of(joined)

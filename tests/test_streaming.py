@@ -1,7 +1,10 @@
 """Streams under late data, any arrival order, and stops between the steps of a batch."""
 
 import math
+import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -118,6 +121,30 @@ def test_a_late_run_does_not_replace_a_newer_forecast(feed):
     assert rows_of(feed.result(), "run_no", "predicted_value") == [(2, None)]
 
 
+def test_a_job_can_keep_running_until_it_is_stopped(spark, feed):
+    def hand_in(run_no):
+        # Written elsewhere and then moved, because a running stream must not see half a file.
+        run = [(run_no, "a", at(run_no), 1, 0, 9, "net", "H+48", at(0))]
+        Path(write_file(feed.folder, run, FORECAST_RUNS)).rename(f"{feed.inbox}/{run_no}.parquet")
+
+    Path(feed.inbox).mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(forecasts.stream_model_forecasts, spark, feed.inbox, feed.output, feed.checkpoint, "1 second")
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for run_no in (1, 2):
+                hand_in(run_no)
+                # The first wait may end on a look at the inbox that began before the file came.
+                query.processAllAvailable()
+                query.processAllAvailable()
+        finally:
+            query.stop()
+        job.result()
+    assert rows_of(feed.result(), "run_no") == [(1,), (2,)]
+
+
 def test_a_pair_counts_once_whichever_side_comes_first(spark, feed, monkeypatch):
     def run(predicted, measured):
         feed.arrive([("a", at(hour), value, 0, 0, "net", "H+48", at(-1)) for hour, value in predicted], PREDICTIONS)

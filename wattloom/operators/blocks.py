@@ -16,6 +16,7 @@ from wattloom.schemas import SERIES
 
 # Whole weeks, so that no UTC day is cut in two. Two weeks of borrowed rows add 8 % to a block.
 BLOCK_HOURS = 26 * WEEK_HOURS
+SALTS = 64
 
 
 def block_of(ts: str = "ts", shift_hours: int = 0) -> Column:
@@ -28,15 +29,22 @@ def with_block(rows: DataFrame) -> DataFrame:
     return rows if "block" in rows.columns else rows.withColumn("block", block_of())
 
 
+def shared_by_join(blocked: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+    """Rows that are about to be joined with their own block summaries.
+
+    The join would add these null tests to one side only. The two sides would then differ, and Spark would compute
+    the rows twice instead of reusing their shuffle.
+    """
+    return blocked.where(" AND ".join(f"{name} IS NOT NULL" for name in (*keys, "block")))
+
+
 def block_window(keys: Sequence[str] = SERIES, order: Column | str = "ts") -> WindowSpec:
     """The rows of one block, in time order."""
     return Window.partitionBy(*keys, "block").orderBy(order)
 
 
-def pack(
-    hours: DataFrame, *more: Column, keys: Sequence[str] = SERIES, known_if: str = "value IS NOT NULL"
-) -> DataFrame:
-    """One row per group and block: its ``min_hour`` and ``max_hour``, the array ``known`` and any ``more`` aggregates.
+def pack(hours: DataFrame, keys: Sequence[str] = SERIES, known_if: str = "value IS NOT NULL") -> DataFrame:
+    """One row per group and block, with its ``min_hour``, its ``max_hour`` and the array ``known``.
 
     ``known`` holds the rows that meet a SQL condition, in time order, each as its ``hour`` from the epoch and its
     other columns. There must be at most one row per group and hour, which bounds the array by the block's length.
@@ -51,11 +59,17 @@ def pack(
             F.min("hour").alias("min_hour"),
             F.max("hour").alias("max_hour"),
             F.expr(f"sort_array(collect_list({point}))").alias("known"),
-            *more,
         )
     )
 
 
+def join_per_series(rows: DataFrame, per_series: DataFrame, spread_by: str = "ts") -> DataFrame:
+    """Inner-join a one-row-per-series frame onto ``rows``, salted so that a large series is split."""
+    salted = rows.withColumn("salt", F.pmod(F.hash(spread_by), SALTS))
+    copies = per_series.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS salt")
+    return salted.join(copies, [*SERIES, "salt"]).drop("salt")
+
+
 def copy_to_blocks(per_series: DataFrame, rows: DataFrame) -> DataFrame:
     """Repeat a one-row-per-series frame for each block that ``rows`` has, so that they meet on no hot key."""
     # The aliases make new columns, so that the result can be cogrouped with the rows it came from.
@@ -124,7 +138,7 @@ def with_position(rows: DataFrame, keys: Sequence[str] = SERIES, last: int | Non
     With ``last``, only that many rows at the end of each group are kept, and earlier blocks are never
     sorted.
     """
-    blocked = with_block(rows)
+    blocked = shared_by_join(with_block(rows), keys)
     group = Window.partitionBy(*keys)
     offsets = (
         blocked.groupBy(*keys, "block")
@@ -149,7 +163,7 @@ def with_position(rows: DataFrame, keys: Sequence[str] = SERIES, last: int | Non
 
 def with_running_totals(rows: DataFrame, **totals: str) -> DataFrame:
     """Add, for each ``name=column``, the sum of that column over the series up to and including ``ts``."""
-    blocked = with_block(rows)
+    blocked = shared_by_join(with_block(rows))
     earlier = Window.partitionBy(*SERIES).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     brought_forward = (
         blocked.groupBy(*SERIES, "block")

@@ -21,7 +21,7 @@ _INTERPOLATED = """
 
 
 def _known_values(hours: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
-    return blocks.pack(hours.select(*keys, "ts", "value"), keys=keys)
+    return blocks.pack(hours.select(*keys, "ts", "value"), keys)
 
 
 def _known_and_seasonal_values(hours: DataFrame, period: int) -> DataFrame:

@@ -59,8 +59,7 @@ def stretches(packed: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     nearest known point at or before its start, and ``after`` the nearest one after its end and within the span.
     Further columns of the blocks are kept.
     """
-    # The join would add these tests to one side only, and Spark would then pack the blocks twice.
-    packed = packed.where(" AND ".join(f"{name} IS NOT NULL" for name in (*keys, "block")))
+    packed = blocks.shared_by_join(packed, keys)
     kept = [name for name in packed.columns if name not in ("min_hour", "max_hour", "known")]
     points = "coalesce(known, array())"
     neighbours = f"arrays_zip(concat(array(before_block), {points}), concat({points}, array(after_block)))"

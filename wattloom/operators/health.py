@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.clock import HOUR_MICROS, hour_no, parse_instant
-from wattloom.operators.blocks import block_window, overlap_rows
+from wattloom.operators.blocks import block_window, join_per_series, overlap_rows
 from wattloom.schemas import BIGINT, BOOLEAN, SERIES, STRING, TIMESTAMP, layout
 
 POLL_OUTCOMES = layout(
@@ -61,15 +61,13 @@ def updated_health(health: DataFrame, outcomes: DataFrame, failures: DataFrame)
             *[F.max(name).alias(name) for name in ("last_good_request", "newest_reading")],
         )
     )
-    unanswered = "count(request_no) FILTER (WHERE last_good_request IS NULL OR request_no > last_good_request)"
-    # Every series takes part with one empty row, so that the join is an inner one, which Spark can split.
-    failed = failures.select(*SERIES, "request_no").unionByName(totals.select(*SERIES), allowMissingColumns=True)
-    return (
-        failed.join(totals, list(SERIES))
-        .groupBy(*totals.columns)
-        .agg(F.expr(unanswered).alias("failures_since"))
-        .select(POLL_HEALTH.columns)
+    unanswered = (
+        join_per_series(failures.select(*SERIES, "request_no"), totals, spread_by="request_no")
+        .where("last_good_request IS NULL OR request_no > last_good_request")
+        .groupBy(*SERIES)
+        .agg(F.count("*").alias("failures_since"))
     )
+    return totals.join(unanswered, list(SERIES), "left").fillna(0, ["failures_since"]).select(POLL_HEALTH.columns)
 
 
 def outages(readings: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wattloom.defaults import READINGS_PER_HOUR
 from wattloom.functions.clock import (
     floor_hour,
+    hour_no,
     in_first_minute,
     on_quarter_hour,
     quarter_no,
@@ -56,21 +57,15 @@ def resample_hourly(readings: DataFrame) -> DataFrame:
 def with_hourly_mean(readings: DataFrame) -> DataFrame:
     """Every dated reading with its UTC date, hour and minute and the mean of its hour.
 
-    The mean is joined back rather than taken over a window, so that Spark can split an hour that was
-    delivered very often.
+    The mean is joined back rather than taken over a window, and under a key of its own: only a join of two plain
+    shuffles lets Spark split an hour that was delivered very often.
     """
-    means = _summarise_hours(readings, SERIES, READINGS_PER_HOUR).selectExpr(
-        *SERIES, "ts AS hour_ts", "value AS hourly_mean"
+    hour = hour_no("ts").alias("hour")
+    means = _summarise_hours(readings, SERIES, READINGS_PER_HOUR).select(*SERIES, hour, F.expr("value AS hourly_mean"))
+    keyed = readings.select("*", hour).withColumns(
+        {"utc_date": utc_date("ts"), "utc_hour": utc_hour("ts"), "utc_minute": utc_minute("ts")}
     )
-    keyed = readings.where("ts IS NOT NULL").withColumns(
-        {
-            "hour_ts": floor_hour("ts"),
-            "utc_date": utc_date("ts"),
-            "utc_hour": utc_hour("ts"),
-            "utc_minute": utc_minute("ts"),
-        }
-    )
-    return keyed.join(means.hint("merge"), [*SERIES, "hour_ts"]).drop("hour_ts")
+    return keyed.join(means.hint("merge"), [*SERIES, "hour"]).drop("hour")
 
 
 def first_deliveries(readings: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.defaults import DAY_HOURS, READINGS_PER_HOUR, WEEK_HOURS
@@ -51,7 +51,7 @@ def reading_coverage(readings: DataFrame) -> DataFrame:
     Theta sketches depend only on the set of their inputs, so neither repeats nor order move an estimate.
     """
 
-    def distinct(*columns: str):
+    def distinct(*columns: str) -> Column:
         return F.theta_sketch_estimate(F.theta_sketch_agg(F.xxhash64(*columns), DISTINCT_SKETCH_BITS))
 
     return (
@@ -81,8 +81,13 @@ def load_quantiles(readings: DataFrame, percentiles: Sequence[int] = LOAD_PERCEN
 
 def history_gaps(history: DataFrame) -> DataFrame:
     """Every run of hours without a value, with how many of them have an empty row and how many have none."""
-    empty_hours = F.expr("collect_list(if(value IS NULL, hour, NULL)) AS empty_hours")
-    parts = stretches(pack(history.select(*HOUR_KEY, "value"), empty_hours)).selectExpr(
+    packed = pack(history.select(*HOUR_KEY, "value"), known_if="true").withColumns(
+        {
+            "empty_hours": F.expr("filter(known, point -> point.value IS NULL).hour"),
+            "known": F.expr("filter(known, point -> point.value IS NOT NULL)"),
+        }
+    )
+    parts = stretches(packed).selectExpr(
         *SERIES,
         "before.hour AS known_hour",
         "CASE WHEN before IS NULL THEN 'leading' WHEN after IS NULL THEN 'trailing' ELSE 'inner' END AS gap_kind",

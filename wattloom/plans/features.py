@@ -7,6 +7,7 @@ from wattloom.functions.clock import wall_time
 from wattloom.jobs import features as jobs
 from wattloom.jobs.history import ingest_polls
 from wattloom.operators import features, folds
+from wattloom.operators.blocks import join_per_series
 from wattloom.plans.folder import DataFolder
 from wattloom.schemas import DAY_FEATURES, FEATURES, HISTORY, HOUR_KEY, POLL_REPLIES, READINGS, SERIES
 from wattloom.sources.parquet import write_parquet
@@ -46,7 +47,7 @@ def refresh_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs.refresh_features(spark, history.path, features_path)
     first_added = added.rows.groupBy(*SERIES).agg(F.min("ts").alias("first_added"))
     refreshed = read_dataset(spark, features_path, FEATURES)
-    return refreshed.join(first_added, list(SERIES)).where("ts >= first_added").drop("first_added")
+    return join_per_series(refreshed, first_added).where("ts >= first_added").drop("first_added")
 
 
 def split_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

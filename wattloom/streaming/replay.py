@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 DELIVERIES = 3
 _CUT_ACCURACY = 100
+# A slice may come from a few tasks only. Small row groups let the stream read it with all of them.
+_ROW_GROUPS = {"parquet.block.size": 2**20}
 
 
 def deliver(rows: DataFrame, inbox: str, order: str, deliveries: int = DELIVERIES) -> Iterator[int]:
@@ -21,5 +23,5 @@ def deliver(rows: DataFrame, inbox: str, order: str, deliveries: int = DELIVERIE
     after = [F.lit(True), *[column > cut for cut in cuts]]
     up_to = [*[column.isNull() | (column <= cut) for cut in cuts], F.lit(True)]
     for number, (late_enough, early_enough) in enumerate(zip(after, up_to)):
-        rows.where(late_enough & early_enough).write.mode("append").parquet(inbox)
+        rows.where(late_enough & early_enough).write.options(**_ROW_GROUPS).mode("append").parquet(inbox)
         yield number
