@@ -24,6 +24,14 @@ log = logging.getLogger(__name__)
 _ROWS_PER_TRIP = 5_000
 _WRITE_ATTEMPTS = 3
 
+# No log file in the working directory, and pages and a cache that suit bulk loads.
+_DERBY_SETTINGS = {
+    "derby.stream.error.method": "java.io.Writer.nullWriter",
+    "derby.storage.pageSize": "32768",
+    "derby.storage.pageCacheSize": "2000",
+    "derby.storage.logBufferSize": "1048576",
+}
+
 _HISTORY_COLUMNS = """
     series_id VARCHAR(4000) NOT NULL,
     id_length INTEGER NOT NULL,
@@ -49,9 +57,10 @@ class Database:
         location = urlsplit(files.absolute(spark, folder))
         if not is_local(spark) or location.scheme != "file":
             raise RuntimeError("executors cannot see an in-process database; give the JDBC address of a server")
-        # Derby would otherwise leave a log file in the working directory.
-        spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-        return cls(spark, f"jdbc:derby:{location.path};create=true", connections=4)
+        for name, value in _DERBY_SETTINGS.items():
+            spark._jvm.java.lang.System.setProperty(name, value)
+        # More writers than two only make Derby wait on its own locks.
+        return cls(spark, f"jdbc:derby:{location.path};create=true", connections=2)
 
     def scan(self, table: str, split_column: str) -> DataFrame:
         """A table, read over several connections that each take a range of a never-null number or time column."""
