@@ -10,11 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.llm.embedding_dedup import embedding_components
+from wattloom.llm.extraction import MainTextExtractor
 from wattloom.llm.frames import SPACE, read_table
 from wattloom.llm.jaccard import jaccard_components
+from wattloom.llm.language import LanguageModel, identify_languages
 from wattloom.llm.mixing import plan_mix
 from wattloom.llm.neighbours import NeighbourIndex
 from wattloom.llm.packing import pack_documents
+from wattloom.llm.pii import PersonalDataFinder
+from wattloom.llm.pii_patterns import PATTERN_KINDS
 from wattloom.llm.substrings import remove_repeated_passages
 from wattloom.llm.toxicity import ToxicityModel, fit_toxicity
 
@@ -64,12 +68,41 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_components(read_table(spark, data_dir, "embeddings"), threshold=0.95)
 
 
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page: its language, by a text model of all the documents, its markup and its address."""
+    model = LanguageModel.fit(read_table(spark, data_dir, "documents"))
+    return identify_languages(read_table(spark, data_dir, "pages"), model)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: counts and a digest of the spans in standard forms, and a list of all its spans."""
+    docs = read_table(spark, data_dir, "documents")
+    found = docs.select("doc_id", PersonalDataFinder.for_corpus(docs).spans("text").alias("found"))
+    standard = F.filter("found", lambda span: span["by_pattern"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(standard, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    digest = F.sha2(listed(standard), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, PATTERN_KINDS), digest, listed(F.col("found")).alias("spans"))
+
+
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest of all vectors, for every vector whose id is divisible by 100."""
     embeddings = read_table(spark, data_dir, "embeddings")
     return NeighbourIndex.build(embeddings).search(embeddings.where("vec_id % 100 = 0"), k=10)
 
 
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page: the text of its article."""
+    pages = read_table(spark, data_dir, "pages")
+    texts = pages.select("page_id", "url", MainTextExtractor.fit(pages).main_text("html").alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its links and its component, at a Jaccard similarity of 0.9 or more over 3-word shingles."""
     return jaccard_components(read_table(spark, data_dir, "documents"), n_words=3, threshold=0.9)
