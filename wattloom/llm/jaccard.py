@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +16,12 @@ from wattloom.llm.components import connected_components, smallest_reachable
 from wattloom.llm.frames import Stage, lookup_side, one_row_per_id, staging, stored, text_or_empty
 from wattloom.llm.recurrence import compare_occurrences, own_addresses, records_of, repeats
 from wattloom.llm.shingles import FREQUENCY_CELLS, GlobalOrders, ShingleSets
+from wattloom.sources.parquet import Written
 
 # A chunk holds about ``chunk_docs`` documents, or fewer if they have more than this many shingles on average.
 SHINGLES_PER_DOC = 1000
+# The documents of a fuller index bucket are not matched with each other singly, but are gathered in a cell.
+CROWDED_BUCKET = 64
 
 ENTRY = np.dtype([("name", "u8"), ("doc_id", "i8"), ("start", "i4"), ("is_shared", "?")])
 
@@ -36,13 +40,15 @@ def jaccard_components(
     reach) and, with ``count_links``, ``n_links`` (the documents linked directly).
 
     1. Documents with equal sets collapse into one representative.
-    2. An index of the prefixes under the first global order proposes who may be linked. Each such document joins
-       the *cell* of the most central member of its fullest index bucket, the cell's leader.
-    3. In a crowded cell, the documents close to the leader form a *core*, whose links follow from the triangle
+    2. The prefixes under the first global order are indexed. The most central member of a bucket is its leader,
+       and a document joins the *cell* of a leader with whom it shares much of its prefix, or a crowded bucket.
+    3. A document *visits* every other cell with which the length, position and count filters allow it a link.
+    4. In a crowded cell, the documents close to the leader form a *core*, whose links follow from the triangle
        inequality. So a huge group of near copies costs one comparison per member. Without ``count_links``,
        everything linked to the leader is in the core.
-    4. Cells are cut into chunks, and chunks that share a bucket meet in a task. Only the pairs that share a prefix
-       shingle under all ``n_orders`` orders are verified. A task emits one row per document, never pairs.
+    5. Each chunk of a cell's members meets each chunk of its visitors and its members outside the core. Only the
+       pairs that share a prefix shingle under all ``n_orders`` orders are verified. A task emits one row per
+       document, never pairs.
 
     Null texts and texts without words have no shingles and no links. Texts of any length are read whole. Rows
     without an id are left out, and of rows that share one the greatest text counts. Other columns are ignored, and
@@ -59,7 +65,13 @@ def jaccard_components(
         classes = stage(classes.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))).rows
 
         index = _shared_prefixes(texts, classes, n_words, orders, text_bytes, stage)
-        links = _links(texts, index, n_words, orders, count_links, chunk_docs, stage)
+        cells = stage(_cells(index, orders.threshold))
+        visits = stage(_visits(index, cells, orders.threshold)).rows
+        closeness = (1 + orders.threshold) / 2 if count_links else orders.threshold
+        cores = stage(_cores(texts, cells.rows, n_words, closeness, chunk_docs, stage)).rows
+        seats = stage(_seats(cells.rows, visits, cores, chunk_docs))
+        links = stage(_verified_links(texts, seats, n_words, orders).unionByName(_implied_links(cores))).rows
+
         parents = connected_components(links.select("doc_id", "reaches"), stage).withColumnRenamed("node", "doc_id")
         outcomes = (
             classes.join(links.groupBy("doc_id").agg(F.sum("partners").alias("partners")), "doc_id", "left")
@@ -141,124 +153,152 @@ def _shared_prefixes(
     buckets = shared.groupBy("name").agg(
         F.count("*").alias("members"),
         F.min_by("doc_id", F.struct("position", "doc_id")).alias("leader"),
-        _can_link(F.min("rest"), F.sum("size"), orders.threshold).alias("two_can_link"),
     )
-    return stage(shared.join(buckets.where("members > 2 OR members = 2 AND two_can_link"), "name")).rows
+    return stage(shared.join(buckets.where("members > 1"), "name")).rows
 
 
-def _links(
-    texts: DataFrame,
-    index: DataFrame,
-    n_words: int,
-    orders: GlobalOrders,
-    count_links: bool,
-    chunk_docs: int,
-    stage: Stage,
-) -> DataFrame:
-    """Rows of ``doc_id``, an id that it ``reaches``, and a number of ``partners`` that adds up to its links."""
-    cells = index.groupBy("doc_id", "size", "copies").agg(F.max_by("leader", F.struct("members", "name")).alias("cell"))
-    members = stage(texts.join(lookup_side(stage(cells)), "doc_id")).rows
-    closeness = (1 + orders.threshold) / 2 if count_links else orders.threshold
-    cores = stage(_cores(members, n_words, closeness, chunk_docs))
-
-    group = F.struct("cell", F.col("in_core").isNotNull().alias("is_core"))
-    flags = lookup_side(cores).select("doc_id", F.lit(True).alias("in_core"))
-    members = members.join(flags, "doc_id", "left").withColumn("group", group)
-    groups = stage(_chunk_counts(members, "group", chunk_docs))
-    members = members.join(lookup_side(groups), "group").withColumn("part", _part())
-    chunks = members.groupBy("group", "part").agg(
-        F.collect_list(F.struct("doc_id", "copies", "text")).alias("docs"), F.sum(F.octet_length("text")).alias("bytes")
+def _cells(index: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each indexed document with its ``cell`` and the cell's ``load``. Any choice of cells gives the same links."""
+    followed = index.groupBy("doc_id", "size", "copies", "leader").agg(
+        F.count("*").alias("matches"), F.expr(f"max(if(members > {CROWDED_BUCKET}, members, 0)) AS crowd")
     )
-    tiles = _tiles(index.join(members.select("doc_id", "group", "parts"), "doc_id"), groups.rows, orders.threshold)
-    tiles = tiles.join(chunks, ["group", "part"]).join(
-        chunks.toDF("other_group", "other_part", "other_docs", "other_bytes"), ["other_group", "other_part"]
+    is_close = f"crowd > 0 OR 4 * matches >= {float(1 - threshold)}D * size"
+    cells = followed.groupBy("doc_id", "size", "copies").agg(
+        F.expr(f"max_by(if({is_close}, leader, doc_id), struct(crowd, matches, leader)) AS cell")
     )
-    alone = "group = other_group AND part = other_part"
-    verified = tiles.selectExpr(
-        f"if({alone}, docs, concat(docs, other_docs)) AS docs", "size(docs) AS n_left", "bytes + other_bytes AS bytes"
-    ).mapInArrow(partial(_verify, n_words=n_words, orders=orders), "doc_id long, reaches long, partners long")
+    return cells.join(cells.groupBy("cell").agg(_load().alias("load")), "cell")
+
 
-    core_sizes = cores.rows.groupBy("cell").agg(F.sum("copies").alias("total"))
-    implied = cores.rows.join(core_sizes, "cell").selectExpr("doc_id", "cell AS reaches", "total - copies AS partners")
-    return stage(verified.unionByName(implied)).rows
+def _load(condition: str = "true") -> Column:
+    """The number of documents, or more if they are long."""
+    return F.expr(f"greatest(count_if({condition}), sum(if({condition}, size, 0)) / {SHINGLES_PER_DOC})")
+
+
+def _visits(index: DataFrame, cells: Written, threshold: Fraction) -> DataFrame:
+    """Each document with the other cells in which it may have a link. Of two cells, the heavier is the host.
+
+    Two sets have no more in common than the matches of their prefixes and the rest of the larger set. That bound
+    is convex in the host's size, so trying the smallest and the largest host covers all of them.
+    """
+    entries = index.join(lookup_side(cells).select("doc_id", F.struct("load", "cell").alias("home")), "doc_id")
+    present = entries.groupBy("name", F.col("home").alias("host")).agg(
+        F.min("size").alias("smallest"), F.max("size").alias("largest"), F.max("rest").alias("host_rest")
+    )
+    share, whole = threshold.numerator, threshold.denominator
+    fits = f"{whole} * largest >= {share} * size AND {whole} * size >= {share} * smallest"
+    met = entries.join(present, "name").where(f"home < host AND {fits}")
+    met = met.groupBy("doc_id", "size", "copies", "host.cell").agg(
+        F.count("*").alias("matches"),
+        F.min("smallest").alias("smallest"),
+        F.max("largest").alias("largest"),
+        F.bool_or(_can_link(F.least("rest", "host_rest"), F.expr("size + smallest"), threshold)).alias("in_position"),
+    )
 
+    def matches_enough(host_size: str) -> Column:
+        most_in_common = F.expr(f"matches + ({share} * greatest(size, {host_size}) - 1) DIV {whole}")
+        return _can_link(most_in_common, F.col("size") + F.col(host_size), threshold)
 
-def _chunk_counts(members: DataFrame, key: str, chunk_docs: int) -> DataFrame:
-    load = F.greatest(F.count("*"), F.sum("size") / SHINGLES_PER_DOC)
-    return members.groupBy(key).agg(F.count("*").alias("n_docs"), F.ceil(load / chunk_docs).alias("parts"))
+    allowed = F.col("in_position") & (matches_enough("smallest") | matches_enough("largest"))
+    return met.where(allowed).select("doc_id", "size", "copies", "cell")
 
 
-def _part() -> Column:
-    return F.pmod(F.xxhash64("doc_id"), "parts")
+def _own_part(parts: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), parts)
 
 
-def _each_part(parts: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+def _all_parts(parts: str) -> Column:
+    return F.sequence(F.lit(0), F.col(parts) - 1)
 
 
-def _cores(members: DataFrame, n_words: int, closeness: Fraction, chunk_docs: int) -> DataFrame:
+def _cores(
+    texts: DataFrame, cells: DataFrame, n_words: int, closeness: Fraction, chunk_docs: int, stage: Stage
+) -> DataFrame:
     """The members of crowded cells whose similarity to the leader is ``closeness`` or more."""
 
     def close_to_leader(chunk: pa.Table) -> pa.Table:
-        chunk = chunk.sort_by([("is_pattern", "descending")])
+        chunk = chunk.sort_by("is_member")
         sets = ShingleSets.of(chunk["text"].combine_chunks(), n_words)
         close = sets.similar(np.arange(1), np.arange(1, len(chunk)), closeness)[0]
         chunk = chunk[1:].select(["doc_id", "cell", "copies"])
         return chunk.filter(close | (chunk["doc_id"].to_numpy() == chunk["cell"].to_numpy()))
 
-    crowded = _chunk_counts(members, "cell", chunk_docs).where("parts > 1")
-    followers = members.join(crowded, "cell").withColumns({"part": _part(), "is_pattern": F.lit(False)})
-    leaders = members.withColumn("cell", F.col("doc_id")).join(crowded, "cell")
-    patterns = leaders.withColumn("part", _each_part("parts")).withColumn("is_pattern", F.lit(True))
-    chunks = followers.unionByName(patterns).groupBy("cell", "part")
+    crowded = cells.withColumn("parts", F.ceil(F.col("load") / chunk_docs)).where("parts > 1")
+    members = crowded.select("doc_id", "cell", "copies", _own_part("parts").alias("part"), F.expr("true AS is_member"))
+    leaders = crowded.select("cell", "parts").distinct()
+    leaders = leaders.select("cell", "cell", F.lit(0), F.explode(_all_parts("parts")), F.lit(False))
+    compared = stage(members.union(leaders))
+    chunks = texts.where(F.lit(compared.count > 0)).join(lookup_side(compared), "doc_id").groupBy("cell", "part")
     return chunks.applyInArrow(close_to_leader, "doc_id long, cell long, copies long")
 
 
-def _tiles(index: DataFrame, groups: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each pair of chunks that may hold a link, once. A core needs no comparing with itself."""
-    present = index.groupBy("name", "group", "parts").agg(F.min("size").alias("size"), F.max("rest").alias("rest"))
-    others = present.toDF("name", "other_group", "other_parts", "other_size", "other_rest")
-    between = (
-        present.join(others, "name")
-        .where("group < other_group")
-        .where(_can_link(F.least("rest", "other_rest"), F.col("size") + F.col("other_size"), threshold))
-        .select("group", "parts", "other_group", "other_parts")
-        .distinct()
+def _implied_links(cores: DataFrame) -> DataFrame:
+    sizes = cores.groupBy("cell").agg(F.sum("copies").alias("total"))
+    return cores.join(sizes, "cell").selectExpr("doc_id", "cell AS reaches", "total - copies AS partners")
+
+
+def _seats(cells: DataFrame, visits: DataFrame, cores: DataFrame, chunk_docs: int) -> DataFrame:
+    """Each document's seats in *tiles*. A tile is one chunk of a cell's hosts with one chunk of its guests."""
+    members = cells.join(cores.selectExpr("doc_id", "true AS in_core"), "doc_id", "left")
+    members = members.selectExpr(*visits.columns, "true AS hosts", "in_core IS NULL AS asks")
+    present = members.unionByName(visits.selectExpr("*", "false AS hosts", "true AS asks"))
+    parts = present.groupBy("cell").agg(
+        F.count("*").alias("n_docs"),
+        F.ceil(_load("hosts") / chunk_docs).alias("host_parts"),
+        F.ceil(_load("asks") / chunk_docs).alias("guest_parts"),
     )
-    within = groups.where("n_docs > 1 AND NOT group.is_core").select("group", "parts", "group", "parts")
-    return (
-        between.union(within)
-        .withColumn("part", _each_part("parts"))
-        .repartition("group", "part")
-        .withColumn("other_part", _each_part("other_parts"))
-        .where("group != other_group OR part <= other_part")
+    host_part, guest_part = _own_part("host_parts"), _own_part("guest_parts")
+    as_host = F.transform(_all_parts("guest_parts"), lambda part: F.when(F.col("hosts"), F.array(host_part, part)))
+    as_guest = F.transform(_all_parts("host_parts"), lambda part: F.when(F.col("asks"), F.array(part, guest_part)))
+    seats = present.join(parts.where("n_docs > 1 AND guest_parts > 0"), "cell")
+    return seats.withColumn("tile", F.explode(F.array_compact(F.array_union(as_host, as_guest)))).select(
+        "doc_id",
+        "copies",
+        "cell",
+        "tile",
+        (F.col("hosts") & (F.col("tile")[0] == host_part)).alias("is_host"),
+        (F.col("asks") & (F.col("tile")[1] == guest_part)).alias("is_guest"),
+        F.expr("hosts AND asks AS is_both"),
     )
 
 
+def _verified_links(texts: DataFrame, seats: Written, n_words: int, orders: GlobalOrders) -> DataFrame:
+    """Rows of ``doc_id``, an id that it ``reaches``, and a number of ``partners`` that adds up to its links."""
+    seated = F.struct("text", "doc_id", "copies", "is_host", "is_guest", "is_both")
+    tiles = texts.join(lookup_side(seats), "doc_id").repartition("cell", "tile").groupBy("cell", "tile")
+    tiles = tiles.agg(F.collect_list(seated).alias("docs"), F.sum(F.octet_length("text")).alias("bytes"))
+    verify = partial(_verify, n_words=n_words, orders=orders)
+    return tiles.mapInArrow(verify, "doc_id long, reaches long, partners long")
+
+
 def _verify(batches: Iterator[pa.RecordBatch], n_words: int, orders: GlobalOrders) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "bytes"):
-        ids, copies, texts = batch["docs"].flatten().flatten()
-        ids, copies = ids.to_numpy(), copies.to_numpy()
+        texts, *columns = batch["docs"].flatten().flatten()
+        ids, copies, is_host, is_guest, is_both = (column.to_numpy(zero_copy_only=False) for column in columns)
         sets = ShingleSets.of(texts, n_words)
         prefixes = [orders.prefixes(sets, order) for order in reversed(range(orders.count))]
-        offsets = offsets_of(batch["docs"].value_lengths().to_numpy())
         partners, reaches = np.zeros_like(ids), ids.copy()
-        for start, middle, end in zip(offsets, offsets[:-1] + batch["n_left"].to_numpy(), offsets[1:]):
-            left, right = np.arange(start, middle), np.arange(middle if middle < end else start, end)
-            left, right = similar_pairs(sets, prefixes, left, right, orders.threshold)
-            np.add.at(partners, left, copies[right])
-            np.add.at(partners, right, copies[left])
-            reaches[start:end] = smallest_reachable(ids[start:end], left - start, right - start)
+        for start, end in pairwise(offsets_of(batch["docs"].value_lengths().to_numpy())):
+            hosts, guests = (start + np.flatnonzero(seated[start:end]) for seated in (is_host, is_guest))
+            # Two documents that are both hosts and guests meet twice, and are compared once.
+            are_due = ~(is_both[hosts, None] & is_both[guests]) | (ids[hosts, None] < ids[guests])
+            hosts, guests = similar_pairs(sets, prefixes, hosts, guests, are_due, orders.threshold)
+            np.add.at(partners, hosts, copies[guests])
+            np.add.at(partners, guests, copies[hosts])
+            reaches[start:end] = smallest_reachable(ids[start:end], hosts - start, guests - start)
         yield pa.record_batch({"doc_id": ids, "reaches": reaches, "partners": partners}).filter(partners > 0)
 
 
 def similar_pairs(
-    sets: ShingleSets, prefixes: list[ShingleSets], left: np.ndarray, right: np.ndarray, threshold: Fraction
+    sets: ShingleSets,
+    prefixes: list[ShingleSets],
+    left: np.ndarray,
+    right: np.ndarray,
+    candidates: np.ndarray,
+    threshold: Fraction,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of a left set and a later right set that pass every order's prefix filter and then the threshold."""
-    candidates = left[:, None] < right
+    """Those of the candidate pairs of left and right sets that pass every order's filter and then the threshold."""
     for prefix in prefixes:
-        candidates &= prefix.overlaps(left, right) > 0
+        candidates = candidates & (prefix.overlaps(left, right) > 0)
         rows, columns = candidates.any(axis=1), candidates.any(axis=0)
         left, right, candidates = left[rows], right[columns], candidates[rows][:, columns]
         if not len(left):
