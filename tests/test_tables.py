@@ -1,6 +1,7 @@
 """Keyed tables: merge rules, all-or-nothing commits and upkeep."""
 
 import math
+import re
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from tests.building import at, frame, hourly, in_time_order, rows_of, write_file
 from wattloom.schemas import HISTORY, PREDICTIONS
 from wattloom.sources import files, parquet
-from wattloom.sources.tables import Mark, Table, read_dataset
+from wattloom.sources.tables import MAX_FOLDERS_PER_PART, Mark, Table, read_dataset
 from wattloom.sources.versions import Versions
 
 CHANGES = "series_id STRING, ts TIMESTAMP, value DOUBLE, deleted BOOLEAN, source STRING"
@@ -16,7 +17,7 @@ CHANGES = "series_id STRING, ts TIMESTAMP, value DOUBLE, deleted BOOLEAN, source
 
 @pytest.fixture
 def history(spark, tmp_path) -> Table:
-    return Table(spark, f"{tmp_path}/history", HISTORY, max_patches=2)
+    return Table(spark, f"{tmp_path}/history", HISTORY)
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, parquet.MAX_BROADCAST_ROWS])
@@ -66,7 +67,7 @@ def test_the_latest_version_is_found_at_every_count(spark, tmp_path):
         versions.publish({})
 
 
-@pytest.mark.parametrize("base_rows", [3, 20_000], ids=["rewritten", "folded"])
+@pytest.mark.parametrize("base_rows", [3, 20_000], ids=["one month", "many months"])
 def test_patches_and_deletions_survive_being_merged(spark, history, base_rows):
     history.append(frame(spark, hourly(map(math.sqrt, range(base_rows))), HISTORY))
     history.patch(frame(spark, [("a", at(0), None, True), ("a", at(1), None, True)], CHANGES))
@@ -77,6 +78,39 @@ def test_patches_and_deletions_survive_being_merged(spark, history, base_rows):
     assert history.read(version=1).count() == base_rows
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, parquet.MAX_BROADCAST_ROWS])
+def test_a_write_reads_and_rewrites_only_the_months_that_it_touches(spark, history, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(parquet, "MAX_BROADCAST_ROWS", broadcast_limit)
+    last_hour = 2 * 366 * 24
+    history.append(frame(spark, [("a", at(hour), 1) for hour in range(0, last_hour, 100)], HISTORY))
+    files_before = set(history.read().inputFiles())
+    for path in Path(history.path).glob("data-*/*/*.parquet"):
+        if not re.search("=(2024|2026)-01-01", str(path)):
+            # Deliberately corrupted for the test: any look at another month would fail.
+            path.write_bytes(b"not Parquet")
+
+    assert history.insert_new(frame(spark, [("a", at(1), 2), ("a", at(last_hour), 2)], HISTORY)).added.count == 2
+    upserted = history.upsert(frame(spark, [("a", at(0), 3), ("a", at(last_hour + 1), 3)], HISTORY), ["value"])
+    assert (upserted.figures["inserted"], upserted.figures["updated"]) == (1, 1)
+    assert ["=2024-01-01" in path for path in files_before - set(history.read().inputFiles())] == [True]
+    assert in_time_order(history.read(months=["2024-01-01"]), "value")[:3] == [3, 2, 1]
+
+
+def test_many_appends_leave_few_folders(spark, history):
+    for hour in range(2 * MAX_FOLDERS_PER_PART + 2):
+        history.append(frame(spark, [("a", at(hour), hour)], HISTORY))
+        assert len(history.read().inputFiles()) <= MAX_FOLDERS_PER_PART
+    assert in_time_order(history.read(), "value") == list(range(hour + 1))
+    assert in_time_order(history.changed_rows(since=3, until=history.version), "value") == list(range(3, hour + 1))
+
+
+def test_deleting_a_whole_month_of_the_base_leaves_the_other_months(spark, tmp_path, history):
+    history.start_from(write_file(tmp_path, [("a", at(-1), 1), ("a", at(0), 2), ("a", at(744), 3)], HISTORY))
+    history.patch(frame(spark, [("a", at(0), None, True)], CHANGES))
+    assert in_time_order(history.read(), "value") == [1, 3]
+    assert in_time_order(history.changed_rows(since=1, until=2), "value") == [2]
+
+
 def test_compaction_keeps_rows_and_marks_and_leaves_plain_parquet(spark, history):
     history.append(frame(spark, hourly([1, 2]), HISTORY), Mark("feed", 4))
     history.patch(frame(spark, hourly([5]), HISTORY))

@@ -26,6 +26,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "128",
     # The default, INT96, has no file statistics, so scans could not skip files by time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A table has a folder or more for every month. Listing them directly is quicker than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
     # Stream state grows with the number of series, so it is kept off the heap, and not recounted on every put.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -68,11 +70,16 @@ def small_frame(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(struct)), struct)
 
 
+def concurrency(spark: SparkSession) -> int:
+    """How many independent jobs may run at once."""
+    return int(spark.conf.get(CONCURRENCY_SETTING, str(DEFAULT_CONCURRENCY)))
+
+
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run steps that do not depend on each other, so that none leaves the cluster idle for the others.
 
     The threads only submit Spark jobs, and they keep the caller's job group and scheduler pool.
     """
-    with ThreadPoolExecutor(int(spark.conf.get(CONCURRENCY_SETTING, str(DEFAULT_CONCURRENCY)))) as pool:
+    with ThreadPoolExecutor(concurrency(spark)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

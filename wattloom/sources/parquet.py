@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wattloom.functions.clock import DAY_SECONDS
+from wattloom.functions.months import MONTH, month_column
 from wattloom.schemas import DOUBLE
 from wattloom.sources.files import scratch_folder
 
 MAX_BROADCAST_ROWS = 200_000
+_MONTH_OF_TS = f"trunc(date_from_unix_date(floor(unix_seconds(ts) / {DAY_SECONDS})), 'month')"
 
 
 def nan_to_null(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -52,16 +55,43 @@ class Written:
         """Whether the rows are few enough to broadcast. They compress too well for their file size to tell."""
         return self.count <= MAX_BROADCAST_ROWS
 
+    @property
+    def for_join(self) -> DataFrame:
+        """The rows as the side of a join: broadcast if they are few, and shuffled otherwise."""
+        return F.broadcast(self.rows) if self.is_small else self.rows.hint("merge")
 
-def write_parquet(rows: DataFrame, folder: str, **figures: str) -> Written:
-    """Write to a folder that must not exist. ``figures`` are SQL aggregates to take in the same pass."""
-    schema = rows.schema
-    figures["count"] = "count(*)"
-    if "ts" in schema.names:
+    @property
+    def months(self) -> set[str]:
+        """The months that the figure ``months``, made by :func:`months_where`, names."""
+        return set(self.figures["months"].split())
+
+
+def months_where(condition: str = "true", month: str = _MONTH_OF_TS) -> str:
+    """A SQL aggregate that names the months of the rows that meet a condition."""
+    return f"array_join(CAST(collect_set(if({condition}, {month}, NULL)) AS ARRAY<STRING>), ' ')"
+
+
+def _observed(rows: DataFrame, figures: dict[str, str]) -> tuple[DataFrame, Observation]:
+    figures = figures | {"count": "count(*)"}
+    if "ts" in rows.columns:
         figures.update(first_micros="min(unix_micros(ts))", last_micros="max(unix_micros(ts))")
     observation = Observation()
-    rows.observe(observation, *[F.expr(f"{sql} AS {name}") for name, sql in figures.items()]).write.parquet(folder)
-    return Written(rows.sparkSession.read.schema(schema).parquet(folder), observation.get)
+    return rows.observe(observation, *[F.expr(f"{sql} AS {name}") for name, sql in figures.items()]), observation
+
+
+def write_parquet(rows: DataFrame, folder: str, **figures: str) -> Written:
+    """Write to a folder that must not exist. ``figures`` are SQL aggregates to take in the same pass."""
+    observed, observation = _observed(rows, figures)
+    observed.write.parquet(folder)
+    return Written(rows.sparkSession.read.schema(rows.schema).parquet(folder), observation.get)
+
+
+def write_by_month(rows: DataFrame, folder: str, **figures: str) -> Written:
+    """Like :func:`write_parquet`, with one partition per UTC month. Spark splits a large month over many tasks."""
+    observed, observation = _observed(rows.select("*", month_column()).hint("rebalance", MONTH), figures)
+    observed.write.partitionBy(MONTH).parquet(folder)
+    reader = rows.sparkSession.read.schema(rows.schema).option("recursiveFileLookup", True)
+    return Written(reader.parquet(folder), observation.get)
 
 
 @contextmanager

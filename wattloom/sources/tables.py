@@ -1,27 +1,31 @@
 """Keyed tables on plain Parquet, which by itself can neither merge rows nor commit several files at once.
 
-A version of a table is two lists of Parquet folders. The ``base`` folders hold rows with distinct keys.
-The ``patches`` hold rows that replace or delete earlier ones. A write adds one folder, so it costs in
-proportion to the change and not to the table. There is one writer at a time; a second one fails.
+Changes are written with Spark's own partitions by UTC month, and a version lists the folders that are current for
+each month. New keys only add folders. Changed or deleted keys rewrite the months that hold them. So reading is a
+plain scan, and a write reads only the months that it touches. A table without ``ts`` in its key is a single part.
+
+A table may start from a ``base``: a dataset that was written whole or is only referred to. Its rows count for all
+months that have not been ``rewritten`` since. There is one writer at a time; a second one fails.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
+from wattloom.functions.months import MONTH, in_months
 from wattloom.operators import merging
-from wattloom.schemas import BOOLEAN, Layout
+from wattloom.schemas import Layout
 from wattloom.sources import files
-from wattloom.sources.parquet import Written, read_parquet, staged, write_parquet
+from wattloom.sources.parquet import Written, months_where, read_parquet, staged, write_by_month, write_parquet
 from wattloom.sources.versions import Versions
 
-# Beyond this many patches they are folded into one, or into the base once they reach this share of it.
-MAX_PATCHES = 16
-REWRITE_SHARE = 0.2
+# Once appends have given a month more folders than this, its small ones are folded into one.
+MAX_FOLDERS_PER_PART = 8
+_WHOLE = "all"
 
 
 class Mark(NamedTuple):
@@ -42,28 +46,35 @@ class Insertion(NamedTuple):
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
-    base: list[str] = field(default_factory=list)
-    patches: list[str] = field(default_factory=list)
-    has_deletions: bool = False
+    base: str | None = None
+    rewritten: list[str] = field(default_factory=list)
+    parts: dict[str, list[str]] = field(default_factory=dict)
     marks: dict[str, int] = field(default_factory=dict)
 
     @property
-    def folders(self) -> list[str]:
-        return self.base + self.patches
+    def is_empty(self) -> bool:
+        return not (self.base or self.parts)
+
+    def with_folders(self, added: Mapping[str, str]) -> Self:
+        longer = {part: [*self.parts.get(part, []), folder] for part, folder in added.items()}
+        return replace(self, parts=self.parts | longer)
 
-    def rewritten_as(self, folders: list[str]) -> Self:
-        return replace(self, base=folders, patches=[], has_deletions=False)
+    def without(self, parts: Collection[str]) -> Self:
+        if _WHOLE in parts:
+            return _Version(self.number, marks=self.marks)
+        kept = {part: folders for part, folders in self.parts.items() if part not in parts}
+        return replace(self, parts=kept, rewritten=sorted({*self.rewritten, *parts}) if self.base else [])
 
 
 class Table:
     """The table at ``path``. It reads as empty until something has been written."""
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout, max_patches: int = MAX_PATCHES):
+    def __init__(self, spark: SparkSession, path: str, layout: Layout):
         self.spark = spark
         self.path = path
         self.layout = layout
-        self._max_patches = max_patches
         self._versions = Versions(spark, path)
+        self._by_month = "ts" in layout.key
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Self:
@@ -84,22 +95,31 @@ class Table:
         position = self.position(mark.source)
         return position is not None and position >= mark.position
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows of the current version, or of an earlier one. Later writes do not change the result."""
-        return self._rows(self._load(version))
+    def read(self, version: int | None = None, months: Collection[str] | None = None) -> DataFrame:
+        """The rows of the current or an earlier version, in all or some months. Later writes do not change them."""
+        return self._rows(self._load(version), months)
 
-    def changed_keys(self, since: int, until: int) -> DataFrame | None:
-        """At least the keys written between two versions. None if there was no table, or it has been rewritten."""
+    def changed_rows(self, since: int, until: int) -> DataFrame | None:
+        """The rows that only one of two versions has, found in the months that were written meanwhile.
+
+        None if there was no table, or it has been replaced as a whole.
+        """
         earlier, later = self._load(since), self._load(until)
-        if not earlier.base or not set(earlier.base) <= set(later.base):
+        if earlier.is_empty or earlier.base != later.base:
             return None
-        added = [folder for folder in later.folders if folder not in earlier.folders]
-        return self._scan(added, self.layout.schema).select(*self.layout.key)
+        parts = {part for part in earlier.parts | later.parts if earlier.parts.get(part) != later.parts.get(part)}
+        before, after = (self._rows(one, parts | {*later.rewritten} - {*earlier.rewritten}) for one in (earlier, later))
+        return before.union(after).groupBy(self.layout.columns).count().where("count = 1").drop("count")
 
     def superseded_folders(self) -> list[str]:
         """The data folders that only earlier versions need, or that a stopped job left behind."""
-        needed = set(self._load().folders)
-        return [self._versions.resolve(folder) for folder in self._versions.folders() if folder not in needed]
+        current = self._load()
+        needed = {current.base, *[folder for folders in current.parts.values() for folder in folders]}
+        in_use = {folder.partition("/")[0] for folder in needed if folder}
+        unused = []
+        for folder in self._versions.folders():
+            unused += sorted(set(self._month_folders(folder).values()) - needed) if folder in in_use else [folder]
+        return list(map(self._versions.resolve, unused))
 
     def start_from(self, path: str) -> Self:
         """Begin as a copy of a table or Parquet dataset, unless the table exists.
@@ -108,36 +128,36 @@ class Table:
         """
         if not self.version:
             source = Table(self.spark, files.absolute(self.spark, path), self.layout)
-            copied = source._load(source.version)
-            base = list(map(source._versions.resolve, copied.base)) if copied.number else [source.path]
-            patches = list(map(source._versions.resolve, copied.patches))
-            self._publish(_Version(0, base, patches, copied.has_deletions))
+            copied, resolve = source._load(source.version), source._versions.resolve
+            base = copied.base and resolve(copied.base) if copied.number else source.path
+            parts = {part: list(map(resolve, folders)) for part, folders in copied.parts.items()}
+            self._publish(_Version(0, base, copied.rewritten, parts))
         return self
 
     def replace(self, rows: DataFrame, mark: Mark | None = None, **figures: str) -> Written:
-        """Make ``rows`` the whole table."""
-        current = self._load()
-        folders, written = self._write(rows, figures)
-        self._publish(current.rewritten_as(folders), mark)
+        """Make ``rows`` the whole table, as one plain Parquet folder."""
+        current, folder = self._load(), self._versions.new_folder()
+        written = write_parquet(rows, self._versions.resolve(folder), **figures)
+        self._publish(_Version(current.number, folder if written.count else None, marks=current.marks), mark)
         return written
 
     def append(self, rows: DataFrame, mark: Mark | None = None, **figures: str) -> Written:
         """Add rows whose keys are known to be new."""
-        return self._add(self._load(), rows, mark, figures, as_patch=False)
+        return self._append(self._load(), rows, mark, figures)
 
     def patch(self, rows: DataFrame, mark: Mark | None = None, **figures: str) -> Written:
         """Insert or replace rows by key. Rows with a true ``deleted`` column remove their key."""
-        return self._add(self._load(), rows, mark, figures, as_patch=True)
+        return self._change(self._load(), rows, mark, figures, may_be_stored="true")
 
     def insert_new(self, rows: DataFrame) -> Insertion:
         """Add those of ``rows``, which have distinct keys, that the table lacks. A replay adds nothing."""
         current = self._load()
-        if not current.folders:
-            added = self._add(current, rows, None, {}, as_patch=False)
+        if current.is_empty:
+            added = self._append(current, rows, None, {})
             return Insertion(added.count, added)
-        with staged(rows) as offered:
+        with staged(rows, months=self._parts_where("true")) as offered:
             missing = merging.new_rows(self._matching(current, offered), offered.rows, self.layout.key)
-            return Insertion(offered.count, self._add(current, missing, None, {}, as_patch=False))
+            return Insertion(offered.count, self._append(current, missing, None, {}))
 
     def upsert(self, rows: DataFrame, update: Sequence[str], only_if: str = "true") -> Written:
         """Merge rows with distinct keys by the rules of :func:`wattloom.operators.merging.upserted_rows`.
@@ -146,12 +166,12 @@ class Table:
         """
         current = self._load()
         figures = {"inserted": "count_if(inserted)", "updated": "count_if(NOT inserted)"}
-        if not current.folders:
-            return self._add(current, rows.withColumn("inserted", F.lit(True)), None, figures, as_patch=False)
-        with staged(rows) as incoming:
+        if current.is_empty:
+            return self._append(current, rows.withColumn("inserted", F.lit(True)), None, figures)
+        with staged(rows, months=self._parts_where("true")) as incoming:
             stored = self._matching(current, incoming)
             merged = merging.upserted_rows(stored, incoming.rows, update, self.layout.key, only_if)
-            return self._add(current, merged, None, figures, as_patch=True)
+            return self._change(current, merged, None, figures, may_be_stored="NOT inserted")
 
     def compact(self) -> Written:
         """Rewrite the table as one plain Parquet folder, clustered by time so that scans can skip files."""
@@ -166,87 +186,82 @@ class Table:
             number = self.version
             if not number and files.names(self.spark, self.path, "{*.parquet,*=*}"):
                 raise ValueError(f"{self.path} is a plain Parquet dataset; start a table from it elsewhere")
-        if not number:
-            return _Version()
-        content = self._versions.read(number)
-        return _Version(number, content["base"], content["patches"], content["has_deletions"], content["marks"])
+        return _Version(**self._versions.read(number)["state"]) if number else _Version()
 
     def _publish(self, version: _Version, mark: Mark | None = None) -> None:
-        content = {
-            "name": self.layout.name,
-            "schema": self.layout.schema.simpleString(),
-            "key": self.layout.key,
-            "base": version.base,
-            "patches": version.patches,
-            "has_deletions": version.has_deletions,
-            "marks": version.marks | dict([mark] if mark else []),
-        }
-        self._versions.publish(content, follows=version.number)
-
-    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
-        own = [self._versions.resolve(folder) for folder in folders if self._versions.owns(folder)]
-        # Datasets that were referred to may be partitioned, which Spark can only discover one at a time.
-        groups = [[folder] for folder in folders if not self._versions.owns(folder)] + ([own] if own else [])
-        return merging.union_all([read_parquet(self.spark, paths, schema) for paths in groups or [[]]])
-
-    def _net_patch(self, version: _Version) -> DataFrame:
-        """The newest patch row of every patched key."""
-        schema = StructType([*self.layout.schema, StructField("deleted", BOOLEAN)])
-        if len(version.patches) == 1:
-            return self._scan(version.patches, schema)
-        newest_first = enumerate(reversed(version.patches))
-        patches = [self._scan([folder], schema).withColumn("age", F.lit(age)) for age, folder in newest_first]
-        return merging.first_offers(merging.union_all(patches), ["age"], self.layout.key).drop("age")
-
-    def _rows(self, version: _Version) -> DataFrame:
-        base = self._scan(version.base, self.layout.schema)
-        if not version.patches:
-            return base
-        patch = self._net_patch(version)
-        untouched = base.join(patch, list(self.layout.key), "left_anti")
-        return untouched.unionByName(patch.where("deleted IS NOT TRUE").drop("deleted")).select(self.layout.columns)
+        state = replace(version, number=version.number + 1, marks=version.marks | dict([mark] if mark else []))
+        layout = {"name": self.layout.name, "schema": self.layout.schema.simpleString(), "key": self.layout.key}
+        self._versions.publish(layout | {"state": asdict(state)}, follows=version.number)
+
+    def _parts_where(self, condition: str) -> str:
+        """A SQL aggregate that names the parts of the rows that meet a condition."""
+        return months_where(condition) if self._by_month else f"if(bool_or({condition}), '{_WHOLE}', '')"
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        return read_parquet(self.spark, list(map(self._versions.resolve, folders)), self.layout.schema)
+
+    def _rows(self, version: _Version, parts: Collection[str] | None = None) -> DataFrame:
+        folders = [folder for part, own in version.parts.items() if parts is None or part in parts for folder in own]
+        scans = [self._scan(folders)] if folders else []
+        if version.base and (parts is None or _WHOLE in parts):
+            scans.append(self._scan([version.base]).where(f"NOT {in_months(version.rewritten)}"))
+        elif version.base and (in_base := set(parts) - set(version.rewritten)):
+            scans.append(self._scan([version.base]).where(in_months(in_base)))
+        return merging.union_all(scans or [self._scan([])])
 
     def _matching(self, version: _Version, incoming: Written) -> DataFrame:
         """The stored rows that share a key with ``incoming``, ready to be joined with it.
 
-        The scan is pruned to the incoming times. If the incoming rows are few, they are broadcast and the
-        table is filtered where it lies; their matches, being no more than they, are then broadcast too.
+        Only the incoming months are read. If the incoming rows are few, they are broadcast and the table is
+        filtered where it lies; their matches, being no more than they, are then broadcast too.
         """
-        stored = self._rows(version).where(incoming.time_range)
+        stored = self._rows(version, incoming.months).where(incoming.time_range)
         if not incoming.is_small:
             return stored.hint("merge")
         keys = list(self.layout.key)
         return F.broadcast(stored.join(F.broadcast(incoming.rows.select(keys)), keys, "left_semi"))
 
-    def _write(self, rows: DataFrame, figures: Mapping[str, str]) -> tuple[list[str], Written]:
-        """Write rows that no version names yet. Gives their folder, unless there were none."""
-        folder = self._versions.new_folder()
-        written = write_parquet(rows, self._versions.resolve(folder), **figures)
-        return [folder] if written.count else [], written
+    def _month_folders(self, folder: str) -> dict[str, str]:
+        names = files.names(self.spark, self._versions.resolve(folder), f"{MONTH}=*")
+        return {name.partition("=")[2]: f"{folder}/{name}" for name in names}
 
-    def _add(
-        self, current: _Version, rows: DataFrame, mark: Mark | None, figures: Mapping[str, str], as_patch: bool
-    ) -> Written:
-        folders, written = self._write(rows, figures)
-        # A patch that deleted a key would hide it in the base, so after one everything goes on top.
-        if as_patch or current.has_deletions:
-            has_deletions = current.has_deletions or "deleted" in rows.columns
-            changed = replace(current, patches=current.patches + folders, has_deletions=has_deletions)
-        else:
-            changed = replace(current, base=current.base + folders)
-        if len(changed.patches) > self._max_patches:
-            changed = self._fold_patches(changed)
-        if folders or mark or not current.number:
-            self._publish(changed, mark)
+    def _write(self, rows: DataFrame, figures: Mapping[str, str]) -> tuple[dict[str, str], Written]:
+        """Write rows that no version names yet. Gives the folder of each part that has some."""
+        folder = self._versions.new_folder()
+        if not self._by_month:
+            written = write_parquet(rows, self._versions.resolve(folder), **figures)
+            return {_WHOLE: folder} if written.count else {}, written
+        written = write_by_month(rows, self._versions.resolve(folder), **figures)
+        return self._month_folders(folder), written
+
+    def _append(self, current: _Version, rows: DataFrame, mark: Mark | None, figures: Mapping[str, str]) -> Written:
+        added, written = self._write(rows, figures)
+        if added or mark or not current.number:
+            self._publish(self._folded(current.with_folders(added)), mark)
         return written
 
-    def _fold_patches(self, version: _Version) -> _Version:
-        def size(folders: list[str]) -> int:
-            return sum(files.size_in_bytes(self.spark, self._versions.resolve(folder)) for folder in folders)
-
-        if size(version.patches) < REWRITE_SHARE * size(version.base):
-            return replace(version, patches=self._write(self._net_patch(version), {})[0])
-        return version.rewritten_as(self._write(self._rows(version), {})[0])
+    def _change(
+        self, current: _Version, rows: DataFrame, mark: Mark | None, figures: Mapping[str, str], may_be_stored: str
+    ) -> Written:
+        """Rewrite the parts in which a row meets ``may_be_stored``, and only add to the others."""
+        folder = self._versions.resolve(self._versions.new_folder())
+        changes = write_parquet(rows, folder, months=self._parts_where(may_be_stored), **figures)
+        kept = self._rows(current, changes.months).join(changes.for_join, list(self.layout.key), "left_anti")
+        entering = changes.rows.where("deleted IS NOT TRUE" if "deleted" in rows.columns else "true")
+        if changes.count or mark or not current.number:
+            added, _ = self._write(entering.select(self.layout.columns).unionByName(kept), {})
+            self._publish(self._folded(current.without(changes.months).with_folders(added)), mark)
+        return changes
+
+    def _folded(self, version: _Version) -> _Version:
+        """A folder that outweighs all the newer ones of its part stays, so no row is rewritten often."""
+        parts, small = dict(version.parts), []
+        for part, folders in version.parts.items():
+            if len(folders) > MAX_FOLDERS_PER_PART:
+                sizes = [files.size_in_bytes(self.spark, self._versions.resolve(folder)) for folder in folders]
+                first = next((place for place in range(len(sizes) - 2) if sizes[place] <= sum(sizes[place + 1 :])), -2)
+                parts[part], small = folders[:first], small + folders[first:]
+        return replace(version, parts=parts).with_folders(self._write(self._scan(small), {})[0]) if small else version
 
 
 def read_dataset(spark: SparkSession, path: str, layout: Layout) -> DataFrame:

@@ -57,7 +57,7 @@ class Versions:
     @staticmethod
     def owns(folder: str) -> bool:
         """Whether a folder that a version names was written here, rather than referred to."""
-        return "/" not in folder
+        return folder.startswith("data-")
 
     def resolve(self, folder: str) -> str:
         """The full path of a folder that a version names."""
