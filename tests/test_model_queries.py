@@ -41,24 +41,30 @@ def bound(features, test_rows) -> float:
     return (test_rows.value - features.value[features.trains].mean()).abs().mean() / 2
 
 
-def test_the_baseline_predicts_every_test_row(result_of, test_rows, bound):
+@pytest.fixture(scope="module")
+def treeless(test_rows) -> float:
+    """The error of the level from which the models start. One whose trees did nothing would score exactly this."""
+    return (test_rows.value - (test_rows.lag_24 + test_rows.lag_168) / 2).abs().mean()
+
+
+def test_the_baseline_predicts_every_test_row(result_of, test_rows, bound, treeless):
     scored = result_of(models.train_baseline_trees)
     assert sorted(scored.value) == sorted(test_rows.value)
-    assert (scored.predicted_value - scored.value).abs().mean() < bound
+    assert (scored.predicted_value - scored.value).abs().mean() < min(bound, 0.95 * treeless)
 
 
 @pytest.mark.parametrize("query", [models.tune_depthwise_trees, models.tune_leafwise_trees])
-def test_only_the_best_trial_is_tested(result_of, bound, query):
+def test_only_the_best_trial_is_tested(result_of, bound, treeless, query):
     trials = result_of(query).sort_values("cv_mae")
     assert trials.is_best.tolist() == trials.test_mae.notna().tolist() == [True, False]
-    assert trials.test_mae.max() < bound
+    assert trials.test_mae.max() < min(bound, 0.95 * treeless)
 
 
-def test_the_comparison_has_an_exact_week_ago_error(result_of, test_rows, bound):
+def test_the_comparison_has_an_exact_week_ago_error(result_of, test_rows, bound, treeless):
     report = result_of(models.model_comparison_report).set_index("model_name")
     assert report.test_rows.tolist() == [len(test_rows)] * 4
     assert report.mae["week_ago"] == pytest.approx((test_rows.value - test_rows.lag_168).abs().mean())
-    assert report.mae.max() < bound
+    assert report.mae.max() < bound and report.mae.drop("week_ago").max() < 0.95 * treeless
     np.testing.assert_allclose(report.gain, report.mae["baseline"] - report.mae)
 
 

@@ -118,3 +118,11 @@ def test_an_onnx_network_runs_on_the_executors_and_its_quantiles_are_sorted(spar
     assert rows_of(upserted.rows, "ts", "q10", "predicted_value", "q90", "model_name") == [
         (at(168 + step), step, step + 50, step + 100, "gatherer") for step in range(48)
     ]
+    unnamed = forecast_with_network(spark, *paths[:2], f"{tmp_path}/unnamed", str(tmp_path), at(168))
+    assert rows_of(unnamed.rows.select("model_name").distinct()) == [("network",)]
+
+
+def test_clipped_values_are_counted_and_a_higher_limit_clips_none(spark):
+    restart = frame(spark, hourly([0.0, 1.0] * 84 + [100.0] * 48), HISTORY)
+    tight, loose = fit_network(restart), fit_network(restart, error_limit=1_000)
+    assert (tight.training_values, tight.clipped_values, loose.clipped_values) == (48, 48, 0)

@@ -7,12 +7,15 @@ from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from tests.building import at, daily_wave, frame, hourly, in_time_order, rows_of, write_file
 from tests.comparing import assert_same_rows
+from wattloom import session
 from wattloom.jobs import training
-from wattloom.models import studies
+from wattloom.models import studies, trees
+from wattloom.models.encoding import encode_for_training
 from wattloom.models.forest import fit_forest
 from wattloom.models.per_series import fit_per_series, predict_per_series
 from wattloom.models.recursive import recursive_forecast
@@ -21,11 +24,11 @@ from wattloom.models.trees import (
     TreeModel,
     TreeSettings,
     fit_trees,
-    fit_until_stale,
     rounds_until_stale,
     to_forest,
+    training_set,
 )
-from wattloom.models.tuning import DEPTHWISE, LEAFWISE
+from wattloom.models.tuning import DEPTHWISE, LEAFWISE, run_search
 from wattloom.operators.contexts import latest_contexts, ready_contexts
 from wattloom.operators.features import WARM_UP_ROWS, build_features, split_by_time
 from wattloom.operators.folds import expanding_folds
@@ -123,13 +126,14 @@ def test_the_curve_goes_stale_after_two_rounds_without_a_new_low(curve, stop):
     assert rounds_until_stale(curve, patience=2) == stop
 
 
-def test_early_stopping_saves_rounds_but_never_cuts_an_improving_fit_short(train, model):
+def test_early_stopping_ends_a_stale_curve_but_never_cuts_an_improving_one_short(train, model):
     settings = replace(SMALL, trees=6)
     first_tree = fit_trees(train, replace(SMALL, trees=1)).predict(train)
     peaks_at_once = first_tree.withColumn("value", F.col("predicted_value")).drop("predicted_value")
-    stopped, curve = fit_until_stale(train, peaks_at_once, settings, patience=1)
-    assert (len(curve), stopped.settings.trees) == (2, 4)
-    assert len(fit_until_stale(train, train, settings, patience=1)[1]) == 6
+    with training_set(train) as prepared:
+        stopped, curve = prepared.fit_until_stale(peaks_at_once, settings, patience=1)
+        assert curve == pytest.approx(stopped.mae_by_round(peaks_at_once)[:2])
+        assert len(prepared.fit_until_stale(train, settings, patience=1)[1]) == 6
 
 
 @pytest.mark.parametrize("search", [DEPTHWISE, LEAFWISE])
@@ -231,7 +235,57 @@ def test_series_models_are_scored_saved_and_independent_of_other_series(spark, t
     assert saved.collect() == fit_per_series(train.where("series_id = 'small'"), SMALL).collect()
 
 
-def test_a_series_too_long_for_one_task_is_fitted_by_the_cluster(train, test, tiny_blocks):
-    own_train, own_test = (rows.where("series_id = 'large'") for rows in (train, test))
-    predicted = predict_per_series(test, fit_per_series(own_train, SMALL, max_task_rows=100))
-    assert_same_rows(predicted, fit_trees(own_train, SMALL).predict(own_test).select(predicted.columns))
+def test_a_series_model_gives_the_same_answers_in_every_block(train, test, tiny_blocks):
+    def own(rows, *names):
+        encoded = encode_for_training(rows.where("series_id = 'large'")).orderBy("ts")
+        return [np.array(column) for column in zip(*encoded.select(*names).collect())]
+
+    forest = fit_forest(*own(train, "inputs", "label", "weight"), SMALL.trees, SMALL.max_depth, SMALL.learning_rate)
+    inputs, level, scale = own(test, "inputs", "level", "scale")
+    predicted = predict_per_series(test, fit_per_series(train.where("series_id = 'large'"), SMALL))
+    np.testing.assert_allclose(in_time_order(predicted, "predicted_value"), level + scale * forest.predict(inputs))
+
+
+def test_the_model_does_not_depend_on_the_number_of_cores(spark, train, test, monkeypatch):
+    monkeypatch.setattr(trees, "MIN_TASK_ROWS", 300)
+    predictions = []
+    for cores in (2, 4):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        predictions.append(fit_trees(train.repartition(cores), replace(SMALL, row_share=0.7)).predict(test))
+    assert_same_rows(*predictions)
+
+
+def test_the_leaf_limit_binds(train):
+    def leaves(settings: TreeSettings) -> int:
+        return (fit_trees(train, settings).booster.trees[0].numNodes + 1) // 2
+
+    unlimited = TreeSettings(trees=1, max_depth=7)
+    assert 10 < leaves(replace(unlimited, max_leaves=20)) <= 20 < leaves(unlimited)
+
+
+def test_a_search_prepares_each_fold_once_grows_no_tree_twice_and_keeps_one_limit(spark, train, monkeypatch):
+    fits, running, fit = [], [], GBTRegressor.fit
+
+    def watched_fit(regressor, instances):
+        running.append(regressor)
+        fits.append((instances, len(running)))
+        try:
+            return fit(regressor, instances)
+        finally:
+            running.remove(regressor)
+
+    monkeypatch.setattr(GBTRegressor, "fit", watched_fit)
+    monkeypatch.setattr(session, "DEFAULT_CONCURRENCY", 2)
+    run_search(train, expanding_folds(train), replace(LEAFWISE, trees=(5, 5), trials=2, folds=2, patience=1))
+    assert (len(fits), len({id(instances) for instances, _ in fits}), max(count for _, count in fits)) == (4, 2, 2)
+
+
+def test_scoring_first_does_not_spare_a_later_comparison_its_search(spark, tmp_path, history_path):
+    searches = {"tuned": replace(DEPTHWISE, trees=(1, 1), trials=1, folds=1)}
+    arguments = (spark, history_path, f"{tmp_path}/models", f"{tmp_path}/out", TEST_START, TreeSettings(1), searches)
+    card = Versions(spark, f"{tmp_path}/models/tuned")
+    training.score_recent(*arguments)
+    assert not card.latest()["searched"]
+    for _ in range(2):
+        training.compare_tree_models(*arguments)
+        assert card.latest()["searched"] and card.latest_number() == 2

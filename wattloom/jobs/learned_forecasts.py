@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wattloom.defaults import HORIZON_HOURS
 from wattloom.jobs.forecasting import forecast, usable_contexts
 from wattloom.models.forest import Forest
-from wattloom.models.network import WINDOW_HOURS, fit_network
+from wattloom.models.network import ERROR_LIMIT, NETWORK_NAME, WINDOW_HOURS, fit_network
 from wattloom.models.pretrained import load_network
 from wattloom.models.recursive import recursive_forecast
 from wattloom.models.trees import TreeSettings, fit_trees, to_forest
@@ -25,24 +25,27 @@ from wattloom.sources.tables import read_dataset, write_dataset
 
 log = logging.getLogger(__name__)
 
-NETWORK_NAME = "quantile-network"
-
 
 def _with_held_out_values(forecasts: DataFrame, windows: DataFrame) -> DataFrame:
     return forecasts.join(held_out_hours(windows).hint("merge"), list(HOUR_KEY))
 
 
-def train_network(spark: SparkSession, history_path: str, model_path: str) -> None:
+def train_network(spark: SparkSession, history_path: str, model_path: str, error_limit: float = ERROR_LIMIT) -> None:
     """Learn a quantile network from the whole history and save it, for later forecasts of any series."""
-    fit_network(read_dataset(spark, history_path, HISTORY)).save(spark, model_path)
+    fit_network(read_dataset(spark, history_path, HISTORY), error_limit).save(spark, model_path)
 
 
 def evaluate_network(
-    spark: SparkSession, history_path: str, model_path: str, output_path: str, report_path: str
+    spark: SparkSession,
+    history_path: str,
+    model_path: str,
+    output_path: str,
+    report_path: str,
+    error_limit: float = ERROR_LIMIT,
 ) -> DataFrame:
     """Learn and save a quantile network without each series' latest 48 rows, then forecast those rows."""
     history = read_dataset(spark, history_path, HISTORY)
-    fit_network(without_latest(history, HORIZON_HOURS)).save(spark, model_path)
+    fit_network(without_latest(history, HORIZON_HOURS), error_limit).save(spark, model_path)
     with usable_contexts(history, report_path, WINDOW_HOURS) as windows:
         forecasts = load_network(spark, model_path)(held_out_contexts(windows))
         scored = _with_held_out_values(forecasts, windows)
@@ -56,7 +59,7 @@ def forecast_with_network(
     predictions_path: str,
     report_path: str,
     now: datetime,
-    model_name: str = NETWORK_NAME,
+    model_name: str | None = None,
 ) -> Written:
     """Forecast every series with a pretrained network, an ONNX file or a saved one, and upsert the result."""
     network = load_network(spark, model_path)

@@ -30,12 +30,12 @@ from wattloom.sources.versions import Versions
 
 log = logging.getLogger(__name__)
 
+NETWORK_NAME = "quantile-network"
 WINDOW_HOURS = CONTEXT_HOURS + HORIZON_HOURS
 HIDDEN_UNITS = 64
 RIDGE_PENALTY = 100.0
 
-# Errors are counted in this many bins, between minus and plus this many standard deviations of the context.
-# Targets are clipped there too, so that a restart after a shutdown cannot dominate the fit.
+# Errors are counted in this many bins, by default between minus and plus this many standard deviations of the context.
 ERROR_BINS = 2_000
 ERROR_LIMIT = 5.0
 
@@ -53,6 +53,8 @@ class QuantileNetwork:
     hidden: np.ndarray
     output: np.ndarray
     offsets: np.ndarray
+    training_values: int = 0
+    clipped_values: int = 0
 
     def activations(self, standardised: np.ndarray, origins: np.ndarray) -> np.ndarray:
         """What the output layer sees: a constant, the week, its place in day and week, and the hidden units."""
@@ -68,14 +70,15 @@ class QuantileNetwork:
         return quantiles[..., [1, 0, 1, 2]]
 
     def forecaster(self) -> Forecaster:
-        return batched(lambda: self)
+        return batched(lambda: self, NETWORK_NAME)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        Versions(spark, path).publish({name: weights.tolist() for name, weights in asdict(self).items()})
+        Versions(spark, path).publish({name: np.array(value).tolist() for name, value in asdict(self).items()})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
-        return cls(**{name: np.array(weights) for name, weights in Versions(spark, path).latest().items()})
+        saved = Versions(spark, path).latest().items()
+        return cls(**{name: np.array(value) if isinstance(value, list) else value for name, value in saved})
 
 
 def _examples(network: QuantileNetwork, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -86,7 +89,7 @@ def _examples(network: QuantileNetwork, batch: pa.RecordBatch) -> Iterator[tuple
         windows = sliding_window_view(loads.values.to_numpy(), WINDOW_HOURS)[unbroken]
         centre, spread = _standardise(windows[:, :CONTEXT_HOURS])
         contexts, outcomes = np.hsplit((windows - centre) / spread, [CONTEXT_HOURS])
-        targets = (outcomes - contexts[:, :HORIZON_HOURS]).clip(-ERROR_LIMIT, ERROR_LIMIT)
+        targets = outcomes - contexts[:, :HORIZON_HOURS]
         yield network.activations(contexts, clock[unbroken, CONTEXT_HOURS]), targets
 
 
@@ -105,19 +108,27 @@ def _sum_over_windows(
     return np.array([rows[place].toArray() for place in range(len(rows))])
 
 
-def _normal_equations(activations: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    return np.hstack([activations.T @ activations, activations.T @ targets])
+def _normal_equations(limit: float, activations: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    return np.hstack([activations.T @ activations, activations.T @ targets.clip(-limit, limit)])
 
 
-def _error_histograms(output: np.ndarray, activations: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    errors = targets - activations @ output
-    bins = ((errors + ERROR_LIMIT) * (ERROR_BINS / (2 * ERROR_LIMIT))).astype(np.intp).clip(0, ERROR_BINS - 1)
+def _error_histograms(limit: float, output: np.ndarray, activations: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """For each step, the counts of its errors in the bins, and then of its targets or errors beyond the limit."""
+    errors = targets.clip(-limit, limit) - activations @ output
+    bins = ((errors + limit) * (ERROR_BINS / (2 * limit))).astype(np.intp).clip(0, ERROR_BINS - 1)
     cells = bins + ERROR_BINS * np.arange(HORIZON_HOURS)
-    return np.bincount(cells.ravel(), minlength=HORIZON_HOURS * ERROR_BINS).reshape(HORIZON_HOURS, ERROR_BINS)
+    counts = np.bincount(cells.ravel(), minlength=HORIZON_HOURS * ERROR_BINS).reshape(HORIZON_HOURS, ERROR_BINS)
+    return np.column_stack([counts, (np.maximum(np.abs(targets), np.abs(errors)) > limit).sum(axis=0)])
 
 
-def fit_network(history: DataFrame) -> QuantileNetwork:
-    """Learn from every run of 216 consecutive known hours. Without any, the network just repeats last week."""
+def fit_network(history: DataFrame, error_limit: float = ERROR_LIMIT) -> QuantileNetwork:
+    """Learn from every run of 216 consecutive known hours. Without any, the network just repeats last week.
+
+    Targets and errors are clipped at ``error_limit`` standard deviations of their context, so that a restart after
+    a shutdown cannot dominate the fit. No band is wider than that, which makes the band after a flat week narrow.
+    The network's ``clipped_values`` says how many of its ``training_values`` this touched; raise the limit if
+    they come near a tenth.
+    """
     direct_inputs = 1 + CONTEXT_HOURS + 2 * len(_PHASE_PERIODS)
     untrained = QuantileNetwork(
         hidden=np.random.default_rng(SEED).normal(0, direct_inputs**-0.5, (direct_inputs, HIDDEN_UNITS)),
@@ -125,15 +136,17 @@ def fit_network(history: DataFrame) -> QuantileNetwork:
         offsets=np.zeros((HORIZON_HOURS, len(QUANTILE_LEVELS))),
     )
     with staged(packed_blocks(history, WINDOW_HOURS).where(f"size(hours) >= {WINDOW_HOURS}")) as blocks:
-        equations = _sum_over_windows(blocks.rows, untrained, _normal_equations)
+        equations = _sum_over_windows(blocks.rows, untrained, partial(_normal_equations, error_limit))
         if not equations.size:
             log.warning("no series has %d consecutive known hours, so the network learned nothing", WINDOW_HOURS)
             return untrained
         gram, moments = np.hsplit(equations, [-HORIZON_HOURS])
         # Not `solve`: in some OpenBLAS builds it deadlocks once the process has forked, as PySpark's has.
         output = np.linalg.lstsq(gram + RIDGE_PENALTY * np.eye(len(gram)), moments)[0]
-        counts = _sum_over_windows(blocks.rows, untrained, partial(_error_histograms, output))
+        counts = _sum_over_windows(blocks.rows, untrained, partial(_error_histograms, error_limit, output))
+    counts, clipped = counts[:, :-1], int(counts[:, -1].sum())
+    log.info("%d of %d values were clipped at %g standard deviations", clipped, counts.sum(), error_limit)
     shares = counts.cumsum(axis=1) / counts.sum(axis=1, keepdims=True)
-    bin_ends = np.linspace(-ERROR_LIMIT, ERROR_LIMIT, ERROR_BINS + 1)[1:]
+    bin_ends = np.linspace(-error_limit, error_limit, ERROR_BINS + 1)[1:]
     offsets = np.array([np.interp(QUANTILE_LEVELS, step_shares, bin_ends) for step_shares in shares])
-    return replace(untrained, output=output, offsets=offsets)
+    return replace(untrained, output=output, offsets=offsets, training_values=int(counts.sum()), clipped_values=clipped)

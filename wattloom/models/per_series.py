@@ -6,22 +6,17 @@ from dataclasses import asdict, fields
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from wattloom.models.encoding import encode, encode_for_training
 from wattloom.models.forest import Forest, fit_forest
-from wattloom.models.trees import TreeSettings, fit_trees, to_forest
+from wattloom.models.trees import TreeSettings
 from wattloom.operators.blocks import copy_to_blocks, with_block
 from wattloom.operators.forecasting import to_matrix
-from wattloom.operators.merging import union_all
 from wattloom.schemas import HOUR_KEY, SERIES
 
 MODEL_SCHEMA = "series_id STRING, trees INT, feature ARRAY<INT>, threshold ARRAY<DOUBLE>, leaf ARRAY<DOUBLE>"
 
-# Over twenty years of hours, about 200 MB while fitting. A longer series is fitted by the whole cluster.
-MAX_ROWS_IN_ONE_TASK = 200_000
-
 
 def _model_row(series_id: str, forest: Forest) -> pa.Table:
     arrays = {name: [array.ravel()] for name, array in asdict(forest).items()}
@@ -33,16 +28,14 @@ def _forest_of(model_row: pa.Table) -> Forest:
     return Forest(*[model_row[part.name][0].values.to_numpy().reshape(trees, -1) for part in fields(Forest)])
 
 
-def fit_per_series(features: DataFrame, settings: TreeSettings, max_task_rows: int = MAX_ROWS_IN_ONE_TASK) -> DataFrame:
+def fit_per_series(features: DataFrame, settings: TreeSettings) -> DataFrame:
     """One model for each series, fitted on all of its rows and on no others.
 
-    Series are fitted side by side, each within a task. The few that are too long for that go to MLlib.
+    Series are fitted side by side, each within a task. A series has one row per hour, so the calendar bounds a
+    task: a decade is under 90,000 rows, or about 90 MB while fitting.
     """
     if settings != TreeSettings(settings.trees, settings.learning_rate, settings.max_depth):
         raise ValueError("per-series models take only trees, learning_rate and max_depth")
-    spark = features.sparkSession
-    too_long = features.groupBy(*SERIES).count().where(f"count > {max_task_rows}")
-    long_ids = [row.series_id for row in too_long.collect()]
     size = (settings.trees, settings.max_depth, settings.learning_rate)
 
     def fit_series(rows: pa.Table) -> pa.Table:
@@ -51,17 +44,8 @@ def fit_per_series(features: DataFrame, settings: TreeSettings, max_task_rows: i
         forest = fit_forest(inputs, rows["label"].to_numpy(), rows["weight"].to_numpy(), *size)
         return _model_row(rows["series_id"][0].as_py(), forest)
 
-    def fit_long_series(series_id: str) -> DataFrame:
-        model = fit_trees(features.where(F.col("series_id") == series_id), settings)
-        return spark.createDataFrame(_model_row(series_id, to_forest(spark, model)), MODEL_SCHEMA)
-
-    in_tasks = (
-        encode_for_training(features.where(~F.col("series_id").isin(long_ids)))
-        .select(*SERIES, "ts", "inputs", "label", "weight")
-        .groupBy(*SERIES)
-        .applyInArrow(fit_series, MODEL_SCHEMA)
-    )
-    return union_all([in_tasks, *map(fit_long_series, long_ids)])
+    rows = encode_for_training(features).select(*SERIES, "ts", "inputs", "label", "weight")
+    return rows.groupBy(*SERIES).applyInArrow(fit_series, MODEL_SCHEMA)
 
 
 def predict_per_series(features: DataFrame, models: DataFrame, keep: Sequence[str] = HOUR_KEY) -> DataFrame:

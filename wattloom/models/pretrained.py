@@ -16,7 +16,7 @@ def onnx_forecaster(spark: SparkSession, path: str) -> Forecaster:
 
     The network takes float32 contexts ``(series, 168)``. Its first output holds the 10, 50 and 90 %
     quantiles as ``(series, 48, 3)``. They are sorted, since networks can cross them, and the median is the
-    point forecast.
+    point forecast. The forecaster is named after the file.
     """
     spark.sparkContext.addFile(files.absolute(spark, path))
     file_name = os.path.basename(path)
@@ -35,7 +35,7 @@ def onnx_forecaster(spark: SparkSession, path: str) -> Forecaster:
 
         return answer
 
-    return batched(load)
+    return batched(load, file_name.removesuffix(".onnx"))
 
 
 def load_network(spark: SparkSession, path: str) -> Forecaster:

@@ -23,6 +23,7 @@ ANSWER_COLUMNS = ["predicted_value", "q10", "q50", "q90"]
 
 SEASONAL_NAIVE = "seasonal-naive"
 BAND_PERCENTILE = 0.8
+_UNNAMED = "<lambda>"
 
 Forecaster = Callable[[DataFrame], DataFrame]
 # Takes contexts (series, 168) and each series' first forecast hour, counted from the epoch.
@@ -55,6 +56,18 @@ def seasonal_naive(contexts: DataFrame) -> DataFrame:
     )
 
 
+def forecaster_name(forecaster: Forecaster) -> str:
+    """The name under which a forecaster's rows are stored by default: that of its function, with hyphens."""
+    name = _name_of(forecaster)
+    if name == _UNNAMED:
+        raise ValueError("this forecaster has no name of its own; give a model_name")
+    return name.replace("_", "-")
+
+
+def _name_of(function: Callable) -> str:
+    return getattr(function, "__name__", _UNNAMED)
+
+
 def to_matrix(arrays: pa.ListArray) -> np.ndarray:
     """An Arrow column of equally long arrays as a matrix with one row for each."""
     return arrays.flatten().to_numpy().reshape(len(arrays), -1)
@@ -72,8 +85,8 @@ def _check_answers(answers: np.ndarray, series_ids: pa.Array) -> None:
         raise ValueError(f"the forecast of {series_id!r} is not finite, or its quantiles are out of order")
 
 
-def batched(load_model: Callable[[], BatchModel]) -> Forecaster:
-    """Make a forecaster of a vectorised model. Each task loads the model once and checks its answers."""
+def batched(load_model: Callable[[], BatchModel], name: str = _UNNAMED) -> Forecaster:
+    """Make a named forecaster of a vectorised model. Each task loads the model once and checks its answers."""
 
     def forecast_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = None
@@ -105,6 +118,7 @@ def batched(load_model: Callable[[], BatchModel]) -> Forecaster:
             )
         )
 
+    forecaster.__name__ = name
     return forecaster
 
 
@@ -119,7 +133,7 @@ def per_series(model: SeriesModel) -> Forecaster:
             raise ValueError(f"the model must answer with the {HORIZON_HOURS} hours after the context, in order")
         return np.column_stack([answer[name] for name in ANSWER_COLUMNS])
 
-    return batched(lambda: lambda loads, origins: np.stack(list(map(forecast_one, loads, origins))))
+    return batched(lambda: lambda loads, origins: np.stack(list(map(forecast_one, loads, origins))), _name_of(model))
 
 
 def hour_of_day_profile(context: pd.DataFrame) -> pd.DataFrame:

@@ -4,6 +4,7 @@ These queries use every row but, by default, few trees and trials, so that they
 behind them default to the full sizes: 1,000 trees, and 50 trials on five folds.
 """
 
+from collections.abc import Mapping
 from dataclasses import replace
 from datetime import datetime
 
@@ -46,18 +47,30 @@ def tune_leafwise_trees(spark: SparkSession, data_dir: str, search: Search = QUI
     return training.tune_model(spark, data.path(HISTORY), data.output("model"), search=search)
 
 
-def model_comparison_report(spark: SparkSession, data_dir: str, models_path: str | None = None) -> DataFrame:
+def model_comparison_report(
+    spark: SparkSession,
+    data_dir: str,
+    models_path: str | None = None,
+    settings: TreeSettings = QUICK_TREES,
+    searches: Mapping[str, Search] = QUICK_SEARCHES,
+) -> DataFrame:
     """Test error and gain of the baseline, both tuned models and the week-ago forecast."""
     data = DataFolder(spark, data_dir)
     paths = (data.path(HISTORY), models_path or data.output("models"), data.output("study"))
-    return training.compare_tree_models(spark, *paths, settings=QUICK_TREES, searches=QUICK_SEARCHES)
+    return training.compare_tree_models(spark, *paths, settings=settings, searches=searches)
 
 
-def score_saved_models_recent(spark: SparkSession, data_dir: str, models_path: str | None = None) -> DataFrame:
+def score_saved_models_recent(
+    spark: SparkSession,
+    data_dir: str,
+    models_path: str | None = None,
+    settings: TreeSettings = QUICK_TREES,
+    searches: Mapping[str, Search] = QUICK_SEARCHES,
+) -> DataFrame:
     """Predictions of the three saved models beside the load of each series' last 30 test days."""
     data = DataFolder(spark, data_dir)
     paths = (data.path(HISTORY), models_path or data.output("models"), data.output("scored"))
-    return training.score_recent(spark, *paths, settings=QUICK_TREES, searches=QUICK_SEARCHES)
+    return training.score_recent(spark, *paths, settings=settings, searches=searches)
 
 
 def cross_validate_trees(spark: SparkSession, data_dir: str, settings: TreeSettings = QUICK_TREES) -> DataFrame:
@@ -123,7 +136,8 @@ def forecast_with_pretrained_model(
     """The predictions table after a pretrained network has forecast every ready series into it.
 
     The network is at ``model_path``, or else at the setting ``spark.wattloom.network.path``. The library
-    ships no weights, so without either a network is first trained on the history and saved.
+    ships no weights, so without either a network is first trained on the history and saved. The rows of an
+    ONNX network are stored under the name of its file.
     """
     data = DataFolder(spark, data_dir)
     model_path = model_path or spark.conf.get(NETWORK_PATH_SETTING, None)
