@@ -1,13 +1,21 @@
 """Planning requests, transports, landing and parsing replies."""
 
 import json
+from datetime import timedelta
 from urllib.parse import parse_qs, urlsplit
 
 import pytest
 import requests
 
 from tests.building import at, frame, hourly, quarters, reply_body, rows_of, utc, write_file
-from wattloom.jobs.fetching import FetchFailed, backfill_to_csv, fetch_backfill, fetch_polls, land_ranges
+from wattloom.jobs.fetching import (
+    FetchFailed,
+    backfill_to_csv,
+    fetch_backfill,
+    fetch_polls,
+    land_ranges,
+    update_history,
+)
 from wattloom.jobs.history import ingest_polls
 from wattloom.operators.ranges import backfill_ranges, poll_ranges, retry_ranges
 from wattloom.schemas import BACKFILL_REPLIES, BACKFILL_SPANS, HISTORY, POLL_REPLIES
@@ -95,7 +103,7 @@ def test_orders_and_polls_are_fetched_and_the_landed_polls_can_be_ingested(spark
     ingest_polls(spark, f"{tmp_path}/polls", history.path, str(tmp_path))
     assert rows_of(history.read(), "series_id", "ts", "value") == hourly([1, 2])
     rejected = Table.open(spark, f"{tmp_path}/rejected_polls").read()
-    assert rows_of(rejected, "series_id", "problem") == [("b", "timed_out"), ("c", "timed_out")]
+    assert rows_of(rejected, "series_id", "problem") == [("b", "timed_out")] * 9 + [("c", "timed_out")] * 9
 
 
 def test_any_function_can_fetch_on_the_executors(spark):
@@ -130,6 +138,8 @@ def test_the_http_client_signs_in_again_and_turns_timeouts_into_data(monkeypatch
     assert (address.path, sent[-1].headers["Authorization"]) == ("/a%2Fb", "Bearer two")
     assert parse_qs(address.query)["start_date"] == ["2024-01-01T02:00:00+02:00"]
     assert fetch("a", at(0), at(1)) == (None, None)
+    script += [(401, ""), (403, "no longer welcome")]
+    assert fetch("a", at(0), at(1)) == (403, "no longer welcome")
     assert "made-up" not in repr(service)
 
 
@@ -143,3 +153,47 @@ def test_a_second_backfill_replaces_the_export_and_the_report(spark, tmp_path):
     assert rows_of(report, "range_start", "range_end", "problem") == [(at(0), at(9), "http_error")]
     assert backfill("second", (200, reply_body(quarters(0, 1, 2, 3, 4)))).isEmpty()
     assert rows_of(read_hourly_csv(spark, f"{tmp_path}/csv")) == hourly([2.5])
+
+
+def strict_service():
+    """Holds hours 1 and 9,001 of every series, repeats the reading at a bound, and refuses over 180 days."""
+    held = quarters(1, 10, 10, 10, 10) + quarters(9_001, 9_010, 9_010, 9_010, 9_010)
+
+    def fetch(series_id, start, end):
+        if end - start > timedelta(days=180) or series_id == "flaky" and end > held[-1][0]:
+            return 400, None
+        entries = [{"start_date": ts.isoformat(), "value": value} for ts, value in held if start <= ts <= end]
+        return 200, json.dumps({"short_term": [{"values": entries}]})
+
+    return per_request(lambda: fetch, connections=2)
+
+
+@pytest.mark.parametrize("range_days", [180, 7])
+def test_the_scheduled_update_brings_a_stale_series_up_to_date_once(spark, tmp_path, stop_at_publish, range_days):
+    history = Table(spark, f"{tmp_path}/history", HISTORY)
+    history.append(frame(spark, hourly([7]) + hourly([7], "flaky"), HISTORY))
+
+    def update():
+        return update_history(spark, history.path, f"{tmp_path}/work", strict_service(), at(9_002), None, range_days)
+
+    with stop_at_publish("history"):
+        update()
+    assert [update().added.count, update().added.count] == [9_001, 0]
+    stored = rows_of(history.read(), "series_id", "ts", "value")
+    assert stored == hourly([7, *range(10, 9_011)]) + hourly([7], "flaky")
+    assert rows_of(Table.open(spark, f"{tmp_path}/work/reports/failed_series").read()) == [("flaky", 1)]
+
+
+def test_a_replay_reads_the_recorded_bodies_once_however_small_the_waves(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    recorded = frame(spark, [(no, "a", at(no), at(no + 1), at(9), 200, "{}") for no in range(6)], BACKFILL_REPLIES)
+    transport = replay(recorded.mapInArrow(counted, recorded.schema))
+    for _ in range(2):
+        assert land_ranges(recorded, transport, f"{tmp_path}/landing", str(tmp_path), ranges_per_wave=2).count() == 6
+    assert reads.value == 6

@@ -5,7 +5,7 @@ from pyspark.errors import PythonException
 
 from tests.building import at, daily_wave, frame, hourly, poll, quarters, rows_of, write_file
 from wattloom.jobs import cycles
-from wattloom.jobs.forecasting import forecast
+from wattloom.jobs.forecasting import forecast, forecast_despite_gaps, repair_bands
 from wattloom.operators.contexts import latest_contexts, ready_contexts
 from wattloom.operators.forecasting import hour_of_day_profile, per_series, rolling_origin_forecasts, seasonal_naive
 from wattloom.schemas import BACKFILL_REPLIES, HISTORY, POLL_REPLIES, PREDICTIONS
@@ -60,6 +60,8 @@ def test_series_that_ended_long_ago_can_be_left_alone(spark, tmp_path):
     history = write_file(tmp_path, hourly(range(200), "ended") + hourly(range(201), "live"), HISTORY)
     upserted = forecast(spark, history, f"{tmp_path}/predictions", str(tmp_path), at(210), max_hours_behind=10)
     assert rows_of(upserted.rows.groupBy("series_id").count()) == [("live", 48)]
+    skipped = Table.open(spark, f"{tmp_path}/skipped_series").read()
+    assert rows_of(skipped, "series_id", "last_ts") == [("ended", at(199))]
 
 
 @pytest.mark.parametrize("forecaster", [seasonal_naive, per_series(hour_of_day_profile)], ids=["default", "supplied"])
@@ -109,3 +111,44 @@ def test_a_cycle_can_be_stopped_at_every_stage(spark, tmp_path, stop_at_publish)
 
     assert rows_of(predictions.read().groupBy("model_name").count()) == [("old", 2), ("seasonal-naive", 47)]
     assert rows_of(Table.open(spark, paths[3]).read(), "records_label", "mape_label") == [("168 hours", "5.0%")]
+
+
+def test_a_supplied_model_is_stored_under_its_own_name(spark, tmp_path):
+    paths = (write_file(tmp_path, hourly(range(168)), HISTORY), f"{tmp_path}/predictions", str(tmp_path))
+    upserted = forecast(spark, *paths, at(168), per_series(hour_of_day_profile))
+    assert rows_of(upserted.rows.select("model_name").distinct()) == [("hour-of-day-profile",)]
+    with pytest.raises(ValueError, match="give a model_name"):
+        forecast(spark, *paths, at(168), per_series(lambda week: hour_of_day_profile(week)))
+
+
+def test_holes_are_filled_from_last_week_or_by_a_line_however_far_back_it_starts(spark, tmp_path):
+    holed = [row for row in hourly(range(400), "holed") if row[1] != at(233)]
+    long_gap = [("long gap", at(-9_168), 0), ("long gap", at(999), 9_999)]
+    too_new = hourly([None, *range(167)], "too new")
+    history = write_file(tmp_path, holed + long_gap + too_new, HISTORY)
+    forecasts = forecast_despite_gaps(spark, history, f"{tmp_path}/out", str(tmp_path), at(400)).rows
+    firsts = forecasts.where(forecasts.ts.isin(at(400), at(401), at(1_000)))
+    assert rows_of(firsts, "series_id", "ts", "predicted_value", "filled_hours") == [
+        ("holed", at(400), 232, 1),
+        ("holed", at(401), 65, 1),
+        ("long gap", at(1_000), 9_832, 167),
+    ]
+    assert rows_of(Table.open(spark, f"{tmp_path}/skipped_series").read(), "series_id") == [("too new",)]
+
+
+def test_a_broken_band_is_estimated_from_the_errors_known_at_its_issue(spark, tmp_path):
+    def issued(hour, value, q10, q90, issue):
+        return "a", at(hour), value, q10, q90, "net", "H+48", at(issue)
+
+    sound = [issued(hour, 100, 90, 110, -1) for hour in range(31)]
+    broken = [issued(200, 50, 9, 1, 31), issued(201, 50, None, 1, 23), issued(202, None, 9, 1, 31)]
+    stored = write_file(tmp_path, [*sound, *broken, issued(203, 50, None, None, 174)], PREDICTIONS)
+    repaired = repair_bands(spark, stored, write_file(tmp_path, hourly(range(100, 131)), HISTORY), f"{tmp_path}/out")
+    assert [repaired.figures[source] for source in ("stored", "estimated", "none")] == [31, 2, 2]
+    assert rows_of(Table.open(spark, f"{tmp_path}/out").read())[30:] == [
+        sound[-1],
+        issued(200, 50, 53, 77, 31),
+        issued(201, 50, None, None, 23),
+        issued(202, None, None, None, 31),
+        issued(203, 50, pytest.approx(58.4), pytest.approx(77.6), 174),
+    ]

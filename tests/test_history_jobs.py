@@ -48,7 +48,8 @@ def test_csv_files_are_loaded_in_order_and_bad_lines_set_aside(spark, tmp_path,
 
     assert (seed(), seed()) == (3, 0)
     assert in_time_order(history.read(), "value") == [1, None, -3.5]
-    assert rows_of(Table.open(spark, f"{tmp_path}/rejected_lines").read()) == [(1, 4, "a", "2024-01")]
+    rejected = Table.open(spark, f"{tmp_path}/rejected_lines").read()
+    assert rows_of(rejected) == [(f"file:{tmp_path}/csv/1.csv", 4, "a", "2024-01")]
 
 
 def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path):

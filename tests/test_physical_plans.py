@@ -6,12 +6,17 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.building import at, frame, hourly, rows_of, write_file
+from tests.comparing import assert_same_rows
+from wattloom.jobs.narrowing import latest_months, months_shared_with
 from wattloom.operators import blocks
+from wattloom.operators.contexts import latest_contexts
 from wattloom.operators.features import build_features
 from wattloom.operators.filling import fill_hours
 from wattloom.operators.hourly import with_hourly_mean
 from wattloom.plans import accuracy, cleaning, dashboard, quality
 from wattloom.plans.fetching import failed_range_retry_plan
+from wattloom.schemas import HISTORY
 
 LAZY_QUERIES = [
     query
@@ -82,3 +87,16 @@ def test_an_hour_that_was_delivered_very_often_is_split(spark, plan_of):
     joined = with_hourly_mean(readings)
     assert joined.toArrow().num_rows == 100_000
     assert "skew=true" in plan_of(joined)
+
+
+def test_a_cycle_sorts_and_joins_only_the_months_that_it_needs(spark, tmp_path, plan_of):
+    holed = hourly(range(200), "holed") + hourly([1], "holed", first_hour=8_000)
+    history = spark.read.parquet(write_file(tmp_path, hourly(range(8_784)) + holed, HISTORY))
+    with latest_months(history, 168) as recent:
+        assert rows_of(recent.groupBy("series_id").count()) == [("a", 744), ("holed", 201)]
+        assert_same_rows(latest_contexts(recent), latest_contexts(history))
+        assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(ts", plan_of(recent, "formatted"))
+        assert "Exchange hashpartitioning" not in plan_of(recent)
+    with months_shared_with(history, frame(spark, [("a", at(1_000))], HISTORY)) as forecast_hours:
+        assert forecast_hours.count() == 29 * 24
+        assert "Exchange hashpartitioning" not in plan_of(forecast_hours)

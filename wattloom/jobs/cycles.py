@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from wattloom.jobs.fetching import backfill_to_csv
 from wattloom.jobs.forecasting import forecast
 from wattloom.jobs.history import ingest_polls, seed_from_export
+from wattloom.jobs.narrowing import months_shared_with
 from wattloom.operators import views
-from wattloom.operators.forecasting import SEASONAL_NAIVE, Forecaster, seasonal_naive
+from wattloom.operators.forecasting import Forecaster, seasonal_naive
 from wattloom.operators.periods import Periods
 from wattloom.schemas import HISTORY, PERIODS, PREDICTIONS, SERIES
 from wattloom.session import concurrently
@@ -34,6 +35,14 @@ def first_run(spark: SparkSession, replies_path: str, work_path: str, now: datet
     return history, predictions
 
 
+def publish_headline(spark: SparkSession, history_path: str, predictions_path: str, output_path: str) -> DataFrame:
+    """Write every series' headline figures. Only the months in which a series has forecasts are joined."""
+    history = read_dataset(spark, history_path, HISTORY)
+    predictions = read_dataset(spark, predictions_path, PREDICTIONS)
+    with months_shared_with(history, predictions) as forecast_hours:
+        return write_dataset(views.headline(history, predictions, forecast_hours), output_path, SERIES).rows
+
+
 def refresh_cycle(
     spark: SparkSession,
     polls_path: str,
@@ -43,7 +52,7 @@ def refresh_cycle(
     report_path: str,
     now: datetime,
     forecaster: Forecaster = seasonal_naive,
-    model_name: str = SEASONAL_NAIVE,
+    model_name: str | None = None,
     max_hours_behind: int | None = None,
     hold_back_tail: bool = False,
 ) -> DataFrame:
@@ -55,10 +64,7 @@ def refresh_cycle(
     upserted = forecast(
         spark, history_path, predictions_path, report_path, now, forecaster, model_name, max_hours_behind
     )
-    figures = views.headline(
-        read_dataset(spark, history_path, HISTORY), read_dataset(spark, predictions_path, PREDICTIONS)
-    )
-    headline = write_dataset(figures, headline_path, SERIES)
+    headline = publish_headline(spark, history_path, predictions_path, headline_path)
 
     kinds = ["hours_added", "forecasts_inserted", "forecasts_updated"]
     changes = (
@@ -67,7 +73,7 @@ def refresh_cycle(
         .groupBy(*SERIES)
         .agg(*[F.expr(f"count_if(kind = '{kind}') AS {kind}") for kind in kinds])
     )
-    return headline.rows.join(changes, list(SERIES), "left").fillna(0, kinds)
+    return headline.join(changes, list(SERIES), "left").fillna(0, kinds)
 
 
 def publish_dashboard(
@@ -78,10 +84,11 @@ def publish_dashboard(
     predictions = read_dataset(spark, predictions_path, PREDICTIONS)
     periods = Periods(read_dataset(spark, periods_path, PERIODS))
     panels = {
-        "headline": views.headline(history, predictions),
         "recent_history": views.recent_history(history),
         "period_mape": views.period_mape(history, predictions, periods),
         "period_traces": views.period_traces(history, predictions, periods),
         "interval_band": views.interval_band(predictions, periods),
     }
-    concurrently(spark, [partial(write_dataset, rows, f"{output_path}/{name}") for name, rows in panels.items()])
+    steps = [partial(write_dataset, rows, f"{output_path}/{name}") for name, rows in panels.items()]
+    steps.append(partial(publish_headline, spark, history_path, predictions_path, f"{output_path}/headline"))
+    concurrently(spark, steps)

@@ -3,14 +3,15 @@
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.defaults import LOCAL_ZONE, TEST_START
+from wattloom.jobs.history import checked_hours
 from wattloom.operators.features import build_features, feature_array, features_around, is_training_row
 from wattloom.operators.filling import clean_readings
 from wattloom.schemas import FEATURE_NAMES, FEATURES, HISTORY, HOUR_KEY, READINGS
-from wattloom.sources.hourly_csv import read_hourly_csv
+from wattloom.sources.hourly_csv import read_csv_lines, read_hourly_csv
 from wattloom.sources.parquet import Written
 from wattloom.sources.tables import Mark, Table, read_dataset
 from wattloom.sources.versions import Versions
@@ -30,6 +31,14 @@ def features_from_export(spark: SparkSession, csv_path: str, features_path: str)
     return Table(spark, features_path, FEATURES).replace(build_features(read_hourly_csv(spark, csv_path)))
 
 
+def features_from_files(
+    spark: SparkSession, csv_path: str, features_path: str, report_path: str, series_id: str | None = None
+) -> Written:
+    """Build the feature table from plain two-column CSV files."""
+    with checked_hours(read_csv_lines(spark, csv_path, series_id), report_path) as hours:
+        return Table(spark, features_path, FEATURES).replace(build_features(hours))
+
+
 def features_from_readings(spark: SparkSession, readings_path: str, features_path: str) -> Written:
     """Build the feature table straight from raw readings: clean, fill and add the features in one job."""
     cleaned = clean_readings(read_dataset(spark, readings_path, READINGS))
@@ -44,26 +53,27 @@ def refresh_features(spark: SparkSession, history_path: str, features_path: str)
     """
     history, features = Table(spark, history_path, HISTORY), Table(spark, features_path, FEATURES)
     mark = Mark(HISTORY.name, history.version)
-    changed = history.changed_keys(since=features.position(HISTORY.name) or 0, until=mark.position)
+    changed = history.changed_rows(since=features.position(HISTORY.name) or 0, until=mark.position)
     if changed is None:
         return features_from_history(spark, history_path, features_path).count
     if features.has_applied(mark):
         return 0
-    written = features.patch(features_around(history.read(mark.position), changed), mark)
+    written = features.patch(features_around(history.read(mark.position), changed.select(*HOUR_KEY)), mark)
     log.info("%s: %d rows added, changed or dropped", features_path, written.count)
     return written.count
 
 
+def vector_columns(test_start: date, zone: str = LOCAL_ZONE) -> list[Column | str]:
+    """A feature row as a model reads it: its key, ``data_split``, ``target`` and the array ``features``."""
+    data_split = F.when(is_training_row(test_start, zone), "train").otherwise("test").alias("data_split")
+    return [*HOUR_KEY, data_split, F.col("value").alias("target"), feature_array().alias("features")]
+
+
 def split_features(
     spark: SparkSession, history_path: str, output_path: str, test_start: date = TEST_START, zone: str = LOCAL_ZONE
 ) -> DataFrame:
     """Write feature vectors and targets, in one pass, to folders ``data_split=train`` and ``data_split=test``."""
-    vectors = build_features(read_dataset(spark, history_path, HISTORY), zone).select(
-        *HOUR_KEY,
-        F.when(is_training_row(test_start, zone), "train").otherwise("test").alias("data_split"),
-        F.col("value").alias("target"),
-        feature_array().alias("features"),
-    )
+    vectors = build_features(read_dataset(spark, history_path, HISTORY), zone).select(vector_columns(test_start, zone))
     versions = Versions(spark, output_path)
     folder = versions.new_folder()
     vectors.write.partitionBy("data_split").parquet(versions.resolve(folder))

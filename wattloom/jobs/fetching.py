@@ -2,22 +2,25 @@
 
 import logging
 import math
-from datetime import datetime
+from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattloom.defaults import REQUEST_DAYS
+from wattloom.jobs.history import append_fetches
 from wattloom.jobs.reports import set_aside
 from wattloom.operators.filling import clean_readings
 from wattloom.operators.merging import new_rows
-from wattloom.operators.ranges import backfill_ranges, poll_ranges
-from wattloom.schemas import BACKFILL_REPLIES, BACKFILL_SPANS, HISTORY, LANDED_REPLIES, RANGE_KEY
+from wattloom.operators.ranges import backfill_ranges, poll_requests
+from wattloom.schemas import BACKFILL_REPLIES, BACKFILL_SPANS, HISTORY, LANDED_REPLIES, RANGE_KEY, SERIES
 from wattloom.session import concurrently
 from wattloom.sources.hourly_csv import write_hourly_csv
 from wattloom.sources.parquet import Written, staged
 from wattloom.sources.replies import HTTP_OK, flatten_replies, read_both_feeds, read_replies, readings_of, rejects_of
 from wattloom.sources.tables import Table, read_dataset, write_dataset
-from wattloom.sources.transport import Transport
+from wattloom.sources.transport import Offline, Transport
 
 log = logging.getLogger(__name__)
 
@@ -28,6 +31,12 @@ class FetchFailed(RuntimeError):
     """Some range was not answered with status 200, and the job was told to stop on that."""
 
 
+class Update(NamedTuple):
+    ranges_asked: int
+    readings_received: int
+    added: Written
+
+
 def land_ranges(
     ranges: DataFrame,
     transport: Transport,
@@ -45,13 +54,15 @@ def land_ranges(
     landing = Table(ranges.sparkSession, landing_path, LANDED_REPLIES)
     failed = f"status IS DISTINCT FROM {HTTP_OK}"
     wanted = ranges.select(*RANGE_KEY).distinct()
-    settled = landing.read().where(f"NOT ({failed})") if retry_failed else landing.read()
-    land = landing.patch if retry_failed else landing.append
-    with staged(new_rows(settled, wanted, RANGE_KEY)) as pending:
-        waves = math.ceil(pending.count / ranges_per_wave)
+    if retry_failed:
+        retried = landing.read().where(failed).join(wanted, list(RANGE_KEY), "left_semi")
+        if not retried.isEmpty():
+            landing.patch(retried.withColumn("deleted", F.lit(True)))
+    with staged(new_rows(landing.read(), wanted, RANGE_KEY)) as pending:
+        waves = min(pending.count, 1) if isinstance(transport, Offline) else math.ceil(pending.count / ranges_per_wave)
         for wave in range(waves):
             replies = transport(pending.rows.where(F.pmod(F.xxhash64(*RANGE_KEY), waves) == wave))
-            landed = land(replies, failed=f"count_if({failed})")
+            landed = landing.append(replies, failed=f"count_if({failed})")
             log.info("wave %d of %d: landed %d replies", wave + 1, waves, landed.count)
             if stop_on_failure and landed.figures["failed"]:
                 break
@@ -87,12 +98,49 @@ def fetch_polls(
     now: datetime,
     stop_on_failure: bool = False,
 ) -> DataFrame:
-    """Fetch every series from the day before its newest stored hour until now."""
+    """Fetch every series from the day before its newest stored hour until now, in 180-day ranges."""
     history = read_dataset(spark, history_path, HISTORY)
-    ranges = poll_ranges(history, read_dataset(spark, spans_path, BACKFILL_SPANS), now)
+    ranges = poll_requests(history, read_dataset(spark, spans_path, BACKFILL_SPANS), now)
     return land_ranges(ranges, transport, landing_path, report_path, stop_on_failure)
 
 
+def update_history(
+    spark: SparkSession,
+    history_path: str,
+    work_path: str,
+    transport: Transport,
+    now: datetime,
+    spans_path: str | None = None,
+    range_days: int = REQUEST_DAYS,
+    hold_back_tail: bool = False,
+) -> Update:
+    """The scheduled update: fetch every series from its newest stored hour on, clean it and append the new hours.
+
+    ``spans_path`` brings in the series that are on order but not stored yet. A series' replies are cleaned as one,
+    so the length of the ranges changes nothing. A series with a failed range stores nothing, because the hole would
+    be filled in for good. It is listed in ``reports/failed_series`` below ``work_path``, and asked for again next
+    time. Replies land there too, under the time ``now``, so a rerun fetches only what it still lacks.
+    """
+    history, report_path = Table(spark, history_path, HISTORY), f"{work_path}/reports"
+    stored = history.read()
+    ordered = read_dataset(spark, spans_path, BACKFILL_SPANS) if spans_path else stored.limit(0)
+    landing_path = f"{work_path}/replies/{now.astimezone(UTC):%Y%m%dT%H%M%S}"
+    with staged(poll_requests(stored, ordered, now, range_days)) as ranges:
+        landed = land_ranges(ranges.rows, transport, landing_path, report_path, retry_failed=True)
+        # A service may repeat the reading at a bound in both ranges.
+        entries = flatten_replies(landed.join(ranges.for_join, list(RANGE_KEY), "left_semi"))
+        entries = entries.where("problem IS NOT NULL OR ts >= range_start AND ts < range_end")
+        with staged(entries, readings="count_if(problem IS NULL)") as flattened:
+            rejects = set_aside(rejects_of(flattened.rows), report_path, "rejected_replies").rows
+            failures = rejects.where("pos IS NULL").groupBy(*SERIES).agg(F.count("*").alias("failed_ranges"))
+            failed = set_aside(failures, report_path, "failed_series")
+            pooled = readings_of(flattened.rows).join(failed.for_join, list(SERIES), "left_anti")
+            added = append_fetches(pooled.withColumn("request_no", F.lit(0)), history, hold_back_tail).added
+    update = Update(ranges.count, flattened.figures["readings"], added)
+    log.info("%s: %d ranges asked, %d readings received, %d hours added", history_path, *update[:2], added.count)
+    return update
+
+
 def flatten_payloads(
     spark: SparkSession, backfill_path: str, polls_path: str, readings_path: str, report_path: str
 ) -> Written:

@@ -1,15 +1,18 @@
 """Keeping the history table. Hours are only ever added; the repair job is the one exception."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.jobs.reports import set_aside
-from wattloom.operators.filling import clean_fetches
+from wattloom.operators.filling import clean_fetches, clean_readings
 from wattloom.operators.hourly import hourly_means, settled_hours
 from wattloom.operators.merging import first_offers, repairs, tag_source
+from wattloom.operators.spikes import screened_readings
 from wattloom.schemas import (
     BIGINT,
     CSV_LINES,
@@ -27,7 +30,7 @@ from wattloom.sources import hourly_csv
 from wattloom.sources.database import Database, DatabaseHistory
 from wattloom.sources.parquet import Written, staged
 from wattloom.sources.replies import distinct_requests, flatten_replies, read_replies, readings_of, rejects_of
-from wattloom.sources.tables import Insertion, Table, read_dataset
+from wattloom.sources.tables import Insertion, Table, read_dataset, write_dataset
 
 log = logging.getLogger(__name__)
 
@@ -54,18 +57,20 @@ def _insert(history: Table, hours: DataFrame) -> Insertion:
     return insertion
 
 
-def _seed(lines: DataFrame, history_path: str, report_path: str) -> Insertion:
-    spark = lines.sparkSession
+@contextmanager
+def checked_hours(lines: DataFrame, report_path: str) -> Iterator[DataFrame]:
+    """The hours of the valid CSV lines, after reporting the others. Of lines for the same hour the earliest wins.
+
+    The first two columns of ``lines`` are the file and the line number.
+    """
     with staged(hourly_csv.parse_lines(lines)) as parsed:
-        hours = first_offers(hourly_csv.valid_lines(parsed.rows), ["file_no", "line_no"])
-        insertion, _ = concurrently(
-            spark,
-            [
-                lambda: _insert(Table(spark, history_path, HISTORY), hours.select(*HOUR_KEY, "value")),
-                lambda: set_aside(hourly_csv.rejected_lines(parsed.rows), report_path, "rejected_lines"),
-            ],
-        )
-    return insertion
+        set_aside(hourly_csv.rejected_lines(parsed.rows), report_path, "rejected_lines")
+        yield first_offers(hourly_csv.valid_lines(parsed.rows), lines.columns[:2]).select(*HOUR_KEY, "value")
+
+
+def _seed(lines: DataFrame, history_path: str, report_path: str) -> Insertion:
+    with checked_hours(lines, report_path) as hours:
+        return _insert(Table(lines.sparkSession, history_path, HISTORY), hours)
 
 
 def seed_from_lines(spark: SparkSession, lines_path: str, history_path: str, report_path: str) -> Insertion:
@@ -85,6 +90,34 @@ def seed_from_export(spark: SparkSession, csv_path: str, history_path: str) -> I
     return _insert(Table(spark, history_path, HISTORY), hourly_csv.read_hourly_csv(spark, csv_path))
 
 
+def export_history(spark: SparkSession, history_path: str, csv_path: str) -> int:
+    """Export the stored hours as one plain two-column CSV file per series, and give the number of data lines."""
+    return _export(read_dataset(spark, history_path, HISTORY), csv_path)
+
+
+def export_readings(spark: SparkSession, readings_path: str, csv_path: str) -> int:
+    """Clean landed readings into hours, and export those as one plain two-column CSV file per series."""
+    with staged(clean_readings(read_dataset(spark, readings_path, READINGS))) as hours:
+        return _export(hours.rows, csv_path)
+
+
+def _export(hours: DataFrame, csv_path: str) -> int:
+    lines = hourly_csv.write_plain_csv(hours, csv_path)
+    log.info("wrote %d lines below %s", lines, hourly_csv.export_folder(hours.sparkSession, csv_path))
+    return lines
+
+
+def screen_readings(spark: SparkSession, readings_path: str, screened_path: str, report_path: str) -> Written:
+    """Copy landed readings with their spikes emptied, and list the spikes in the report ``quarantined_spikes``.
+
+    Every job that takes readings can read ``screened_path``.
+    """
+    screened = screened_readings(read_dataset(spark, readings_path, READINGS))
+    written = write_dataset(screened, screened_path, ("request_no", "pos"))
+    set_aside(written.rows.where("is_spike").drop("value", "is_spike"), report_path, "quarantined_spikes")
+    return written
+
+
 def append_fetches(readings: DataFrame, history: Table, hold_back_tail: bool) -> Insertion:
     """Clean every fetch alone and add the hours that are not stored. The earliest fetch wins an hour.
 

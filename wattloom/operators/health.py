@@ -40,8 +40,18 @@ def poll_outcomes(parsed: DataFrame) -> DataFrame:
     )
 
 
+def unanswered_failures(failures: DataFrame, health: DataFrame) -> DataFrame:
+    """The failed polls that come after their series' last good one. No other failure can matter again."""
+    answered = health.select(*SERIES, "last_good_request")
+    return (
+        join_per_series(failures, answered, spread_by="request_no")
+        .where("last_good_request IS NULL OR request_no > last_good_request")
+        .select(failures.columns)
+    )
+
+
 def updated_health(health: DataFrame, outcomes: DataFrame, failures: DataFrame) -> DataFrame:
-    """The health rows of the series that have new ``outcomes``, given all ``failures`` so far.
+    """The health rows of the series that have new ``outcomes``, given at least their unanswered ``failures``.
 
     A good poll that arrives late can end a run of failures halfway, which is why those are kept singly.
     """
@@ -61,12 +71,7 @@ def updated_health(health: DataFrame, outcomes: DataFrame, failures: DataFrame)
             *[F.max(name).alias(name) for name in ("last_good_request", "newest_reading")],
         )
     )
-    unanswered = (
-        join_per_series(failures.select(*SERIES, "request_no"), totals, spread_by="request_no")
-        .where("last_good_request IS NULL OR request_no > last_good_request")
-        .groupBy(*SERIES)
-        .agg(F.count("*").alias("failures_since"))
-    )
+    unanswered = unanswered_failures(failures, totals).groupBy(*SERIES).agg(F.count("*").alias("failures_since"))
     return totals.join(unanswered, list(SERIES), "left").fillna(0, ["failures_since"]).select(POLL_HEALTH.columns)
 
 

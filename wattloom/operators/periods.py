@@ -15,6 +15,7 @@ from wattloom.functions.clock import HOUR_SECONDS, add_hours, from_micros, slot_
 MAX_INLINED_PERIODS = 64
 _WEEK_SECONDS = WEEK_HOURS * HOUR_SECONDS
 _LABEL_BUCKETS = 64
+_SERIES_BUCKETS = 64
 
 
 class Period(NamedTuple):
@@ -75,10 +76,12 @@ class Periods:
             .withColumn("to_ts", F.expr("greatest(end_ts, timestamp_micros(unix_micros(start_ts) - 1))"))
             .where("from_ts <= to_ts")
             .withColumn("week", F.explode(weeks))
+            .withColumn("bucket", F.expr(f"explode(sequence(0, {_SERIES_BUCKETS - 1}))"))
         )
         return (
             rows.withColumn("week", slot_no("ts", _WEEK_SECONDS))
-            .join(by_week, "week")
+            .withColumn("bucket", F.pmod(F.hash("series_id"), _SERIES_BUCKETS))
+            .join(by_week, ["week", "bucket"])
             .where("ts BETWEEN from_ts AND to_ts")
             .select(*rows.columns, "label", "start_ts")
         )

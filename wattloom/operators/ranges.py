@@ -64,6 +64,12 @@ def poll_ranges(history: DataFrame, spans: DataFrame, now: datetime, offset: str
     )
 
 
+def poll_requests(history: DataFrame, spans: DataFrame, now: datetime, days: int = REQUEST_DAYS) -> DataFrame:
+    """The spans of :func:`poll_ranges`, cut into ranges that the service accepts. A stale series needs several."""
+    wanted = poll_ranges(history, spans, now).selectExpr(*SERIES, "range_start AS start_ts", "range_end AS end_ts")
+    return cut_into_ranges(wanted, days).select(*SERIES, "range_start", "range_end")
+
+
 def lost_stretches(attempts: DataFrame) -> DataFrame:
     """The maximal stretches, ``start_ts`` to ``end_ts``, that a failed attempt covers and no good one.
 

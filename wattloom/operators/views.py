@@ -26,12 +26,18 @@ def _score() -> list[Column]:
     ]
 
 
-def headline(history: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Each series' stored hours, last update and overall MAPE, as numbers and as display text."""
+def headline(history: DataFrame, predictions: DataFrame, forecast_hours: DataFrame | None = None) -> DataFrame:
+    """Each series' stored hours, last update and overall MAPE, as numbers and as display text.
+
+    ``forecast_hours`` may be a part of the history that holds every hour with a forecast. Only that part is then
+    joined, and the rest is merely counted, before any shuffle.
+    """
+    scores = with_actuals(predictions, history if forecast_hours is None else forecast_hours).groupBy(*SERIES)
     return (
-        with_actuals(predictions, history, "right")
-        .groupBy(*SERIES)
-        .agg(F.count("*").alias("records"), F.max("ts").alias("last_ts"), *_score())
+        history.groupBy(*SERIES)
+        .agg(F.count("*").alias("records"), F.max("ts").alias("last_ts"))
+        .join(scores.agg(*_score()), list(SERIES), "left")
+        .fillna(0, ["scored_hours", "zero_actuals"])
         .withColumns(
             {
                 "records_label": labels.hours_label("records"),

@@ -1,4 +1,4 @@
-"""Relational databases, over JDBC: reading any table of hours, and keeping the history table in one."""
+"""Relational databases, over JDBC: reading any table of hours, and keeping a history table of our own in one."""
 
 import logging
 from collections.abc import Iterator, Mapping
@@ -22,7 +22,7 @@ from wattloom.sources.parquet import Written, nan_to_null, staged
 log = logging.getLogger(__name__)
 
 _ROWS_PER_TRIP = 5_000
-_WRITE_ATTEMPTS = 3
+WRITE_ATTEMPTS = 3
 
 # No log file in the working directory, and pages and a cache that suit bulk loads.
 _DERBY_SETTINGS = {
@@ -62,15 +62,18 @@ class Database:
         # More writers than two only make Derby wait on its own locks.
         return cls(spark, f"jdbc:derby:{location.path};create=true", connections=2)
 
+    def query(self, source: str, conditions: list[str] | None = None) -> DataFrame:
+        """A table or a named subquery, read over one connection for each SQL condition."""
+        options = {"fetchsize": str(_ROWS_PER_TRIP), "preferTimestampNTZ": "true", **self.properties}
+        return self.spark.read.jdbc(self.url, source, predicates=conditions, properties=options)
+
     def scan(self, table: str, split_column: str) -> DataFrame:
         """A table, read over several connections that each take a range of a never-null number or time column."""
-        options = {"fetchsize": str(_ROWS_PER_TRIP), "preferTimestampNTZ": "true", **self.properties}
         # One subquery for each end, so that the database can take both from an index.
         ends = " UNION ALL ".join(f"SELECT {end}({split_column}) AS bound FROM {table}" for end in ("MIN", "MAX"))
-        bounds = self.spark.read.jdbc(self.url, f"({ends}) AS ends", properties=options)
+        bounds = self.query(f"({ends}) AS ends")
         low, high = bounds.selectExpr("min(bound)", "max(bound)").first()
-        ranges = self._ranges(split_column, low, high)
-        return self.spark.read.jdbc(self.url, table, predicates=ranges, properties=options)
+        return self.query(table, self._ranges(split_column, low, high))
 
     def _ranges(self, column: str, low: int | datetime | None, high: int | datetime | None) -> list[str]:
         """Conditions that share out all rows. Spark can make these itself, but not for times without a zone."""
@@ -93,9 +96,20 @@ class Database:
             if not catalog.getTables(None, schema or connection.getSchema(), name, None).next():
                 connection.createStatement().execute(f"CREATE TABLE {table} ({columns})")
 
+    def execute(self, *statements: str) -> None:
+        """Run SQL statements as one transaction."""
+        with self._connection() as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().execute(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
     @contextmanager
     def _connection(self) -> Iterator:
-        """A connection for what Spark's JDBC source cannot do, which is to declare a key."""
+        """A connection for what Spark's JDBC source cannot do, such as declaring a key or merging rows."""
         java = self.spark._jvm.java
         properties = java.util.Properties()
         properties.update(self.properties)
@@ -143,7 +157,7 @@ class DatabaseHistory:
     def insert_new(self, rows: DataFrame) -> int:
         """Insert those of ``rows``, which have distinct keys, that the table lacks, and give their number."""
         with staged(nan_to_null(rows, HISTORY.schema)) as offered:
-            return self._insert_missing(offered, _WRITE_ATTEMPTS) if offered.count else 0
+            return self._insert_missing(offered, WRITE_ATTEMPTS) if offered.count else 0
 
     def _read_where(self, condition: str) -> DataFrame:
         rows = self.database.scan(self.table, "ts_micros").where(condition)

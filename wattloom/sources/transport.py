@@ -29,6 +29,19 @@ MEASURED_LOAD = "REALISED"
 HTTP_UNAUTHORIZED = 401
 
 
+@dataclass(frozen=True)
+class Offline:
+    """A transport that answers from stored data by a join.
+
+    Each call scans that data, and a lost answer costs nothing to repeat, so all ranges are asked for in one call.
+    """
+
+    answer: Transport
+
+    def __call__(self, ranges: DataFrame) -> DataFrame:
+        return self.answer(ranges)
+
+
 def replay(recorded: DataFrame) -> Transport:
     """Answer every range with its last recorded attempt. A range that was never recorded times out."""
     attempt = F.row_number().over(Window.partitionBy(*RANGE_KEY).orderBy(F.desc("request_no")))
@@ -40,7 +53,7 @@ def replay(recorded: DataFrame) -> Transport:
         answered = ranges.join(last_attempts, list(RANGE_KEY), "left")
         return answered.withColumn("request_no", request_no).select(LANDED_REPLIES.columns)
 
-    return transport
+    return Offline(transport)
 
 
 def per_request(connect: Callable[[], Fetch], connections: int = 8) -> Transport:
@@ -111,6 +124,8 @@ class MeteringService:
                 if reply.status_code == HTTP_UNAUTHORIZED:
                     sign_in()
                     reply = session.get(url, params=query, timeout=self.timeout_seconds)
+            except requests.HTTPError as refused_sign_in:
+                reply = refused_sign_in.response
             except requests.RequestException:
                 return None, None
             return reply.status_code, reply.text
