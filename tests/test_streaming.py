@@ -10,10 +10,11 @@ import pytest
 
 from tests.building import at, daily_wave, fetch, frame, hourly, in_time_order, poll, quarters, rows_of, write_file
 from tests.comparing import assert_same_rows
+from wattloom.jobs.forecasting import write_forecasts
 from wattloom.operators.features import with_load_features
 from wattloom.schemas import FORECAST_RUNS, HISTORY, POLL_REPLIES, PREDICTIONS, READINGS
 from wattloom.sources.tables import Table, read_dataset
-from wattloom.streaming import forecasts, hours, polls, readings
+from wattloom.streaming import forecasts, hours, polls, readings, running
 
 
 class Feed:
@@ -62,6 +63,7 @@ def test_a_late_good_poll_shortens_the_run_of_failures(feed, stop_at_publish):
     feed.arrive([poll(3, quarters(0, 1, 2, None)), failed[2]], POLL_REPLIES)
     feed.run(polls.stream_poll_health)
     assert rows_of(feed.result()) == [("a", 4, 3, 3, 1, at(0, 15))]
+    assert rows_of(Table.open(feed.spark, f"{feed.checkpoint}/failed_polls").read(), "request_no") == [(4,)]
 
 
 def test_an_hour_closes_after_48_hours_with_the_lowest_request_of_each_reading(spark, feed, caplog):
@@ -161,3 +163,83 @@ def test_a_pair_counts_once_whichever_side_comes_first(spark, feed, monkeypatch)
         run([], [(500, 0), (900, 50), (2_000, 1)])
     run([(500, 4), (900, 40)], [])
     assert rows_of(forecasts.read_accuracy(spark, feed.output)) == [("a", "net", 3, at(900), 8, pytest.approx(15))]
+
+
+def test_a_series_that_arrives_far_behind_the_others_is_still_paired_once(spark, feed):
+    for series_id, hour in (("prompt", 5_000), ("prompt", 5_100), ("late", 0), ("late", 0)):
+        feed.arrive([(series_id, at(hour), 110, 0, 0, "net", "H+48", at(-1))], PREDICTIONS)
+        feed.arrive([(series_id, at(hour), 100)], HISTORY, "load")
+        forecasts.stream_accuracy(spark, feed.inbox, f"{feed.folder}/load", feed.output, feed.checkpoint)
+    totals = forecasts.read_accuracy(spark, feed.output)
+    assert rows_of(totals, "series_id", "pairs", "mae") == [("late", 1, 10), ("prompt", 2, 10)]
+
+
+def test_late_and_repeated_hours_are_reported_instead_of_stored(spark, feed):
+    rows = hourly(range(6))
+    for delivery in (rows[:2] + rows[3:4], [*rows[2:], rows[5]]):
+        feed.arrive(delivery, HISTORY)
+        feed.run(hours.stream_features)
+    assert in_time_order(feed.result(), "value") == [0, 1, 3, 4, 5]
+    assert rows_of(Table.open(spark, f"{feed.checkpoint}/late_rows").read()) == [(*row, at(3)) for row in rows[2:4]]
+
+
+def test_a_late_reading_is_reported_and_makes_no_outage(spark, feed):
+    for delivery in (fetch(1, [(at(10), 1)]), fetch(2, [(at(0), 1), (at(11), 1)])):
+        feed.arrive(delivery, READINGS)
+        feed.run(readings.stream_outages)
+    assert feed.result().isEmpty()
+    assert rows_of(Table.open(spark, f"{feed.checkpoint}/late_rows").read(), "ts") == [(at(0),)]
+
+
+def assert_as_in_one_batch(spark, feed, history):
+    once = write_forecasts(spark, history.path, f"{feed.folder}/once", f"{feed.folder}/once_reports")
+    assert once.count
+    assert_same_rows(feed.result(), once.rows.select(hours.CURRENT_FORECASTS.columns))
+
+
+def test_polls_feed_the_stream_of_forecasts_through_an_inbox(spark, feed, stop_at_publish):
+    history, forwarded = Table(spark, f"{feed.folder}/history", HISTORY), f"{feed.folder}/hours"
+    history.append(frame(spark, hourly(range(167)), HISTORY))
+
+    def run():
+        paths = (feed.inbox, history.path, str(feed.folder), f"{feed.folder}/polls_checkpoint")
+        polls.stream_polls(spark, *paths, hours_inbox=forwarded)
+        hours.stream_forecasts(spark, forwarded, feed.output, feed.checkpoint)
+
+    feed.arrive([poll(1, quarters(167, 5, 5, 5, 5))], POLL_REPLIES)
+    run()
+    feed.arrive([poll(2, quarters(168, 6, 6, 6, 6))], POLL_REPLIES)
+    with stop_at_publish("forwarded"):
+        run()
+    run()
+    assert_as_in_one_batch(spark, feed, history)
+    with pytest.raises(ValueError, match="is a table"):
+        hours.stream_forecasts(spark, history.path, feed.output, feed.checkpoint)
+
+
+def test_the_whole_chain_leaves_no_outdated_forecast_after_a_stop(spark, feed, stop_at_publish):
+    history = Table(spark, f"{feed.folder}/history", HISTORY)
+    holed = [row for row in hourly(range(168), "holed") if row[1] != at(100)]
+    history.append(frame(spark, hourly(range(168)) + holed, HISTORY))
+
+    def run():
+        polls.stream_polls_to_forecasts(spark, feed.inbox, history.path, feed.output, str(feed.folder), feed.checkpoint)
+        return rows_of(Table.open(spark, f"{feed.folder}/series_without_forecast").read(), "series_id")
+
+    feed.arrive([], POLL_REPLIES)
+    assert run() == [("holed",)]
+    feed.arrive([poll(1, quarters(170, 1, 1, 1, 1)), poll(2, quarters(100, 1, 1, 1, 1), "holed")], POLL_REPLIES)
+    with stop_at_publish("output"):
+        run()
+    assert run() == [("a",)]
+    assert_as_in_one_batch(spark, feed, history)
+
+
+def test_a_backlog_is_worked_off_in_batches_of_bounded_size(spark, feed):
+    limited, sizes = spark.newSession(), []
+    limited.conf.set(running.BATCH_BYTES_SETTING, "1")
+    for hour in range(3):
+        feed.arrive(hourly([1], first_hour=hour), HISTORY)
+    inbox = running.read_inbox(limited, feed.inbox, HISTORY)
+    running.run_batches(inbox, lambda batch, _: sizes.append(batch.count()), feed.checkpoint, None)
+    assert sizes == [1, 1, 1]

@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.functions import errors
-from wattloom.operators.accuracy import SERIES_MODEL
+from wattloom.functions.clock import DAY_SECONDS, slot_no
+from wattloom.operators.accuracy import SERIES_MODEL, scored_pairs
+from wattloom.operators.merging import first_offers
 from wattloom.operators.runs import MODEL_HOUR_KEY, newest_per_model
 from wattloom.schemas import (
     BIGINT,
+    BOOLEAN,
     DOUBLE,
     FORECAST_RUNS,
     HISTORY,
@@ -18,8 +21,8 @@ from wattloom.schemas import (
     TIMESTAMP,
     layout,
 )
+from wattloom.sources.parquet import months_where, staged
 from wattloom.sources.tables import Mark, Table
-from wattloom.streaming.readings import LATENESS
 from wattloom.streaming.running import read_inbox, run_batches
 
 MODEL_FORECASTS = layout(
@@ -36,6 +39,17 @@ MODEL_FORECASTS = layout(
     run_no=BIGINT,
 )
 
+# Both sides of all pairs, as they arrived. A load has no model, and ``value`` is a forecast's predicted one.
+ARRIVALS = layout(
+    "arrivals",
+    (*HOUR_KEY, "is_forecast"),
+    series_id=STRING,
+    ts=TIMESTAMP,
+    is_forecast=BOOLEAN,
+    model_name=STRING,
+    value=DOUBLE,
+)
+
 # Sums rather than means, so that any run of days can be added up. ``ts`` is the start of the UTC day.
 DAILY_ERRORS = layout(
     "daily_errors",
@@ -64,28 +78,13 @@ def stream_model_forecasts(
     run_batches(read_inbox(spark, inbox, FORECAST_RUNS), merge, checkpoint, every)
 
 
-def _open_days(forecasts: DataFrame, history: DataFrame, lateness: str) -> DataFrame:
-    """The ``forecasts`` and ``loads`` that two streams have brought so far for each series and UTC day.
+def _with_day(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("day", F.timestamp_seconds(slot_no("ts", DAY_SECONDS) * DAY_SECONDS))
 
-    A stream-stream join would keep two rows of state for every hour of each side. This keeps one for a whole day,
-    and as each side has one row per hour, its two arrays have 24 entries at most.
-    """
-    forecast = forecasts.selectExpr(*HOUR_KEY, "struct(ts, model_name, predicted_value) AS forecast")
-    load = history.selectExpr(*HOUR_KEY, "struct(ts, value) AS load")
-    return (
-        forecast.withWatermark("ts", lateness)
-        .unionByName(load.withWatermark("ts", lateness), allowMissingColumns=True)
-        .groupBy(*SERIES, F.window("ts", "1 day"))
-        .agg(F.collect_set("forecast").alias("forecasts"), F.collect_set("load").alias("loads"))
-    )
 
-
-def _daily_errors(days: DataFrame) -> DataFrame:
-    pairs = (
-        days.selectExpr(*SERIES, "window.start AS day", "loads", "inline(forecasts)")
-        .withColumn("value", F.expr("get(loads, int(array_position(loads.ts, ts)) - 1).value"))
-        .where("predicted_value IS NOT NULL AND value IS NOT NULL")
-    )
+def _daily_errors(arrivals: DataFrame) -> DataFrame:
+    forecasts = arrivals.where("is_forecast").withColumnRenamed("value", "predicted_value")
+    pairs = scored_pairs(forecasts, arrivals.where("NOT is_forecast"))
     return (
         pairs.groupBy(*SERIES_MODEL, "day")
         .agg(
@@ -105,22 +104,28 @@ def stream_accuracy(
     history_inbox: str,
     output_path: str,
     checkpoint: str,
-    lateness: str = LATENESS,
     every: str | None = None,
 ) -> None:
     """Match arriving forecasts with arriving load, and keep a table of errors per series, model and day.
 
-    Either side of a pair may come first. It waits until *both* streams are ``lateness`` past its day, so one
-    stream may run any distance ahead of the other. A day's row is replaced whenever more of it arrives, which a
-    replay can safely do again. :func:`read_accuracy` gives the running totals.
+    Either side of a pair may come first, and the other any time later: both wait in a table below the checkpoint,
+    of which a batch reads only the months that it touches. A row that comes again counts once. A day's errors are
+    computed anew whenever more of it arrives, which a replay can safely do again. :func:`read_accuracy` gives the
+    running totals.
     """
-    daily = Table(spark, output_path, DAILY_ERRORS)
+    arrivals, daily = Table(spark, f"{checkpoint}/arrivals", ARRIVALS), Table(spark, output_path, DAILY_ERRORS)
     forecasts, history = read_inbox(spark, forecasts_inbox, PREDICTIONS), read_inbox(spark, history_inbox, HISTORY)
+    predicted = forecasts.selectExpr(*HOUR_KEY, "true AS is_forecast", "model_name", "predicted_value AS value")
+    measured = history.selectExpr(*HOUR_KEY, "false AS is_forecast", "string(NULL) AS model_name", "value")
 
-    def replace_days(days: DataFrame, _: Mark) -> None:
-        daily.patch(_daily_errors(days))
+    def renew_days(batch: DataFrame, _: Mark) -> None:
+        arrivals.insert_new(first_offers(batch, ["model_name", "value"], ARRIVALS.key))
+        touched = _with_day(batch).groupBy(*SERIES, "day").agg(F.min("ts").alias("ts"))
+        with staged(touched, months=months_where()) as days:
+            stored = _with_day(arrivals.read(months=days.months))
+            daily.patch(_daily_errors(stored.join(days.for_join, [*SERIES, "day"], "left_semi")))
 
-    run_batches(_open_days(forecasts, history, lateness), replace_days, checkpoint, every)
+    run_batches(predicted.union(measured), renew_days, checkpoint, every)
 
 
 def read_accuracy(spark: SparkSession, path: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Streams of history rows. Every series and hour arrives once, as it does in the history table."""
+"""Streams of history rows."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +9,9 @@ from wattloom.operators.features import WARM_UP_ROWS, with_load_features
 from wattloom.operators.forecasting import Forecaster, seasonal_naive
 from wattloom.operators.merging import first_offers
 from wattloom.schemas import DOUBLE, HISTORY, HOUR_KEY, LOAD_FEATURES, SERIES, STRING, TIMESTAMP, layout
+from wattloom.sources.parquet import staged
 from wattloom.sources.tables import Mark, Table
-from wattloom.streaming.running import STATE_PATCHES, read_inbox, run_batches
+from wattloom.streaming.running import read_inbox, run_batches
 from wattloom.streaming.tails import Tails
 
 LIVE_FEATURES = layout(
@@ -30,24 +31,43 @@ CURRENT_FORECASTS = layout(
 
 
 def stream_features(
-    spark: SparkSession, inbox: str, output_path: str, checkpoint: str, every: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    output_path: str,
+    checkpoint: str,
+    every: str | None = None,
+    report_path: str | None = None,
 ) -> None:
     """Append lag and rolling features for every arriving hour, computed by the code that training uses.
 
-    Each series must arrive in time order. Hours that close an old hole are a case for ``refresh_features``.
+    An hour that is not newer than those of earlier batches, be it late or repeated, goes to the report ``late_rows``,
+    by default below the checkpoint. Hours that close an old hole are a case for ``refresh_features``.
     """
     output = Table(spark, output_path, LIVE_FEATURES)
     warm_up = Tails(spark, checkpoint, WARM_UP_ROWS)
 
     def extend(batch: DataFrame, mark: Mark) -> None:
-        if not output.has_applied(mark):
-            hours = batch.withColumn("arrived", F.lit(True)).unionByName(warm_up.of(batch), allowMissingColumns=True)
-            output.append(with_load_features(hours).where("arrived").select(LIVE_FEATURES.columns), mark)
-        warm_up.advance(batch, mark)
+        if warm_up.has_taken(mark):
+            return
+        with warm_up.in_order(batch, mark, report_path or checkpoint) as newer:
+            with staged(first_offers(newer, ["value"])) as arrived:
+                if not output.has_applied(mark):
+                    hours = arrived.rows.withColumn("arrived", F.lit(True))
+                    hours = hours.unionByName(warm_up.of(arrived.rows), allowMissingColumns=True)
+                    output.append(with_load_features(hours).where("arrived").select(LIVE_FEATURES.columns), mark)
+                warm_up.advance(arrived.rows, mark)
 
     run_batches(read_inbox(spark, inbox, HISTORY).drop("source"), extend, checkpoint, every)
 
 
+def renew_forecasts(forecasts: Table, contexts: DataFrame, forecaster: Forecaster, mark: Mark | None = None) -> None:
+    """Replace the current forecast of each series in ``contexts``, or withdraw it if the series is not ready."""
+    renewed = forecaster(ready_contexts(contexts)).select(CURRENT_FORECASTS.columns)
+    outdated = forecasts.read().join(contexts, list(SERIES), "left_semi")
+    changes = renewed.withColumn("deleted", F.lit(False)).unionByName(outdated.withColumn("deleted", F.lit(True)))
+    forecasts.patch(first_offers(changes, ["deleted"]), mark)
+
+
 def stream_forecasts(
     spark: SparkSession,
     inbox: str,
@@ -60,14 +80,11 @@ def stream_forecasts(
 
     Only series with new hours are forecast again. One whose last week is no longer whole loses its forecast.
     """
-    forecasts = Table(spark, output_path, CURRENT_FORECASTS, STATE_PATCHES)
+    forecasts = Table(spark, output_path, CURRENT_FORECASTS)
     contexts = Tails(spark, checkpoint, CONTEXT_HOURS)
 
     def renew(batch: DataFrame, mark: Mark) -> None:
         contexts.advance(batch, mark)
-        renewed = forecaster(ready_contexts(latest_contexts(contexts.of(batch)))).select(CURRENT_FORECASTS.columns)
-        outdated = forecasts.read().join(batch.select(*SERIES).distinct(), list(SERIES), "left_semi")
-        changes = renewed.withColumn("deleted", F.lit(False)).unionByName(outdated.withColumn("deleted", F.lit(True)))
-        forecasts.patch(first_offers(changes, ["deleted"]))
+        renew_forecasts(forecasts, latest_contexts(contexts.of(batch)), forecaster)
 
     run_batches(read_inbox(spark, inbox, HISTORY).drop("source"), renew, checkpoint, every)

@@ -2,14 +2,41 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattloom.defaults import CONTEXT_HOURS
 from wattloom.jobs.history import append_fetches
-from wattloom.operators.health import POLL_HEALTH, POLL_OUTCOMES, poll_outcomes, updated_health
-from wattloom.schemas import HISTORY, POLL_REPLIES, Layout
+from wattloom.jobs.narrowing import latest_months
+from wattloom.operators.contexts import READINESS_COLUMNS, latest_contexts
+from wattloom.operators.forecasting import Forecaster, seasonal_naive
+from wattloom.operators.health import POLL_HEALTH, POLL_OUTCOMES, poll_outcomes, unanswered_failures, updated_health
+from wattloom.schemas import HISTORY, POLL_REPLIES, SERIES, Layout
 from wattloom.session import concurrently
 from wattloom.sources.parquet import staged
 from wattloom.sources.replies import distinct_requests, flatten_replies, parse_replies, readings_of, rejects_of
 from wattloom.sources.tables import Mark, Table
-from wattloom.streaming.running import STATE_PATCHES, read_inbox, run_batches
+from wattloom.sources.versions import Versions
+from wattloom.streaming.hours import CURRENT_FORECASTS, renew_forecasts
+from wattloom.streaming.running import read_inbox, report_once, run_batches
+
+
+def _ingest(replies: DataFrame, mark: Mark, history: Table, report_path: str, hold_back_tail: bool) -> None:
+    with staged(flatten_replies(distinct_requests(replies))) as flattened:
+        concurrently(
+            history.spark,
+            [
+                lambda: append_fetches(readings_of(flattened.rows), history, hold_back_tail),
+                lambda: report_once(rejects_of(flattened.rows), report_path, "rejected_polls", mark),
+            ],
+        )
+
+
+def _forward(history: Table, hours_inbox: str, checkpoint: str) -> None:
+    """Copy to an inbox the hours stored since the last call; at first, all. After a stop some may come twice."""
+    sent, version = Versions(history.spark, f"{checkpoint}/forwarded"), history.version
+    since = sent.latest()["version"] if sent.latest_number() else 0
+    if since < version:
+        added = history.changed_rows(since, version)
+        (history.read(version) if added is None else added).write.mode("append").parquet(hours_inbox)
+        sent.publish({"version": version})
 
 
 def stream_polls(
@@ -20,47 +47,82 @@ def stream_polls(
     checkpoint: str,
     hold_back_tail: bool = False,
     every: str | None = None,
+    hours_inbox: str | None = None,
 ) -> None:
     """Keep the history table current from arriving poll replies.
 
-    The table is the only state: overlapping polls and replayed batches find their hours already stored.
+    The table is the only state: overlapping polls and replayed batches find their hours already stored. The stored
+    hours also go to ``hours_inbox``, if there is one, for the streams of features, forecasts and accuracy to read.
     """
     history = Table(spark, history_path, HISTORY)
 
-    def set_aside(rejects: DataFrame, mark: Mark) -> None:
-        report = Table(spark, f"{report_path}/rejected_polls", Layout("rejected_polls", rejects.schema, ()))
-        if not report.has_applied(mark):
-            report.append(rejects, mark)
-
     def ingest(replies: DataFrame, mark: Mark) -> None:
-        with staged(flatten_replies(distinct_requests(replies))) as flattened:
-            concurrently(
-                spark,
-                [
-                    lambda: append_fetches(readings_of(flattened.rows), history, hold_back_tail),
-                    lambda: set_aside(rejects_of(flattened.rows), mark),
-                ],
-            )
+        _ingest(replies, mark, history, report_path, hold_back_tail)
+        if hours_inbox:
+            _forward(history, hours_inbox, checkpoint)
 
     run_batches(read_inbox(spark, inbox, POLL_REPLIES), ingest, checkpoint, every)
 
 
+def stream_polls_to_forecasts(
+    spark: SparkSession,
+    inbox: str,
+    history_path: str,
+    forecasts_path: str,
+    report_path: str,
+    checkpoint: str,
+    forecaster: Forecaster = seasonal_naive,
+    hold_back_tail: bool = False,
+    every: str | None = None,
+) -> None:
+    """The whole service as one stream: poll replies extend the history, and its new hours renew the forecasts.
+
+    The table of forecasts records which version of the history it reflects, and each batch brings it up to date for
+    the series that have changed since. So a stop between the two steps leaves nothing outdated for good. The report
+    ``series_without_forecast`` is kept current too.
+    """
+    history, forecasts = Table(spark, history_path, HISTORY), Table(spark, forecasts_path, CURRENT_FORECASTS)
+
+    def catch_up() -> None:
+        mark = Mark(HISTORY.name, history.version)
+        if forecasts.has_applied(mark):
+            return
+        hours = history.read(mark.position)
+        changed = history.changed_rows(forecasts.position(HISTORY.name) or 0, mark.position)
+        with staged((hours if changed is None else changed).select(*SERIES).distinct()) as due:
+            hours = hours.join(due.for_join, list(SERIES), "left_semi") if due.is_small else hours
+            with latest_months(hours, CONTEXT_HOURS) as recent, staged(latest_contexts(recent)) as contexts:
+                status = contexts.rows.selectExpr(*READINESS_COLUMNS, "ready AS deleted")
+                report = Layout("series_without_forecast", status.drop("deleted").schema, SERIES)
+                Table(spark, f"{report_path}/{report.name}", report).patch(status)
+                renew_forecasts(forecasts, contexts.rows, forecaster, mark)
+
+    def ingest_and_renew(replies: DataFrame, mark: Mark) -> None:
+        _ingest(replies, mark, history, report_path, hold_back_tail)
+        catch_up()
+
+    catch_up()
+    run_batches(read_inbox(spark, inbox, POLL_REPLIES), ingest_and_renew, checkpoint, every)
+
+
 def stream_poll_health(
     spark: SparkSession, inbox: str, status_path: str, checkpoint: str, every: str | None = None
 ) -> None:
     """Keep a table of every series' newest reading and its run of failed polls.
 
-    Replies may come in any order and repeat at any distance, so Spark remembers every request number.
+    Replies may come in any order and repeat at any distance, so Spark remembers every request number. Of the
+    failures, only those after their series' last good poll are kept.
     """
-    status = Table(spark, status_path, POLL_HEALTH, STATE_PATCHES)
+    status = Table(spark, status_path, POLL_HEALTH)
     failures = Table(spark, f"{checkpoint}/failed_polls", POLL_OUTCOMES)
 
     def update(batch: DataFrame, mark: Mark) -> None:
         with staged(batch) as outcomes:
-            if not failures.has_applied(mark):
-                failures.append(outcomes.rows.where("NOT good"), mark)
+            failed = failures.read().unionByName(outcomes.rows.where("NOT good"))
             if not status.has_applied(mark):
-                status.patch(updated_health(status.read(), outcomes.rows, failures.read()), mark)
+                status.patch(updated_health(status.read(), outcomes.rows, failed), mark)
+            if not failures.has_applied(mark):
+                failures.replace(unanswered_failures(failed, status.read()), mark)
 
     outcomes = poll_outcomes(parse_replies(read_inbox(spark, inbox, POLL_REPLIES)))
     run_batches(distinct_requests(outcomes), update, checkpoint, every)

@@ -58,18 +58,30 @@ def stream_hourly_means(
 
 
 def stream_outages(
-    spark: SparkSession, inbox: str, output_path: str, checkpoint: str, every: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    output_path: str,
+    checkpoint: str,
+    every: str | None = None,
+    report_path: str | None = None,
 ) -> None:
-    """Append every break of over an hour to a table when it ends. Readings must arrive in time order."""
+    """Append every break of over an hour to a table when it ends.
+
+    A reading that is not newer than those of earlier batches changes no break. It goes to the report ``late_rows``,
+    by default below the checkpoint.
+    """
     output = Table(spark, output_path, OUTAGES)
     last_seen = Tails(spark, checkpoint, length=1)
 
     def detect(batch: DataFrame, mark: Mark) -> None:
-        newest = batch.groupBy(*SERIES).agg(F.max("ts").alias("ts"), F.max_by("value", "ts").alias("value"))
-        with staged(newest) as ends:
-            if not output.has_applied(mark):
-                output.append(outages(batch.unionByName(last_seen.of(ends.rows))), mark)
-            last_seen.advance(ends.rows, mark)
+        if last_seen.has_taken(mark):
+            return
+        with last_seen.in_order(batch, mark, report_path or checkpoint) as arrived:
+            newest = arrived.groupBy(*SERIES).agg(F.max("ts").alias("ts"), F.max_by("value", "ts").alias("value"))
+            with staged(newest) as ends:
+                if not output.has_applied(mark):
+                    output.append(outages(arrived.unionByName(last_seen.of(ends.rows))), mark)
+                last_seen.advance(ends.rows, mark)
 
     readings = read_inbox(spark, inbox, READINGS).select(*HOUR_KEY, "value").dropna()
     run_batches(readings, detect, checkpoint, every)

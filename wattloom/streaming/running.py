@@ -8,18 +8,30 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wattloom.schemas import Layout
 from wattloom.sources.parquet import nan_to_null
-from wattloom.sources.tables import Mark
+from wattloom.sources.tables import Mark, Table
 
 log = logging.getLogger(__name__)
 
-# State tables are mostly rewritten by every batch, so their patches are folded early.
-STATE_PATCHES = 4
+# With this setting, a number of bytes, a backlog is worked off in batches of about that size, oldest files first.
+BATCH_BYTES_SETTING = "spark.wattloom.stream.maxBytesPerTrigger"
 _REPORT_SECONDS = 60
 
 
 def read_inbox(spark: SparkSession, inbox: str, layout: Layout) -> DataFrame:
     """The Parquet files that arrive in ``inbox``, as a stream with a declared schema."""
-    return nan_to_null(spark.readStream.schema(layout.schema).parquet(inbox), layout.schema)
+    if Table(spark, inbox, layout).version:
+        raise ValueError(f"{inbox} is a table, not an inbox; let stream_polls forward its new hours to one")
+    reader = spark.readStream.schema(layout.schema)
+    if batch_bytes := spark.conf.get(BATCH_BYTES_SETTING, None):
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    return nan_to_null(reader.parquet(inbox), layout.schema)
+
+
+def report_once(rows: DataFrame, report_path: str, name: str, mark: Mark) -> None:
+    """Add what a batch leaves out to the report ``name``, unless a replay finds it there."""
+    report = Table(rows.sparkSession, f"{report_path}/{name}", Layout(name, rows.schema, ()))
+    if not report.has_applied(mark) and (count := report.append(rows, mark).count):
+        log.warning("%s: %d rows, listed in %s", name, count, report.path)
 
 
 def _report_late_rows(query: StreamingQuery, after_batch: int) -> int:

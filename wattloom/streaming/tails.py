@@ -4,14 +4,19 @@ Spark's own per-key state would pass all of a series' new rows through one task.
 the state is simply put in front of each batch, and the batch operators run on both unchanged.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from wattloom.operators.blocks import latest_rows
+from wattloom.operators.blocks import join_per_series, latest_rows
+from wattloom.operators.merging import first_offers
 from wattloom.schemas import DOUBLE, HOUR_KEY, SERIES, STRING, TIMESTAMP, layout
+from wattloom.sources.parquet import staged
 from wattloom.sources.tables import Mark, Table
-from wattloom.streaming.running import STATE_PATCHES
+from wattloom.streaming.running import report_once
 
 _POINT = StructType([StructField("ts", TIMESTAMP), StructField("value", DOUBLE)])
 TAILS = layout("tails", SERIES, series_id=STRING, tail=ArrayType(_POINT))
@@ -21,7 +26,7 @@ class Tails:
     """The latest ``length`` rows that a stream has seen of each series, stored beside its checkpoint."""
 
     def __init__(self, spark: SparkSession, checkpoint: str, length: int):
-        self._table = Table(spark, f"{checkpoint}/tails", TAILS, STATE_PATCHES)
+        self._table = Table(spark, f"{checkpoint}/tails", TAILS)
         self._length = length
 
     def of(self, batch: DataFrame) -> DataFrame:
@@ -29,8 +34,25 @@ class Tails:
         tails = self._table.read().join(batch.select(*SERIES).distinct(), list(SERIES), "left_semi")
         return tails.selectExpr(*SERIES, "inline(tail)")
 
+    @contextmanager
+    def in_order(self, batch: DataFrame, mark: Mark, report_path: str) -> Iterator[DataFrame]:
+        """The rows of a batch that come after their series' stored ones. The rest go to the report ``late_rows``."""
+        ends = self._table.read().selectExpr(*SERIES, "array_max(tail.ts) AS stored_until")
+        firsts = batch.groupBy(*SERIES).agg(F.min("ts").alias("first_ts"))
+        with staged(firsts.join(ends, list(SERIES), "left"), behind="count_if(first_ts <= stored_until)") as series:
+            if series.figures["behind"]:
+                placed = join_per_series(batch, series.rows.drop("first_ts"))
+                report_once(placed.where("ts <= stored_until"), report_path, "late_rows", mark)
+                batch = placed.where("stored_until IS NULL OR ts > stored_until").select(batch.columns)
+            yield batch
+
+    def has_taken(self, mark: Mark) -> bool:
+        return self._table.has_applied(mark)
+
     def advance(self, batch: DataFrame, mark: Mark) -> None:
-        """Take in the rows of a batch, once."""
-        if not self._table.has_applied(mark):
-            latest = latest_rows(batch.select(*HOUR_KEY, "value").unionByName(self.of(batch)), self._length)
+        """Take in the rows of a batch, once. An hour that comes again keeps the value that it first had."""
+        if not self.has_taken(mark):
+            stored = self.of(batch).withColumn("is_new", F.lit(False))
+            rows = first_offers(stored.union(batch.select(*HOUR_KEY, "value", F.lit(True))), ["is_new", "value"])
+            latest = latest_rows(rows, self._length)
             self._table.patch(latest.groupBy(*SERIES).agg(F.expr("collect_list(struct(ts, value)) AS tail")), mark)
