@@ -48,7 +48,9 @@ SQL = {
     quality.fill_share_by_month: quality_sql.FILL_SHARE_BY_MONTH,
     quality.history_gap_report: quality_sql.HISTORY_GAPS,
     quality.gap_fill_accuracy: quality_sql.GAP_FILL_ACCURACY,
+    quality.quarantine_reading_spikes: quality_sql.SCREENED_READINGS,
     history.seed_history_from_csv: history_sql.SEEDED_HISTORY,
+    history.export_plain_csv: history_sql.EXPORTED_LINES,
     history.ingest_polls: history_sql.HOURS_ADDED_BY_POLLS,
     history.ingest_readings_hold_back_tail: history_sql.HOURS_ADDED_BY_READINGS,
     history.repair_frozen_hours: history_sql.REPAIRS,
@@ -62,8 +64,10 @@ SQL = {
     features.expanding_folds: features_sql.FOLD_ROLES,
     forecasts.forecast_readiness: forecasts_sql.READINESS,
     forecasts.forecast_and_upsert: forecasts_sql.PREDICTIONS_AFTER_FORECAST,
+    forecasts.forecast_despite_gaps: forecasts_sql.FORECASTS_FROM_FILLED_WEEKS,
     forecasts.forecast_with_supplied_model: forecasts_sql.HOUR_OF_DAY_FORECASTS,
     forecasts.upsert_forecast_runs: forecasts_sql.PREDICTIONS_AFTER_RUNS,
+    forecasts.repair_forecast_bands: forecasts_sql.REPAIRED_BANDS,
     forecasts.rolling_origin_backtest: forecasts_sql.ROLLING_ORIGIN_BACKTEST,
     forecasts.first_run_to_forecast: forecasts_sql.FIRST_FORECASTS,
     forecasts.scheduled_refresh_cycle: forecasts_sql.CYCLE_SUMMARY,
@@ -85,6 +89,7 @@ SQL = {
     accuracy.best_model_per_series: accuracy_sql.BEST_MODELS,
     accuracy.error_by_lead_hour: accuracy_sql.ERROR_BY_LEAD_HOUR,
     streams.stream_ingest_polls: history_sql.HISTORY_AFTER_POLLS,
+    streams.stream_polls_to_forecasts: streams_sql.FORECASTS_AFTER_POLLS,
     streams.stream_poll_health: streams_sql.POLL_HEALTH,
     streams.stream_hourly_means: streams_sql.CLOSED_HOURS,
     streams.stream_reading_outages: streams_sql.OUTAGES,

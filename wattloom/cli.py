@@ -13,7 +13,17 @@ from typing import get_args
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.defaults import TEST_START
-from wattloom.jobs import cycles, features, fetching, forecasting, history, learned_forecasts, maintenance, training
+from wattloom.jobs import (
+    cycles,
+    databases,
+    features,
+    fetching,
+    forecasting,
+    history,
+    learned_forecasts,
+    maintenance,
+    training,
+)
 from wattloom.models.trees import TreeSettings
 from wattloom.models.tuning import DEPTHWISE, LEAFWISE, Search
 from wattloom.operators.forecasting import Forecaster, per_series, seasonal_naive
@@ -40,6 +50,7 @@ COMMANDS: dict[str, Callable] = {
     "publish-dashboard": cycles.publish_dashboard,
     "fetch-backfill": fetching.fetch_backfill,
     "fetch-polls": fetching.fetch_polls,
+    "update-history": fetching.update_history,
     "flatten-payloads": fetching.flatten_payloads,
     "backfill-to-csv": fetching.backfill_to_csv,
     "seed-from-export": history.seed_from_export,
@@ -49,16 +60,24 @@ COMMANDS: dict[str, Callable] = {
     "ingest-readings": history.ingest_readings,
     "repair-history": history.repair_history,
     "append-to-database": history.append_to_database,
+    "refresh-database": databases.refresh_database,
+    "export-history": history.export_history,
+    "export-readings": history.export_readings,
+    "screen-readings": history.screen_readings,
     "forecast": forecasting.forecast,
+    "forecast-despite-gaps": forecasting.forecast_despite_gaps,
+    "repair-bands": forecasting.repair_bands,
     "write-forecasts": forecasting.write_forecasts,
     "upsert-runs": forecasting.upsert_runs,
     "backtest": forecasting.backtest,
     "features-from-history": features.features_from_history,
     "features-from-export": features.features_from_export,
+    "features-from-files": features.features_from_files,
     "features-from-readings": features.features_from_readings,
     "refresh-features": features.refresh_features,
     "split-features": features.split_features,
     "train-model": training.train_model,
+    "train-from-csv": training.train_from_csv,
     "tune-model": training.tune_model,
     "compare-models": training.compare_tree_models,
     "score-recent": training.score_recent,
@@ -73,6 +92,7 @@ COMMANDS: dict[str, Callable] = {
     "forecast-with-network": learned_forecasts.forecast_with_network,
     "compare-forecasters": learned_forecasts.compare_forecasters,
     "stream-polls": polls.stream_polls,
+    "stream-polls-to-forecasts": polls.stream_polls_to_forecasts,
     "stream-poll-health": polls.stream_poll_health,
     "stream-hourly-means": readings.stream_hourly_means,
     "stream-outages": readings.stream_outages,
@@ -145,6 +165,10 @@ def _database(spark: SparkSession, jdbc_url: str, connections: int = Database.co
     return Database(spark, jdbc_url, {name: value for name, value in given.items() if value}, connections)
 
 
+def _column_names(column_names: str = "ts=timestamp") -> dict[str, str]:
+    return dict(pair.split("=") for pair in column_names.split(",") if pair)
+
+
 # Job parameters that are not plain values. Each is made by a function whose own parameters are the options.
 _BUILDERS: dict[str, Callable] = {
     "now": _now,
@@ -155,6 +179,7 @@ _BUILDERS: dict[str, Callable] = {
     "searches": _searches,
     "transport": _transport,
     "database": _database,
+    "column_names": _column_names,
 }
 
 

@@ -67,10 +67,14 @@ def interpolated(grid: str, known_method: str, keys: str = "series_id") -> str:
 
 
 def cleaned(readings: str) -> str:
+    return filled(anchored_hours(readings))
+
+
+def filled(hours: str) -> str:
     week_ago_filled = f"""
         SELECT series_id, ts, grid.value IS NOT NULL AS observed,
                coalesce(grid.value, lag(grid.value, 168) OVER (PARTITION BY series_id ORDER BY ts)) AS value
-        FROM ({full_grid(anchored_hours(readings))}) AS grid
+        FROM ({full_grid(hours)}) AS grid
     """
     return interpolated(week_ago_filled, "CASE WHEN observed THEN 'observed' ELSE 'seasonal' END")
 

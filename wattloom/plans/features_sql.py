@@ -64,6 +64,14 @@ def feature_rows(hours: str) -> str:
     """
 
 
+def feature_vectors(hours: str) -> str:
+    return f"""
+        SELECT series_id, ts, CASE WHEN ts < {TEST_START} THEN 'train' ELSE 'test' END AS data_split,
+               value AS target, [{", ".join(FEATURE_NAMES)}] AS features
+        FROM ({feature_rows(hours)})
+    """
+
+
 HOLIDAY_CALENDAR = f"""
     WITH days AS (SELECT CAST({LOCAL_TIME} AS DATE) AS local_date FROM ({STORED_HOURS}))
     SELECT holiday_date, count(local_date) AS history_rows
@@ -86,11 +94,7 @@ REFRESHED_FEATURES = f"""
     WHERE ts >= first_added
 """
 
-FEATURE_VECTORS = f"""
-    SELECT series_id, ts, CASE WHEN ts < {TEST_START} THEN 'train' ELSE 'test' END AS data_split,
-           value AS target, [{", ".join(FEATURE_NAMES)}] AS features
-    FROM ({HISTORY_FEATURES})
-"""
+FEATURE_VECTORS = feature_vectors(STORED_HOURS)
 
 FOLD_ROLES = f"""
     WITH numbered AS (

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from wattloom.operators.periods import Periods
 from wattloom.schemas import PERIODS, Layout
 from wattloom.session import tune
+from wattloom.sources.database import Database
 from wattloom.sources.files import new_workspace
 from wattloom.sources.tables import Table, read_dataset
 
 # A folder is a snapshot, so its queries take "now" to be the moment of the snapshot unless told otherwise.
 AS_OF = datetime(2026, 4, 19, 12, tzinfo=UTC)
+DATABASE_URL_SETTING = "spark.wattloom.database.url"
 
 
 class DataFolder:
@@ -44,3 +46,10 @@ class DataFolder:
     def copy(self, layout: Layout) -> Table:
         """A table in the workspace that starts with the rows of the dataset."""
         return Table(self.spark, self.output(layout.name), layout).start_from(self.path(layout))
+
+    def database(self, url: str | None = None, **credentials: str) -> Database:
+        """The database at ``url`` or at the session's setting; without either, a new in-process one."""
+        url = url or self.spark.conf.get(DATABASE_URL_SETTING, None)
+        if url:
+            return Database(self.spark, url, credentials)
+        return Database.in_process(self.spark, self.output("database"))

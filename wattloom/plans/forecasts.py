@@ -26,6 +26,20 @@ def forecast_and_upsert(spark: SparkSession, data_dir: str, now: datetime = AS_O
     return predictions.read()
 
 
+def forecast_despite_gaps(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """48-hour forecasts from last weeks whose holes were filled, with the number of filled hours."""
+    data = DataFolder(spark, data_dir)
+    paths = (data.path(HISTORY), data.output("forecasts"), data.reports)
+    return forecasting.forecast_despite_gaps(spark, *paths, now).rows
+
+
+def repair_forecast_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored forecasts with absent or crossed bands estimated from recent errors, and each band's source."""
+    data = DataFolder(spark, data_dir)
+    repaired = forecasting.repair_bands(spark, data.path(PREDICTIONS), data.path(HISTORY), data.output("repaired"))
+    return repaired.rows.select(*SERIES, "ts", "predicted_value", "q10", "q90", "band_source")
+
+
 def forecast_with_supplied_model(
     spark: SparkSession, data_dir: str, model: SeriesModel = hour_of_day_profile
 ) -> DataFrame:

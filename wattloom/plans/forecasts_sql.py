@@ -1,6 +1,6 @@
 """DuckDB SQL for the queries of :mod:`wattloom.plans.forecasts`."""
 
-from wattloom.plans.cleaning_sql import NOW, STORED_HOURS
+from wattloom.plans.cleaning_sql import NOW, STORED_HOURS, filled
 from wattloom.plans.dashboard_sql import FORECAST_COLUMNS, STORED_FORECASTS, headline_figures
 from wattloom.plans.fetching_sql import BACKFILLED_HOURS
 from wattloom.plans.history_sql import HOURS_ADDED_BY_POLLS
@@ -62,6 +62,10 @@ def _upserted(issued: str) -> str:
     """
 
 
+def predictions_after_forecast(history: str) -> str:
+    return _upserted(_issued(history))
+
+
 READINESS = f"""
     SELECT series_id, count(*) AS context_rows, min(ts) AS first_ts, max(ts) AS last_ts,
            date_diff('hour', first_ts, last_ts) + 1 - count(*) AS absent_hours,
@@ -70,7 +74,7 @@ READINESS = f"""
     FROM ({_latest_week(STORED_HOURS)}) GROUP BY series_id
 """
 
-PREDICTIONS_AFTER_FORECAST = _upserted(_issued(STORED_HOURS))
+PREDICTIONS_AFTER_FORECAST = predictions_after_forecast(STORED_HOURS)
 
 HOUR_OF_DAY_FORECASTS = f"""
     SELECT series_id, max(ts) + to_days(unnest([1, 2])) AS ts, avg(value) AS predicted_value,
@@ -124,3 +128,32 @@ CYCLE_SUMMARY = f"""
            scored_hours, mape
     FROM ({headline_figures("SELECT * FROM history", _upserted("SELECT * FROM issued"))}) AS figures
 """
+
+FORECASTS_FROM_FILLED_WEEKS = f"""
+    SELECT * FROM ({_issued(filled(STORED_HOURS))})
+    JOIN (
+        SELECT series_id, CAST(168 - count(value) AS INT) AS filled_hours
+        FROM (SELECT * FROM ({STORED_HOURS}) QUALIFY ts > max(ts) OVER (PARTITION BY series_id) - INTERVAL 168 HOUR)
+        GROUP BY series_id
+    ) USING (series_id)
+"""
+
+REPAIRED_BANDS = f"""
+    WITH forecasts AS ({STORED_FORECASTS}),
+    errors AS (
+        SELECT series_id, ts + INTERVAL 1 HOUR AS known_at, value - predicted_value AS error
+        FROM forecasts JOIN ({STORED_HOURS}) USING (series_id, ts)
+    ),
+    offsets AS (
+        SELECT series_id, prediction_date, quantile_cont(error, 0.1) AS low, quantile_cont(error, 0.9) AS high
+        FROM (SELECT DISTINCT series_id, prediction_date FROM forecasts) JOIN errors USING (series_id)
+        WHERE known_at <= prediction_date AND known_at > prediction_date - INTERVAL 168 HOUR
+        GROUP BY ALL HAVING count(error) >= 24
+    )
+    SELECT series_id, ts, predicted_value,
+           CASE WHEN f.q10 <= f.q90 THEN f.q10 ELSE predicted_value + low END AS q10,
+           CASE WHEN f.q10 <= f.q90 THEN f.q90 ELSE predicted_value + high END AS q90,
+           CASE WHEN f.q10 <= f.q90 THEN 'stored' WHEN predicted_value + low IS NULL THEN 'none' ELSE 'estimated' END
+               AS band_source
+    FROM forecasts AS f LEFT JOIN offsets USING (series_id, prediction_date)
+"""

@@ -14,7 +14,7 @@ from wattloom.plans.fetching_sql import entries
 _FETCH = "series_id, request_no"
 
 
-def _added_by_fetches(hours: str) -> str:
+def added_by_fetches(hours: str) -> str:
     return f"""
         SELECT series_id, ts, value, 'RTE' AS source, request_no, fill_method
         FROM ({interpolated(full_grid(hours, _FETCH), "'observed'", _FETCH)})
@@ -32,7 +32,7 @@ def _history_with(offers: str) -> str:
     """
 
 
-_FIRST_VALID_LINES = rf"""
+FIRST_VALID_LINES = rf"""
     SELECT series_id, {utc("try_cast(split_part(line_text, ',', 1) AS TIMESTAMPTZ)")} AS ts,
            try_cast(split_part(line_text, ',', 2) AS DOUBLE) AS value
     FROM hourly_csv_lines
@@ -42,16 +42,16 @@ _FIRST_VALID_LINES = rf"""
     QUALIFY row_number() OVER (PARTITION BY series_id, ts ORDER BY file_no, line_no) = 1
 """
 
-SEEDED_HISTORY = _history_with(_FIRST_VALID_LINES)
+SEEDED_HISTORY = _history_with(FIRST_VALID_LINES)
 
 HOURS_ADDED_BY_POLLS = f"""
     SELECT series_id, ts, value, source
-    FROM ({_added_by_fetches(anchored_hours(entries("poll_payloads"), _FETCH))})
+    FROM ({added_by_fetches(anchored_hours(entries("poll_payloads"), _FETCH))})
 """
 
 HISTORY_AFTER_POLLS = f"{STORED_HOURS} UNION ALL {HOURS_ADDED_BY_POLLS}"
 
-HOURS_ADDED_BY_READINGS = _added_by_fetches(
+HOURS_ADDED_BY_READINGS = added_by_fetches(
     f"SELECT * FROM ({anchored_hours(DATED_READINGS, _FETCH)}) WHERE value IS NOT NULL"
 )
 
@@ -71,3 +71,9 @@ REPAIRS = f"""
     FROM ({STORED_HOURS}) JOIN complete USING (series_id, ts)
     WHERE value IS NULL OR abs(value - new_value) > 0.001
 """
+
+EXPORTED_LINES = f"""
+    SELECT series_id, 1 + row_number() OVER (PARTITION BY series_id ORDER BY ts) AS line_no,
+           strftime(ts, '%Y-%m-%d %H:%M:%S+00:00') AS start_date, value AS avg_value_hourly
+    FROM ({STORED_HOURS})
+"""

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattloom.jobs.history import screen_readings
 from wattloom.operators import quality
 from wattloom.operators.filling import clean_readings
 from wattloom.plans.folder import DataFolder
@@ -36,3 +37,10 @@ def history_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def gap_fill_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether week-ago fill or a straight line repairs gaps of 1, 6 and 24 hours better."""
     return quality.gap_fill_accuracy(DataFolder(spark, data_dir).read(HISTORY))
+
+
+def quarantine_reading_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed reading beside the level of its day, with the value of implausible spikes set aside."""
+    data = DataFolder(spark, data_dir)
+    screened = screen_readings(spark, data.path(READINGS), data.output("screened"), data.reports).rows
+    return screened.select("request_no", "pos", "series_id", "ts", "raw_value", "day_level", "is_spike", "value")

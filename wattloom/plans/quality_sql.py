@@ -84,3 +84,13 @@ GAP_FILL_ACCURACY = f"""
            avg(abs(line - value)) AS linear_mae
     FROM tested GROUP BY series_id, gap_hours
 """
+
+SCREENED_READINGS = f"""
+    SELECT *, coalesce(day_level > 0 AND abs(raw_value) > 5 * day_level, false) AS is_spike,
+           CASE WHEN NOT is_spike THEN raw_value END AS value
+    FROM (
+        SELECT request_no, pos, series_id, ts, value AS raw_value,
+               median(abs(value)) FILTER (ts IS NOT NULL) OVER (PARTITION BY series_id, CAST(ts AS DATE)) AS day_level
+        FROM (SELECT DISTINCT * FROM ({ALL_READINGS}))
+    )
+"""

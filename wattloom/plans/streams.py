@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.operators.health import OUTAGES, POLL_HEALTH
 from wattloom.plans.folder import DataFolder
-from wattloom.schemas import FORECAST_RUNS, HISTORY, POLL_REPLIES, PREDICTIONS, READINGS
+from wattloom.schemas import FORECAST_RUNS, HISTORY, POLL_REPLIES, PREDICTIONS, READINGS, SERIES
 from wattloom.sources.tables import Table, read_dataset
 from wattloom.streaming import forecasts, hours, polls, readings
 from wattloom.streaming.replay import deliver
@@ -33,6 +33,18 @@ def stream_ingest_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.read()
 
 
+def stream_polls_to_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every series' current forecast after a stream of polls has extended the history, and its hours added."""
+    data = _StreamFolder(spark, data_dir)
+    history = data.copy(HISTORY)
+    first_version = history.version
+    for _ in deliver(data.read(POLL_REPLIES), data.inbox, "request_no"):
+        polls.stream_polls_to_forecasts(spark, data.inbox, history.path, data.result, data.reports, data.checkpoint)
+    added = history.changed_rows(first_version, history.version).groupBy(*SERIES).count()
+    current = Table(spark, data.result, hours.CURRENT_FORECASTS).read()
+    return current.join(added, list(SERIES), "left").selectExpr(*current.columns, "zeroifnull(count) AS hours_added")
+
+
 def stream_poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series' newest reading and run of failed polls, to spot feeds that have stalled."""
     data = _StreamFolder(spark, data_dir)

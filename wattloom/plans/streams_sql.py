@@ -6,6 +6,7 @@ from wattloom.plans.dashboard_sql import MAE, MAPE
 from wattloom.plans.features_sql import with_load_features
 from wattloom.plans.fetching_sql import GOOD_REPLY, entries
 from wattloom.plans.forecasts_sql import DISTINCT_RUNS, latest_forecasts
+from wattloom.plans.history_sql import HISTORY_AFTER_POLLS, HOURS_ADDED_BY_POLLS
 
 POLL_HEALTH = f"""
     WITH polls AS (
@@ -38,6 +39,12 @@ LIVE_FEATURES = with_load_features(STORED_HOURS)
 
 CURRENT_FORECASTS = latest_forecasts(STORED_HOURS)
 
+FORECASTS_AFTER_POLLS = f"""
+    SELECT forecasts.*, coalesce(hours, 0) AS hours_added
+    FROM ({latest_forecasts(HISTORY_AFTER_POLLS)}) AS forecasts
+    LEFT JOIN (SELECT series_id, count(*) AS hours FROM ({HOURS_ADDED_BY_POLLS}) GROUP BY ALL) USING (series_id)
+"""
+
 NEWEST_MODEL_FORECASTS = f"""
     SELECT series_id, model_name, ts, predicted_value, q10, q90, horizon, prediction_date, run_no
     FROM ({DISTINCT_RUNS})
