@@ -41,33 +41,35 @@ def bound(features, test_rows) -> float:
     return (test_rows.value - features.value[features.trains].mean()).abs().mean() / 2
 
 
-@pytest.fixture(scope="module")
-def treeless(test_rows) -> float:
-    """The error of the level from which the models start. One whose trees did nothing would score exactly this."""
-    return (test_rows.value - (test_rows.lag_24 + test_rows.lag_168) / 2).abs().mean()
-
-
-def test_the_baseline_predicts_every_test_row(result_of, test_rows, bound, treeless):
+def test_the_baseline_predicts_every_test_row(result_of, test_rows, bound):
     scored = result_of(models.train_baseline_trees)
     assert sorted(scored.value) == sorted(test_rows.value)
-    assert (scored.predicted_value - scored.value).abs().mean() < min(bound, 0.95 * treeless)
+    assert (scored.predicted_value - scored.value).abs().mean() < bound
 
 
 @pytest.mark.parametrize("query", [models.tune_depthwise_trees, models.tune_leafwise_trees])
-def test_only_the_best_trial_is_tested(result_of, bound, treeless, query):
+def test_only_the_best_trial_is_tested(result_of, bound, query):
     trials = result_of(query).sort_values("cv_mae")
     assert trials.is_best.tolist() == trials.test_mae.notna().tolist() == [True, False]
-    assert trials.test_mae.max() < min(bound, 0.95 * treeless)
+    assert trials.test_mae.max() < bound
 
 
-def test_the_comparison_has_an_exact_week_ago_error(result_of, test_rows, bound, treeless):
+def test_the_comparison_has_an_exact_week_ago_error(result_of, test_rows, bound):
     report = result_of(models.model_comparison_report).set_index("model_name")
     assert report.test_rows.tolist() == [len(test_rows)] * 4
     assert report.mae["week_ago"] == pytest.approx((test_rows.value - test_rows.lag_168).abs().mean())
-    assert report.mae.max() < bound and report.mae.drop("week_ago").max() < 0.95 * treeless
+    assert report.mae.max() < bound
     np.testing.assert_allclose(report.gain, report.mae["baseline"] - report.mae)
 
 
+def test_with_enough_training_rows_every_model_beats_the_level_it_starts_from(spark, medium_dir):
+    """A model whose trees did nothing would score exactly the error of that level."""
+    error = "avg(abs(value - (lag_24 + lag_168) / 2))"
+    treeless = run_sql(f"SELECT {error} FROM ({HISTORY_FEATURES}) WHERE ts >= {TEST_START}", medium_dir)[0][0].as_py()
+    report = models.model_comparison_report(spark, medium_dir).where("model_name != 'week_ago'")
+    assert [row.mae < 0.95 * treeless for row in report.collect()] == [True] * 3
+
+
 def test_three_models_score_the_last_thirty_days(result_of, test_rows):
     recent = test_rows[test_rows.groupby("series_id").ts.transform("max") - test_rows.ts <= pd.Timedelta(days=30)]
     assert sorted(result_of(models.score_saved_models_recent).value) == sorted(3 * recent.value.tolist())
