@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wattloom.llm.arrays import SLICE_BYTES, cut_bytes, offsets_of, ranges, slices
+from wattloom.llm.arrays import SLICE_BYTES, cut_bytes, ranges, slices
 from wattloom.llm.frames import staging, text_or_empty, with_totals_before
 from wattloom.llm.tokens import TOKEN, TokenEncoder
 

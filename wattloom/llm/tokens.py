@@ -1,8 +1,10 @@
 """Token ids for batches of texts, with each distinct word sent through the tokenizer only once."""
 
+import codecs
 import json
 import re
-from itertools import batched, chain, pairwise
+from array import array
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +15,12 @@ from wattloom.llm.arrays import cut_bytes, offsets_of, ranges, utf8_bytes
 
 TOKEN = np.dtype("<u4")
 MAX_CACHED_WORDS = 1_000_000
-_WORDS_PER_CALL = 256
+
+# Byte-level pre-tokenisation never splits a run of letters, with or without a space before it.
+_ONE_PIECE = re.compile(r" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f\u0400-\u0481]+")
+# A byte-level vocabulary spells visible bytes as themselves, and the others as the characters from U+0100 on.
+_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SPELLING = "".join(chr(0x100 + _INVISIBLE_BYTES.index(b) if b in _INVISIBLE_BYTES else b) for b in range(256))
 
 _IS_VISIBLE = np.isin(np.arange(256), range(0x21, 0x7F))
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
@@ -33,9 +40,8 @@ class TokenEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_words = _keeps_words_apart(json.loads(definition))
-        self._cache: dict[str, bytes] = {}
+        self._cache = _WordIds(self._tokenizer)
         ids = range(self._tokenizer.get_vocab_size())
-        self._byte_lengths = np.array([len(self._tokenizer.id_to_token(id_) or "") for id_ in ids])
         spelled = [self._tokenizer.decode([id_]) for id_ in ids]
         self._ends_line = np.array([text.endswith(("\n", "。", "！", "？")) for text in spelled])
         self._ends_in_stop = np.array([text.rstrip("\"')”’»").endswith((".", "!", "?", "…")) for text in spelled])
@@ -44,12 +50,14 @@ class TokenEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts, laid end to end, and the offsets of the texts."""
         if not self._by_words:
-            ids = [self._ids(text) for text in texts.to_pylist()]
+            ids = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
             return np.fromiter(chain.from_iterable(ids), TOKEN), offsets_of([len(own) for own in ids])
         data, text_offsets = utf8_bytes(texts)
         edges = _word_edges(data, text_offsets)
         coded = pc.dictionary_encode(cut_bytes(data, edges, pa.string()))
-        known = self._look_up(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
+        if len(self._cache) > MAX_CACHED_WORDS:
+            self._cache.clear()
+        known = list(map(self._cache.__getitem__, coded.dictionary.to_numpy(zero_copy_only=False)))
         counts = np.fromiter(map(len, known), np.int64, len(known)) // TOKEN.itemsize
         codes = coded.indices.to_numpy()
         ids = np.frombuffer(b"".join(known), TOKEN)[ranges(offsets_of(counts)[codes], counts[codes])]
@@ -59,23 +67,20 @@ class TokenEncoder:
         """Whether each token ends a line, or is a full stop or the like before a space."""
         return self._ends_line[ids] | self._ends_in_stop[ids] & np.roll(self._starts_with_space[ids], -1)
 
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        cache = self._cache
-        if len(cache) > MAX_CACHED_WORDS:
-            cache.clear()
-        new = [word for word in words if word not in cache]
-        # Words that start with a single space stay apart when joined, and one call for many is twice as fast.
-        for group in batched((word for word in new if word[0] == " " and word[1:2].isalnum()), _WORDS_PER_CALL):
-            ids = np.array(self._ids("".join(group)), TOKEN)
-            word_offsets = offsets_of([len(word.encode()) for word in group])
-            bounds = np.searchsorted(offsets_of(self._byte_lengths[ids]), word_offsets) * TOKEN.itemsize
-            raw = ids.tobytes()
-            cache.update(zip(group, [raw[start:stop] for start, stop in pairwise(bounds.tolist())]))
-        cache.update({word: np.array(self._ids(word), TOKEN).tobytes() for word in new if word not in cache})
-        return [cache[word] for word in words]
+
+class _WordIds(dict):
+    """The ids of words as raw integers. A plain word goes straight to the model, at a third of the cost."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._encode, self._merge = tokenizer.encode, tokenizer.model.tokenize
+
+    def __missing__(self, word: str) -> bytes:
+        if _ONE_PIECE.fullmatch(word):
+            ids = [token.id for token in self._merge(codecs.charmap_decode(word.encode(), None, _BYTE_SPELLING)[0])]
+        else:
+            ids = self._encode(word, add_special_tokens=False).ids
+        raw = self[word] = array("I", ids).tobytes()
+        return raw
 
 
 def _keeps_words_apart(definition: dict) -> bool:
@@ -101,5 +106,6 @@ def _word_edges(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     is_edge[1:-1] = ((here == ord(" ")) | (here == ord("\n"))) & _IS_VISIBLE[before]
     is_edge[1:-1] |= ((here == ord(".")) | (here == ord(","))) & _IS_LETTER[before]
     is_edge[:-2] |= (before == ord(" ")) & _STARTS_VISIBLE[here]
+    is_edge[2:-1] |= _IS_VISIBLE[data[:-2]] & (data[1:-1] == ord("\n")) & _STARTS_VISIBLE[data[2:]]
     is_edge[text_offsets] = True
     return np.flatnonzero(is_edge)
