@@ -17,6 +17,7 @@ from wattloom.operators.hourly import with_hourly_mean
 from wattloom.plans import accuracy, cleaning, dashboard, quality
 from wattloom.plans.fetching import failed_range_retry_plan
 from wattloom.schemas import HISTORY
+from wattloom.sources import parquet
 
 LAZY_QUERIES = [
     query
@@ -89,14 +90,17 @@ def test_an_hour_that_was_delivered_very_often_is_split(spark, plan_of):
     assert "skew=true" in plan_of(joined)
 
 
-def test_a_cycle_sorts_and_joins_only_the_months_that_it_needs(spark, tmp_path, plan_of):
+@pytest.mark.parametrize("broadcast_limit", [0, parquet.MAX_BROADCAST_ROWS])
+def test_a_cycle_sorts_and_joins_only_the_months_that_it_needs(spark, tmp_path, plan_of, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(parquet, "MAX_BROADCAST_ROWS", broadcast_limit)
     holed = hourly(range(200), "holed") + hourly([1], "holed", first_hour=8_000)
     history = spark.read.parquet(write_file(tmp_path, hourly(range(8_784)) + holed, HISTORY))
-    with latest_months(history, 168) as recent:
-        assert rows_of(recent.groupBy("series_id").count()) == [("a", 744), ("holed", 201)]
-        assert_same_rows(latest_contexts(recent), latest_contexts(history))
-        assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(ts", plan_of(recent, "formatted"))
-        assert "Exchange hashpartitioning" not in plan_of(recent)
-    with months_shared_with(history, frame(spark, [("a", at(1_000))], HISTORY)) as forecast_hours:
-        assert forecast_hours.count() == 29 * 24
-        assert "Exchange hashpartitioning" not in plan_of(forecast_hours)
+    recent = latest_months(history, 168)
+    assert rows_of(recent.groupBy("series_id").count()) == [("a", 744), ("holed", 201)]
+    assert_same_rows(latest_contexts(recent), latest_contexts(history))
+    forecast_hours = months_shared_with(history, frame(spark, [("a", at(1_000))], HISTORY))
+    assert forecast_hours.count() == 29 * 24
+    for narrowed in (recent, forecast_hours):
+        assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(ts", plan_of(narrowed, "formatted"))
+        assert ("Exchange hashpartitioning" in plan_of(narrowed)) == (broadcast_limit == 0)
+    assert latest_months(history.limit(0), 168).isEmpty()

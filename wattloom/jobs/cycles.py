@@ -35,12 +35,9 @@ def first_run(spark: SparkSession, replies_path: str, work_path: str, now: datet
     return history, predictions
 
 
-def publish_headline(spark: SparkSession, history_path: str, predictions_path: str, output_path: str) -> DataFrame:
-    """Write every series' headline figures. Only the months in which a series has forecasts are joined."""
-    history = read_dataset(spark, history_path, HISTORY)
-    predictions = read_dataset(spark, predictions_path, PREDICTIONS)
-    with months_shared_with(history, predictions) as forecast_hours:
-        return write_dataset(views.headline(history, predictions, forecast_hours), output_path, SERIES).rows
+def headline_figures(history: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Every series' headline figures. Only the months in which a series has forecasts are joined."""
+    return views.headline(history, predictions, months_shared_with(history, predictions))
 
 
 def refresh_cycle(
@@ -64,7 +61,10 @@ def refresh_cycle(
     upserted = forecast(
         spark, history_path, predictions_path, report_path, now, forecaster, model_name, max_hours_behind
     )
-    headline = publish_headline(spark, history_path, predictions_path, headline_path)
+    figures = headline_figures(
+        read_dataset(spark, history_path, HISTORY), read_dataset(spark, predictions_path, PREDICTIONS)
+    )
+    headline = write_dataset(figures, headline_path, SERIES)
 
     kinds = ["hours_added", "forecasts_inserted", "forecasts_updated"]
     changes = (
@@ -73,7 +73,7 @@ def refresh_cycle(
         .groupBy(*SERIES)
         .agg(*[F.expr(f"count_if(kind = '{kind}') AS {kind}") for kind in kinds])
     )
-    return headline.join(changes, list(SERIES), "left").fillna(0, kinds)
+    return headline.rows.join(changes, list(SERIES), "left").fillna(0, kinds)
 
 
 def publish_dashboard(
@@ -84,11 +84,10 @@ def publish_dashboard(
     predictions = read_dataset(spark, predictions_path, PREDICTIONS)
     periods = Periods(read_dataset(spark, periods_path, PERIODS))
     panels = {
+        "headline": headline_figures(history, predictions),
         "recent_history": views.recent_history(history),
         "period_mape": views.period_mape(history, predictions, periods),
         "period_traces": views.period_traces(history, predictions, periods),
         "interval_band": views.interval_band(predictions, periods),
     }
-    steps = [partial(write_dataset, rows, f"{output_path}/{name}") for name, rows in panels.items()]
-    steps.append(partial(publish_headline, spark, history_path, predictions_path, f"{output_path}/headline"))
-    concurrently(spark, steps)
+    concurrently(spark, [partial(write_dataset, rows, f"{output_path}/{name}") for name, rows in panels.items()])

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattloom.jobs.cycles import publish_headline
+from wattloom.jobs.cycles import headline_figures
 from wattloom.operators import views
 from wattloom.plans.folder import DataFolder
 from wattloom.schemas import HISTORY, PREDICTIONS
@@ -11,7 +11,7 @@ from wattloom.schemas import HISTORY, PREDICTIONS
 def dashboard_headline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series' stored hours, last update and overall MAPE, with display labels."""
     data = DataFolder(spark, data_dir)
-    return publish_headline(spark, data.path(HISTORY), data.path(PREDICTIONS), data.output("headline"))
+    return headline_figures(data.read(HISTORY), data.read(PREDICTIONS))
 
 
 def dashboard_recent_history(spark: SparkSession, data_dir: str) -> DataFrame:

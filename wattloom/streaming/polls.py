@@ -91,7 +91,7 @@ def stream_polls_to_forecasts(
         changed = history.changed_rows(forecasts.position(HISTORY.name) or 0, mark.position)
         with staged((hours if changed is None else changed).select(*SERIES).distinct()) as due:
             hours = hours.join(due.for_join, list(SERIES), "left_semi") if due.is_small else hours
-            with latest_months(hours, CONTEXT_HOURS) as recent, staged(latest_contexts(recent)) as contexts:
+            with staged(latest_contexts(latest_months(hours, CONTEXT_HOURS))) as contexts:
                 status = contexts.rows.selectExpr(*READINESS_COLUMNS, "ready AS deleted")
                 report = Layout("series_without_forecast", status.drop("deleted").schema, SERIES)
                 Table(spark, f"{report_path}/{report.name}", report).patch(status)
