@@ -63,6 +63,25 @@ def lookup_side(written: Written) -> DataFrame:
     return F.broadcast(written.rows) if written.is_small else written.rows
 
 
+def join_back(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows with an aggregate over their key, in such a way that Spark can split a hot key.
+
+    It does that only between two plain shuffles. A second key keeps the aggregate from reusing its own.
+    """
+    rows, per_key = (side.withColumn("key_hash", F.hash(key)) for side in (rows, per_key))
+    return rows.join(per_key, [key, "key_hash"], how).drop("key_hash")
+
+
+def hash_sample(rows: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` distinct rows, those with the smallest hashes.
+
+    A first cut by hash passes a few times that many, however many tasks there are.
+    """
+    draw = F.xxhash64(*rows.columns)
+    cut = (4 * size / max(rows.count(), 1) - 0.5) * 2.0**64
+    return rows.where(draw <= cut).distinct().orderBy(draw).limit(size)
+
+
 def one_row_per_id(rows: DataFrame, id_column: str, *order: str) -> DataFrame:
     """Leave out rows without an id. Of rows that share one, keep the greatest by the ``order`` columns.
 

@@ -58,7 +58,8 @@ class NeighbourIndex:
         blocks = blocks.agg(F.collect_list(F.struct("vec_id", "embedding")).alias("queries"))
         visits = blocks.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1).cast("long"))))
         visits = visits.repartition(n_shards, "shard").join(self.shards.hint("shuffle_hash"), "shard")
-        found = visits.mapInArrow(partial(_search, k=k, beam=max(beam, k + 1)), "query_id long, vec_id long, score double")
+        search = partial(_search, k=k, beam=max(beam, k + 1))
+        found = visits.mapInArrow(search, "query_id long, vec_id long, score double")
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
         return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
