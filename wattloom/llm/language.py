@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.llm.arrays import owners_of, slices, utf8_bytes
-from wattloom.llm.frames import staging, stored, text_function, text_or_empty
+from wattloom.llm.frames import join_back, staging, stored, text_function, text_or_empty
 from wattloom.llm.html_blocks import IN_FURNITURE, page_blocks
 
 TRIGRAM_BITS = 16
@@ -195,12 +195,11 @@ def _last_labels(count: int) -> Column:
 def _host_votes(salted: DataFrame, n_languages: int) -> DataFrame:
     """For each host and salt that has pages: the votes of the host, of its domain and of its suffix."""
     has_public_second_level = F.col("host").rlike(r"\.(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}$")
-    hosts = _tally(salted, ["host"], "vote", n_languages).withColumns(
-        {"suffix": _last_labels(1), "domain": F.when(has_public_second_level, _last_labels(3)).otherwise(_last_labels(2))}
-    )
+    domain = F.when(has_public_second_level, _last_labels(3)).otherwise(_last_labels(2))
+    hosts = _tally(salted, ["host"], "vote", n_languages).withColumns({"suffix": _last_labels(1), "domain": domain})
     votes = hosts.withColumnRenamed("vote", "host_votes")
     for level in ("suffix", "domain"):
-        votes = votes.join(_tally(hosts, [level], f"{level}_votes", n_languages), level)
+        votes = join_back(votes, _tally(hosts, [level], f"{level}_votes", n_languages), level)
     return salted.select("host", "salt").join(votes, "host")
 
 
