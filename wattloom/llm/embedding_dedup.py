@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wattloom.llm.arrays import offsets_of
 from wattloom.llm.components import connected_components, smallest_reachable
-from wattloom.llm.frames import Stage, lookup_side, staging, stored
+from wattloom.llm.frames import Stage, hash_sample, lookup_side, staging, stored
 from wattloom.llm.quantiser import ROWS_PER_PRODUCT, Quantiser, unit_rows
 from wattloom.llm.vectors import as_lists, as_matrix, identified_vectors
 from wattloom.sources.parquet import Written
@@ -35,9 +35,10 @@ def embedding_components(
 
     The quantiser is fitted on at most ``sample_size`` vectors; all vectors are indexed and all are queries. Equal
     vectors are indexed once. A query probes every list whose border is near, however many those are. With ``reach``
-    1 that provably finds every link. With the default, a link is missed only if over half of the difference of its
-    vectors points straight across a border, which in 64 dimensions is four standard deviations. Crowded lists are
-    cut into chunks of ``chunk_rows``, and a task emits one row per vector, never pairs.
+    1 that provably finds every link. The default does so within dense clusters. Elsewhere it misses a link only if
+    over half of the difference of its vectors points straight across a border, which in 64 dimensions is four
+    standard deviations. Crowded lists are cut into chunks of ``chunk_rows``, and a task emits one row per vector,
+    never pairs.
 
     Vectors that are null, zero, or hold null or non-finite components link with nothing. Shorter vectors are read
     as continued with zeros. Rows without an id are left out, and of rows that share one the greatest vector counts.
@@ -50,7 +51,8 @@ def embedding_components(
         usable = vectors.where("is_usable").withColumns(
             {"high": F.xxhash64(F.lit(1), "embedding"), "low": F.xxhash64(F.lit(2), "embedding")}
         )
-        classes = usable.groupBy("high", "low", "embedding").agg(F.expr("min(vec_id) vec_id"), F.expr("count(*) copies"))
+        classes = usable.groupBy("high", "low", "embedding")
+        classes = classes.agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
         classes = stage(classes, width="max(size(embedding))")
         if classes.count:
             quantiser = _fit(classes, sample_size, subspace_width)
@@ -70,7 +72,7 @@ def embedding_components(
 
 
 def _fit(classes: Written, sample_size: int, subspace_width: int) -> Quantiser:
-    sample = classes.rows.orderBy("high", "low").limit(sample_size).select("embedding").toArrow()[0].combine_chunks()
+    sample = hash_sample(classes.rows.select("embedding"), sample_size).toArrow()[0].combine_chunks()
     n_lists = max(1, min(math.isqrt(classes.count), len(sample) // SAMPLE_ROWS_PER_LIST))
     return Quantiser.fit(unit_rows(as_matrix(sample, classes.figures["width"])), n_lists, subspace_width)
 
@@ -82,7 +84,7 @@ def _links(
     radius = math.sqrt(2 - 2 * threshold)
     classes = classes.select("vec_id", "copies", "embedding")
     layout = f"{classes.schema.toDDL()}, home long, probes array<long>, codes array<tinyint>, error double"
-    index = stage(classes.mapInArrow(partial(_index, quantiser=quantiser, margin=reach * radius / 2), layout)).rows
+    index = stage(classes.mapInArrow(partial(_index, quantiser, radius, reach), layout)).rows
 
     members = index.withColumns({"list": F.col("home"), "is_query": F.lit(False)})
     queries = index.selectExpr("vec_id", "copies", "embedding", "home", "explode(probes) AS list", "true AS is_query")
@@ -106,12 +108,14 @@ def _units(embeddings: pa.Array, quantiser: Quantiser) -> np.ndarray:
     return unit_rows(as_matrix(embeddings, quantiser.centroids.shape[1]))
 
 
-def _index(batches: Iterator[pa.RecordBatch], quantiser: Quantiser, margin: float) -> Iterator[pa.RecordBatch]:
+def _index(
+    quantiser: Quantiser, radius: float, reach: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for start in range(0, len(whole), ROWS_PER_PRODUCT):
             batch = whole[start : start + ROWS_PER_PRODUCT]
             units = _units(batch["embedding"], quantiser)
-            home, probed = quantiser.probes(units, margin)
+            home, probed = quantiser.probes(units, radius, reach)
             codes, errors = quantiser.encode(units, home)
             probes = pa.ListArray.from_arrays(offsets_of(probed.sum(axis=1)), np.nonzero(probed)[1])
             columns = [*batch.columns, home, probes, as_lists(codes.view(np.int8)), errors]

@@ -46,16 +46,18 @@ class Quantiser:
         subspaces = np.array_split(residuals, -(-sample.shape[1] // subspace_width), axis=1)
         return cls(centroids, [_k_means(subspace, CODES_PER_SUBSPACE) for subspace in subspaces])
 
-    def probes(self, vectors: np.ndarray, margin: float) -> tuple[np.ndarray, np.ndarray]:
-        """Each vector's own list, and for every list whether the plane that parts the two is within ``margin``.
+    def probes(self, vectors: np.ndarray, radius: float, reach: float) -> tuple[np.ndarray, np.ndarray]:
+        """Each vector's own list, and for every list whether the plane that parts the two is near.
 
         Two vectors in different lists lie on either side of that plane, so one of them is within half their
-        distance of it. Probing with half the search radius as the margin therefore finds every pair.
+        distance of it. A margin of half the search radius therefore finds every pair. Lists whose centroids are
+        within two radii, as in a dense cluster, get that margin, and the others ``reach`` times it.
         """
         distances = squared_distances(vectors, self.centroids)
         home = distances.argmin(axis=1)
         gaps = np.sqrt(squared_distances(self.centroids[home], self.centroids))
-        return home, distances - distances.min(axis=1, keepdims=True) <= 2 * (gaps + SLACK) * (margin + SLACK)
+        margins = np.where(distances <= (2 * radius) ** 2, 1, reach) * radius / 2
+        return home, distances - distances.min(axis=1, keepdims=True) <= 2 * (gaps + SLACK) * (margins + SLACK)
 
     def encode(self, vectors: np.ndarray, home: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """One byte per subspace for each residual, and how far each vector lies from what its codes stand for."""
