@@ -1,8 +1,8 @@
 """From raw documents to training sequences: drop abuse and near copies, mask personal data, mix and pack.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last give rows
-with the columns of their input. Null and empty texts pass through every stage, long texts are handled whole, and no
-rows give no rows.
+with the columns of their input. A null text counts as empty, which is neither toxic nor a copy and weighs nothing in
+the mix. Long texts are handled whole, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
