@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.llm.arrays import slice_bounds
-from wattloom.llm.frames import text_function, text_or_empty
+from wattloom.llm.frames import hash_sample, text_function, text_or_empty
 from wattloom.llm.pii_examples import Example, made_up_examples
 from wattloom.llm.pii_features import TRIGGER, candidates, triggered_regions
 from wattloom.llm.pii_patterns import KINDS, Span, pattern_spans
@@ -23,6 +23,7 @@ from wattloom.llm.semi_markov import OUTSIDE, SemiMarkovField
 PART_CHARACTERS, PART_MARGIN = 30_000, 2_000
 WORDS_PER_SAMPLE_DOC = 40
 
+SPANS = "array<struct<kind: string, start: long, end: long, by_pattern: boolean>>"
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()}))
 
 
@@ -43,9 +44,10 @@ class PersonalDataFinder:
     @classmethod
     def for_corpus(cls, docs: DataFrame, sample_docs: int = 200, n_examples: int = 4000) -> "PersonalDataFinder":
         """Learn from made-up entities set among words from at most ``sample_docs`` documents, chosen by hash."""
-        sample = docs.select(text_or_empty("text").alias("text")).orderBy(F.xxhash64("text")).limit(sample_docs)
+        sample = hash_sample(docs.select(text_or_empty("text").alias("text")), sample_docs)
         words = F.slice(F.regexp_extract_all("text", F.lit(r"\b\p{L}{1,20}\b"), 0), 1, WORDS_PER_SAMPLE_DOC)
-        return cls.fit(made_up_examples([word for row in sample.select(words).collect() for word in row[0]], n_examples))
+        ordinary = [word for (own,) in sample.select(words).collect() for word in own]
+        return cls.fit(made_up_examples(ordinary, n_examples))
 
     def spans(self, text: str | Column) -> Column:
         """Each whole text's spans, by start and then kind: ``kind``, ``start``, ``end`` and ``by_pattern``.
@@ -61,7 +63,7 @@ class PersonalDataFinder:
                 rows[row] = [(KINDS[span.kind], span.start, span.end, by_pattern) for span, by_pattern in spans]
             return pa.array(rows, _SPANS)
 
-        return text_function(described, "array<struct<kind: string, start: long, end: long, by_pattern: boolean>>")(text)
+        return text_function(described, SPANS)(text)
 
     def masked(self, text: str | Column) -> Column:
         """The text with a mark such as ``[EMAIL]`` for each span; overlapping spans share one. Null stays null."""
