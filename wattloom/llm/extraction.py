@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.llm.arrays import Words, offsets_of, owners_of
-from wattloom.llm.frames import text_function, text_or_empty
+from wattloom.llm.frames import hash_sample, text_function, text_or_empty
 from wattloom.llm.html_blocks import CONTENT_IS_NEARER, IN_FURNITURE, PATH_BITS, Block, Box, page_blocks
 from wattloom.llm.lstm import BidirectionalLstm
 from wattloom.llm.page_layouts import MAIN_MARK, PageWriter
@@ -35,8 +35,9 @@ class MainTextExtractor:
         Blocks of those pages are labelled where their markup says plainly what they are. Their words are also set
         into ``made_up_pages`` pages of other layouts, a third of which have no telling markup at all.
         """
-        sample = pages.select(text_or_empty("html").alias("html")).where(F.octet_length("html") <= MAX_SAMPLE_PAGE_BYTES)
-        real = [page_blocks(row.html) for row in sample.orderBy(F.xxhash64("html")).limit(sample_pages).collect()]
+        sample = pages.select(text_or_empty("html").alias("html"))
+        sample = sample.where(F.octet_length("html") <= MAX_SAMPLE_PAGE_BYTES)
+        real = [page_blocks(row.html) for row in hash_sample(sample, sample_pages).collect()]
         writer = PageWriter([word for blocks in real for block in blocks for word in block.text.split()])
         labelled = [(blocks, _labels_from_markup(blocks)) for blocks in real if blocks]
         labelled += [_labels_from_marks(page_blocks(writer.page())) for _ in range(made_up_pages)]
@@ -79,7 +80,8 @@ def _block_vectors(pages: list[list[Block]]) -> tuple[np.ndarray, np.ndarray]:
     paths = np.frombuffer(b"".join([block.path.to_bytes(PATH_BITS // 8) for block in blocks]), np.uint8)
     words = Words.of(pc.ascii_lower(pa.array([block.text for block in blocks], pa.string())))
     slots = owners_of(words.offsets) * WORD_SLOTS + (words.names() % WORD_SLOTS).astype(np.int64)
-    hashed = np.bincount(slots, minlength=len(blocks) * WORD_SLOTS).reshape(-1, WORD_SLOTS) / (words.counts[:, None] + 4)
+    hashed = np.bincount(slots, minlength=len(blocks) * WORD_SLOTS).reshape(-1, WORD_SLOTS)
+    hashed = hashed / (words.counts[:, None] + 4)
     measures = np.array([row for page in pages if page for row in _measures(page)]).reshape(-1, N_MEASURES)
     vectors = np.hstack([np.unpackbits(paths).reshape(-1, PATH_BITS), hashed, measures], dtype=np.float32)
     return vectors, offsets_of([len(page) for page in pages])
@@ -92,10 +94,10 @@ def _measures(blocks: list[Block]) -> list[tuple]:
     own_prose: Counter[Box] = Counter()
     for block, characters in zip(blocks, prose):
         own_prose[block.box] += characters
-    fullest = max(own_prose, key=own_prose.get)
+    fullest, total = max(own_prose, key=own_prose.get), before[-1] + 1
 
     def share(box: Box) -> float:
-        return (before[-1 if box.end is None else box.end] - before[box.first]) / (before[-1] + 1)
+        return (before[-1 if box.end is None else box.end] - before[box.first]) / total
 
     def holds(box: Box, number: int) -> bool:
         return box.first <= number and (box.end is None or number < box.end)
@@ -104,7 +106,7 @@ def _measures(blocks: list[Block]) -> list[tuple]:
     for number, (text, _, link_characters, box) in enumerate(blocks):
         previous = blocks[max(number - 1, 0)].box
         reads = (math.log1p(len(text)) / 3 - 1, link_characters / (len(text) + 1), text[-1:] in ".!?", "©" in text)
-        weighs = (prose[number] / (before[-1] + 1), own_prose[box] / (before[-1] + 1), share(box), share(box.outer or box))
+        weighs = (prose[number] / total, own_prose[box] / total, share(box), share(box.outer or box))
         stands = (box is fullest, holds(fullest, number), holds(fullest.outer or fullest, number))
         moves = (box is previous, box.outer is previous.outer, math.tanh((box.depth - previous.depth) / 2))
         rows.append((1, *reads, *weighs, *stands, *moves))
