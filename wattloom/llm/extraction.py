@@ -28,7 +28,7 @@ class MainTextExtractor:
 
     @classmethod
     def fit(
-        cls, pages: DataFrame, sample_pages: int = 200, made_up_pages: int = 1000, steps: int = 300, width: int = 24
+        cls, pages: DataFrame, sample_pages: int = 400, made_up_pages: int = 1500, steps: int = 500, width: int = 24
     ) -> "MainTextExtractor":
         """Learn without hand labels, from at most ``sample_pages`` pages of up to 200 kB, chosen by hash.
 
@@ -37,7 +37,12 @@ class MainTextExtractor:
         """
         sample = pages.select(text_or_empty("html").alias("html"))
         sample = sample.where(F.octet_length("html") <= MAX_SAMPLE_PAGE_BYTES)
-        real = [page_blocks(row.html) for row in hash_sample(sample, sample_pages).collect()]
+        sample = [row.html for row in hash_sample(sample, sample_pages).collect()]
+        return cls.fit_to(sample, made_up_pages, steps, width)
+
+    @classmethod
+    def fit_to(cls, sample: Sequence[str], made_up_pages: int, steps: int, width: int) -> "MainTextExtractor":
+        real = list(map(page_blocks, sample))
         writer = PageWriter([word for blocks in real for block in blocks for word in block.text.split()])
         labelled = [(blocks, _labels_from_markup(blocks)) for blocks in real if blocks]
         labelled += [_labels_from_marks(page_blocks(writer.page())) for _ in range(made_up_pages)]

@@ -20,6 +20,8 @@ PARTS = {
     "comment": ("article", "comment|reply"),
     "article": ("article", "article|post|entry-content|story|main"),
 }
+# The boxes of pages that do not name their parts.
+PLAIN_FORMS = ('<div class="{1}">{0}</div>', '<div>{0}</div>|<div class="{1}">{0}</div>', "<td>{0}</td>|<div>{0}</div>")
 
 
 class PageWriter:
@@ -28,10 +30,11 @@ class PageWriter:
     def __init__(self, words: Sequence[str], seed: int = 0):
         self._random = Random(seed)
         self._words = [html.escape(word) for word in words] or [self._letters() for _ in range(500)]
-        self._style = "semantic"
+        self._style, self._plain_forms = "semantic", PLAIN_FORMS[0]
 
     def page(self) -> str:
         self._style = self._pick("semantic|classes|anonymous")
+        self._plain_forms = self._random.choice(PLAIN_FORMS)
         top = self._some(self._header, self._menu, self._notice, self._advert)
         main = self._article() + self._some(self._comments, self._advert, self._form)
         main = f"<main>{main}</main>" if self._style == "semantic" and self._chance(0.4) else self._wrapped(main)
@@ -43,7 +46,9 @@ class PageWriter:
 
     def _article(self) -> str:
         title = f"<h1>{MAIN_MARK}{self._phrase(2, 12)}</h1>" * self._chance(0.85)
-        body = f"<p>{MAIN_MARK}{self._prose(8, 120)}</p>"
+        title = f"<header>{title}</header>" if self._style == "semantic" and self._chance(0.2) else title
+        paragraph = self._pick("p|p|p|p|div")
+        body = f"<{paragraph}>{MAIN_MARK}{self._prose(8, 120)}</{paragraph}>"
         for _ in range(self._random.choice((0, 1, 2, 3, 4, 6, 9, 14))):
             form = self._pick(
                 "<p>{long}</p>|" * 8 + "<p>{short}.</p>|<h2>{short}</h2>|<h3>{short}</h3>|<pre>{short}</pre>"
@@ -52,10 +57,10 @@ class PageWriter:
                 "|<figure><figcaption>{short}</figcaption></figure>|<section><p>{long}</p></section>|{long}<hr>"
             )
             long, short = MAIN_MARK + self._prose(4, 120), MAIN_MARK + self._phrase(1, 7)
-            body += form.format(long=long, short=short, link=self._link())
+            body += form.replace("p>", f"{paragraph}>").format(long=long, short=short, link=self._link())
             if self._chance(0.08):
                 body += self._random.choice((self._advert, self._sidebar, self._form, self._menu))()
-        inner_comments = self._comments() * (self._style != "anonymous" and self._chance(0.1))
+        inner_comments = self._comments() * (self._style != "anonymous" and self._chance(0.25))
         if self._chance(0.15):
             return title + self._part("article", body)
         return self._part("article", title + self._wrapped(body) + inner_comments)
@@ -95,7 +100,8 @@ class PageWriter:
             for _ in range(self._random.randint(1, 4))
         ]
         if self._style != "anonymous" and self._chance(0.4):
-            bodies = [self._pick('{}|<div class="content">{}</div>|<article>{}</article>').format(body) for body in bodies]
+            forms = '{}|<div class="content">{}</div>|<article>{}</article>'
+            bodies = [self._pick(forms).format(body) for body in bodies]
         else:
             bodies = [self._part("comment", body) for body in bodies]
         return self._part("comments", f"<h3>{self._phrase(1, 2)}</h3>" * self._chance(0.7) + "".join(bodies))
@@ -104,8 +110,10 @@ class PageWriter:
         tag, classes = PARTS[part]
         if self._style == "semantic" and tag not in ("div", "section") and part != "comment":
             return f"<{tag}>{inner}</{tag}>"
+        if self._style == "anonymous":
+            return self._pick(self._plain_forms).format(inner, self._letters())
         tag = tag if self._style == "semantic" else "div"
-        return f'<{tag} class="{self._letters() if self._style == "anonymous" else self._pick(classes)}">{inner}</{tag}>'
+        return f'<{tag} class="{self._pick(classes)}">{inner}</{tag}>'
 
     def _wrapped(self, inner: str) -> str:
         return f'<div class="{self._letters()}">{inner}</div>' if self._chance(0.3) else inner
