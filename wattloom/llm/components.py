@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.llm.frames import Stage
+from wattloom.llm.frames import Stage, join_back
 
 
 def smallest_reachable(ids: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -47,12 +47,14 @@ def _lowest_parents(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     grandparents = _lowest_parents(edges).withColumnRenamed("node", "parent")
-    return edges.join(grandparents, "parent", "left").select("node", F.coalesce("lowest", "parent").alias("parent"))
+    raised = join_back(edges, grandparents, "parent", "left")
+    return raised.select("node", F.coalesce("lowest", "parent").alias("parent"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     moved = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
-    return edges.join(_lowest_parents(edges), "node").select(moved.alias("node"), F.col("lowest").alias("parent"))
+    gathered = join_back(edges, _lowest_parents(edges), "node")
+    return gathered.select(moved.alias("node"), F.col("lowest").alias("parent"))
 
 
 def _are_stars(edges: DataFrame) -> bool:

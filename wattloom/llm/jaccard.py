@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wattloom.llm.arrays import offsets_of, slices
 from wattloom.llm.components import connected_components, smallest_reachable
-from wattloom.llm.frames import Stage, lookup_side, one_row_per_id, staging, stored, text_or_empty
+from wattloom.llm.frames import Stage, join_back, lookup_side, one_row_per_id, staging, stored, text_or_empty
 from wattloom.llm.recurrence import compare_occurrences, own_addresses, records_of, repeats
 from wattloom.llm.shingles import FREQUENCY_CELLS, GlobalOrders, ShingleSets
 from wattloom.sources.parquet import Written
@@ -154,7 +154,7 @@ def _shared_prefixes(
         F.count("*").alias("members"),
         F.min_by("doc_id", F.struct("position", "doc_id")).alias("leader"),
     )
-    return stage(shared.join(buckets.where("members > 1"), "name")).rows
+    return stage(join_back(shared, buckets.where("members > 1"), "name")).rows
 
 
 def _cells(index: DataFrame, threshold: Fraction) -> DataFrame:
@@ -166,7 +166,7 @@ def _cells(index: DataFrame, threshold: Fraction) -> DataFrame:
     cells = followed.groupBy("doc_id", "size", "copies").agg(
         F.expr(f"max_by(if({is_close}, leader, doc_id), struct(crowd, matches, leader)) AS cell")
     )
-    return cells.join(cells.groupBy("cell").agg(_load().alias("load")), "cell")
+    return join_back(cells, cells.groupBy("cell").agg(_load().alias("load")), "cell")
 
 
 def _load(condition: str = "true") -> Column:
@@ -233,7 +233,7 @@ def _cores(
 
 def _implied_links(cores: DataFrame) -> DataFrame:
     sizes = cores.groupBy("cell").agg(F.sum("copies").alias("total"))
-    return cores.join(sizes, "cell").selectExpr("doc_id", "cell AS reaches", "total - copies AS partners")
+    return join_back(cores, sizes, "cell").selectExpr("doc_id", "cell AS reaches", "total - copies AS partners")
 
 
 def _seats(cells: DataFrame, visits: DataFrame, cores: DataFrame, chunk_docs: int) -> DataFrame:
@@ -249,7 +249,7 @@ def _seats(cells: DataFrame, visits: DataFrame, cores: DataFrame, chunk_docs: in
     host_part, guest_part = _own_part("host_parts"), _own_part("guest_parts")
     as_host = F.transform(_all_parts("guest_parts"), lambda part: F.when(F.col("hosts"), F.array(host_part, part)))
     as_guest = F.transform(_all_parts("host_parts"), lambda part: F.when(F.col("asks"), F.array(part, guest_part)))
-    seats = present.join(parts.where("n_docs > 1 AND guest_parts > 0"), "cell")
+    seats = join_back(present, parts.where("n_docs > 1 AND guest_parts > 0"), "cell")
     return seats.withColumn("tile", F.explode(F.array_compact(F.array_union(as_host, as_guest)))).select(
         "doc_id",
         "copies",
