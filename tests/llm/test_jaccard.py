@@ -67,6 +67,17 @@ def test_a_pair_exactly_at_the_threshold_is_linked_and_the_first_stays(spark):
     assert rows_of(kept, "doc_id") == [(1,), (3,), (4,)]
 
 
+def test_no_link_is_lost_among_many_small_sets_of_mixed_sizes(spark):
+    random, texts = Random(11), []
+    for _ in range(60):
+        family = [prose(random, random.randrange(10, 50), vocabulary=10**6)]
+        for _ in range(20):
+            family.append(edited(random, random.choice(family), random.randrange(1, 4)))
+        texts += family
+    rows = list(enumerate(map(" ".join, texts)))
+    assert rows_of(jaccard_components(documents(spark, rows), 1, 0.8)) == brute_force(rows, 1, 80)
+
+
 def test_no_documents_give_no_rows(spark):
     assert jaccard_components(documents(spark, [])).isEmpty()
 

@@ -195,8 +195,9 @@ def _visits(index: DataFrame, cells: Written, threshold: Fraction) -> DataFrame:
     )
 
     def matches_enough(host_size: str) -> Column:
-        most_in_common = F.expr(f"matches + ({share} * greatest(size, {host_size}) - 1) DIV {whole}")
-        return _can_link(most_in_common, F.col("size") + F.col(host_size), threshold)
+        # Scaled up rather than rounded, since rounding would break the convexity.
+        most_in_common = F.expr(f"{whole} * matches + {share} * greatest(size, {host_size}) - 1")
+        return _can_link(most_in_common, whole * (F.col("size") + F.col(host_size)), threshold)
 
     allowed = F.col("in_position") & (matches_enough("smallest") | matches_enough("largest"))
     return met.where(allowed).select("doc_id", "size", "copies", "cell")
