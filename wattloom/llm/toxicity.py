@@ -20,7 +20,7 @@ from wattloom.llm.abuse_grammar import (
     compose_grammar,
 )
 from wattloom.llm.arrays import changes, combine, owners_of, slices
-from wattloom.llm.frames import Stage, lookup_side, staging, text_function, text_or_empty
+from wattloom.llm.frames import Stage, hash_sample, lookup_side, staging, text_function, text_or_empty
 from wattloom.llm.learning import Adam, sigmoid
 
 MAX_LEXICON_ENTRIES = 50_000
@@ -68,17 +68,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000)
     ignored, and an id with several labels is toxic if any says so. Other columns are ignored. Without labels the
     result is the seed lexicon with the prior prices.
     """
-    chosen = (
+    labelled = (
         labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
         .join(docs.select("doc_id"), "doc_id", "left_semi")
         .groupBy("doc_id")
         .agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_examples)
     )
     with staging(docs.sparkSession) as stage:
         texts = docs.select("doc_id", text_or_empty("text").alias("text"))
-        examples = stage(texts.join(lookup_side(stage(chosen)), "doc_id").select("text", "toxic").distinct()).rows
+        chosen = stage(hash_sample(labelled, max_examples))
+        examples = stage(texts.join(lookup_side(chosen), "doc_id").select("text", "toxic").distinct()).rows
         lexicon = _learn_lexicon(examples, stage)
         return ToxicityModel(lexicon, *_learn_prices(*_matched_clauses(examples, lexicon)))
 
@@ -146,7 +145,7 @@ def _learn_lexicon(examples: DataFrame, stage: Stage) -> Lexicon:
 
     lexicon = Lexicon({}, {})
     innocent = INNOCENT_STRENGTH * words.figures["share"], INNOCENT_STRENGTH * (1 - words.figures["share"])
-    for (word, is_stem), seen in counts.items():
+    for (word, is_stem), seen in _without_loose_stems(counts).items():
         odds = SEED_ODDS if not is_stem and word in SEED_INSULTS else PRIOR_ODDS
         sureness = sigmoid(math.log(odds) + _log_evidence(*seen, *INSULT_SHARE) - _log_evidence(*seen, *innocent))
         if sureness > 0.1:
@@ -154,6 +153,17 @@ def _learn_lexicon(examples: DataFrame, stage: Stage) -> Lexicon:
     return lexicon
 
 
+def _without_loose_stems(counts: dict[tuple[str, bool], tuple[int, int]]) -> dict[tuple[str, bool], tuple[int, int]]:
+    """Drop a stem if one word or longer stem has nearly all its toxic uses; it could only add innocent words."""
+    loose = {
+        stem
+        for (word, is_stem), (toxic, _) in counts.items()
+        for stem in [(word[:length], True) for length in STEM_LENGTHS]
+        if stem != (word, is_stem) and stem in counts and toxic >= 0.9 * counts[stem][0]
+    }
+    return {entry: seen for entry, seen in counts.items() if entry not in loose}
+
+
 def _log_evidence(toxic: int, clean: int, a: float, b: float) -> float:
     """The log-probability of these uses if their toxic share follows Beta(a, b)."""
 
