@@ -10,6 +10,7 @@ from tests.llm.corpora import smallest_in_component, with_clashing_columns
 from wattloom.llm.embedding_dedup import embedding_components
 from wattloom.llm.neighbours import NeighbourIndex
 from wattloom.llm.quantiser import Quantiser, unit_rows
+from wattloom.llm.small_world import NO_NODE, SmallWorld
 
 UNUSABLE = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
 
@@ -67,6 +68,25 @@ def test_recall_is_over_nine_tenths_and_scores_are_exact(spark):
     assert hits / len(found) > 0.95
 
 
+@pytest.mark.parametrize("count", [1, 2, 5, 700])
+def test_every_node_links_to_distinct_other_nodes_of_its_layer(count):
+    graph = SmallWorld.build(np.random.default_rng(count).normal(size=(count, 8)), degree=4, n_candidates=16)
+    assert [len(links) for links in graph.layers] == graph.layer_sizes.tolist()
+    for links in graph.layers:
+        for node, slots in enumerate(links):
+            linked = slots[slots != NO_NODE].tolist()
+            assert len(set(linked) & (set(range(len(links))) - {node})) == len(linked) >= (len(links) > 1)
+
+
+def test_walks_cross_between_far_clusters_to_the_neighbours_of_unseen_queries():
+    random = np.random.default_rng(0)
+    points = 50 * random.normal(size=(40, 16))[random.integers(40, size=2_200)] + random.normal(size=(2_200, 16))
+    queries, vectors = points[:200], points[200:]
+    found, _ = SmallWorld.build(vectors, degree=16, n_candidates=64).search(queries, beam=32)
+    nearest = np.linalg.norm(vectors - queries[:, None], axis=2).argsort(axis=1)
+    assert (found[:, :10] == nearest[:, :10]).mean() > 0.95
+
+
 def test_ties_go_to_the_smaller_id_and_odd_vectors_take_no_part(spark):
     rows = [*enumerate(UNUSABLE), *[(no, [1.0, 0.0]) for no in range(10, 50)], (7, [4.0, 4.0]), (8, [2.0]), (8, [2.0])]
     table = embeddings(spark, [*rows, (None, [1.0, 0.0])])

@@ -4,15 +4,15 @@ Nodes are numbered in order of insertion, which is random, and each layer holds
 So a layer is fully described by its size, and its links are one array with a fixed number of slots per node.
 """
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
 
 import numpy as np
 
 from wattloom.llm.arrays import offsets_of, ranges
-from wattloom.llm.vectors import squared_distances
 
 NO_NODE = -1
-_NODES_PER_STEP = 256
+_NODES_PER_STEP, _GROWTH_PER_STEP = 256, 0.125
 
 
 @dataclass(frozen=True)
@@ -25,25 +25,44 @@ class SmallWorld:
 
     @classmethod
     def build(cls, vectors: np.ndarray, degree: int, n_candidates: int) -> "SmallWorld":
+        """Insert the nodes in steps. Those of one step cannot find each other, so a step adds only a small share."""
         sizes = [len(vectors)]
         while sizes[-1] > degree:
             sizes.append(-(-sizes[-1] // degree))
         centred = vectors - vectors.mean(axis=0)
         centred = (centred / (np.abs(centred).max() or 1)).astype(np.float32)
-        layers = [_link_layer(centred[:size], degree, n_candidates) for size in sizes]
-        return cls(vectors, np.array(sizes, np.int32), np.concatenate(layers).astype(np.int32).reshape(-1))
+        graph = cls(centred, np.array(sizes, np.int32), np.full(sum(sizes) * 2 * degree, NO_NODE, np.int32))
+        inserted = 1
+        while inserted < len(vectors):
+            count = min(math.ceil(inserted * _GROWTH_PER_STEP), _NODES_PER_STEP, len(vectors) - inserted)
+            graph._insert(inserted + np.arange(count), n_candidates)
+            inserted += count
+        return replace(graph, vectors=vectors)
+
+    @property
+    def layers(self) -> list[np.ndarray]:
+        """Views of ``neighbours`` from the ground up, each with one row per node of its layer."""
+        return np.split(self.neighbours.reshape(self.layer_sizes.sum(), -1), offsets_of(self.layer_sizes)[1:-1])
 
     def search(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``beam`` nearest nodes found for each query, nearest first, and their squared distances.
 
         The upper layers are walked greedily from node 0, and the ground layer with the whole beam.
         """
-        layers = np.split(self.neighbours.reshape(self.layer_sizes.sum(), -1), offsets_of(self.layer_sizes)[1:-1])
         nodes = np.zeros((len(queries), 1), np.int64)
-        for height in reversed(range(len(layers))):
-            nodes, distances = self._walk(layers[height], queries, nodes[:, 0], 1 if height else beam)
+        for height, links in reversed(list(enumerate(self.layers))):
+            nodes, distances = self._walk(links, queries, nodes[:, 0], 1 if height else beam)
         return nodes, distances
 
+    def _insert(self, nodes: np.ndarray, n_candidates: int) -> None:
+        """Search for the new nodes from the top down, and link each to what it finds in the layers that hold it."""
+        found = np.zeros((len(nodes), 1), np.int64)
+        for links in reversed(self.layers):
+            is_held = nodes < len(links)
+            found, _ = self._walk(links, self.vectors[nodes], found[:, 0], n_candidates if is_held.any() else 1)
+            if is_held.any():
+                _link(self.vectors, links, nodes[is_held], found[is_held])
+
     def _walk(
         self, links: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int
     ) -> tuple[np.ndarray, np.ndarray]:
@@ -70,32 +89,23 @@ class SmallWorld:
         return nodes, distances
 
 
-def _link_layer(vectors: np.ndarray, degree: int, n_candidates: int) -> np.ndarray:
-    """Link each node to a diverse few of the nodes inserted before it, add the links back, and prune to the slots.
-
-    A shard is small enough for a matrix product to find the candidates of many insertions sooner than walks would.
-    """
-    nodes = np.arange(len(vectors))
-    steps = np.split(nodes, range(_NODES_PER_STEP, len(nodes), _NODES_PER_STEP))
-    chosen = np.vstack([_diverse(vectors, step, _earlier(vectors, step, n_candidates), degree) for step in steps])
-    source, slot = np.nonzero(chosen != NO_NODE)
-    source, target = np.append(source, chosen[source, slot]), np.append(chosen[source, slot], source)
-    order = np.lexsort([np.square(vectors[source] - vectors[target]).sum(axis=1), source])
-    source, target = source[order], target[order]
-    rank = ranges(np.zeros_like(nodes), np.bincount(source, minlength=len(nodes)))
-    offered = np.full((len(nodes), max(n_candidates, 2 * degree)), NO_NODE)
-    fits = rank < offered.shape[1]
-    offered[source[fits], rank[fits]] = target[fits]
-    return np.vstack([_diverse(vectors, step, offered[step], 2 * degree) for step in steps])
-
-
-def _earlier(vectors: np.ndarray, nodes: np.ndarray, count: int) -> np.ndarray:
-    """The nearest of the nodes inserted before each of these, nearest first."""
-    distances = squared_distances(vectors[nodes], vectors[: nodes[-1] + 1])
-    distances[:, nodes[0] :][nodes[:, None] <= nodes] = np.inf
-    nearest = np.argpartition(distances, min(count, distances.shape[1]) - 1, axis=1)[:, :count]
-    nearest = np.take_along_axis(nearest, np.take_along_axis(distances, nearest, axis=1).argsort(axis=1), axis=1)
-    return np.where(nearest < nodes[:, None], nearest, NO_NODE)
+def _link(vectors: np.ndarray, links: np.ndarray, nodes: np.ndarray, candidates: np.ndarray) -> None:
+    """Fill half of each new node's slots from its candidates, link those back, and prune the ones that overflow."""
+    n_slots = links.shape[1]
+    chosen = links[nodes, : n_slots // 2] = _diverse(vectors, nodes, candidates, n_slots // 2)
+    row, slot = np.nonzero(chosen != NO_NODE)
+    hosts, host, arrivals = np.unique(chosen[row, slot], return_inverse=True, return_counts=True)
+    used = (links[hosts] != NO_NODE).sum(axis=1)
+    offered = np.pad(links[hosts], ((0, 0), (0, arrivals.max())), constant_values=NO_NODE)
+    by_host = np.argsort(host, kind="stable")
+    offered[host[by_host], ranges(used, arrivals)] = nodes[row[by_host]]
+    links[hosts] = offered[:, :n_slots]
+
+    wanted = used + arrivals
+    for count in np.unique(wanted[wanted > n_slots]):
+        full, own = hosts[wanted == count], offered[wanted == count, :count]
+        nearest = np.square(vectors[own] - vectors[full, None]).sum(axis=2).argsort(axis=1, kind="stable")
+        links[full] = _diverse(vectors, full, np.take_along_axis(own, nearest, axis=1), n_slots)
 
 
 def _diverse(vectors: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, count: int) -> np.ndarray:
