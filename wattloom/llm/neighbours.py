@@ -16,7 +16,7 @@ from wattloom.llm.small_world import NO_NODE, SmallWorld
 from wattloom.llm.vectors import as_matrix, identified_vectors
 
 SHARD = (
-    "shard long, ids array<long>, id_offsets array<long>, vectors array<double>,"
+    "shard int, ids array<long>, id_offsets array<long>, vectors array<double>,"
     " layer_sizes array<int>, neighbours array<int>"
 )
 
@@ -56,8 +56,9 @@ class NeighbourIndex:
         n_shards = self.shards.agg(F.zeroifnull(F.max("shard")) + 1).first()[0]
         blocks = _dealt(queries, "block", block_rows).groupBy("block")
         blocks = blocks.agg(F.collect_list(F.struct("vec_id", "embedding")).alias("queries"))
-        visits = blocks.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1).cast("long"))))
-        visits = visits.repartition(n_shards, "shard").join(self.shards.hint("shuffle_hash"), "shard")
+        visits = blocks.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
+        visits, shards = (side.repartitionById(n_shards, "shard") for side in (visits, self.shards))
+        visits = visits.join(shards.hint("shuffle_hash"), "shard")
         search = partial(_search, k=k, beam=max(beam, k + 1))
         found = visits.mapInArrow(search, "query_id long, vec_id long, score double")
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
@@ -68,7 +69,7 @@ def _dealt(embeddings: DataFrame, name: str, rows_each: int) -> DataFrame:
     """The usable vectors in groups of about ``rows_each``, with one partition per group."""
     vectors = identified_vectors(embeddings).where("is_usable").drop("is_usable")
     n_groups = max(1, -(-vectors.count() // rows_each))
-    return vectors.withColumn(name, F.pmod(F.xxhash64("vec_id"), n_groups)).repartition(n_groups, name)
+    return vectors.withColumn(name, F.pmod(F.xxhash64("vec_id"), n_groups).cast("int")).repartitionById(n_groups, name)
 
 
 def _build(shard: pa.Table, degree: int, n_candidates: int) -> pa.Table:
