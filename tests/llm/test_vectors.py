@@ -87,6 +87,14 @@ def test_walks_cross_between_far_clusters_to_the_neighbours_of_unseen_queries():
     assert (found[:, :10] == nearest[:, :10]).mean() > 0.95
 
 
+def test_one_huge_vector_does_not_blur_the_links_of_the_others():
+    points = np.random.default_rng(1).normal(size=(2_100, 16))
+    queries, vectors = points[:100], np.vstack([points[100:], np.full(16, 3e38)])
+    found, _ = SmallWorld.build(vectors, degree=16, n_candidates=64).search(queries, beam=64)
+    nearest = np.linalg.norm(vectors - queries[:, None], axis=2).argsort(axis=1)
+    assert (found[:, :10] == nearest[:, :10]).mean() > 0.95
+
+
 def test_ties_go_to_the_smaller_id_and_odd_vectors_take_no_part(spark):
     rows = [*enumerate(UNUSABLE), *[(no, [1.0, 0.0]) for no in range(10, 50)], (7, [4.0, 4.0]), (8, [2.0]), (8, [2.0])]
     table = embeddings(spark, [*rows, (None, [1.0, 0.0])])

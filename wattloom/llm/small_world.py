@@ -13,6 +13,8 @@ from wattloom.llm.arrays import offsets_of, ranges
 
 NO_NODE = -1
 _NODES_PER_STEP, _GROWTH_PER_STEP = 256, 0.125
+# Sums of the squares of such components still fit single precision.
+_LARGEST_COMPONENT = 1e15
 
 
 @dataclass(frozen=True)
@@ -29,9 +31,8 @@ class SmallWorld:
         sizes = [len(vectors)]
         while sizes[-1] > degree:
             sizes.append(-(-sizes[-1] // degree))
-        centred = vectors - vectors.mean(axis=0)
-        centred = (centred / (np.abs(centred).max() or 1)).astype(np.float32)
-        graph = cls(centred, np.array(sizes, np.int32), np.full(sum(sizes) * 2 * degree, NO_NODE, np.int32))
+        slots = np.full(sum(sizes) * 2 * degree, NO_NODE, np.int32)
+        graph = cls(_single_precision(vectors), np.array(sizes, np.int32), slots)
         inserted = 1
         while inserted < len(vectors):
             count = min(math.ceil(inserted * _GROWTH_PER_STEP), _NODES_PER_STEP, len(vectors) - inserted)
@@ -89,6 +90,13 @@ class SmallWorld:
         return nodes, distances
 
 
+def _single_precision(vectors: np.ndarray) -> np.ndarray:
+    """Centred and scaled by medians, so that a few huge vectors take no precision from the others."""
+    centred = vectors - np.median(vectors, axis=0)
+    scale = np.median(np.abs(centred).max(axis=1)) or 1
+    return np.clip(centred / scale, -_LARGEST_COMPONENT, _LARGEST_COMPONENT).astype(np.float32)
+
+
 def _link(vectors: np.ndarray, links: np.ndarray, nodes: np.ndarray, candidates: np.ndarray) -> None:
     """Fill half of each new node's slots from its candidates, link those back, and prune the ones that overflow."""
     n_slots = links.shape[1]
