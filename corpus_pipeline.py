@@ -5,16 +5,22 @@ with the columns of their input. A null text counts as empty, which is neither t
 the mix. Long texts are handled whole, and no rows give no rows.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.llm.frames import read_table, staging, stored
 from wattloom.llm.jaccard import drop_near_duplicates
 from wattloom.llm.mixing import mix_sources
-from wattloom.llm.packing import pack_documents
+from wattloom.llm.packing import pack_documents, padded_sequences
 from wattloom.llm.pii import PersonalDataFinder, mask_personal_data
 from wattloom.llm.queries import MIX, TOXICITY_THRESHOLD, tokenizer_path, toxicity_model
 from wattloom.llm.toxicity import drop_toxic
+from wattloom.session import build_session
+from wattloom.sources.parquet import write_parquet
+from wattloom.sources.versions import Versions
 
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +68,43 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, step in cleaning:
             docs = stage(step(spark, docs, sf_dir)).rows
         return stored(finish(spark, docs, sf_dir)).rows
+
+
+def pad(spark: SparkSession, pieces: DataFrame, sf_dir: str) -> DataFrame:
+    """Join the packed pieces into the rows that a trainer reads."""
+    return padded_sequences(pieces)
+
+
+def prepare(spark: SparkSession, data_dir: str, output_path: str) -> list[tuple[str, int, str]]:
+    """Run the stages and pad the sequences, keeping each result below ``output_path``.
+
+    Gives the name, the number of rows and the Parquet folder of each result. A result is published only once it is
+    whole, and a stopped job goes on after the last one. So changed documents need a new ``output_path``.
+    """
+    docs, results = read_table(spark, data_dir, "documents"), []
+    for name, step in [*STAGES, ("sequences", pad)]:
+        versions = Versions(spark, f"{output_path}/{name}")
+        if not versions.latest_number():
+            folder = versions.new_folder()
+            written = write_parquet(step(spark, docs, data_dir), versions.resolve(folder))
+            versions.publish({"data_dir": data_dir, "folder": folder, "rows": written.count})
+        result = versions.latest()
+        if result["data_dir"] != data_dir:
+            raise ValueError(f"{output_path} holds results for {result['data_dir']}")
+        path = versions.resolve(result["folder"])
+        docs = spark.read.parquet(path)
+        results.append((name, result["rows"], path))
+    return results
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data-dir", required=True, help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output-path", required=True, help="where the results go; give it again to resume")
+    options = parser.parse_args(arguments)
+    for name, rows, folder in prepare(build_session(), options.data_dir, options.output_path):
+        print(f"{name}: {rows} rows in {folder}")
+
+
+if __name__ == "__main__":
+    main()
