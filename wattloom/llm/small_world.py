@@ -12,6 +12,7 @@ import numpy as np
 from wattloom.llm.arrays import offsets_of, ranges
 
 NO_NODE = -1
+_VACANT = np.iinfo(np.int64).max
 _NODES_PER_STEP, _GROWTH_PER_STEP = 256, 0.125
 # Sums of the squares of such components still fit single precision.
 _LARGEST_COMPONENT = 1e15
@@ -52,42 +53,53 @@ class SmallWorld:
         """
         nodes = np.zeros((len(queries), 1), np.int64)
         for height, links in reversed(list(enumerate(self.layers))):
-            nodes, distances = self._walk(links, queries, nodes[:, 0], 1 if height else beam)
-        return nodes, distances
+            nodes = self._walk(links, queries, nodes[:, 0], 1 if height else beam)
+        distances = np.column_stack([self._distances(queries, np.arange(len(queries)), slot) for slot in nodes.T])
+        return nodes, np.where(nodes == NO_NODE, np.inf, distances)
 
     def _insert(self, nodes: np.ndarray, n_candidates: int) -> None:
         """Search for the new nodes from the top down, and link each to what it finds in the layers that hold it."""
         found = np.zeros((len(nodes), 1), np.int64)
         for links in reversed(self.layers):
             is_held = nodes < len(links)
-            found, _ = self._walk(links, self.vectors[nodes], found[:, 0], n_candidates if is_held.any() else 1)
+            found = self._walk(links, self.vectors[nodes], found[:, 0], n_candidates if is_held.any() else 1)
             if is_held.any():
                 _link(self.vectors, links, nodes[is_held], found[is_held])
 
-    def _walk(
-        self, links: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Best-first search for all queries in step: expand the nearest open node until the beam has none."""
-        nodes = np.full((len(queries), beam), NO_NODE)
-        distances = np.full(nodes.shape, np.inf)
-        nodes[:, 0], distances[:, 0] = entries, np.square(self.vectors[entries] - queries).sum(axis=1)
-        is_open = nodes != NO_NODE
+    def _walk(self, links: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int) -> np.ndarray:
+        """Best-first search for all queries in step: expand the nearest open node until the beam has none.
+
+        A place in a beam is one integer: the leading bits of the distance, the node, and a last bit that says whether
+        it has been expanded. Plain sorting then keeps the beam in order.
+        """
+        low_bits = (2 << len(links).bit_length()) - 1
+
+        def places(query: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+            return self._distances(queries, query, nodes).view(np.int64) & ~low_bits | nodes << 1
+
+        everyone = np.arange(len(queries))
+        beams = np.full((len(queries), beam), _VACANT)
+        beams[:, 0] = places(everyone, entries)
+        # Every row ends in a spare column, on which the look-ups of empty slots land.
         seen = np.zeros((len(queries), len(links) + 1), bool)
-        seen[:, NO_NODE] = seen[np.arange(len(queries)), entries] = True
-        while len(active := np.flatnonzero(is_open.any(axis=1))):
-            slot = is_open[active].argmax(axis=1)
-            is_open[active, slot] = False
-            reached = links[nodes[active, slot]]
-            is_new = ~seen[active[:, None], reached]
-            seen[active[:, None], reached] = True
-            differences = self.vectors[reached[is_new]] - np.repeat(queries[active], is_new.sum(axis=1), axis=0)
-            away = np.full(reached.shape, np.inf)
-            away[is_new] = np.einsum("ij,ij->i", differences, differences)
-
-            best = np.argsort(np.hstack([distances[active], away]), axis=1, kind="stable")[:, :beam]
-            for kept, added in ((distances, away), (nodes, np.where(is_new, reached, NO_NODE)), (is_open, is_new)):
-                kept[active] = np.take_along_axis(np.hstack([kept[active], added]), best, axis=1)
-        return nodes, distances
+        seen[:, NO_NODE] = seen[everyone, entries] = True
+        while len(active := np.flatnonzero((is_open := beams & 1 == 0).any(axis=1))):
+            slot = is_open.argmax(axis=1)[active]
+            beams[active, slot] |= 1
+            reached = links[(beams[active, slot] & low_bits) >> 1]
+            new = np.flatnonzero(~seen.take(active[:, None] * seen.shape[1] + reached))
+            query, nodes = active[new // reached.shape[1]], reached.take(new)
+            seen[query, nodes] = True
+            added = np.full(reached.shape, _VACANT)
+            added.put(new, places(query, nodes))
+            beams[active] = np.sort(np.hstack([beams[active], added]))[:, :beam]
+        return np.where(beams == _VACANT, NO_NODE, (beams & low_bits) >> 1)
+
+    def _distances(self, queries: np.ndarray, query: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """The squared distance of each node from the query with the number beside it."""
+        differences = self.vectors.take(nodes, axis=0)
+        differences -= queries.take(query, axis=0)
+        return np.einsum("...i,...i", differences, differences).astype(np.float64)
 
 
 def _single_precision(vectors: np.ndarray) -> np.ndarray:
