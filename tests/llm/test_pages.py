@@ -35,8 +35,10 @@ def extractor(spark) -> MainTextExtractor:
         ('<div title="a > b">1 < 2</div>rest<p hidden>x</p><p style="display: none">y', ["1 < 2", "rest"]),
         ("</div></p><![odd]><ul><li>a<li>b</ul><p>cut <a hre", ["a", "b", "cut"]),
         (f"&#{'9' * 5_000};", ["�"]),
+        ('<script src=/js/>"<script>"</script>a<script src="x"/>b<svg/>c', ["abc"]),
+        ("a<svg><svg></svg><svg/><text>x</text></svg>b<template><template></template>y", ["ab"]),
     ],
-    ids=["inline", "never shown", "attributes", "broken", "overlong reference"],
+    ids=["inline", "never shown", "attributes", "broken", "overlong reference", "last slash", "nested"],
 )
 def test_visible_text_is_cut_into_blocks(html, blocks):
     assert [block.text for block in page_blocks(html)] == blocks
@@ -66,8 +68,9 @@ def test_the_gradients_of_the_network_are_those_of_finite_differences():
         f'<div class="nav">{LINKS}</div><div class="post">{STORY}<div class="ad">Buy boots now.</div></div>'
         f'<div class="comments"><div class="comment"><p>{ENGLISH}</div></div><div class="footer">Imprint</div>',
         f"<div>{LINKS}</div><div>{STORY}</div><div><h3>More</h3>{LINKS}</div><div>&copy; The Daily</div>",
+        f'<nav>{LINKS}</nav><article>{STORY}<section id="comments"><article><p>{GERMAN}</article></section></article>',
     ],
-    ids=["semantic", "classes", "anonymous"],
+    ids=["semantic", "classes", "anonymous", "comments within"],
 )
 def test_the_article_is_found_in_layouts_written_by_hand(extractor, html):
     assert extractor.extract([f"<html><body>{html}"]) == [STORY_TEXT]

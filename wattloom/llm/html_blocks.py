@@ -15,6 +15,7 @@ PARAGRAPHS = (
 ).split()
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 NEVER_SHOWN = "script style title textarea noscript template iframe svg".split()
+NEVER_SHOWN_BUT_NESTING = {"svg", "template"}
 CLOSED_BY_THEIR_LIKE = {"li", "dt", "dd", "td", "th", "tr", "option", "a"}
 
 # Elements, and words of class, id and role attributes, that mark furniture or the main content.
@@ -25,18 +26,19 @@ FURNITURE_WORDS = set(
     " newsletter notice pagination popup promo related replies reply share side sidebar signup social sponsor"
     " sponsored subscribe toolbar topbar widget".split()
 )
+COMMENT_WORDS = {"comment", "comments", "disqus", "replies", "reply"}
 CONTENT_TAGS = {"main", "article"}
 CONTENT_WORDS = {"main", "article", "content", "entry", "post", "story"}
 
 # A path is a set of bits: these marks, one bit per element above, and hashed words of their attributes.
-IN_FURNITURE, IN_CONTENT, CONTENT_IS_NEARER, IN_LINK, HIDDEN = (1 << bit for bit in range(5))
+IN_FURNITURE, IN_CONTENT, CONTENT_IS_NEARER, IN_COMMENTS, IN_LINK, HIDDEN = (1 << bit for bit in range(6))
 PATH_BITS, _FIRST_WORD_BIT = 128, 64
-_TAG_BITS = {tag: 1 << bit for bit, tag in enumerate([*BOXES, *PARAGRAPHS], start=5)}
+_TAG_BITS = {tag: 1 << bit for bit, tag in enumerate([*BOXES, *PARAGRAPHS], start=6)}
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?""", re.S
 )
-_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*+>?|\Z", re.I) for tag in NEVER_SHOWN}
+_OWN_TAGS = {tag: re.compile(rf"<(/?){tag}(?![^\s/>])([^<>]*+)>?", re.I) for tag in NEVER_SHOWN}
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _OVERLONG_REFERENCE = re.compile(r"&#0*+([0-9]{0,8})(?<=[0-9])[0-9]*")
 
@@ -71,15 +73,34 @@ def page_blocks(page: str) -> list[Block]:
         tag = tag.lower()
         if closes:
             reader.close(tag)
-        elif tag not in _ENDS:
+        elif tag not in _OWN_TAGS:
             reader.open(tag, attributes)
-        elif not attributes.endswith("/"):
-            position = _ENDS[tag].search(page, position).end()
+        elif not _closes_itself(attributes):
+            position = _end_of_element(page, position, tag)
     reader.text(page[position:])
     reader.end_block()
     return reader.blocks
 
 
+def _closes_itself(attributes: str) -> bool:
+    """A last slash closes the element, unless it ends an unquoted value."""
+    return attributes.endswith("/") and all(match.end() < len(attributes) for match in _ATTRIBUTE.finditer(attributes))
+
+
+def _end_of_element(page: str, position: int, tag: str) -> int:
+    """Where an open element that is never shown ends; at the latest with the page."""
+    depth = 1
+    for match in _OWN_TAGS[tag].finditer(page, position):
+        closes, attributes = match.groups()
+        if closes:
+            depth -= 1
+        elif tag in NEVER_SHOWN_BUT_NESTING and not _closes_itself(attributes):
+            depth += 1
+        if not depth:
+            return match.end()
+    return len(page)
+
+
 class _Reader:
     def __init__(self) -> None:
         self.blocks: list[Block] = []
@@ -140,7 +161,9 @@ def _path_within(path: int, tag: str, attributes: str) -> int:
         for word in words:
             path |= 1 << (_FIRST_WORD_BIT + crc32(word.encode()) % (PATH_BITS - _FIRST_WORD_BIT))
     if tag in FURNITURE_TAGS or tag not in CONTENT_TAGS and words & FURNITURE_WORDS or "comment" in words:
-        path = path & ~CONTENT_IS_NEARER | IN_FURNITURE
+        path = path & ~CONTENT_IS_NEARER | IN_FURNITURE | (IN_COMMENTS if words & COMMENT_WORDS else 0)
     elif tag in CONTENT_TAGS or words & CONTENT_WORDS:
-        path |= IN_CONTENT | CONTENT_IS_NEARER
+        # The comments below a text are often marked up as articles of their own.
+        is_comment = path & IN_COMMENTS and path & IN_CONTENT
+        path |= IN_CONTENT | (0 if is_comment else CONTENT_IS_NEARER)
     return path | _TAG_BITS.get(tag, 0) | (IN_LINK if tag == "a" else 0)
