@@ -7,18 +7,17 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.llm.arrays import slice_bounds
 from wattloom.llm.frames import hash_sample, text_function, text_or_empty
 from wattloom.llm.pii_examples import Example, made_up_examples
-from wattloom.llm.pii_features import TRIGGER, candidates, triggered_regions
+from wattloom.llm.pii_features import candidates
 from wattloom.llm.pii_patterns import KINDS, Span, pattern_spans
 from wattloom.llm.semi_markov import OUTSIDE, SemiMarkovField
 
-# Dense numbers give several candidates per character, so this much text is labelled at a time. A longer region is
+# Dense numbers give several candidates per character, so this much text is labelled at a time. A longer text is
 # labelled in parts, each of which sees well beyond its own ends.
 PART_CHARACTERS, PART_MARGIN = 30_000, 2_000
 WORDS_PER_SAMPLE_DOC = 40
@@ -82,17 +81,17 @@ class PersonalDataFinder:
         return F.coalesce(text_function(changed, "string")(text), text)
 
     def label(self, texts: Sequence[str]) -> list[list[Span]]:
-        """The field's own best labelling of each text."""
+        """The field's own best labelling of each whole text."""
         parts = [
-            (row, max(first, own - PART_MARGIN), own, min(end, own + PART_CHARACTERS + PART_MARGIN))
+            (row, max(0, own - PART_MARGIN), own, min(len(text), own + PART_CHARACTERS + PART_MARGIN))
             for row, text in enumerate(texts)
-            for first, end in triggered_regions(text)
-            for own in range(first, end, PART_CHARACTERS)
+            for own in range(0, len(text), PART_CHARACTERS)
         ]
         entities = [[] for _ in texts]
         sizes = pa.array([end - first for _, first, _, end in parts], pa.int64())
         for start, stop in slice_bounds(sizes, PART_CHARACTERS):
-            segments, starts, ends = candidates([texts[row][first:end] for row, first, _, end in parts[start:stop]])
+            regions = [texts[row][first:end] for row, first, _, end in parts[start:stop]]
+            segments, starts, ends = candidates(regions, self.field)
             for segment, kind in self.field.decode(segments):
                 row, first, own, _ = parts[start + segments.sequence[segment]]
                 if own <= first + starts[segment] < own + PART_CHARACTERS:
@@ -100,10 +99,9 @@ class PersonalDataFinder:
         return entities
 
     def _find(self, texts: pa.Array) -> Iterator[tuple[int, str, list[tuple[Span, bool]]]]:
-        """The texts that hold a trigger, which all others lack for any span: row, text and sorted spans."""
-        rows = pc.indices_nonzero(pc.match_substring_regex(texts, TRIGGER))
-        triggered = texts.take(rows).to_pylist()
-        for row, text, entities in zip(rows.to_pylist(), triggered, self.label(triggered)):
+        """For every text: its row, itself and its sorted spans."""
+        wholes = texts.to_pylist()
+        for row, (text, entities) in enumerate(zip(wholes, self.label(wholes))):
             known = pattern_spans(text)
             starts, reach = [span.start for span in known], [0, *accumulate((span.end for span in known), max)]
             added = [span for span in entities if reach[bisect_left(starts, span.end)] <= span.start]

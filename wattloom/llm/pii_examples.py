@@ -42,7 +42,7 @@ LOOK_ALIKES = (
     "|id #############|commit {hex}|sha256: {hex}|{word}={count}|{word} = \"{word}#\"|{word}#|{WORD}-{WORD} #.#"
     "|{WORD}##|{Word} {Word}|the {Word} {Word}|in {Word} {Word}|{WORD} {Word} {Word} {Word}|{count} {Word} {Word}"
     "|{Word} {Word}, {Word} #.#|a dot {word}|at the dot|@{word}|https://{host}.{tld}/{word}/####|key: {word}|room ###"
-    "|{serial}|{serial}|{serial}|{serial}|{serial}|{serial}"
+    "|{serial}|{serial}|{serial}|{serial}|{serial}|{serial}|{run}|{run}|{run}|{run}|{run}|{run}"
 )
 COMMON_WORDS = "the of and to in is at on for with by was a from this that it as".split()
 
@@ -76,6 +76,7 @@ class _Writer:
             "upper": lambda: self._drawn(string.ascii_uppercase + string.digits, 15, 15) + self._fill("#"),
             "card": lambda: self._sixteen_digits(luhn_error=0),
             "serial": lambda: self._sixteen_digits(luhn_error=random.randint(1, 9)),
+            "run": self._run,
         }
 
     def line(self) -> Example:
@@ -100,6 +101,13 @@ class _Writer:
         words = (self._word() + self._fill(" | | | | | | |, |. ") for _ in range(self._random.choice((0, 1, 2, 3, 5))))
         return "".join(word.capitalize() if self._random.random() < 0.15 else word for word in words)
 
+    def _run(self) -> str:
+        """Words in one case with the same signs between them, as in headings, menus, lists and shouting."""
+        case = self._random.choice((str.lower, str.upper, str.title))
+        signs = self._random.choice("!!??.,;:|/*-'") * self._random.randint(0, 3)
+        between = self._fill("|| ") + signs + " "
+        return between.join(case(self._word()) for _ in range(self._random.randint(3, 8)))
+
     def _word(self) -> str:
         return self._random.choice(COMMON_WORDS if self._random.random() < 0.2 else self._words)
 

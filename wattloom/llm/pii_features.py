@@ -1,19 +1,19 @@
 """Candidate spans of personal data, and the features of each span as a whole."""
 
 import re
-from collections.abc import Iterator, Sequence
-from itertools import pairwise
+import unicodedata
+from collections.abc import Sequence
 from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 
-from wattloom.llm.arrays import combine, offsets_of, ranges
+from wattloom.llm.arrays import cut_bytes, offsets_of, ranges, scramble
 from wattloom.llm.pii_patterns import LUHN_DOUBLED
-from wattloom.llm.semi_markov import FEATURE_SLOTS, Segments
+from wattloom.llm.semi_markov import FEATURE_SLOTS, Segments, SemiMarkovField
 
 MAX_ENTITY_TOKENS = 16
-CONTEXT_CHARACTERS = 64
 
 # Words that say something about their neighbours, by class.
 CUES = {
@@ -24,33 +24,16 @@ CUES = {
     "dot": "dot",
     "domain": "com org net edu gov io",
 }
-# Every entity holds one of these: a digit or an at sign, a spelled-out dot, capitalised words in a row, or the word
-# after a title or a credential's name. Python and Arrow read this pattern alike.
-TRIGGER = (
-    r"[0-9@]+|\b(?:dot|DOT)\b|\b(?:Mrs?|Ms|Dr|Prof|Sra)\. [A-Z]|\b[A-Z][a-z]+(?: [A-Z][a-z]+)+"
-    r"""|(?i:passw(?:or)?d|pwd|passphrase|token|secret|key)["']? ?[=:] ?["']?[A-Za-z]"""
-)
-
-_TRIGGER = re.compile(TRIGGER, re.ASCII)
-_TOKEN = re.compile(r"\w+|[^\w\s]|\n")
-_WORD_REST = re.compile(r"\w*")
+# A token that starts with an issuer's mark has the shape of a key, even if it happens to hold letters only.
+KEY_MARKS = ("AKIA",)
+
+_WORD_CHARACTER = re.compile(r"[\w\u0300-\u036f]")
+_SIGN = re.compile(r"\S|\n")
 _CUE_CLASS = {word: name for name, words in CUES.items() for word in words.split()}
 _LUHN_DOUBLED = np.array(LUHN_DOUBLED)
-
-
-def triggered_regions(text: str) -> Iterator[tuple[int, int]]:
-    """The stretches around triggers, widened to whole words and merged. The rest of a text can hold no entity."""
-    start = end = 0
-    for match in _TRIGGER.finditer(text):
-        if match.start() - CONTEXT_CHARACTERS > end:
-            if end:
-                yield start, end
-            start = match.start() - CONTEXT_CHARACTERS
-            start -= _WORD_REST.match(text[end:start][::-1]).end()
-        if match.end() + CONTEXT_CHARACTERS > end:
-            end = _WORD_REST.match(text, match.end() + CONTEXT_CHARACTERS).end()
-    if end:
-        yield start, end
+_MOST_DIGITS = 21
+_BASE = 0x9E3779B97F4A7C15
+_SLOT_SHIFT = 64 - (FEATURE_SLOTS - 1).bit_length()
 
 
 class _Traits(NamedTuple):
@@ -73,7 +56,7 @@ def _traits(token: str) -> _Traits:
     if is_number:
         outline, shape = "9", f"9:{min(len(token), 20)}"
         word = f"{shape}:{token[0] == '0'}"
-    elif token.isalpha():
+    elif token.isalpha() and not token.startswith(KEY_MARKS):
         outline, shape = "x", "Xx" if token.istitle() else f"X:{size}" if token.isupper() else "x"
     elif is_word:
         outline, shape, word = "x9", f"x9:{size}:{token.isupper()}:{not word.strip('0123456789abcdef')}", word[:4]
@@ -94,6 +77,39 @@ def _traits(token: str) -> _Traits:
     )
 
 
+def _tokens(text: str) -> tuple[np.ndarray, np.ndarray, _Traits]:
+    """Starts, ends and traits of the tokens: runs of word characters and accents, single signs and line breaks."""
+    points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    classes = np.zeros(points.max() + 1, np.uint8)
+    for point in np.flatnonzero(np.bincount(points)).tolist():
+        classes[point] = 2 if _WORD_CHARACTER.match(chr(point)) else bool(_SIGN.match(chr(point)))
+    classes = classes.take(points)
+    in_token, is_cut = classes > 0, np.concatenate([[True], classes[:-1] + classes[1:] < 4, [True]])
+    starts, ends = np.flatnonzero(in_token & is_cut[:-1]), np.flatnonzero(in_token & is_cut[1:]) + 1
+
+    coded = cut_bytes(points[in_token], 4 * offsets_of(ends - starts), pa.binary()).dictionary_encode()
+    codes, examples = coded.indices.to_numpy(), np.zeros(len(coded.dictionary), np.int64)
+    examples[codes] = np.arange(len(codes))
+    vocabulary = [text[start:end] for start, end in zip(starts[examples].tolist(), ends[examples].tolist())]
+    return starts, ends, _Traits(*_trait_columns(vocabulary).take(codes, axis=1))
+
+
+def _trait_columns(tokens: list[str]) -> np.ndarray:
+    """Ordinary words in one case differ in no trait but the word, so a single letter stands in for the others."""
+    words = [token.lower() for token in tokens]
+    stand_ins = [
+        ("x" if token == word else "X" if token.istitle() else token)
+        if token.isalpha() and word not in _CUE_CLASS
+        else token
+        for token, word in zip(tokens, words)
+    ]
+    numbers = {token: number for number, token in enumerate(dict.fromkeys(["x", "X", *stand_ins]))}
+    rows = np.fromiter(map(numbers.get, stand_ins), np.int64, len(tokens))
+    columns = np.array([_traits(unicodedata.normalize("NFC", token)) for token in numbers], np.int64).T.take(rows, 1)
+    columns[0] = np.where(rows < 2, np.fromiter(map(crc32, map(str.encode, words)), np.int64, len(words)), columns[0])
+    return columns
+
+
 class Candidates(NamedTuple):
     """The segments of some regions, with their places in the regions in code points."""
 
@@ -102,76 +118,145 @@ class Candidates(NamedTuple):
     ends: np.ndarray
 
 
-def candidates(regions: Sequence[str]) -> Candidates:
-    """Every run of up to ``MAX_ENTITY_TOKENS`` tokens in one line that holds a trigger and has no sign at its end."""
+def candidates(regions: Sequence[str], field: SemiMarkovField | None = None) -> Candidates:
+    """Every run of up to ``MAX_ENTITY_TOKENS`` tokens in one line that has no sign at its end.
+
+    With a ``field``, all of them are weighed, and those are returned that its weights do not prove worse than outside
+    tokens. Its best labelling stays the same.
+    """
     text = "\n\n" + "".join(f"{region}\n\n" for region in regions)
     region_starts = 2 + offsets_of([len(region) + 2 for region in regions])
-    token_starts, token_ends = np.array([match.span() for match in _TOKEN.finditer(text)]).T
-    tokens = _TOKEN.findall(text)
-    numbers = {token: number for number, token in enumerate(dict.fromkeys(tokens))}
-    traits = _Traits(*np.array([_traits(token) for token in numbers], np.int64)[[numbers[token] for token in tokens]].T)
-
-    is_trigger = np.zeros(len(tokens), bool)
-    is_trigger[np.searchsorted(token_ends, np.array([match.end() for match in _TRIGGER.finditer(text)], int))] = True
-    triggers, breaks = offsets_of(is_trigger), np.flatnonzero(traits.is_break)
-    opening = np.flatnonzero(traits.may_open)
-    room = np.minimum(breaks[np.searchsorted(breaks, opening)] - opening, MAX_ENTITY_TOKENS)
-    first, last = np.repeat(opening, room), ranges(opening, room)
-    valid = (triggers[last + 1] > triggers[first]) & (traits.is_plain[last] > 0)
-    first, last = first[valid], last[valid]
+    token_starts, token_ends, traits = _tokens(text)
+
+    breaks, opening = np.flatnonzero(traits.is_break), np.flatnonzero(traits.may_open)
+    limit = np.minimum(breaks[np.searchsorted(breaks, opening)], opening + MAX_ENTITY_TOKENS)
+    plain_before = offsets_of(traits.is_plain)
+    room = plain_before[limit] - plain_before[opening]
+    first, last = np.repeat(opening, room), np.flatnonzero(traits.is_plain)[ranges(plain_before[opening], room)]
 
     is_spaced = np.append(True, token_starts[1:] > token_ends[:-1]) | (np.roll(traits.is_break, 1) > 0)
-    number_digits = "".join(token for token, digits in zip(tokens, traits.digits.tolist()) if digits)
-    features = _features(traits, is_spaced | (traits.is_break > 0), number_digits, first, last)
+    number_digits = "".join(text[token_starts[token] : token_ends[token]] for token in np.flatnonzero(traits.digits))
+    features = _Features(traits, is_spaced | traits.is_break, number_digits)
+    if field is not None:
+        may_win = field.may_win(features.ceilings(field, first, last))
+        first, last = first[may_win], last[may_win]
     region = np.searchsorted(region_starts, token_starts[first], side="right") - 1
     origin = region_starts[region]
-    segments = Segments(region, first - np.searchsorted(token_starts, origin), last - first + 1, features)
+    start = first - np.searchsorted(token_starts, origin)
+    segments = Segments(region, start, last - first + 1, features.slots(first, last))
     return Candidates(segments, token_starts[first] - origin, token_ends[last] - origin)
 
 
-def _features(traits: _Traits, is_spaced: np.ndarray, digits: str, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    def total(values: np.ndarray, skip: int = 0) -> np.ndarray:
-        sums = offsets_of(values)
-        return sums[last + 1] - sums[first + skip]
-
-    def spelled(symbols: np.ndarray) -> np.ndarray:
-        """One name for the span's whole sequence of symbols and spaces."""
-        name = symbols[first].astype(np.uint64)
-        for step in range(1, MAX_ENTITY_TOKENS):
-            longer = np.flatnonzero(first + step <= last)
-            token = first[longer] + step
-            name[longer] = combine(name[longer], (symbols[token] + is_spaced[token]).astype(np.uint64))
-        return name
-
-    word, shape, outline = traits.word, traits.shape, traits.outline
-    n_digits, n_words = np.minimum(total(traits.digits), 21), np.minimum(total(traits.is_word), 4)
-    plain_gaps = np.minimum(total(traits.is_plain & np.roll(traits.is_plain, 1), skip=1), 4)
-    whole_shape, whole_outline = spelled(shape), spelled(outline)
-    word_before = np.maximum.accumulate(np.arange(len(word)) * (traits.is_word | traits.is_break))[first - 1]
-    templates = [
-        (),
-        (whole_shape,),
-        (whole_outline, total(traits.is_octet)),
-        (whole_outline, word[first]),
-        (whole_outline, outline[word_before]),
-        (last - first, total(is_spaced, skip=1)),
+class _Features:
+    """The features of spans in four groups: of the first token, of the last, of the counts and of the spelling.
+
+    Many spans share each of the first three, so those are weighed once for all of them.
+    """
+
+    def __init__(self, traits: _Traits, is_spaced: np.ndarray, digits: str):
+        word, shape, outline = traits.word, traits.shape, traits.outline
+        word_before = np.roll(np.maximum.accumulate(np.arange(len(word)) * (traits.is_word | traits.is_break)), 1)
+        self._word, self._previous, self._outline_before = word, np.roll(word, 1), outline[word_before]
+        self._digits, self._digit_offsets = digits, offsets_of(traits.digits)
+        self._opening = _slots(
+            "opening",
+            (np.zeros_like(word),),
+            (np.roll(shape, 1), np.roll(is_spaced, 1), is_spaced, outline),
+            *[(column,) for column in (word, shape, word[word_before], shape[word_before])],
+            (np.roll(word, 2), self._previous),
+        )
+        self._closing = _slots(
+            "closing",
+            (np.roll(shape, -1), np.roll(is_spaced, -1), np.roll(is_spaced, -2), outline),
+            *[(column,) for column in (word, shape, np.roll(word, -1))],
+        )
+
+        # Each count has six bits of one integer, and the digits the rest, so that one running sum serves them all.
+        gaps = is_spaced << 6 | (traits.is_plain & np.roll(traits.is_plain, 1)) << 12
+        own = (1, traits.is_word, traits.is_at, traits.is_dot, np.minimum(traits.digits, _MOST_DIGITS))
+        own = sum(count << 6 * place for place, count in enumerate(own, 3))
+        self._counts = _RunningSum(own + gaps, not_at_start=gaps)
+        self._octets = _RunningSum(traits.is_octet)
+
+        # A sequence of symbols and spaces is named by a polynomial, divided by the power at which it starts.
+        powers, self._inverse_powers = (
+            np.cumprod(np.full(len(word), base, np.uint64)) for base in (_BASE, pow(_BASE, -1, 1 << 64))
+        )
+        self._spellings = [
+            _RunningSum(scramble((2 * symbols + is_spaced).view(np.uint64)) * powers) for symbols in (shape, outline)
+        ]
+
+    def slots(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        edges = [slots[first] for slots in self._opening] + [slots[last] for slots in self._closing]
+        wholes = _counted(self._tallies(first, last)) + self._spelled(first, last)
+        return np.column_stack(edges + wholes).astype(np.uint16)
+
+    def ceilings(self, field: SemiMarkovField, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """A score that no kind exceeds, for each span."""
+        tallies = pa.array(self._tallies(first, last)).dictionary_encode()
+        total = field.ceilings(_counted(tallies.dictionary.to_numpy())).take(tallies.indices.to_numpy())
+        total += field.ceilings(self._opening)[first] + field.ceilings(self._closing)[last]
+        for slots in self._spelled(first, last):
+            total += field.top_weights[slots]
+        return total
+
+    def _tallies(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """Each span's packed counts. The lowest bit tells whether its digits fail the Luhn check."""
+        tallies = self._counts.over(first, last)
+        rows = np.flatnonzero(tallies >= 1 << 42)
+        tallies[rows] += ~_passes_luhn(self._digits, self._digit_offsets, first[rows], last[rows])
+        return tallies
+
+    def _spelled(self, first: np.ndarray, last: np.ndarray) -> list[np.ndarray]:
+        inverse = self._inverse_powers[first]
+        whole_shape, whole_outline = (spelling.over(first, last) * inverse for spelling in self._spellings)
+        return _slots(
+            "spelled",
+            (whole_shape,),
+            (whole_outline, self._octets.over(first, last)),
+            (whole_outline, self._word[first]),
+            (whole_outline, self._outline_before[first]),
+            (whole_shape, self._previous[first]),
+        )
+
+
+class _RunningSum:
+    """Sums over spans, of which the first token's share ``not_at_start`` is no part."""
+
+    def __init__(self, values: np.ndarray, not_at_start: np.ndarray | int = 0):
+        self._after = np.cumsum(values)
+        self._before = self._after - values + not_at_start
+
+    def over(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        return self._after[last] - self._before[first]
+
+
+def _counted(tallies: np.ndarray) -> list[np.ndarray]:
+    fails_luhn, spaces, plain_gaps, length, n_words, ats, dots = (tallies >> shift & 63 for shift in range(0, 42, 6))
+    n_digits = np.minimum(tallies >> 42, _MOST_DIGITS)
+    n_words, plain_gaps = np.minimum(n_words, 4), np.minimum(plain_gaps, 4)
+    return _slots(
+        "counted",
+        (length, spaces),
         (n_digits, n_words),
-        (n_digits >= 13, n_words, _passes_luhn(digits, offsets_of(traits.digits), first, last)),
-        (np.minimum(total(traits.is_at), 2), np.minimum(total(traits.is_dot), 1), plain_gaps),
+        ((n_digits >= 13).astype(np.int64), n_words, fails_luhn),
+        (np.minimum(ats, 2), np.minimum(dots, 1), plain_gaps),
         (n_words, plain_gaps),
-        (shape[first - 1], is_spaced[first - 1], is_spaced[first], outline[first]),
-        (shape[last + 1], is_spaced[last + 1], is_spaced[last + 2], outline[last]),
-        *[(column[token],) for column in (word, shape) for token in (first, last, word_before)],
-        (word[last + 1],),
-        *pairwise([word[first - 2], word[first - 1], whole_shape]),
-    ]
+    )
+
+
+def _slots(group: str, *templates: tuple[np.ndarray, ...]) -> list[np.ndarray]:
+    """For each template, the slots that its columns of 64-bit integers hash to."""
     slots = []
-    for number, parts in enumerate(templates):
-        name = np.full(len(first), number, np.uint64)
-        for part in parts:
-            name = combine(name, part.astype(np.uint64))
-        slots.append((name % FEATURE_SLOTS).astype(np.uint16))
-    return np.column_stack(slots)
+    for number, (head, *rest) in enumerate(templates):
+        name = head.view(np.uint64) ^ crc32(f"{group} {number}".encode()) << 32
+        name *= _BASE
+        for part in rest:
+            name ^= part.view(np.uint64)
+            name *= _BASE
+        name >>= _SLOT_SHIFT
+        slots.append(name.view(np.int64))
+    return slots
 
 
 def _passes_luhn(digits: str, token_offsets: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:

@@ -6,7 +6,9 @@ another. Outside tokens score 0.
 """
 
 from bisect import bisect_left
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import batched
 from typing import NamedTuple
 
@@ -17,6 +19,8 @@ from wattloom.llm.learning import Adam
 
 FEATURE_SLOTS = 1 << 16
 OUTSIDE = -1
+# Covers the rounding of single-precision sums that are taken in another order.
+SLACK = 1e-3
 
 
 class Segments(NamedTuple):
@@ -57,6 +61,22 @@ class SemiMarkovField:
     def scores(self, segments: Segments) -> np.ndarray:
         return sum(self.weights.take(slots, axis=0) for slots in segments.features.T)
 
+    @cached_property
+    def top_weights(self) -> np.ndarray:
+        """Each slot's highest weight for any kind."""
+        return self.weights.max(axis=1)
+
+    def ceilings(self, features: Sequence[np.ndarray]) -> np.ndarray:
+        """The most that some features, each a column of slots, together add to the score of any kind."""
+        return sum(self.weights.take(slots, axis=0) for slots in features).T.copy().max(axis=0)
+
+    def may_win(self, ceilings: np.ndarray) -> np.ndarray:
+        """Whether segments that score at most this much could beat outside tokens."""
+        return ceilings > -float(self._best_joins().max()) - SLACK
+
+    def _best_joins(self) -> np.ndarray:
+        return self.transitions.max(axis=0, initial=0) + self.transitions.max(axis=1, initial=0)
+
     def expectations(self, segments: Segments) -> tuple[np.ndarray, np.ndarray]:
         """By the forward-backward algorithm: each segment's probability per kind, and the expected transitions."""
         n_tokens, longest = (segments.start + segments.length).max(), segments.length.max()
@@ -104,8 +124,7 @@ class SemiMarkovField:
         the few others enter the search.
         """
         scores = self.scores(segments)
-        best_joins = self.transitions.max(axis=0, initial=0) + self.transitions.max(axis=1, initial=0)
-        rows, kinds = np.nonzero(scores + best_joins > 0)
+        rows, kinds = np.nonzero(scores + self._best_joins() > 0)
         starts = (segments.sequence[rows] << 32) + segments.start[rows]
         entities = zip((starts + segments.length[rows]).tolist(), starts.tolist(), rows.tolist(), kinds.tolist())
 
