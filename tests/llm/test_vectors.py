@@ -10,6 +10,7 @@ from tests.llm.corpora import smallest_in_component, with_clashing_columns
 from wattloom.llm.embedding_dedup import embedding_components
 from wattloom.llm.neighbours import NeighbourIndex
 from wattloom.llm.quantiser import Quantiser, unit_rows
+from wattloom.llm.queries import embedding_duplicates
 from wattloom.llm.small_world import NO_NODE, SmallWorld
 
 UNUSABLE = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
@@ -39,6 +40,20 @@ def test_links_and_components_are_those_of_all_pairs(spark, width, reach):
     assert rows_of(found) == [(one, len(links[one]), smallest[one], smallest[one] == one) for one in links]
 
 
+def test_the_query_links_pairs_that_lie_well_to_either_side_of_a_border(spark, tmp_path):
+    random = np.random.default_rng(0)
+    ones, steps = unit_rows(random.normal(size=(600, 6))), random.normal(size=(600, 6))
+    steps = unit_rows(steps - ones * (ones * steps).sum(axis=1, keepdims=True))
+    vectors = np.vstack([ones, 0.951 * ones + math.sqrt(1 - 0.951**2) * steps])
+    links = {one: set(np.flatnonzero(row).tolist()) - {one} for one, row in enumerate(vectors @ vectors.T >= 0.95)}
+    smallest = smallest_in_component(links)
+    table = frame(spark, enumerate(vectors.tolist()), "vec_id long, embedding array<double>")
+    table.write.parquet(str(tmp_path / "embeddings.parquet"))
+    found = rows_of(embedding_duplicates(spark, str(tmp_path)))
+    assert sum(row[1] for row in found) == sum(map(len, links.values()))
+    assert found == [(one, len(links[one]), smallest[one], smallest[one] == one) for one in links]
+
+
 def test_the_codes_rule_out_most_vectors_but_no_neighbour():
     units = unit_rows(clustered(64, 3_000))
     quantiser = Quantiser.fit(units[:1_000], n_lists=1, subspace_width=8)

@@ -23,7 +23,7 @@ LINKS = "vec_id long, reaches long, partners long"
 def embedding_components(
     embeddings: DataFrame,
     threshold: float = 0.95,
-    reach: float = 0.5,
+    reach: float = 1.0,
     sample_size: int = 32_768,
     subspace_width: int = 8,
     chunk_rows: int = 2048,
@@ -35,10 +35,9 @@ def embedding_components(
 
     The quantiser is fitted on at most ``sample_size`` vectors; all vectors are indexed and all are queries. Equal
     vectors are indexed once. A query probes every list whose border is near, however many those are. With ``reach``
-    1 that provably finds every link. The default does so within dense clusters. Elsewhere it misses a link only if
-    over half of the difference of its vectors points straight across a border, which in 64 dimensions is four
-    standard deviations. Crowded lists are cut into chunks of ``chunk_rows``, and a task emits one row per vector,
-    never pairs.
+    1, the default, that provably finds every link. A smaller one probes fewer lists and can miss links outside dense
+    clusters, the more so the fewer dimensions the vectors span. Crowded lists are cut into chunks of ``chunk_rows``,
+    and a task emits one row per vector, never pairs.
 
     Vectors that are null, zero, or hold null or non-finite components link with nothing. Shorter vectors are read
     as continued with zeros. Rows without an id are left out, and of rows that share one the greatest vector counts.
