@@ -8,7 +8,7 @@ import pytest
 
 from tests.building import at, frame, hourly, in_time_order, rows_of, write_file
 from wattloom.schemas import HISTORY, PREDICTIONS
-from wattloom.sources import files, parquet
+from wattloom.sources import files, parquet, tables
 from wattloom.sources.tables import MAX_FOLDERS_PER_PART, Mark, Table, read_dataset
 from wattloom.sources.versions import Versions
 
@@ -143,3 +143,14 @@ def test_staged_rows_lie_in_the_shared_folder_and_only_they_are_removed(spark):
         staged_file = written.rows.inputFiles()[0]
         assert files.absolute(spark, staged_file).startswith(files.absolute(spark, files.shared_root(spark)))
     assert files.exists(spark, neighbour) and not files.exists(spark, staged_file)
+
+
+def test_a_large_patch_moves_only_the_rows_near_its_changes(spark, history, monkeypatch):
+    history.append(frame(spark, hourly(range(10)) + hourly(range(10), "b"), HISTORY))
+    moved = []
+    monkeypatch.setattr(parquet, "MAX_BROADCAST_ROWS", 1)
+    monkeypatch.setattr(tables, "gathered_by_month", lambda rows: moved.append(rows.count()) or rows)
+    history.patch(frame(spark, [("a", at(3), 30, False), ("a", at(5), None, True)], CHANGES))
+    assert moved == [2]
+    assert in_time_order(history.read().where("series_id = 'a'"), "value") == [0, 1, 2, 30, 4, 6, 7, 8, 9]
+    assert in_time_order(history.read().where("series_id = 'b'"), "value") == list(range(10))

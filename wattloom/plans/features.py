@@ -45,9 +45,13 @@ def refresh_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs.features_from_history(spark, history.path, features_path)
     added = ingest_polls(spark, data.path(POLL_REPLIES), history.path, data.reports).added
     jobs.refresh_features(spark, history.path, features_path)
-    first_added = added.rows.groupBy(*SERIES).agg(F.min("ts").alias("first_added"))
+    firsts = write_parquet(added.rows.groupBy(*SERIES).agg(F.min("ts").alias("first_added")), data.output("firsts"))
     refreshed = read_dataset(spark, features_path, FEATURES)
-    return join_per_series(refreshed, first_added).where("ts >= first_added").drop("first_added")
+    if firsts.is_small:
+        placed = refreshed.join(firsts.for_join, list(SERIES))
+    else:
+        placed = join_per_series(refreshed, firsts.rows)
+    return placed.where("ts >= first_added").drop("first_added")
 
 
 def split_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
