@@ -1,21 +1,31 @@
 """Screening readings for spikes, which would otherwise reach the hourly means, the next week's fill and forecasts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.functions.clock import utc_date
+from wattloom.operators import spreading
 from wattloom.schemas import SERIES
 
 SPIKE_FACTOR = 5
 
+_DAY = [*SERIES, "day_no"]
 
-def screened_readings(readings: DataFrame, factor: float = SPIKE_FACTOR) -> DataFrame:
-    """Every delivered reading once, with ``raw_value``, ``day_level``, ``is_spike``, and no ``value`` if it is one.
 
-    The level is the median size of the series' readings on that UTC date. A spike is more than ``factor`` times
-    that size, in either direction; a day whose level is 0 has none. Medians are taken from counts of equal values
-    and joined back, so that Spark can split a day that was delivered very often.
-    """
+def _with_day(readings: DataFrame) -> DataFrame:
+    """Add ``day_no``. Undated readings belong to no day, so they are spread under numbers that are no day's."""
+    no_day = F.pmod(F.hash("request_no", "pos"), 1 << 20) + (1 << 30)
+    return readings.withColumn("day_no", F.coalesce(F.unix_date(utc_date("ts")), no_day))
+
+
+def _levelled_in_place(readings: DataFrame, count: int) -> DataFrame:
+    """One shuffle by day serves to drop the repeats, to take the median and to set it beside the readings."""
+    level = F.median(F.expr("if(ts IS NULL OR series_id IS NULL, NULL, abs(value))")).over(Window.partitionBy(*_DAY))
+    return spreading.spread(_with_day(readings), count, *_DAY).distinct().withColumn("day_level", level)
+
+
+def _levelled_by_join(readings: DataFrame) -> DataFrame:
+    """Medians are taken from counts of equal values and joined back, so that Spark can split a day."""
     delivered = readings.distinct()
     levels = (
         delivered.where("ts IS NOT NULL")
@@ -23,11 +33,27 @@ def screened_readings(readings: DataFrame, factor: float = SPIKE_FACTOR) -> Data
         .agg(F.median(F.abs("value")).alias("day_level"))
         .select(*SERIES, F.unix_date("day").alias("day_no"), "day_level")
     )
-    # Undated readings match nothing, so they are spread under numbers that are no day's.
-    day_no = F.coalesce(F.unix_date(utc_date("ts")), F.pmod(F.hash("request_no", "pos"), 1 << 20) + (1 << 30))
+    return _with_day(delivered).join(levels.hint("merge"), _DAY, "left")
+
+
+def _levelled(readings: DataFrame) -> DataFrame:
+    """Every reading once, with its ``day_level``. Only the days that are too large for one task take the join."""
+    days, count = _with_day(readings), readings.count()
+    crowded = days.groupBy(*_DAY).count().where(f"count > {spreading.ROWS_PER_TASK}").drop("count")
+    if count <= spreading.ROWS_PER_TASK or crowded.isEmpty():
+        return _levelled_in_place(readings, count)
+    ordinary, large = (days.join(F.broadcast(crowded), _DAY, how).drop("day_no") for how in ("left_anti", "left_semi"))
+    return _levelled_in_place(ordinary, count).unionByName(_levelled_by_join(large))
+
+
+def screened_readings(readings: DataFrame, factor: float = SPIKE_FACTOR) -> DataFrame:
+    """Every delivered reading once, with ``raw_value``, ``day_level``, ``is_spike``, and no ``value`` if it is one.
+
+    The level is the median size of the series' readings on that UTC date. A spike is more than ``factor`` times
+    that size, in either direction; a day whose level is 0 has none.
+    """
     return (
-        delivered.withColumn("day_no", day_no)
-        .join(levels.hint("merge"), [*SERIES, "day_no"], "left")
+        _levelled(readings)
         .withColumn("is_spike", F.expr(f"coalesce(day_level > 0 AND abs(value) > {factor} * day_level, false)"))
         .withColumns({"raw_value": F.col("value"), "value": F.expr("if(is_spike, NULL, value)")})
         .select(*readings.columns, "raw_value", "day_level", "is_spike")
