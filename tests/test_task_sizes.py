@@ -5,11 +5,12 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.building import at, fetch, frame, quarters, rows_of
+from tests.building import at, fetch, frame, hourly, quarters, rows_of
 from tests.comparing import assert_same_rows
 from wattloom.operators import spreading
+from wattloom.operators.quality import gap_fill_accuracy
 from wattloom.operators.spikes import screened_readings
-from wattloom.schemas import READINGS
+from wattloom.schemas import HISTORY, READINGS
 
 
 @pytest.fixture
@@ -32,3 +33,10 @@ def test_readings_are_screened_in_one_shuffle_and_a_crowded_day_alike(spark, shu
     assert rows_of(screened.where("is_spike"), "raw_value", "day_level") == [(-51, 10)]
     monkeypatch.setattr(spreading, "ROWS_PER_TASK", 4)
     assert_same_rows(screened_readings(readings), screened)
+
+
+def test_the_tasks_that_test_gap_fills_follow_the_rows(spark, shuffles_of, monkeypatch):
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 60)
+    accuracy = gap_fill_accuracy(frame(spark, hourly(range(220)), HISTORY))
+    assert shuffles_of(accuracy)[-1] == 11
+    assert rows_of(accuracy, "gap_hours", "tested_hours", "week_ago_mae") == [(1, 51, 168), (6, 48, 168), (24, 48, 168)]

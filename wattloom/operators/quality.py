@@ -10,6 +10,7 @@ from wattloom.functions.clock import HOUR_SECONDS, add_hours, hour_no, hours_bet
 from wattloom.operators.blocks import block_window, overlap_hours, pack
 from wattloom.operators.grid import stretches
 from wattloom.operators.runs import SKETCH_ACCURACY
+from wattloom.operators.spreading import spread
 from wattloom.schemas import HOUR_KEY, SERIES
 
 FILL_METHODS = ("observed", "seasonal", "linear", "carried", "missing")
@@ -137,8 +138,10 @@ def gap_fill_accuracy(history: DataFrame, gap_hours: Sequence[int] = (1, 6, 24))
     known = history.where("value IS NOT NULL").select(*HOUR_KEY, "value", hour_no("ts").alias("hour"))
     by_clock = block_window(order="hour")
     nearby = {"week_ago": -WEEK_HOURS, "previous": -1, "next": 1}
+    # Every hour is sorted once for each length.
+    sorted_rows = history.count() * len(gap_hours)
     hours = (
-        overlap_hours(known, before=WEEK_HOURS, after=1)
+        spread(overlap_hours(known, before=WEEK_HOURS, after=1), sorted_rows, *SERIES, "block")
         .withColumns({name: F.max("value").over(by_clock.rangeBetween(at, at)) for name, at in nearby.items()})
         .where("NOT borrowed AND week_ago IS NOT NULL")
         .withColumn("gap_hours", F.explode(F.lit(list(gap_hours))))
