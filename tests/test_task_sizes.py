@@ -11,6 +11,7 @@ from wattloom.operators import spreading
 from wattloom.operators.quality import gap_fill_accuracy
 from wattloom.operators.spikes import screened_readings
 from wattloom.schemas import HISTORY, READINGS
+from wattloom.sources.hourly_csv import read_csv_lines, write_plain_csv
 
 
 @pytest.fixture
@@ -40,3 +41,12 @@ def test_the_tasks_that_test_gap_fills_follow_the_rows(spark, shuffles_of, monke
     accuracy = gap_fill_accuracy(frame(spark, hourly(range(220)), HISTORY))
     assert shuffles_of(accuracy)[-1] == 11
     assert rows_of(accuracy, "gap_hours", "tested_hours", "week_ago_mae") == [(1, 51, 168), (6, 48, 168), (24, 48, 168)]
+
+
+def test_the_tasks_that_write_and_number_csv_lines_follow_the_rows(spark, tmp_path, shuffles_of, monkeypatch):
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 2)
+    write_plain_csv(frame(spark, [row for name in "abcdefgh" for row in hourly([1, 2], name)], HISTORY), str(tmp_path))
+    assert len({file.name.split("-")[1] for file in tmp_path.rglob("part-*.csv")}) > 1
+    lines = read_csv_lines(spark, str(tmp_path))
+    assert 12 in shuffles_of(lines)
+    assert rows_of(lines, "series_id", "line_no") == [(name, number) for name in "abcdefgh" for number in (1, 2, 3)]
