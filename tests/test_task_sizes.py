@@ -5,13 +5,17 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.building import at, fetch, frame, hourly, quarters, rows_of
+from tests.building import at, daily_wave, fetch, frame, hourly, quarters, rows_of, write_file
 from tests.comparing import assert_same_rows
 from wattloom.operators import spreading
+from wattloom.operators.features import with_load_features
 from wattloom.operators.quality import gap_fill_accuracy
 from wattloom.operators.spikes import screened_readings
 from wattloom.schemas import HISTORY, READINGS
+from wattloom.sources import parquet, tables
 from wattloom.sources.hourly_csv import read_csv_lines, write_plain_csv
+from wattloom.sources.tables import Table
+from wattloom.streaming.hours import LIVE_FEATURES, stream_features
 
 
 @pytest.fixture
@@ -50,3 +54,16 @@ def test_the_tasks_that_write_and_number_csv_lines_follow_the_rows(spark, tmp_pa
     lines = read_csv_lines(spark, str(tmp_path))
     assert 12 in shuffles_of(lines)
     assert rows_of(lines, "series_id", "line_no") == [(name, number) for name in "abcdefgh" for number in (1, 2, 3)]
+
+
+def test_a_large_batch_of_features_is_written_where_it_was_computed(spark, tmp_path, monkeypatch):
+    rows, gathered = hourly(daily_wave(5_000)) + hourly(daily_wave(400), "b"), []
+    monkeypatch.setattr(parquet, "MAX_BROADCAST_ROWS", 10)
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 2_000)
+    monkeypatch.setattr(tables, "gathered_by_month", lambda wide: gathered.append(wide) or wide)
+    for name, batch in (("first", rows[:4_900] + rows[4_800:4_900]), ("second", rows[4_900:])):
+        write_file(tmp_path / "inbox", batch, HISTORY, name)
+        stream_features(spark, f"{tmp_path}/inbox", f"{tmp_path}/features", f"{tmp_path}/checkpoint")
+    assert not gathered
+    expected = with_load_features(frame(spark, rows, HISTORY)).select(LIVE_FEATURES.columns)
+    assert_same_rows(Table(spark, f"{tmp_path}/features", LIVE_FEATURES).read(), expected)

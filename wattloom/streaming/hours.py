@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.defaults import CONTEXT_HOURS
+from wattloom.operators.blocks import with_block
 from wattloom.operators.contexts import latest_contexts, ready_contexts
 from wattloom.operators.features import WARM_UP_ROWS, with_load_features
 from wattloom.operators.forecasting import Forecaster, seasonal_naive
 from wattloom.operators.merging import first_offers
+from wattloom.operators.spreading import spread, tasks_for
 from wattloom.schemas import DOUBLE, HISTORY, HOUR_KEY, LOAD_FEATURES, SERIES, STRING, TIMESTAMP, layout
 from wattloom.sources.parquet import staged
 from wattloom.sources.tables import Mark, Table
@@ -30,6 +32,12 @@ CURRENT_FORECASTS = layout(
 )
 
 
+def _each_hour_once(hours: DataFrame) -> DataFrame:
+    """Shuffled by block and not by hour, neighbouring hours stay together and compress well."""
+    blocked = spread(with_block(hours), hours.count(), *SERIES, "block")
+    return first_offers(blocked, ["value"], (*SERIES, "block", "ts")).drop("block")
+
+
 def stream_features(
     spark: SparkSession,
     inbox: str,
@@ -50,11 +58,13 @@ def stream_features(
         if warm_up.has_taken(mark):
             return
         with warm_up.in_order(batch, mark, report_path or checkpoint) as newer:
-            with staged(first_offers(newer, ["value"])) as arrived:
+            with staged(_each_hour_once(newer)) as arrived:
                 if not output.has_applied(mark):
                     hours = arrived.rows.withColumn("arrived", F.lit(True))
                     hours = hours.unionByName(warm_up.of(arrived.rows), allowMissingColumns=True)
-                    output.append(with_load_features(hours).where("arrived").select(LIVE_FEATURES.columns), mark)
+                    tasks = None if arrived.is_small else tasks_for(spark, arrived.count)
+                    rows = with_load_features(hours, tasks=tasks).where("arrived").select(LIVE_FEATURES.columns)
+                    output.append(rows, mark, in_place=not arrived.is_small)
                 warm_up.advance(arrived.rows, mark)
 
     run_batches(read_inbox(spark, inbox, HISTORY).drop("source"), extend, checkpoint, every)

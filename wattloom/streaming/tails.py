@@ -7,11 +7,11 @@ the state is simply put in front of each batch, and the batch operators run on b
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from wattloom.operators.blocks import join_per_series, latest_rows
+from wattloom.operators.blocks import join_per_series
 from wattloom.operators.merging import first_offers
 from wattloom.schemas import DOUBLE, HOUR_KEY, SERIES, STRING, TIMESTAMP, layout
 from wattloom.sources.parquet import staged
@@ -53,6 +53,9 @@ class Tails:
         """Take in the rows of a batch, once. An hour that comes again keeps the value that it first had."""
         if not self.has_taken(mark):
             stored = self.of(batch).withColumn("is_new", F.lit(False))
-            rows = first_offers(stored.union(batch.select(*HOUR_KEY, "value", F.lit(True))), ["is_new", "value"])
-            latest = latest_rows(rows, self._length)
+            offers = stored.union(batch.select(*HOUR_KEY, "value", F.lit(True)))
+            # Spark applies this limit before the shuffle, so the older hours of a batch never move.
+            recency = F.dense_rank().over(Window.partitionBy(*SERIES).orderBy(F.desc("ts")))
+            recent = offers.withColumn("recency", recency).where(f"recency <= {self._length}").drop("recency")
+            latest = first_offers(recent, ["is_new", "value"])
             self._table.patch(latest.groupBy(*SERIES).agg(F.expr("collect_list(struct(ts, value)) AS tail")), mark)
