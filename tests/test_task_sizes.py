@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.building import at, daily_wave, fetch, frame, hourly, quarters, rows_of, write_file
+from tests.building import at, daily_wave, fetch, frame, hourly, in_time_order, quarters, rows_of, write_file
 from tests.comparing import assert_same_rows
 from wattloom.operators import spreading
 from wattloom.operators.features import with_load_features
@@ -67,3 +67,13 @@ def test_a_large_batch_of_features_is_written_where_it_was_computed(spark, tmp_p
     assert not gathered
     expected = with_load_features(frame(spark, rows, HISTORY)).select(LIVE_FEATURES.columns)
     assert_same_rows(Table(spark, f"{tmp_path}/features", LIVE_FEATURES).read(), expected)
+
+
+def test_appended_hours_are_found_without_reading_the_stored_ones(spark, tmp_path):
+    history = Table(spark, f"{tmp_path}/history", HISTORY).start_from(write_file(tmp_path, hourly([1, 2]), HISTORY))
+    history.append(frame(spark, hourly([3], first_hour=2), HISTORY))
+    stored = set(history.read().inputFiles())
+    history.append(frame(spark, hourly([4], first_hour=3), HISTORY))
+    changed = history.changed_rows(since=2, until=3)
+    assert in_time_order(changed, "value") == [4]
+    assert stored.isdisjoint(changed.inputFiles())
