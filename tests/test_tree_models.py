@@ -14,6 +14,7 @@ from tests.building import at, daily_wave, frame, hourly, in_time_order, rows_of
 from tests.comparing import assert_same_rows
 from wattloom import session
 from wattloom.jobs import training
+from wattloom.models import forest as forests
 from wattloom.models import studies, trees
 from wattloom.models.encoding import encode_for_training
 from wattloom.models.forest import fit_forest
@@ -289,3 +290,13 @@ def test_scoring_first_does_not_spare_a_later_comparison_its_search(spark, tmp_p
     for _ in range(2):
         training.compare_tree_models(*arguments)
         assert card.latest()["searched"] and card.latest_number() == 2
+
+
+def test_trees_with_the_same_upper_splits_weigh_their_nodes_once(monkeypatch):
+    weighed, level = [], forests._Level
+    monkeypatch.setattr(forests, "_Level", lambda *parts: weighed.append(parts[1]) or level(*parts))
+    inputs = np.random.default_rng(0).integers(0, 2, (200, 2)).astype(float)
+    label = 10 * inputs[:, 0] + inputs[:, 1]
+    predicted = fit_forest(inputs, label, np.ones(200), 10, 2, 0.5).predict(inputs)
+    np.testing.assert_allclose(predicted, label - (label - label.mean()) / 2**10)
+    assert weighed == [1, 2]

@@ -32,7 +32,7 @@ def fit_per_series(features: DataFrame, settings: TreeSettings) -> DataFrame:
     """One model for each series, fitted on all of its rows and on no others.
 
     Series are fitted side by side, each within a task. A series has one row per hour, so the calendar bounds a
-    task: a decade is under 90,000 rows, or about 90 MB while fitting.
+    task: a decade is under 90,000 rows, or about 160 MB while fitting.
     """
     if settings != TreeSettings(settings.trees, settings.learning_rate, settings.max_depth):
         raise ValueError("per-series models take only trees, learning_rate and max_depth")
