@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from tests.building import at, daily_wave, fetch, frame, hourly, in_time_order, quarters, rows_of, write_file
 from tests.comparing import assert_same_rows
 from wattloom.operators import spreading
+from wattloom.operators.blocks import trailing_hours
 from wattloom.operators.features import with_load_features
 from wattloom.operators.quality import gap_fill_accuracy
 from wattloom.operators.spikes import screened_readings
@@ -77,3 +78,13 @@ def test_appended_hours_are_found_without_reading_the_stored_ones(spark, tmp_pat
     changed = history.changed_rows(since=2, until=3)
     assert in_time_order(changed, "value") == [4]
     assert stored.isdisjoint(changed.inputFiles())
+
+
+def test_trailing_hours_are_picked_where_they_lie_if_the_ends_are_broadcast(spark, capsys):
+    strict = spark.newSession()
+    strict.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    ends = frame(strict, [("a", at(9))], HISTORY).hint("broadcast")
+    recent = trailing_hours(frame(strict, hourly(range(10)), HISTORY), 2, ends)
+    recent.explain()
+    assert "BroadcastHashJoin" in capsys.readouterr().out
+    assert in_time_order(recent, "value") == [7, 8, 9]
