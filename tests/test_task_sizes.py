@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from tests.building import at, daily_wave, fetch, frame, hourly, in_time_order, quarters, rows_of, write_file
 from tests.comparing import assert_same_rows
 from wattloom.operators import spreading
-from wattloom.operators.blocks import trailing_hours
-from wattloom.operators.features import with_load_features
+from wattloom.operators.blocks import block_of, trailing_hours
+from wattloom.operators.features import build_features, with_load_features
 from wattloom.operators.quality import gap_fill_accuracy
 from wattloom.operators.spikes import screened_readings
 from wattloom.schemas import HISTORY, READINGS
@@ -88,3 +88,10 @@ def test_trailing_hours_are_picked_where_they_lie_if_the_ends_are_broadcast(spar
     recent.explain()
     assert "BroadcastHashJoin" in capsys.readouterr().out
     assert in_time_order(recent, "value") == [7, 8, 9]
+
+
+def test_a_task_gives_its_features_block_by_block_so_that_scans_can_skip_times(spark, tiny_blocks):
+    hours = frame(spark, hourly(daily_wave(500)) + hourly(daily_wave(500), "b"), HISTORY)
+    blocks = [block for (block,) in build_features(hours, tasks=1).select(block_of()).collect()]
+    assert len(blocks) == 2 * (500 - 336)
+    assert blocks == sorted(blocks)
