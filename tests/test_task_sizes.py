@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from tests.building import at, daily_wave, fetch, frame, hourly, in_time_order, quarters, rows_of, write_file
 from tests.comparing import assert_same_rows
-from wattloom.operators import spreading
+from wattloom.operators import merging, spreading
 from wattloom.operators.blocks import block_of, trailing_hours
 from wattloom.operators.features import build_features, with_load_features
 from wattloom.operators.quality import gap_fill_accuracy
@@ -95,3 +95,15 @@ def test_a_task_gives_its_features_block_by_block_so_that_scans_can_skip_times(s
     blocks = [block for (block,) in build_features(hours, tasks=1).select(block_of()).collect()]
     assert len(blocks) == 2 * (500 - 336)
     assert blocks == sorted(blocks)
+
+
+def test_many_new_hours_are_compared_only_with_the_stored_hours_in_their_span(spark, tmp_path, monkeypatch):
+    stored = write_file(tmp_path, [row for name in "abc" for row in hourly(range(100), name)], HISTORY)
+    history = Table(spark, f"{tmp_path}/history", HISTORY).start_from(stored)
+    compared, new_rows = [], merging.new_rows
+    monkeypatch.setattr(parquet, "MAX_BROADCAST_ROWS", 3)
+    monkeypatch.setattr(merging, "new_rows", lambda *given: compared.append(given[0].count()) or new_rows(*given))
+    offered = hourly([-1, -2, -3], "a", first_hour=98) + hourly([-4, -5], "b", first_hour=-1) + hourly([-6], "d")
+    added = history.insert_new(frame(spark, offered, HISTORY)).added
+    assert rows_of(added.rows, "series_id", "value") == [("a", -3), ("b", -4), ("d", -6)]
+    assert compared == [3]
