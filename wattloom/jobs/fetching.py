@@ -127,14 +127,15 @@ def update_history(
     landing_path = f"{work_path}/replies/{now.astimezone(UTC):%Y%m%dT%H%M%S}"
     with staged(poll_requests(stored, ordered, now, range_days)) as ranges:
         landed = land_ranges(ranges.rows, transport, landing_path, report_path, retry_failed=True)
-        # A service may repeat the reading at a bound in both ranges.
         entries = flatten_replies(landed.join(ranges.for_join, list(RANGE_KEY), "left_semi"))
-        entries = entries.where("problem IS NOT NULL OR ts >= range_start AND ts < range_end")
-        with staged(entries, readings="count_if(problem IS NULL)") as flattened:
+        # A service may repeat the reading at a bound in both ranges. That is tested on the staged rows, because
+        # Spark would parse an entry's time anew for each of its uses in an earlier filter.
+        in_range = "ts >= range_start AND ts < range_end"
+        with staged(entries, readings=f"count_if(problem IS NULL AND {in_range})") as flattened:
             rejects = set_aside(rejects_of(flattened.rows), report_path, "rejected_replies").rows
             failures = rejects.where("pos IS NULL").groupBy(*SERIES).agg(F.count("*").alias("failed_ranges"))
             failed = set_aside(failures, report_path, "failed_series")
-            pooled = readings_of(flattened.rows).join(failed.for_join, list(SERIES), "left_anti")
+            pooled = readings_of(flattened.rows).where(in_range).join(failed.for_join, list(SERIES), "left_anti")
             added = append_fetches(pooled.withColumn("request_no", F.lit(0)), history, hold_back_tail).added
     update = Update(ranges.count, flattened.figures["readings"], added)
     log.info("%s: %d ranges asked, %d readings received, %d hours added", history_path, *update[:2], added.count)
