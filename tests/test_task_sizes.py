@@ -107,3 +107,15 @@ def test_many_new_hours_are_compared_only_with_the_stored_hours_in_their_span(sp
     added = history.insert_new(frame(spark, offered, HISTORY)).added
     assert rows_of(added.rows, "series_id", "value") == [("a", -3), ("b", -4), ("d", -6)]
     assert compared == [3]
+
+
+def test_scans_copy_no_whole_column_chunks_outside_the_heap(spark, tmp_path):
+    hours = frame(spark, hourly([1, 2]), HISTORY)
+    for rows in (
+        parquet.write_parquet(hours, f"{tmp_path}/plain").rows,
+        parquet.write_by_month(hours, f"{tmp_path}/months").rows,
+        parquet.read_parquet(spark, [f"{tmp_path}/plain"], HISTORY.schema),
+    ):
+        options = rows._jdf.queryExecution().analyzed().collectLeaves().head().relation().options()
+        assert options.get("parquet.hadoop.vectored.io.enabled").contains("false")
+        assert_same_rows(rows, hours)
