@@ -1,19 +1,22 @@
 """Calendars, lags, rolling statistics, folds, and keeping the feature table current."""
 
+import re
 from datetime import date, timedelta
 
 import pytest
 from dateutil.easter import easter
 from pyspark.sql import functions as F
 
-from tests.building import at, daily_wave, frame, hourly, in_time_order, rows_of, utc
+from tests.building import at, daily_wave, frame, hourly, in_time_order, poll, quarters, rows_of, utc, write_file
 from tests.comparing import assert_same_rows
 from wattloom.functions.holidays import FIXED_HOLIDAYS, holidays_of_year, is_holiday
 from wattloom.jobs import features as jobs
 from wattloom.operators.blocks import latest_rows, trailing_hours, with_position
-from wattloom.operators.features import build_features, is_training_row, with_calendar
+from wattloom.operators.features import build_features, features_around, is_training_row, with_calendar
 from wattloom.operators.folds import assign_folds, expanding_folds
-from wattloom.schemas import FEATURES, HISTORY, LOAD_FEATURES
+from wattloom.plans.features import refresh_feature_table
+from wattloom.schemas import FEATURES, HISTORY, HOUR_KEY, LOAD_FEATURES, POLL_REPLIES
+from wattloom.sources import parquet
 from wattloom.sources.hourly_csv import write_hourly_csv
 from wattloom.sources.tables import Table
 
@@ -97,6 +100,43 @@ def test_a_refresh_equals_a_rebuild_and_writes_only_what_can_have_changed(spark,
     assert jobs.refresh_features(spark, history.path, features.path) == features.read().count() == 4
 
 
+@pytest.mark.parametrize("broadcast_limit, join", [(0, "Shuffled"), (parquet.MAX_BROADCAST_ROWS, "Broadcast")])
+def test_a_refresh_takes_values_only_from_the_months_in_reach(
+    spark, tmp_path, monkeypatch, capsys, broadcast_limit, join
+):
+    # The warm-up of the new hours reaches back over an outage, into a week that begins in February.
+    hours = hourly(daily_wave(1_750)) + hourly(daily_wave(10), first_hour=6_000)
+    odd = [(None, at(6_000), 1), ("a", None, 1), ("a", at(5), None), hours[-1]]
+    stored = write_file(tmp_path, hours + odd, HISTORY)
+    history = Table(spark, f"{tmp_path}/history", HISTORY).start_from(stored)
+    features, patch = Table(spark, f"{tmp_path}/features", FEATURES), Table.patch
+    jobs.features_from_history(spark, history.path, features.path)
+    added = history.append(frame(spark, hourly([7, 8], first_hour=6_010) + [(None, at(6_001), 1)], HISTORY))
+
+    monkeypatch.setattr(parquet, "MAX_BROADCAST_ROWS", broadcast_limit)
+    monkeypatch.setattr(Table, "patch", lambda table, rows, mark: rows.explain("formatted") or patch(table, rows, mark))
+    written = jobs.refresh_features(spark, history.path, features.path)
+
+    assert written == features_around(history.read(), added.rows.select(*HOUR_KEY)).count() == 2
+    assert_same_rows(features.read(), build_features(history.read()))
+    plan = capsys.readouterr().out
+    scans = re.findall(r"load_history\.parquet\]\n(.*)", plan)
+    assert scans and all("GreaterThanOrEqual(ts,2024-0" in scan for scan in scans)
+    assert f"{join}HashJoin LeftSemi" in plan
+    assert plan.count(history.path) == len(scans)
+
+
+@pytest.mark.parametrize("polled_hour, new_values", [(400, [5]), (399, [])], ids=["new hour", "nothing new"])
+def test_refreshed_features_are_read_back_from_the_first_new_hour(spark, tmp_path, capsys, polled_hour, new_values):
+    write_file(tmp_path, hourly(daily_wave(400)), HISTORY)
+    write_file(tmp_path, [poll(1, quarters(polled_hour, 5, 5, 5, 5))], POLL_REPLIES)
+    refreshed = refresh_feature_table(spark, str(tmp_path))
+    refreshed.explain("formatted")
+    bounded = re.search(r"PushedFilters: .*[\[ ]GreaterThanOrEqual\(ts,2024-01-1", capsys.readouterr().out)
+    assert in_time_order(refreshed, "value") == new_values
+    assert bounded or not new_values
+
+
 def test_the_csv_export_gives_the_same_features_as_the_history(spark, tmp_path):
     hours = frame(spark, hourly(daily_wave(350)), HISTORY)
     write_hourly_csv(hours, f"{tmp_path}/csv")

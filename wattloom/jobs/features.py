@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from wattloom.defaults import LOCAL_ZONE, TEST_START
 from wattloom.jobs.history import checked_hours
-from wattloom.operators.features import build_features, feature_array, features_around, is_training_row
+from wattloom.operators.features import build_features, feature_array, features_around, is_training_row, weeks_in_reach
 from wattloom.operators.filling import clean_readings
 from wattloom.schemas import FEATURE_NAMES, FEATURES, HISTORY, HOUR_KEY, READINGS
 from wattloom.sources.hourly_csv import read_csv_lines, read_hourly_csv
-from wattloom.sources.parquet import Written
+from wattloom.sources.parquet import Written, months_where, staged
 from wattloom.sources.tables import Mark, Table, read_dataset
 from wattloom.sources.versions import Versions
 
@@ -58,7 +58,15 @@ def refresh_features(spark: SparkSession, history_path: str, features_path: str)
         return features_from_history(spark, history_path, features_path).count
     if features.has_applied(mark):
         return 0
-    written = features.patch(features_around(history.read(mark.position), changed.select(*HOUR_KEY)), mark)
+    months = " || ' ' || ".join(months_where(month=name) for name in ("first_month", "last_month"))
+    with (
+        staged(changed.select(*HOUR_KEY)) as keys,
+        staged(weeks_in_reach(history.read(mark.position), keys.rows), months=months) as weeks,
+    ):
+        hours = history.read(mark.position, weeks.months)
+        # A hash join holds only the list of weeks, where a merge join would sort the history.
+        wanted = weeks.rows.hint("broadcast" if weeks.is_small else "shuffle_hash")
+        written = features.patch(features_around(hours, keys.rows, weeks=wanted), mark)
     log.info("%s: %d rows added, changed or dropped", features_path, written.count)
     return written.count
 

@@ -51,7 +51,9 @@ def refresh_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
         placed = refreshed.join(firsts.for_join, list(SERIES))
     else:
         placed = join_per_series(refreshed, firsts.rows)
-    return placed.where("ts >= first_added").drop("first_added")
+    # A scan cannot skip by a bound per series, but it can by the earliest of them.
+    earliest = F.timestamp_micros(F.lit(added.figures["first_micros"]).cast("bigint"))
+    return placed.where(F.col("ts") >= earliest).where("ts >= first_added").drop("first_added")
 
 
 def split_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
