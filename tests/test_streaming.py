@@ -13,6 +13,7 @@ from tests.comparing import assert_same_rows
 from wattloom.jobs.forecasting import write_forecasts
 from wattloom.operators.features import with_load_features
 from wattloom.schemas import FORECAST_RUNS, HISTORY, POLL_REPLIES, PREDICTIONS, READINGS
+from wattloom.sources import parquet
 from wattloom.sources.tables import Table, read_dataset
 from wattloom.streaming import forecasts, hours, polls, readings, running
 
@@ -101,6 +102,37 @@ def test_streamed_features_equal_batch_features_despite_a_stop(spark, feed, stop
     assert_same_rows(feed.result(), in_one_go.select(hours.LIVE_FEATURES.columns))
 
 
+@pytest.mark.parametrize("small_batch", [0, parquet.MAX_BROADCAST_ROWS])
+def test_a_batch_of_hours_is_read_twice_however_odd_its_rows(spark, feed, monkeypatch, small_batch):
+    rows_read = {}
+
+    def note_rows_read(query, after_batch):
+        rows_read.update({batch.batchId: batch.numInputRows for batch in query.recentProgress if batch.numInputRows})
+        return after_batch
+
+    monkeypatch.setattr(running, "_report_late_rows", note_rows_read)
+    monkeypatch.setattr(parquet, "MAX_BROADCAST_ROWS", small_batch)
+    rows, odd = hourly([*daily_wave(30), None, *daily_wave(400)]), [(None, at(0), 1), ("undated", None, 2)]
+    first, second = rows[:380] + rows[370:380] + odd, [*rows[380:], ("a", at(390), 1e9)]
+    for delivery in (first, [], second):
+        feed.arrive(delivery, HISTORY)
+        feed.run(hours.stream_features)
+    in_one_go = with_load_features(frame(spark, rows + odd, HISTORY))
+    assert_same_rows(feed.result(), in_one_go.select(hours.LIVE_FEATURES.columns))
+    assert list(rows_read.values()) == [2 * len(first), 2 * len(second)]
+
+
+@pytest.mark.parametrize("repeats", [0, 1])
+def test_the_warm_up_reaches_into_an_earlier_month_despite_repeated_hours(spark, feed, repeats):
+    # The first delivery ends one row short of a whole warm-up into March.
+    rows, cut = hourly(daily_wave(1_780)), 1_440 + 335
+    for delivery in (rows[:cut] + rows[cut - repeats : cut], rows[cut:]):
+        feed.arrive(delivery, HISTORY)
+        feed.run(hours.stream_features)
+    in_one_go = with_load_features(frame(spark, rows, HISTORY))
+    assert_same_rows(feed.result(), in_one_go.select(hours.LIVE_FEATURES.columns))
+
+
 def test_a_forecast_is_withdrawn_at_a_hole_and_returns_with_the_late_hour(feed, stop_at_publish):
     def current(rows):
         feed.arrive(rows, HISTORY)

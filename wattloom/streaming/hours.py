@@ -11,7 +11,7 @@ from wattloom.operators.forecasting import Forecaster, seasonal_naive
 from wattloom.operators.merging import first_offers
 from wattloom.operators.spreading import spread, tasks_for
 from wattloom.schemas import DOUBLE, HISTORY, HOUR_KEY, LOAD_FEATURES, SERIES, STRING, TIMESTAMP, layout
-from wattloom.sources.parquet import staged
+from wattloom.sources import parquet
 from wattloom.sources.tables import Mark, Table
 from wattloom.streaming.running import read_inbox, run_batches
 from wattloom.streaming.tails import Tails
@@ -32,9 +32,9 @@ CURRENT_FORECASTS = layout(
 )
 
 
-def _each_hour_once(hours: DataFrame) -> DataFrame:
+def _each_hour_once(hours: DataFrame, count: int) -> DataFrame:
     """Shuffled by block and not by hour, neighbouring hours stay together and compress well."""
-    blocked = spread(with_block(hours), hours.count(), *SERIES, "block")
+    blocked = spread(with_block(hours), count, *SERIES, "block")
     return first_offers(blocked, ["value"], (*SERIES, "block", "ts")).drop("block")
 
 
@@ -57,15 +57,17 @@ def stream_features(
     def extend(batch: DataFrame, mark: Mark) -> None:
         if warm_up.has_taken(mark):
             return
-        with warm_up.in_order(batch, mark, report_path or checkpoint) as newer:
-            with staged(_each_hour_once(newer)) as arrived:
-                if not output.has_applied(mark):
-                    hours = arrived.rows.withColumn("arrived", F.lit(True))
-                    hours = hours.unionByName(warm_up.of(arrived.rows), allowMissingColumns=True)
-                    tasks = None if arrived.is_small else tasks_for(spark, arrived.count)
-                    rows = with_load_features(hours, tasks=tasks).where("arrived").select(LIVE_FEATURES.columns)
-                    output.append(rows, mark, in_place=not arrived.is_small)
-                warm_up.advance(arrived.rows, mark)
+        with warm_up.in_order(batch, mark, report_path or checkpoint) as arrived:
+            newer = _each_hour_once(arrived.rows, arrived.batch_rows)
+            if not output.has_applied(mark):
+                hours = newer.withColumn("arrived", F.lit(True))
+                hours = hours.unionByName(warm_up.of(arrived.series.rows), allowMissingColumns=True)
+                is_large = arrived.batch_rows > parquet.MAX_BROADCAST_ROWS
+                tasks = tasks_for(spark, arrived.batch_rows) if is_large else None
+                rows = with_load_features(hours, tasks=tasks).where("arrived").select(LIVE_FEATURES.columns)
+                # The written rows hold each new hour once, so the tails need not work them out again.
+                newer = arrived.last_months_of(output.append(rows, mark, in_place=is_large))
+            warm_up.advance(newer, mark, arrived.series.rows)
 
     run_batches(read_inbox(spark, inbox, HISTORY).drop("source"), extend, checkpoint, every)
 

@@ -76,7 +76,7 @@ def stream_outages(
     def detect(batch: DataFrame, mark: Mark) -> None:
         if last_seen.has_taken(mark):
             return
-        with last_seen.in_order(batch, mark, report_path or checkpoint) as arrived:
+        with last_seen.in_order(batch, mark, report_path or checkpoint) as (arrived, _):
             newest = arrived.groupBy(*SERIES).agg(F.max("ts").alias("ts"), F.max_by("value", "ts").alias("value"))
             with staged(newest) as ends:
                 if not output.has_applied(mark):

@@ -6,15 +6,17 @@ the state is simply put in front of each batch, and the batch operators run on b
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
+from wattloom.functions.months import MONTH, month_column
 from wattloom.operators.blocks import join_per_series
 from wattloom.operators.merging import first_offers
 from wattloom.schemas import DOUBLE, HOUR_KEY, SERIES, STRING, TIMESTAMP, layout
-from wattloom.sources.parquet import staged
+from wattloom.sources.parquet import Written, staged
 from wattloom.sources.tables import Mark, Table
 from wattloom.streaming.running import report_once
 
@@ -22,6 +24,42 @@ _POINT = StructType([StructField("ts", TIMESTAMP), StructField("value", DOUBLE)]
 TAILS = layout("tails", SERIES, series_id=STRING, tail=ArrayType(_POINT))
 
 
+def _summary(batch: DataFrame, length: int) -> DataFrame:
+    """Each series' ``first_ts``, its ``series_rows``, and in ``tail_from`` where the months of its last rows begin."""
+    months = batch.groupBy(*SERIES, month_column()).agg(F.min("ts").alias("ts"), F.count("*").alias("month_rows"))
+    backwards = Window.partitionBy(*SERIES).orderBy(F.desc(MONTH))
+    return (
+        months.withColumn("later_rows", F.sum("month_rows").over(backwards) - F.col("month_rows"))
+        .groupBy(*SERIES)
+        .agg(
+            F.expr("min(ts) AS first_ts"),
+            F.expr("sum(month_rows) AS series_rows"),
+            F.expr(f"min(if(later_rows < {length}, ts, NULL)) AS tail_from"),
+        )
+    )
+
+
+class Arrived(NamedTuple):
+    """The rows of a batch that came in order, and one row for each series of the whole batch."""
+
+    rows: DataFrame
+    series: Written
+
+    @property
+    def batch_rows(self) -> int:
+        return self.series.figures["batch_rows"]
+
+    def last_months_of(self, written: Written) -> DataFrame:
+        """The rows written for the batch, less those that are known to be too old for any tail.
+
+        Late and repeated rows are in the batch's counts, so these hold only if no row was left out.
+        """
+        if written.count < self.batch_rows or not self.series.is_small:
+            return written.rows
+        placed = written.rows.join(self.series.for_join, list(SERIES), "left")
+        return placed.where("(ts < tail_from) IS NOT TRUE").select(written.rows.columns)
+
+
 class Tails:
     """The latest ``length`` rows that a stream has seen of each series, stored beside its checkpoint."""
 
@@ -35,24 +73,28 @@ class Tails:
         return tails.selectExpr(*SERIES, "inline(tail)")
 
     @contextmanager
-    def in_order(self, batch: DataFrame, mark: Mark, report_path: str) -> Iterator[DataFrame]:
+    def in_order(self, batch: DataFrame, mark: Mark, report_path: str) -> Iterator[Arrived]:
         """The rows of a batch that come after their series' stored ones. The rest go to the report ``late_rows``."""
         ends = self._table.read().selectExpr(*SERIES, "array_max(tail.ts) AS stored_until")
-        firsts = batch.groupBy(*SERIES).agg(F.min("ts").alias("first_ts"))
-        with staged(firsts.join(ends, list(SERIES), "left"), behind="count_if(first_ts <= stored_until)") as series:
+        firsts = _summary(batch, self._length)
+        figures = {"behind": "count_if(first_ts <= stored_until)", "batch_rows": "zeroifnull(sum(series_rows))"}
+        with staged(firsts.join(ends, list(SERIES), "left"), **figures) as series:
             if series.figures["behind"]:
-                placed = join_per_series(batch, series.rows.drop("first_ts"))
+                placed = join_per_series(batch, series.rows.select(*SERIES, "stored_until"))
                 report_once(placed.where("ts <= stored_until"), report_path, "late_rows", mark)
                 batch = placed.where("stored_until IS NULL OR ts > stored_until").select(batch.columns)
-            yield batch
+            yield Arrived(batch, series)
 
     def has_taken(self, mark: Mark) -> bool:
         return self._table.has_applied(mark)
 
-    def advance(self, batch: DataFrame, mark: Mark) -> None:
-        """Take in the rows of a batch, once. An hour that comes again keeps the value that it first had."""
+    def advance(self, batch: DataFrame, mark: Mark, series: DataFrame | None = None) -> None:
+        """Take in the rows of a batch, once. An hour that comes again keeps the value that it first had.
+
+        ``series`` may list the batch's series, which saves a pass over it.
+        """
         if not self.has_taken(mark):
-            stored = self.of(batch).withColumn("is_new", F.lit(False))
+            stored = self.of(batch if series is None else series).withColumn("is_new", F.lit(False))
             offers = stored.union(batch.select(*HOUR_KEY, "value", F.lit(True)))
             # Spark applies this limit before the shuffle, so the older hours of a batch never move.
             recency = F.dense_rank().over(Window.partitionBy(*SERIES).orderBy(F.desc("ts")))
