@@ -13,7 +13,7 @@ from tests.comparing import assert_same_rows
 from wattloom.jobs.forecasting import write_forecasts
 from wattloom.operators.features import with_load_features
 from wattloom.schemas import FORECAST_RUNS, HISTORY, POLL_REPLIES, PREDICTIONS, READINGS
-from wattloom.sources import parquet
+from wattloom.sources import parquet, tables
 from wattloom.sources.tables import Table, read_dataset
 from wattloom.streaming import forecasts, hours, polls, readings, running
 
@@ -206,6 +206,26 @@ def test_a_series_that_arrives_far_behind_the_others_is_still_paired_once(spark,
     assert rows_of(totals, "series_id", "pairs", "mae") == [("late", 1, 10), ("prompt", 2, 10)]
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 50, parquet.MAX_BROADCAST_ROWS])
+def test_only_the_load_of_touched_days_with_a_forecast_is_moved_again(spark, feed, monkeypatch, broadcast_limit):
+    joined, gathered, pair, gather = [], [], forecasts.scored_pairs, tables.gathered_by_month
+    monkeypatch.setattr(parquet, "MAX_BROADCAST_ROWS", broadcast_limit)
+    monkeypatch.setattr(forecasts, "scored_pairs", lambda *sides: joined.append(sides[1].count()) or pair(*sides))
+    monkeypatch.setattr(tables, "gathered_by_month", lambda rows: gathered.extend(rows.columns) or gather(rows))
+    named = [("a", at(hour), value, "net") for hour, value in ((0, 110), (0, 130), (1, None), (48, 120), (250, 70))]
+    odd = [("a", at(24), 150, None), (None, at(0), 1, "net"), ("a", None, 1, "net")]
+    predicted = [(*row[:3], 0, 0, row[3], "H+48", at(-1)) for row in named + odd]
+    earlier = [*hourly([100] * 200), (None, at(0), 1), ("a", None, 1)]
+    for forecast, measured in ((predicted, earlier), ([predicted[0], predicted[3]], hourly([50] * 90, first_hour=190))):
+        feed.arrive(forecast, PREDICTIONS)
+        feed.arrive(measured, HISTORY, "load")
+        forecasts.stream_accuracy(spark, feed.inbox, f"{feed.folder}/load", feed.output, feed.checkpoint)
+    totals = rows_of(forecasts.read_accuracy(spark, feed.output), "model_name", "pairs", "mae")
+    assert totals == [("net", 3, pytest.approx(50 / 3)), (None, 1, 50)]
+    assert joined == [3 * 24, 3 * 24]
+    assert ("is_forecast" in gathered) == (broadcast_limit == 0)
+
+
 def test_late_and_repeated_hours_are_reported_instead_of_stored(spark, feed):
     rows = hourly(range(6))
     for delivery in (rows[:2] + rows[3:4], [*rows[2:], rows[5]]):

stream_forecast_accuracy: store arrivals with one shuffle and pair fewer hours

Symptom: Every arriving row was shuffled up to four times: to drop repeats, to compare it with stored keys, to gather its month and to pair it, even load that has no forecast.
Evidence: For 799,660 hours and 159,177 forecasts the query wrote 61 MB and read 61 MB in shuffles, and scanned 7,865,824 rows.
Fix: One shuffle by month and series both drops repeats and lays out the files. Only touched days that have a forecast are paired. Overlapping stored keys and the days to score are broadcast only after they have been counted as few, and are joined by shuffle otherwise.
Effect: at 1 GB of input CPU 2782 -> 2579 s, shuffle 9.34 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 2.32 -> 2.19 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 638 -> 369 MB; at 6 GB of input CPU 14789 -> 10160 s, shuffle 60.13 -> 15.65 GB, spill 0.00 -> 0.00 GB, read 14.52 -> 12.99 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 705 -> 671 MB; with hot keys, at 1 GB of input CPU 3149 -> 2665 s, shuffle 9.34 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 2.32 -> 2.19 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 638 -> 369 MB.

@@ -164,15 +164,23 @@ class Table:
         """Insert or replace rows by key. Rows with a true ``deleted`` column remove their key."""
         return self._change(self._load(), rows, mark, figures, may_be_stored="true")
 
-    def insert_new(self, rows: DataFrame) -> Insertion:
-        """Add those of ``rows``, which have distinct keys, that the table lacks. A replay adds nothing."""
-        current = self._load()
+    def insert_new(self, rows: DataFrame, in_place: bool = False) -> Insertion:
+        """Add those of ``rows``, which have distinct keys, that the table lacks. A replay adds nothing.
+
+        ``in_place`` says that each task holds only few months. The rows are then not shuffled, unless the stored keys
+        that they have to be compared with are too many to broadcast.
+        """
+        current, key = self._load(), self.layout.key
         if current.is_empty:
-            added = self._append(current, rows, None, {})
+            added = self._append(current, rows, None, {}, in_place)
             return Insertion(added.count, added)
         with staged(rows, months=self._parts_where("true")) as offered, self._matching(current, offered) as stored:
-            missing = merging.new_rows(stored, offered.rows, self.layout.key)
-            return Insertion(offered.count, self._append(current, missing, None, {}))
+            if in_place and not offered.is_small:
+                with staged(stored.select(*key)) as known:
+                    missing = merging.new_rows(known.for_join, offered.rows, key)
+                    return Insertion(offered.count, self._append(current, missing, None, {}, known.is_small))
+            missing = merging.new_rows(stored, offered.rows, key)
+            return Insertion(offered.count, self._append(current, missing, None, {}, in_place))
 
     def upsert(self, rows: DataFrame, update: Sequence[str], only_if: str = "true") -> Written:
         """Merge rows with distinct keys by the rules of :func:`wattloom.operators.merging.upserted_rows`.

@@ -1,13 +1,15 @@
 """Streams of forecasts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattloom.functions import errors
 from wattloom.functions.clock import DAY_SECONDS, slot_no
+from wattloom.functions.months import MONTH, month_column
 from wattloom.operators.accuracy import SERIES_MODEL, scored_pairs
 from wattloom.operators.merging import first_offers
 from wattloom.operators.runs import MODEL_HOUR_KEY, newest_per_model
+from wattloom.operators.spreading import tasks_for
 from wattloom.schemas import (
     BIGINT,
     BOOLEAN,
@@ -21,7 +23,7 @@ from wattloom.schemas import (
     TIMESTAMP,
     layout,
 )
-from wattloom.sources.parquet import months_where, staged
+from wattloom.sources.parquet import Written, months_where, staged
 from wattloom.sources.tables import Mark, Table
 from wattloom.streaming.running import read_inbox, run_batches
 
@@ -82,6 +84,36 @@ def _with_day(rows: DataFrame) -> DataFrame:
     return rows.withColumn("day", F.timestamp_seconds(slot_no("ts", DAY_SECONDS) * DAY_SECONDS))
 
 
+def _each_side_once(batch: DataFrame, count: int) -> DataFrame:
+    """Dealt out in order of month and series, neighbouring hours compress well and each task holds few months."""
+    # A task may sort its rows twice: to find the repeats, and to write them by month.
+    tasks, order = tasks_for(batch.sparkSession, 2 * count), ("is_forecast", MONTH, *SERIES)
+    dealt = batch.select("*", month_column()).repartitionByRange(tasks, *order)
+    return first_offers(dealt, ["model_name", "value"], (*order, "ts")).select(ARRIVALS.columns)
+
+
+def _stretches_to_score(days: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Those of ``days`` that have a forecast, as one row for each unbroken stretch within a series and month."""
+    forecast_days = arrivals.where("is_forecast").select(*SERIES, "day").distinct()
+    in_order = Window.partitionBy(*SERIES, MONTH).orderBy("day")
+    return (
+        days.select(*SERIES, "day", month_column())
+        .join(forecast_days.hint("merge"), [*SERIES, "day"], "left_semi")
+        .withColumn("stretch", slot_no("day", DAY_SECONDS) - F.row_number().over(in_order))
+        .groupBy(*SERIES, MONTH, "stretch")
+        .agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+        .drop("stretch")
+    )
+
+
+def _within(arrivals: DataFrame, stretches: Written) -> DataFrame:
+    """A hash join holds only the stretches, where a merge join would sort the hours."""
+    hours = arrivals.select("*", month_column())
+    wanted = stretches.rows.hint("broadcast" if stretches.is_small else "shuffle_hash")
+    same_month = [hours[name] == wanted[name] for name in (*SERIES, MONTH)]
+    return hours.join(wanted, [*same_month, F.expr("day BETWEEN first_day AND last_day")], "left_semi").drop(MONTH)
+
+
 def _daily_errors(arrivals: DataFrame) -> DataFrame:
     forecasts = arrivals.where("is_forecast").withColumnRenamed("value", "predicted_value")
     pairs = scored_pairs(forecasts, arrivals.where("NOT is_forecast"))
@@ -119,11 +151,12 @@ def stream_accuracy(
     measured = history.selectExpr(*HOUR_KEY, "false AS is_forecast", "string(NULL) AS model_name", "value")
 
     def renew_days(batch: DataFrame, _: Mark) -> None:
-        arrivals.insert_new(first_offers(batch, ["model_name", "value"], ARRIVALS.key))
-        touched = _with_day(batch).groupBy(*SERIES, "day").agg(F.min("ts").alias("ts"))
-        with staged(touched, months=months_where()) as days:
-            stored = _with_day(arrivals.read(months=days.months))
-            daily.patch(_daily_errors(stored.join(days.for_join, [*SERIES, "day"], "left_semi")))
+        touched = _with_day(batch).groupBy(*SERIES, "day").agg(F.min("ts").alias("ts"), F.count("*").alias("day_rows"))
+        with staged(touched, months=months_where(), batch_rows="zeroifnull(sum(day_rows))") as days:
+            arrivals.insert_new(_each_side_once(batch, days.figures["batch_rows"]), in_place=True)
+            due = _stretches_to_score(days.rows, _with_day(arrivals.read(months=days.months)))
+            with staged(due, months=months_where(month=MONTH)) as stretches:
+                daily.patch(_daily_errors(_within(_with_day(arrivals.read(months=stretches.months)), stretches)))
 
     run_batches(predicted.union(measured), renew_days, checkpoint, every)
 
