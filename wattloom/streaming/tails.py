@@ -29,13 +29,12 @@ def _summary(batch: DataFrame, length: int) -> DataFrame:
     months = batch.groupBy(*SERIES, month_column()).agg(F.min("ts").alias("ts"), F.count("*").alias("month_rows"))
     backwards = Window.partitionBy(*SERIES).orderBy(F.desc(MONTH))
     return (
-        months.withColumn("later_rows", F.sum("month_rows").over(backwards) - F.col("month_rows"))
-        .groupBy(*SERIES)
-        .agg(
-            F.expr("min(ts) AS first_ts"),
-            F.expr("sum(month_rows) AS series_rows"),
-            F.expr(f"min(if(later_rows < {length}, ts, NULL)) AS tail_from"),
-        )
+        months.withColumn("first_ts", F.min("ts").over(backwards))
+        .withColumn("series_rows", F.sum("month_rows").over(backwards))
+        .withColumn("tail_from", F.expr(f"min(if(series_rows - month_rows < {length}, ts, NULL))").over(backwards))
+        .withColumn("is_total", F.lead("month_rows").over(backwards).isNull())
+        .where("is_total")
+        .select(*SERIES, "first_ts", "series_rows", "tail_from")
     )
 
 
